@@ -1,0 +1,61 @@
+"""Telling first deliveries from repeated ones, across batches and restarts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedmill.sinks.datasets import replace_partitions
+from feedmill.storage import Storage, literal_path, require_path
+from feedmill.workspace import cached
+
+
+class SeenKeys:
+    """A stored record of the keys that earlier batches brought. Keys are never null.
+
+    A copy may arrive any time later, so no watermark could bound the state of a streaming
+    ``dropDuplicates``, which would also send all copies of a key to one task. Here the keys lie in
+    Parquet, and a batch's copies collapse in each task before they are shuffled.
+
+    ``period`` is a coarse integer on which copies agree, such as the week of their event time. A
+    batch is compared only with the periods that it touches, not with all of history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], period: Column | None = None):
+        self._spark = spark
+        self._path = require_path(path, "path of the key record")
+        self._keys = list(keys)
+        self._period = (F.lit(0) if period is None else period).cast("bigint").alias("period")
+        self._storage = Storage(spark, self._path)
+
+    @contextmanager
+    def first_seen(self, batch_id: str | int, rows: DataFrame) -> Iterator[DataFrame]:
+        """Give one row for each key that no other batch has brought, and then record those keys.
+
+        A batch that is replayed after a stop gets the same keys again, so the block must replace
+        its earlier output or skip it. A stopped batch must be replayed before the next one runs.
+        """
+        with ExitStack() as caches:
+            fresh = caches.enter_context(cached(rows.dropDuplicates(self._keys)))
+            known = self._known(str(batch_id), fresh)
+            if known is not None:
+                fresh = caches.enter_context(cached(fresh.join(known, self._keys, "left_anti")))
+            yield fresh
+            entries = fresh.select(*self._keys, self._period, F.lit(str(batch_id)).alias("batch"))
+            writer = entries.hint("rebalance", "period").write.format("parquet")
+            replace_partitions(writer, self._path, "period", "batch")
+
+    def _known(self, batch_id: str, rows: DataFrame) -> DataFrame | None:
+        stored = {name for name in self._storage.names(self._path) if name.startswith("period=")}
+        if stored:
+            # One value per period, however many rows the batch has.
+            stored &= {f"period={row.period}" for row in rows.select(self._period).distinct().collect()}
+        if not stored:
+            return None
+        schema = rows.select(*self._keys, self._period, F.lit(batch_id).alias("batch")).schema
+        folders = [literal_path(f"{self._path}/{name}") for name in sorted(stored)]
+        entries = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
+        return entries.where(F.col("batch") != batch_id).select(*self._keys)
