@@ -2,7 +2,8 @@
 
 ``from_json`` reads an absent key, a null and a mistyped value alike. A VARIANT keeps them apart:
 an absent member is SQL null, an explicit null is a variant null, and ``schema_of_variant`` names
-the type in which a value was written. Each ``value`` below is a cheap expression of type VARIANT.
+the type in which a value was written. So a value is first checked as a VARIANT by :func:`fits`.
+One that fits is then read in its :func:`wire_type`, and :func:`completed` with its defaults.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from feedmill.schemas.model import Field
 _BLANKS = "('null', '{}', '[]', '\"\"', 'false', '0', '0.0', '-0.0')"
 _MILLIS_PER_DAY = 86_400_000
 
+# JSON counts dates and times as Avro does: in days, milliseconds or microseconds.
+_COUNTED_KINDS = {"date": "int", "timestamp": "bigint", "local_timestamp": "bigint"}
+
 
 def parse_sealed(line: str) -> str:
     """Parse ``line`` as the first element of an array whose second element is the line's hash.
@@ -37,53 +41,69 @@ def parse_strict(line: str) -> str:
     return let("sealed", parse_sealed(line), f"if({is_whole('sealed', line)}, try_variant_get(sealed, '$[0]'), NULL)")
 
 
-def members_of(field: Field, value: str, path: str = "$") -> str:
+def members_of(field: Field, variant: str, path: str = "$") -> str:
     """The declared members of the object at ``path`` as a struct of VARIANTs; null for a non-object."""
     members = ", ".join(f"{quote_name(member.key)}: variant" for member in field.members)
-    return f"try_variant_get({value}, '{path}', {quote_text(f'struct<{members}>')})"
-
-
-def absent_value(field: Field) -> str:
-    """The constant that stands for an absent ``field``."""
-    return _constant(field, field.absent_value())
+    return f"try_variant_get({variant}, '{path}', {quote_text(f'struct<{members}>')})"
 
 
-def fits(field: Field, value: str, depth: int = 0) -> str:
-    """Whether ``value`` can be stored as ``field``. Never null."""
+def fits(field: Field, variant: str, depth: int = 0) -> str:
+    """Whether ``variant``, null for an absent key, can be stored as ``field``. Null means that it can't."""
     inner = f"v{depth}"
     if field.kind == "record":
         checks = [fits(member, f"{inner}.{quote_name(member.key)}", depth + 1) for member in field.members]
-        present = let(inner, members_of(field, value), " AND ".join([f"{inner} IS NOT NULL", *checks]))
+        allowed = [let(inner, members_of(field, variant), " AND ".join([f"{inner} IS NOT NULL", *checks]))]
     elif field.kind in ("map", "array"):
-        elements = f"map_values({_elements(field, value)})" if field.kind == "map" else _elements(field, value)
-        present = f"forall({elements}, {inner} -> {fits(field.element, inner, depth + 1)}) IS TRUE"
+        as_map = f"map_values(try_cast({variant} AS map<string, variant>))"
+        elements = as_map if field.kind == "map" else f"try_cast({variant} AS array<variant>)"
+        allowed = [f"forall({elements}, {inner} -> {fits(field.element, inner, depth + 1)})"]
     else:
-        present = f"({_scalar_fits(field, value)}) IS TRUE"
+        allowed = [_scalar_fits(field, variant)]
     if field.nullable:
-        present = f"({present} OR {_is_null(field, value)})"
-    return f"({value} IS NULL OR {present})" if field.may_be_absent else present
+        allowed.append(f"to_json({variant}) IN {_BLANKS}" if field.blank_is_null else f"is_variant_null({variant})")
+    if field.may_be_absent:
+        allowed.append(f"{variant} IS NULL")
+    return f"({' OR '.join(allowed)})" if len(allowed) > 1 else allowed[0]
 
 
-def typed(field: Field, value: str, depth: int = 0) -> str:
-    """``value`` in the type of ``field``, with defaults filled in and null for what doesn't fit."""
-    inner = f"v{depth}"
+def wire_type(field: Field) -> str:
+    """The Spark type in which a fitting value is first read: under its source keys, and unconverted."""
+    if field.nullable and field.absent_value() is not None:
+        # Only a VARIANT tells this field's null from its absence.
+        return "variant"
     if field.kind == "record":
-        body = f"if({inner} IS NULL, NULL, {typed_members(field, inner, depth + 1)})"
-        present = let(inner, members_of(field, value), body)
-    elif field.kind in ("map", "array"):
-        transform = "transform_values" if field.kind == "map" else "transform"
-        arguments = f"(k{depth}, {inner})" if field.kind == "map" else inner
-        present = f"{transform}({_elements(field, value)}, {arguments} -> {typed(field.element, inner, depth + 1)})"
-    else:
-        present = f"if({_scalar_fits(field, value)}, {_scalar(field, value)}, NULL)"
-    if field.blank_is_null:
-        present = f"if({_is_null(field, value)}, NULL, {present})"
-    return present if field.absent_value() is None else f"if({value} IS NULL, {absent_value(field)}, {present})"
+        return f"struct<{', '.join(f'{quote_name(member.key)}: {wire_type(member)}' for member in field.members)}>"
+    if field.kind in ("map", "array"):
+        return f"{field.kind}<{'string, ' if field.kind == 'map' else ''}{wire_type(field.element)}>"
+    if field.kind == "decimal":
+        return f"decimal(38,{38 - field.precision + field.scale})"
+    return _COUNTED_KINDS.get(field.kind) or field.spark_type()
+
+
+def on_the_wire(field: Field, variant: str) -> str:
+    """A fitting ``variant`` in the :func:`wire_type` of its field."""
+    value = f"try_cast({variant} AS {wire_type(field)})"
+    return f"if(to_json({variant}) IN {_BLANKS}, NULL, {value})" if field.blank_is_null else value
 
 
-def typed_members(field: Field, members: str, depth: int = 0) -> str:
-    """The typed struct for the result of :func:`members_of`."""
-    return named_struct({m.name: typed(m, f"{members}.{quote_name(m.key)}", depth) for m in field.members})
+def completed(field: Field, value: str, depth: int = 0) -> str:
+    """``value``, of the field's :func:`wire_type`, as it is stored: with its defaults, names and types."""
+    if field.absent_value() is None:
+        return _converted(field, value, depth)
+    if field.nullable:
+        plain = replace(field, default=None)
+        return f"if({value} IS NULL, {absent_value(field)}, {_converted(plain, on_the_wire(plain, value), depth)})"
+    return f"coalesce({_converted(field, value, depth)}, {absent_value(field)})"
+
+
+def typed(field: Field, variant: str) -> str:
+    """``variant`` as ``field`` stores it, or null if it doesn't fit."""
+    return f"if({fits(field, variant)}, {completed(field, on_the_wire(field, variant))}, NULL)"
+
+
+def absent_value(field: Field) -> str:
+    """The constant that stands for an absent ``field``."""
+    return _constant(field, field.absent_value())
 
 
 def _constant(field: Field, value: Any) -> str:
@@ -95,58 +115,55 @@ def _constant(field: Field, value: Any) -> str:
         # An Avro document spells a decimal's default as the bytes of its unscaled integer.
         unscaled = int.from_bytes(value.encode("latin-1"), "big", signed=True)
         return f"cast('{unscaled}e-{field.scale}' AS {field.spark_type()})"
-    document = f"parse_json({quote_text(json.dumps(value))})"
-    if field.kind in ("map", "array"):
-        return typed(replace(field, default=None), document) if value else f"cast({field.kind}() AS {field.spark_type()})"
-    return _scalar(field, document)
-
-
-def _is_null(field: Field, value: str) -> str:
-    return f"to_json({value}) IN {_BLANKS}" if field.blank_is_null else f"is_variant_null({value})"
+    plain = replace(field, default=None)
+    return _converted(plain, on_the_wire(plain, f"parse_json({quote_text(json.dumps(value))})"))
 
 
-def _elements(field: Field, value: str) -> str:
-    container = "map<string, variant>" if field.kind == "map" else "array<variant>"
-    return f"try_variant_get({value}, '$', '{container}')"
+def _converted(field: Field, value: str, depth: int = 0) -> str:
+    if field.kind == "record":
+        sources = {member.key: f"{value}.{quote_name(member.key)}" for member in field.members}
+        members = {member.name: completed(member, sources[member.key], depth) for member in field.members}
+        return value if members == sources else f"if({value} IS NULL, NULL, {named_struct(members)})"
+    if field.kind in ("map", "array"):
+        element = completed(field.element, f"e{depth}", depth + 1)
+        if element == f"e{depth}":
+            return value
+        if field.kind == "map":
+            return f"transform_values({value}, (k{depth}, e{depth}) -> {element})"
+        return f"transform({value}, e{depth} -> {element})"
+    if field.kind == "decimal":
+        return f"try_cast(bround({value}, {field.scale}) AS {field.spark_type()})"
+    if field.kind == "date":
+        return f"date_from_unix_date({value})"
+    micros = f"try_multiply({value}, {1 if field.scale == 6 else 1000})"
+    if field.kind == "timestamp":
+        return f"timestamp_micros({micros})"
+    if field.kind == "local_timestamp":
+        return f"(TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {micros})"
+    return value
 
 
-def _scalar_fits(field: Field, value: str) -> str:
-    written_as = f"schema_of_variant({value})"
+def _scalar_fits(field: Field, variant: str) -> str:
+    written_as, text = f"schema_of_variant({variant})", f"try_cast({variant} AS string)"
     if field.kind == "raw":
-        return f"{value} IS NOT NULL"
+        return f"{variant} IS NOT NULL"
     if field.symbols:
-        return f"{written_as} = 'STRING' AND {_scalar(field, value)} IN ({', '.join(map(quote_text, field.symbols))})"
+        return f"{written_as} = 'STRING' AND {text} IN ({', '.join(map(quote_text, field.symbols))})"
     if field.kind in ("string", "boolean"):
         return f"{written_as} = '{field.kind.upper()}'"
 
+    plain = replace(field, default=None, blank_is_null=False)
+    value = _converted(plain, on_the_wire(plain, variant))
+    if field.kind in ("float", "double"):
+        in_range = f"abs({value}) < double('inf')"
+    elif field.kind == "time":
+        in_range = f"{value} >= 0 AND {value} < {_MILLIS_PER_DAY}"
+    else:
+        in_range = f"{value} IS NOT NULL"
+
     is_fractional = field.kind in ("float", "double", "decimal")
     if field.lenient:
         form = quote_text(NUMBER_TEXT if is_fractional else INTEGER_TEXT)
-        accepted = f"({written_as} != 'STRING' OR try_cast({value} AS string) RLIKE {form})"
-    elif is_fractional:
-        accepted = f"{written_as} NOT IN ('STRING', 'BOOLEAN')"
-    else:
-        accepted = f"{written_as} = 'BIGINT'"
-    if field.kind in ("float", "double"):
-        return f"{accepted} AND abs({_scalar(field, value)}) < double('inf')"
-    return f"{accepted} AND {_scalar(field, value)} IS NOT NULL"
-
-
-def _scalar(field: Field, value: str) -> str:
-    """Dates and times are counted as Avro counts them: in days, milliseconds or microseconds."""
-    count = f"try_cast({value} AS int)"
-    if field.kind == "raw":
-        return value
-    if field.kind == "date":
-        return f"date_from_unix_date({count})"
-    if field.kind == "time":
-        return f"if({count} >= 0 AND {count} < {_MILLIS_PER_DAY}, {count}, NULL)"
-    if field.kind in ("timestamp", "local_timestamp"):
-        micros = f"try_multiply(try_cast({value} AS bigint), {1 if field.scale == 6 else 1000})"
-        if field.kind == "timestamp":
-            return f"timestamp_micros({micros})"
-        return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {micros}"
-    if field.kind == "decimal":
-        widest = f"decimal(38,{38 - field.precision + field.scale})"
-        return f"try_cast(bround(try_cast({value} AS {widest}), {field.scale}) AS {field.spark_type()})"
-    return f"try_cast({value} AS {field.spark_type()})"
+        return f"if({written_as} = 'STRING', {text} RLIKE {form}, true) AND {in_range}"
+    accepted = "NOT IN ('STRING', 'BOOLEAN')" if is_fractional else "= 'BIGINT'"
+    return f"{written_as} {accepted} AND {in_range}"

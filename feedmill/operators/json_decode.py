@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.functions import json_values
-from feedmill.functions.json_regular import read_regular, regular_pattern
+from feedmill.functions.json_regular import regular_pattern
 from feedmill.functions.sql_text import labels_where, let, named_struct, quote_name, quote_text
-from feedmill.schemas import Schema
+from feedmill.schemas import Field, Schema
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
@@ -19,17 +20,18 @@ def decode_json(lines: DataFrame, schema: Schema, wanted: Schema | None = None,
 
     problem:    null for a sound line, else ``malformed``, ``not_object`` or ``schema``.
     bad_fields: for ``schema``, the keys of the top-level fields at fault, in code point order.
-    record:     the typed struct of any JSON object, null in the places that are at fault.
+    record:     the typed struct of any JSON object, in which those fields count as absent.
 
     The whole schema is always checked, but ``record`` holds only what is ``wanted``: some fields of
     the schema, and any others as ``raw`` fields. If nothing is wanted, there is no ``record``.
     """
-    line = quote_name(column)
-    wanted = wanted or schema
-    regular = _outcome(wanted, "NULL", record=read_regular(wanted, line))
-    outcome = f"if({line} RLIKE {quote_text(regular_pattern(schema))}, {regular}, {_inspect(schema, wanted, line)})"
+    line, wanted = quote_name(column), wanted or schema
+    regular = _outcome(wanted, "NULL", parsed=f"from_json({line}, {quote_text(json_values.wire_type(wanted))})")
+    inspected = _inspect(schema, wanted, line)
+    outcome = F.when(F.col(line).rlike(regular_pattern(schema)), F.expr(regular)).otherwise(F.expr(inspected))
     # Catalyst would copy a plain column's expression into every filter on it; a generator runs once.
-    return lines.selectExpr("*", f"inline(array({outcome}))")
+    decoded = lines.select("*", F.inline(F.array(outcome)))
+    return decoded.withColumn("record", F.expr(json_values.completed(wanted, "record"))) if wanted.members else decoded
 
 
 def decode_json_strictly(lines: DataFrame, schema: Schema, column: str = "line") -> DataFrame:
@@ -39,24 +41,27 @@ def decode_json_strictly(lines: DataFrame, schema: Schema, column: str = "line")
     return checked.select("record.*")
 
 
-def _outcome(wanted: Schema, problem: str, bad_fields: str = "array()", record: str = "NULL") -> str:
-    columns = {"problem": f"cast({problem} AS string)", "bad_fields": f"cast({bad_fields} AS array<string>)"}
-    if wanted.members:
-        columns["record"] = f"cast(NULL AS {wanted.spark_type()})" if record == "NULL" else record
-    return named_struct(columns)
+def _outcome(wanted: Schema, problem: str, bad_fields: str = "array()", parsed: str = "NULL") -> str:
+    return named_struct({"problem": problem, "bad_fields": bad_fields, **({"record": parsed} if wanted.members else {})})
 
 
 def _inspect(schema: Schema, wanted: Schema, line: str) -> str:
     """The outcome of any line, found by looking at each of its declared values."""
-    faults = labels_where(
-        (field.key, f"NOT ({json_values.fits(field, f'members.{quote_name(field.key)}')})") for field in schema.members
-    )
-    problem = f"if(size(faults) > 0, '{BREAKS_SCHEMA}', NULL)"
-    of_object = let("faults", faults, _outcome(wanted, problem, "faults", json_values.typed_members(wanted, "members")))
+
+    def is_at_fault(field: Field) -> str:
+        return f"({json_values.fits(field, f'members.{quote_name(field.key)}')}) IS NOT TRUE"
+
+    def parsed(field: Field) -> str:
+        value = json_values.on_the_wire(field, f"members.{quote_name(field.key)}")
+        return value if field.kind == "raw" else f"if(array_contains(faults, {quote_text(field.key)}), NULL, {value})"
+
+    faults = labels_where((field.key, is_at_fault(field)) for field in schema.members)
+    record = named_struct({field.key: parsed(field) for field in wanted.members})
+    of_object = _outcome(wanted, f"if(size(faults) > 0, '{BREAKS_SCHEMA}', NULL)", "faults", record)
     verdict = f"""CASE
         WHEN NOT ({json_values.is_whole("sealed", line)}) THEN {_outcome(wanted, quote_text(MALFORMED))}
         WHEN members IS NULL THEN {_outcome(wanted, quote_text(NOT_OBJECT))}
-        ELSE {of_object}
+        ELSE {let("faults", faults, of_object)}
     END"""
     members = json_values.members_of(schema.with_members(*wanted.members), "sealed", "$[0]")
     return let("sealed", json_values.parse_sealed(line), let("members", members, verdict))

@@ -122,10 +122,10 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
     ]
     surplus_fails = [str(not rule.allows_surplus) for rule in rules.values()]
     findings.append(finding("*", "if(has_surplus, 'surplus', NULL)", "string(NULL)", surplus_fails))
+    any_problem = f"has_surplus OR coalesce({', '.join(f'problems.{name}' for name in names)}) IS NOT NULL"
     return (
         typed_lines(lines)
-        .where(f"has_surplus OR coalesce({', '.join(f'problems.{name}' for name in names)}) IS NOT NULL")
-        .selectExpr("line_id", "file_name", f"inline(array({', '.join(findings)}))")
+        .selectExpr("line_id", "file_name", f"inline(if({any_problem}, array({', '.join(findings)}), NULL))")
         .where("problem IS NOT NULL")
         .select("line_id", "column_name", "file_name", "problem", "cell", "fails_avro", "fails_parquet")
     )

@@ -24,6 +24,7 @@ def out_of_range_readings(lines: DataFrame) -> DataFrame:
     # Readings are compared as they were sent, before they are narrowed to 32 bits for storage.
     as_doubles = tuple(replace(field, kind="double") for field in checked.values() if field.kind == "float")
     outside = {path: f"{path} < {f.nominal.low}D OR {path} > {f.nominal.high}D" for path, f in checked.items()}
+    any_outside = " OR ".join(outside.values())
     readings = ", ".join(
         f"""struct('{field.key}' AS field_name, double({path}) AS reading,
             if({outside[path]}, if({path} < {field.nominal.low}D, 'low', 'high'), NULL) AS side)"""
@@ -31,8 +32,7 @@ def out_of_range_readings(lines: DataFrame) -> DataFrame:
     )
     return (
         sound_records(lines, "Vehicle_ID", *checked, also=as_doubles)
-        .where(" OR ".join(outside.values()))
-        .selectExpr("line_id", "Vehicle_ID AS vehicle_id", f"inline(array({readings}))")
+        .selectExpr("line_id", "Vehicle_ID AS vehicle_id", f"inline(if({any_outside}, array({readings}), NULL))")
         .where("side IS NOT NULL")
         .select("line_id", "field_name", "vehicle_id", "reading", "side")
     )
