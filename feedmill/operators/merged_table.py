@@ -49,12 +49,9 @@ class MergedTable:
         self._commits = [name for name in self._storage.names(f"{self._path}/commits") if name[0].isdigit()]
         self._merged = {name.partition("-")[2] for name in self._commits}
 
-    def has_merged(self, batch_id: str | int) -> bool:
-        return _marker_name(batch_id) in self._merged
-
     def merge(self, batch_id: str | int, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and update the known ones, unless this batch was merged before."""
-        if self.has_merged(batch_id):
+        if _marker_name(batch_id) in self._merged:
             return
         slots = self._last_commit()["slots"] if self._commits else {}
         changes = combine(rows, self._keys, self._rules)

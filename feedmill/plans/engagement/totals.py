@@ -28,8 +28,6 @@ class FanTotals:
 
     def merge(self, batch_id: str | int, records: DataFrame) -> None:
         """Insert new fans and update known ones. A batch that was merged before counts nothing twice."""
-        if self._totals.has_merged(batch_id):
-            return
         contributions = records.selectExpr(
             "fan_id",
             "race_id",

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_wall_clock
 from feedmill.plans.quakes.convert import Conversion
-from feedmill.sinks.named import dataset_name
 from feedmill.sources.datasets import list_files
 
 
@@ -17,7 +16,8 @@ def describe_outputs(conversion: Conversion) -> DataFrame:
     """The conversion's report with each dataset's rows, latitude checksum and size; null where it failed."""
     spark = conversion.report.sparkSession
     every_path = [path for paths in conversion.paths.values() for path in paths]
-    sizes = list_files(spark, every_path).select(dataset_name("file_path").alias("output_name"), "size_bytes")
+    output_name = conversion.datasets.name_of("file_path").alias("output_name")
+    sizes = list_files(spark, every_path).select(output_name, "size_bytes")
     rows = [conversion.read(name).selectExpr("output_name", "cast(Latitude AS decimal(10,3))", "1 AS is_row") for name in conversion.paths]
     measured = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), rows, sizes)

@@ -23,7 +23,7 @@ from feedmill.operators.lookup import lookup_join
 from feedmill.schemas import Field
 from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.datasets import dataset_writer
-from feedmill.sinks.named import NAME_COLUMN, NamedDatasets, dataset_name
+from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
 from feedmill.sources.datasets import read_dataset
 from feedmill.sources.lines import Paths, land_lines
 from feedmill.workspace import cached, cut_lineage, side_by_side
@@ -55,6 +55,7 @@ class Conversion:
     """
 
     report: DataFrame
+    datasets: NamedDatasets
     paths: dict[str, list[str]]
 
     def failed(self) -> DataFrame:
@@ -64,7 +65,7 @@ class Conversion:
         """The stored rows of one format, with the ``file_name`` and ``output_name`` that they belong to."""
         schema = conversion_rules()[file_format].schema
         stored = read_dataset(self.report.sparkSession, self.paths.get(file_format, []), schema, file_format)
-        named = stored.select(dataset_name().alias("output_name"), "*")
+        named = stored.select(self.datasets.name_of().alias("output_name"), "*")
         suffix_length = "length(substring_index(output_name, '.', -2)) + 1"
         return named.selectExpr(f"left(output_name, length(output_name) - ({suffix_length})) AS file_name", "*")
 
@@ -104,7 +105,7 @@ def convert_lines(
     paths = {name: [] for name in rules}
     for target, target_paths in zip(targets, written):
         paths[target.file_format] += target_paths
-    return Conversion(_report(verdicts, targets), paths)
+    return Conversion(_report(verdicts, targets), datasets, paths)
 
 
 def rejected_cells(lines: DataFrame) -> DataFrame:

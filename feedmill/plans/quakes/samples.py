@@ -29,8 +29,8 @@ def write_samples(
 ) -> DataFrame:
     """Sample the records of each file at each percent, and return the drawn records.
 
-    A sample is written to ``<file name without .csv>_<percent>pct.csv``, a folder of one or more
-    CSV files that each begin with the source's header. Smaller samples lie inside larger ones.
+    A sample is written to ``<file name without .csv>_<percent>pct.csv``, with the source's header.
+    One of millions of lines is a folder of such files. Smaller samples lie inside larger ones.
     """
     spark = lines.sparkSession
     datasets = NamedDatasets(spark, output_folder)
@@ -56,5 +56,5 @@ def write_samples(
             .repartitionById(tasks, "task")
             .sortWithinPartitions(NAME_COLUMN, F.asc_nulls_first("line_no"))
         )
-        datasets.write(laid_out.select(NAME_COLUMN, "line").write.format("text"))
+        datasets.write(laid_out.select(NAME_COLUMN, "line").write.format("text"), plain_files=True)
     return drawn.selectExpr("sample_percent", "line_id", "file_name", f"{_SAMPLE_NAME} AS sample_name", "line")

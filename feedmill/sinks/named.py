@@ -26,11 +26,6 @@ _UNSAFE = re.compile(r"\A[._]|[%/\\:*?\[\]{}\x00-\x1f]")
 _RENAME_THREADS = 16
 
 
-def dataset_name(file_path: str = SOURCE_PATH) -> Column:
-    """The name of the dataset that holds the file at ``file_path``, by default a row's own file."""
-    return F.expr(f"url_decode(replace(element_at(split({file_path}, '/'), -2), '+', '%2B'))")
-
-
 class NamedDatasets:
     """The datasets in one folder.
 
@@ -49,15 +44,26 @@ class NamedDatasets:
             raise ValueError("A dataset needs a name.")
         return f"{self.folder}/" + _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name)
 
-    def write(self, writer: DataFrameWriter) -> list[str]:
-        """Write each row to the dataset named in its ``dataset_name`` column, and return their paths."""
-        prefix = f"{NAME_COLUMN}="
+    def name_of(self, file_path: str = SOURCE_PATH) -> Column:
+        """The name of the dataset that the file at ``file_path`` belongs to, by default a row's own file."""
+        depth = len(re.split("/+", self._storage.qualified(self.path("any"))))
+        return F.expr(f"url_decode(replace(element_at(split({file_path}, '/+'), {depth}), '+', '%2B'))")
+
+    def write(self, writer: DataFrameWriter, plain_files: bool = False) -> list[str]:
+        """Write each row to the dataset named in its ``dataset_name`` column, and return their paths.
+
+        With ``plain_files``, a dataset that one task wrote becomes a file instead of a folder of one file.
+        """
+
+        def publish_partition(partition: str) -> str:
+            finished = f"{staging}/rows/{partition}"
+            if plain_files and len(parts := self._storage.names(finished)) == 1:
+                finished = f"{finished}/{parts[0]}"
+            return self.publish(finished, unquote(partition.partition("=")[2]))
+
         with self._storage.staging_folder(self.folder) as staging:
             writer.partitionBy(NAME_COLUMN).save(f"{staging}/rows")
-            partitions = [entry for entry in self._storage.names(f"{staging}/rows") if entry.startswith(prefix)]
-            return _for_each(
-                partitions, lambda entry: self.publish(f"{staging}/rows/{entry}", unquote(entry.removeprefix(prefix)))
-            )
+            return _for_each([name for name in self._storage.names(f"{staging}/rows") if "=" in name], publish_partition)
 
     def write_empty(self, writer: DataFrameWriter, names: list[str]) -> list[str]:
         """Give each of ``names`` the schema-only file that ``writer`` makes of no rows."""
@@ -73,10 +79,10 @@ class NamedDatasets:
 
             return _for_each(names, publish_copy)
 
-    def publish(self, finished_folder: str, name: str) -> str:
-        """Put a finished folder in place as the dataset ``name``."""
+    def publish(self, finished: str, name: str) -> str:
+        """Put a finished file or folder in place as the dataset ``name``."""
         self._set_aside(name)
-        self._storage.rename(finished_folder, self.path(name))
+        self._storage.rename(finished, self.path(name))
         return self.path(name)
 
     def withdraw(self, names: Iterable[str]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sinks.named import NAME_COLUMN, NamedDatasets, dataset_name
+from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
 from feedmill.sources.datasets import SOURCE_PATH, read_text
 from feedmill.sources.lines import Paths, land_lines
 from feedmill.storage import require_path
@@ -34,7 +34,7 @@ def upload_files(spark: SparkSession, text_files: Paths, address: str, bucket: s
 def upload_lines(lines: DataFrame, address: str, bucket: str) -> DataFrame:
     """Store each file's lines, unparsed and in order, as the object of its name, replacing any earlier one.
 
-    An object is a folder of numbered pieces, so that many tasks can write a large one. Everything
+    An object that several tasks share is a folder of numbered pieces under its name. Everything
     is then read back and counted; the result has each ``object_name`` with its ``line_count`` and
     ``size_bytes``. An upload that fails raises, and leaves no partial object.
     """
@@ -43,12 +43,12 @@ def upload_lines(lines: DataFrame, address: str, bucket: str) -> DataFrame:
     order = (NAME_COLUMN, "line_no", "line_id")
     named = lines.withColumnRenamed("file_name", NAME_COLUMN)
     in_order = named.repartitionByRange(*order).sortWithinPartitions(*order)
-    paths = objects.write(in_order.select(NAME_COLUMN, "line").write.format("text"))
+    paths = objects.write(in_order.select(NAME_COLUMN, "line").write.format("text"), plain_files=True)
 
     pieces = read_text(spark, paths).groupBy("_metadata").count().selectExpr(
         f"{SOURCE_PATH} AS path", "_metadata.file_size", "count"
     )
-    stored = pieces.groupBy(dataset_name("path").alias(NAME_COLUMN)).agg(
+    stored = pieces.groupBy(objects.name_of("path").alias(NAME_COLUMN)).agg(
         F.sum("count").alias("line_count"), F.sum("file_size").alias("size_bytes")
     )
     return stored.select(F.concat(F.lit(f"{bucket}/"), NAME_COLUMN).alias("object_name"), "line_count", "size_bytes")

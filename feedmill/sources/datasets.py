@@ -22,10 +22,11 @@ _LISTING_LOCK = threading.Lock()
 def read_avro(spark: SparkSession, paths: str | Sequence[str], schema: Schema, partitions: str = "") -> DataFrame:
     """Avro datasets under ``schema``, to which Avro resolves files written under an older one.
 
-    ``partitions`` declares the columns that stand in folder names, as in ``"day date"``.
+    ``partitions`` declares the columns that stand in folder names, as in ``"day date"``. Without
+    any, the files in all subfolders are read, whatever those are called.
     """
     reader = spark.read.format(AVRO_SOURCE).schema(", ".join(filter(None, [schema.spark_columns(), partitions])))
-    return _load(spark, reader.option("avroSchema", to_avro(schema)), paths)
+    return _load(spark, reader.options(avroSchema=to_avro(schema), recursiveFileLookup=not partitions), paths)
 
 
 def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: Schema | StructType | str) -> DataFrame:

@@ -14,11 +14,13 @@ from feedmill.workspace import cut_lineage, stage_table
 Paths = str | Sequence[str]
 
 _LINE_COLUMNS = (f"{SOURCE_PATH} AS file_name", "_metadata.file_modification_time AS received_at", "value AS line")
+# A file that Spark wrote is told from its like in other datasets only by its folder.
+_FILE_NAME = r"/((?:[^/]+/(?=part-[0-9]))?[^/]+)\z"
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name`` (the full path), ``received_at`` and ``line`` for every line of UTF-8 files."""
-    return spark.read.text(_as_list(paths)).selectExpr(*_LINE_COLUMNS)
+    return spark.read.text(_as_list(paths), recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -34,7 +36,7 @@ def land_lines(spark: SparkSession, paths: Paths, line_separator: str | None = N
     place in its split plus the lines of the splits before. The lines are staged first, because
     another scan might cut the splits elsewhere.
     """
-    scanned = spark.read.text(_as_list(paths), lineSep=line_separator).selectExpr(
+    scanned = spark.read.text(_as_list(paths), lineSep=line_separator, recursiveFileLookup=True).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_block_start AS split_start", *_LINE_COLUMNS
     )
     lines = stage_table(scanned.withColumnRenamed("file_name", "path"), "landing")
@@ -45,7 +47,7 @@ def land_lines(spark: SparkSession, paths: Paths, line_separator: str | None = N
         .select(
             "path",
             "split_start",
-            F.substring_index("path", "/", -1).alias("file_name"),
+            F.regexp_extract("path", _FILE_NAME, 1).alias("file_name"),
             (F.sum("lines").over(earlier_splits) - F.expr("lines + first_id - 1")).alias("shift"),
         )
     )

@@ -34,6 +34,10 @@ class Storage:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(self._settings)
 
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -48,7 +48,7 @@ def start_split(
 
 def distinct_vehicles(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicle records that :func:`start_dedup` has stored."""
-    return read_avro(spark, f"{folder}/vehicles", VEHICLE, partitions="batch bigint").drop("batch")
+    return read_avro(spark, f"{folder}/vehicles", VEHICLE)
 
 
 def start_dedup(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
