@@ -22,7 +22,7 @@ from feedmill.plans.quakes.convert import convert_files
 from feedmill.plans.quakes.samples import SAMPLE_PERCENTS, write_samples
 from feedmill.plans.telemetry import export, synthetic
 from feedmill.plans.telemetry.compaction import compact_vehicle_files
-from feedmill.plans.telemetry.split import split_files
+from feedmill.plans.telemetry.split import TelemetrySplit
 from feedmill.schemas import Schema, read_avro_schema
 from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.schemas.telemetry import VEHICLE
@@ -136,16 +136,21 @@ _STRICT = _option("--fail-on-violation", "fail on a line that breaks the schema"
 )
 def convert_quakes(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert earthquake CSV files to Avro and Parquet, each whole or not at all."""
-    return _report_failures(convert_files(spark, args.files, args.output, args.target or ALL_TARGETS, args.zone).failed())
+    conversion = convert_files(spark, args.files, args.output, args.target or ALL_TARGETS, args.zone)
+    return _report_failures(conversion.failed())
 
 
-@_command(_FILES, _OUTPUT, _option("--percent", "repeatable; 1, 10, 25 and 50 by default", type=int, action="append"), _SEED)
+@_command(
+    _FILES, _OUTPUT, _option("--percent", "repeatable; 1, 10, 25 and 50 by default", type=int, action="append"), _SEED
+)
 def sample_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write random samples of CSV files."""
     write_samples(land_lines(spark, args.files), args.output, args.percent or SAMPLE_PERCENTS, args.seed)
 
 
-@_command(_FILES, _OWN_SCHEMA, _option("--target", "format:codec", type=_target, required=True), _OUTPUT, _QUARANTINE, _ZONE)
+@_command(
+    _FILES, _OWN_SCHEMA, _option("--target", "format:codec", type=_target, required=True), _OUTPUT, _QUARANTINE, _ZONE
+)
 def convert_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert any CSV files under your own schema."""
     convert_csv_files(spark, args.files, args.schema, {args.target: args.output}, args.quarantine, args.zone)
@@ -190,11 +195,12 @@ def watch_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command(
     *(_FILES, _OUTPUT, _TOPICS, _OTHER_SCHEMA),
     _option("--by-line", "set aside only the bad lines, not their whole files", action="store_true"),
+    _option("--numbered", "name the files <dataset>-NNNNN-of-MMMMM", action="store_true"),
 )
 def split_telemetry(spark: SparkSession, args: argparse.Namespace) -> int:
     """Split telemetry files into vehicle Avro and implement Parquet, and announce the written files."""
-    topics, schema = open_topics(args.topics), _schema(spark, args, VEHICLE)
-    split = split_files(spark, args.files, args.output, topics, schema, whole_files=not args.by_line)
+    split = TelemetrySplit(args.output, vehicle_schema=_schema(spark, args, VEHICLE), numbered_shards=args.numbered)
+    split.run_on_files(spark, args.files, open_topics(args.topics), whole_files=not args.by_line)
     return 0 if args.by_line else _report_failures(split.failed_files(spark))
 
 

@@ -15,7 +15,8 @@ _TIME = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _FORMS = {
     "clock_time": rf"""CASE WHEN regexp_full_match(@, '{_DATE}[ \t]+{_TIME}') AND @ NOT LIKE '0000%'
         THEN try_strptime(regexp_replace(@, '[ \t]+', ' '), '%Y-%m-%d %H:%M:%S') END""",
-    "date": f"CASE WHEN regexp_full_match(@, '{_DATE}') AND @ NOT LIKE '0000%' THEN try_strptime(@, '%Y-%m-%d')::DATE END",
+    "date": f"""CASE WHEN regexp_full_match(@, '{_DATE}') AND @ NOT LIKE '0000%'
+        THEN try_strptime(@, '%Y-%m-%d')::DATE END""",
     "millis_of_day": f"""CASE WHEN regexp_full_match(@, '{_TIME}')
         THEN epoch_ms(try_strptime('1970-01-01 ' || @, '%Y-%m-%d %H:%M:%S'))::INTEGER END""",
     "feed_time": r"""CASE WHEN regexp_full_match(@, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\+00:00Z|Z|[+-]\d\d:[0-5]\d)')

@@ -8,8 +8,10 @@ but it never matches a faulty one.
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
+from collections.abc import Iterator
 
 from feedmill.schemas.model import Field, Schema
 
@@ -26,29 +28,45 @@ _TOKENS = {
     "double": _FRACTION,
 }
 _NOTHING = "(?!)"
+_MOST_MAP_ENTRIES = 12
 
 
 def regular_pattern(schema: Schema) -> str:
     """The Java pattern that matches the regular lines of ``schema``, spaced or compact."""
-    return rf"\A(?:{_object_pattern(schema, ' ')}|{_object_pattern(schema, '')})[ \t\r\n]*\z"
+    groups = itertools.count(1)
+    spaced, compact = (_object_pattern(schema, space, groups) for space in (" ", ""))
+    return rf"\A[ \t]*(?:{spaced}|{compact})[ \t\r\n]*\z"
 
 
-def _object_pattern(field: Field, space: str) -> str:
+def _object_pattern(field: Field, space: str, groups: Iterator[int]) -> str:
     if not field.members:
         return _NOTHING
     keys = [re.escape(json.dumps(member.key, ensure_ascii=False)) for member in field.members]
-    first, *others = (f"{key}:{space}{_value_pattern(member, space)}" for key, member in zip(keys, field.members))
+    first, *others = [f"{key}:{space}{_value_pattern(m, space, groups)}" for key, m in zip(keys, field.members)]
     following = "".join(
         f"(?:,{space}{pattern}|)" if member.may_be_absent else f",{space}{pattern}"
         for pattern, member in zip(others, field.members[1:])
     )
     unknown = rf'(?!{"|".join(keys)})"[\w ]*":{space}(?:{JSON_STRING}|{_FRACTION}|true|false|null)'
-    return rf"\{{{first}{following}(?:\}}|,{space}{unknown}\}})"
+    filled = rf"\{{{first}{following}(?:\}}|,{space}{unknown}\}})"
+    may_be_empty = not field.blank_is_null and all(member.may_be_absent for member in field.members)
+    return rf"(?:{filled}|\{{\}})" if may_be_empty else filled
 
 
-def _value_pattern(field: Field, space: str) -> str:
+def _map_pattern(field: Field, space: str, groups: Iterator[int]) -> str:
+    """A short map of numbers whose keys need no escapes. Each key looks ahead to see that it doesn't come again."""
+    key = rf'("[^"\\}}\x00-\x1f]*+":)(?![^}}]*\{next(groups)})'
+    entry = rf'{key}{space}{_TOKENS[field.element.kind]}(?:,{space}(?=")|(?=\}}))'
+    return rf"\{{(?:{entry}){{0,{_MOST_MAP_ENTRIES}}}+\}}"
+
+
+def _value_pattern(field: Field, space: str, groups: Iterator[int]) -> str:
     if field.kind == "record":
-        value = _object_pattern(field, space)
+        value = _object_pattern(field, space, groups)
+    elif field.symbols or field.blank_is_null:
+        value = _NOTHING
+    elif field.kind == "map" and field.element.kind in ("int", "long", "float", "double"):
+        value = _map_pattern(field, space, groups)
     else:
-        value = _NOTHING if field.symbols or field.blank_is_null else _TOKENS.get(field.kind, _NOTHING)
+        value = _TOKENS.get(field.kind, _NOTHING)
     return f"(?:{value}|null)" if field.nullable else value

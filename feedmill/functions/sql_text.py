@@ -28,10 +28,15 @@ def let(name: str, value: str, body: str) -> str:
 
 def labels_where(conditions: Iterable[tuple[str, str]]) -> str:
     """The array of those labels, in code point order, whose condition holds."""
-    labels = (f"if({condition}, {quote_text(label)}, NULL)" for label, condition in sorted(conditions))
-    return f"array_compact(cast(array({', '.join(labels)}) AS array<string>))"
+    labels = [f"if({condition}, array({quote_text(label)}), array())" for label, condition in sorted(conditions)]
+    return f"concat({', '.join(labels)})" if labels else "cast(array() AS array<string>)"
 
 
 def finite(number: str) -> str:
     """``number``, or null if it is NaN or infinite. Spark orders NaN above infinity."""
     return f"if(abs({number}) < double('inf'), {number}, NULL)"
+
+
+def percent_decoded(text: str) -> str:
+    """``text`` with its ``%XX`` escapes resolved. A plus sign stays."""
+    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"

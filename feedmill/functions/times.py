@@ -19,6 +19,7 @@ SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _TIME_OF_DAY = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _CLOCK_TIME = rf"\A{_DATE}[ \t]+{_TIME_OF_DAY}\z"
+_USUAL_CLOCK_TIME = rf"\A{_DATE} {_TIME_OF_DAY}\z"
 _FEED_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     r"(?:\+00:00Z|Z|[+-][0-9]{2}:[0-5][0-9])\z"
@@ -39,7 +40,8 @@ def parse_time_of_day(text: Column) -> Column:
 
 def parse_wall_clock(text: Column) -> Column:
     """The wall clock written as a date, spaces or tabs, and a time of day, with nothing around."""
-    return F.when(text.rlike(_CLOCK_TIME), F.regexp_replace(text, r"[ \t]+", " ").try_cast("timestamp_ntz"))
+    usual, respaced = F.when(text.rlike(_USUAL_CLOCK_TIME), text), F.regexp_replace(text, r"[ \t]+", " ")
+    return usual.when(text.rlike(_CLOCK_TIME), respaced).try_cast("timestamp_ntz")
 
 
 def parse_clock_time(text: Column, zone: str = "UTC") -> Column:

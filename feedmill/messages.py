@@ -32,9 +32,10 @@ _ANY_MESSAGE = record("Message", *(Field(key, "string", nullable=True) for key i
 
 def file_messages(files: DataFrame, clock: datetime | None = None) -> DataFrame:
     """A ``file_generated`` message with a random key for each ``file_path``, on its ``topic``."""
-    return files.select(
-        "topic", "file_path", F.lit(FILE_GENERATED).alias("event"), F.lit(as_utc(clock).isoformat()).alias("generated_at")
-    ).selectExpr("topic", "uuid() AS msg_key", f"to_json(struct({', '.join(FILE_MEMBERS)})) AS msg_value")
+    constants = {"event": F.lit(FILE_GENERATED), "generated_at": F.lit(as_utc(clock).isoformat())}
+    return files.withColumns(constants).selectExpr(
+        "topic", "uuid() AS msg_key", f"to_json(struct({', '.join(FILE_MEMBERS)})) AS msg_value"
+    )
 
 
 def completion_messages(datasets: DataFrame, topic: str = COMPLETION_TOPIC) -> DataFrame:

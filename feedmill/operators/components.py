@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
     while not levels or not edges.isEmpty():
         in_order = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
         pieces = cut_lineage(in_order.mapInArrow(_contractor(edges_per_chunk), "node bigint, piece bigint"))
-        level = pieces.groupBy("node").agg(F.min("piece").alias("component"))
+        level = cut_lineage(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         levels.append(level)
         ties = pieces.join(level, "node").where("piece != component")
         edges = cut_lineage(ties.selectExpr("component AS source", "piece AS target").distinct())

@@ -42,7 +42,8 @@ def decode_json_strictly(lines: DataFrame, schema: Schema, column: str = "line")
 
 
 def _outcome(wanted: Schema, problem: str, bad_fields: str = "array()", parsed: str = "NULL") -> str:
-    return named_struct({"problem": problem, "bad_fields": bad_fields, **({"record": parsed} if wanted.members else {})})
+    verdict = {"problem": problem, "bad_fields": bad_fields}
+    return named_struct({**verdict, "record": parsed} if wanted.members else verdict)
 
 
 def _inspect(schema: Schema, wanted: Schema, line: str) -> str:

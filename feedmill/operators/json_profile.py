@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from feedmill.functions.json_regular import JSON_STRING
 from feedmill.functions.json_values import parse_strict
 from feedmill.functions.sql_text import quote_text
+from feedmill.schemas import Schema
 from feedmill.workspace import cut_lineage
 
-# Each pattern keeps, as group 1, everything up to the next value that it blanks.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{JSON_STRING}(?=[ \t\r\n]*+:))*+){JSON_STRING}'
-_BLANKED_DIGITS = r"(?:(?<=\.)[0-9]++|[1-9][0-9]{0,17}+(?![0-9]))"
-_NEXT_DIGITS = rf'\G((?:[^"0-9]++|{JSON_STRING}|(?!{_BLANKED_DIGITS})[0-9]++)*+){_BLANKED_DIGITS}'
+# A quote after a word character can only close a string, and one before a colon closes a key.
+_AFTER_KEY = r'":(?<=\w":) ?'
+_STRING_VALUE = _AFTER_KEY + JSON_STRING
+_NUMBER_VALUE = _AFTER_KEY + r"-?(?:[1-9][0-9]{0,17}|0)(?:(\.)[0-9]+)?(?=[,}])"
 
 _LEVELS_PER_PASS = 4
-_TALLY = ("sum(line_count) AS line_count", "min(first_received) AS first_received", "max(last_received) AS last_received")
+_JSON_TYPE = """CASE
+    WHEN written_as LIKE 'ARRAY%' THEN 'array'
+    WHEN written_as IN ('BIGINT', 'DOUBLE') THEN 'number'
+    WHEN written_as = 'VOID' THEN 'null'
+    ELSE lower(written_as)
+END"""
 
 
 def json_pointer(keys: Sequence[str]) -> str:
@@ -31,25 +37,48 @@ def pointer_keys(pointer: str) -> tuple[str, ...]:
 
 
 def skeleton(line: Column) -> Column:
-    """``line`` with its strings emptied and its digits zeroed.
+    """``line`` with the plain values of its members blanked: to ``""``, ``11`` or ``1.1``.
 
     Only well-formed tokens are replaced, each by another of its type, so the skeleton has the
     line's members and types and is malformed exactly if the line is.
     """
-    return F.regexp_replace(F.regexp_replace(line, _NEXT_STRING_VALUE, '$1""'), _NEXT_DIGITS, r"$1\0")
+    return F.regexp_replace(F.regexp_replace(line, _STRING_VALUE, '":""'), _NUMBER_VALUE, r'":1$1\1')
 
 
-def profile_members(lines: DataFrame, closed_paths: Sequence[str] = ()) -> DataFrame:
+def is_declared(schema: Schema) -> Column:
+    """Whether a row's ``json_path`` is that of a field of ``schema``."""
+    paths = ", ".join(quote_text(json_pointer(keys)) for keys, _ in schema.walk(source_keys=True))
+    return F.expr(f"json_path IN ({paths})")
+
+
+def summed_tallies() -> list[Column]:
+    """The aggregates that merge rows of a profile."""
+    return [
+        F.sum("line_count").alias("line_count"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    ]
+
+
+def schema_drift(lines: DataFrame, schema: Schema) -> DataFrame:
+    """Each path and JSON type that the lines carry, whether ``schema`` declares it, and since when it comes."""
+    members = profile_members(lines, schema)
+    described = members.withColumns({"json_type": F.expr(_JSON_TYPE), "declared": is_declared(schema)})
+    return described.groupBy("json_path", "json_type", "declared").agg(*summed_tallies())
+
+
+def profile_members(lines: DataFrame, schema: Schema) -> DataFrame:
     """Tally the members of all lines that are JSON objects.
 
     One row per ``json_path`` (a JSON Pointer) and ``written_as``, with ``line_count`` and the
     ``first_received`` and ``last_received`` of those lines. ``written_as`` is ``OBJECT``,
     ``STRING``, ``BOOLEAN``, ``BIGINT``, ``DOUBLE`` for other numbers, ``VOID`` for null, or
-    ``ARRAY<...>`` of one of these or of ``VARIANT``. Arrays and the objects at ``closed_paths`` are
-    counted but not entered.
+    ``ARRAY<...>`` of one of these or of ``VARIANT``. Arrays are counted but not entered, and so
+    are the maps that ``schema`` declares, whose keys are data.
 
     Lines with the same skeleton are counted first, so only one of each shape is taken apart.
     """
+    closed_paths = [json_pointer(keys) for keys, field in schema.walk(source_keys=True) if field.kind == "map"]
     shapes = lines.groupBy(skeleton(F.col("line")).alias("shape")).agg(
         F.count("*").alias("line_count"),
         F.min("received_at").alias("first_received"),
@@ -65,7 +94,7 @@ def profile_members(lines: DataFrame, closed_paths: Sequence[str] = ()) -> DataF
         members = cut_lineage(unopened)
         found.append(members.drop("inside"))
         unopened = members.where("inside IS NOT NULL").withColumn("written_as", F.lit(None).cast("string"))
-    return reduce(DataFrame.unionByName, found).groupBy("json_path", "written_as").agg(*map(F.expr, _TALLY))
+    return reduce(DataFrame.unionByName, found).groupBy("json_path", "written_as").agg(*summed_tallies())
 
 
 def _open_one_level(members: DataFrame, closed_paths: Sequence[str]) -> DataFrame:

@@ -23,7 +23,7 @@ def lookup_join(
 
     The lookup is measured first. Within ``broadcast_limit`` it is broadcast, and ``rows`` are not
     shuffled at all. Beyond it, each key's rows are dealt over several tasks by their ``spread_by``
-    column, and adaptive execution splits whatever is still too large. ``how`` is ``inner``,
+    expression, and adaptive execution splits whatever is still too large. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
     size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]

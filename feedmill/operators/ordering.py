@@ -11,9 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmill.workspace import shuffle_tasks
+
 _BAND_BITS = 16
 
 
+def in_sorted_stretches(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort ``rows`` into as many equal stretches as the session has shuffle partitions, for a partitioned write.
+
+    Adaptive execution would merge small stretches, though the time of such a write goes into
+    opening its many files rather than into their bytes.
+    """
+    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``slice``, the number of one of several consecutive, about equally large ranges of ``order``.
 

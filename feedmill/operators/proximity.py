@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.components import connected_components
+from feedmill.operators.lookup import lookup_join
 from feedmill.workspace import cut_lineage
 
 _AXES = ("t", "x", "y")
@@ -40,7 +41,7 @@ def chain_nearby(points: DataFrame, t_reach: int, xy_reach: int) -> DataFrame:
         .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
     components = connected_components(_linked(_facing_cells(spots), spots, xy_reach))
-    labelled = placed.join(components.withColumnRenamed("node", "cell"), "cell", "left")
+    labelled = lookup_join(placed, components.withColumnRenamed("node", "cell"), ["cell"], "t, x, y", how="left")
     return labelled.select(*points.columns, F.coalesce("component", "cell").alias("chain"))
 
 

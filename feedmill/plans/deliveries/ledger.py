@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.plans.engagement import records as engagement
-from feedmill.plans.quakes.convert import conversion_rules, typed_lines
+from feedmill.plans.quakes.convert import conversion_rules, rejected_cells, typed_lines
 from feedmill.plans.telemetry import lines as telemetry
 from feedmill.schemas.telemetry import TELEMETRY_LINE
 
@@ -31,6 +31,25 @@ def file_ledger(quake_lines: DataFrame, engagement_lines: DataFrame, telemetry_l
     return files.selectExpr("*", "if(feed = 'engagement' OR bad_lines = 0, record_count - bad_lines, 0) AS loaded_rows")
 
 
+def fault_summary(quake_lines: DataFrame, engagement_lines: DataFrame, telemetry_lines: DataFrame) -> DataFrame:
+    """Per feed, reason and field: the lines and files that have this fault, and the first line to look at.
+
+    A line counts once for each of its faulty fields. ``field_name`` is null where no field is to blame.
+    """
+    columns = ("reason", "explode_outer(bad_fields) AS field_name", "file_name", "line_id")
+    rejected_engagement = engagement.judge_lines(engagement_lines).where("reason IS NOT NULL")
+    faults = (
+        rejected_engagement.selectExpr("'engagement' AS feed", *columns)
+        .union(telemetry.rejected_lines(telemetry_lines).selectExpr("'telemetry'", *columns))
+        .union(rejected_cells(quake_lines).selectExpr("'quake'", "problem", "column_name", "file_name", "line_id"))
+    )
+    return faults.groupBy("feed", "reason", "field_name").agg(
+        F.count("*").alias("line_count"),
+        F.countDistinct("file_name").alias("file_count"),
+        F.min("line_id").alias("first_line_id"),
+    )
+
+
 def _verdicts(feed: str, judged: DataFrame, is_bad: Column, is_record: str = "true") -> DataFrame:
     return judged.select(
         F.lit(feed).alias("feed"), "file_name", "line_no", F.expr(f"{is_record} AS is_record"), is_bad.alias("is_bad")

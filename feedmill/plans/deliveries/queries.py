@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.plans.deliveries.ledger import file_ledger
+from feedmill.plans.deliveries.ledger import fault_summary, file_ledger
 from feedmill.plans.deliveries.resent import find_resent_files
 from feedmill.sources.tables import read_spread, read_table
 
@@ -16,6 +16,11 @@ def feed_file_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return file_ledger(*(read_spread(spark, tables, f"{feed}_lines") for feed in _FEEDS))
 
 
+def feed_fault_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Which faults in which fields cost each feed how many lines, to know what to take up with the senders."""
+    return fault_summary(*(read_spread(spark, tables, f"{feed}_lines") for feed in _FEEDS))
+
+
 def resent_files(spark: SparkSession, tables: str) -> DataFrame:
     """The input files that repeat another file of their feed under a new name."""
     return find_resent_files({feed: read_table(spark, tables, f"{feed}_lines") for feed in _FEEDS})

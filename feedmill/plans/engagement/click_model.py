@@ -37,9 +37,8 @@ def score_merchandise_clicks(records: DataFrame, learn_before: datetime) -> Data
             "lower(trim(country)) AS country",
         )
     )
-    fans = cut_lineage(
-        examples.where("is_training").groupBy("fan_id").agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks"))
-    )
+    history = examples.where("is_training").groupBy("fan_id")
+    fans = cut_lineage(history.agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks")))
     usual_rate = fans.selectExpr("(coalesce(sum(clicks), 0) + 1) / (coalesce(sum(seen), 0) + 2)").first()[0]
     clicks = f"coalesce(clicks, 0) - int(is_training AND label) + {usual_rate * _PRIOR_RECORDS!r}D"
     misses = f"coalesce(seen - clicks, 0) - int(is_training AND NOT label) + {(1 - usual_rate) * _PRIOR_RECORDS!r}D"

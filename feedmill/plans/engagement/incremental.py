@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmill.formats import Target
 from feedmill.functions.times import parse_wall_clock
 from feedmill.operators.lookup import lookup_join
+from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.plans.engagement.load import CODEC, judged_once, set_aside
 from feedmill.plans.engagement.records import stored_columns
 from feedmill.schemas import Schema
@@ -45,7 +46,7 @@ class IncrementalLoad:
         with judged_once(lines, self._schema, self._zone) as judged:
             event_date = parse_wall_clock(F.col("record.Timestamp")).cast("date").alias("event_date")
             kept = judged.where("reason IS NULL").select("line_id", event_date, *stored_columns(self._schema))
-            by_day = kept.repartitionByRange("event_date", "line_id").drop("line_id")
+            by_day = in_sorted_stretches(kept, "event_date", "line_id").drop("line_id")
             writer = dataset_writer(by_day, Target("avro", CODEC), self._schema)
             writer.save(f"{self._folder}/records/run_no={run_no}", partitionBy="event_date")
             write_parquet(set_aside(judged), f"{self._folder}/quarantine/run_no={run_no}")

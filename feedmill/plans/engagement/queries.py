@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.times import instant_literal
 from feedmill.messages import COMPLETION_MEMBERS, read_messages
+from feedmill.operators.json_profile import schema_drift
 from feedmill.operators.ordering import arrival_batches
 from feedmill.plans.engagement import audience
 from feedmill.plans.engagement.click_model import score_merchandise_clicks
@@ -16,12 +17,14 @@ from feedmill.plans.engagement.daily import run_daily
 from feedmill.plans.engagement.dedup import deduplicate
 from feedmill.plans.engagement.incremental import IncrementalLoad
 from feedmill.plans.engagement.load import EngagementLoad, set_aside
-from feedmill.plans.engagement.records import as_report, epochs_in_zone, judge_lines, kept_records
+from feedmill.plans.engagement.records import EPOCH_FIELD, as_report, epochs_in_zone, judge_lines, kept_records
 from feedmill.plans.engagement.replay import recovered_lines, replay_quarantine
 from feedmill.plans.engagement.totals import FanTotals
+from feedmill.schemas.engagement import ENGAGEMENT
+from feedmill.sinks.datasets import store_table
 from feedmill.sinks.topics import FolderTopics
 from feedmill.sources.tables import read_spread
-from feedmill.workspace import run_folder, stage_table
+from feedmill.workspace import run_folder
 
 
 def engagement_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,8 +36,13 @@ def engagement_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def engagement_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Write the lines that the load sets aside to a quarantine table, and return it."""
-    rejected = set_aside(judge_lines(_lines(spark, tables)))
-    return stage_table(rejected.select("line_id", "file_name", "reason", "bad_fields", "line"), "engagement-quarantine")
+    rejected = store_table(set_aside(judge_lines(_lines(spark, tables))), _new_load(spark).quarantine)
+    return rejected.select("line_id", "file_name", "reason", "bad_fields", "line")
+
+
+def engagement_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """The keys and JSON types that the feed really carries, which shows what the load drops."""
+    return schema_drift(_lines(spark, tables), ENGAGEMENT.without(EPOCH_FIELD))
 
 
 def engagement_daily_run(spark: SparkSession, tables: str, clock: datetime = datetime(2024, 9, 20)) -> DataFrame:

@@ -9,7 +9,7 @@ from feedmill.functions.sql_text import quote_name
 from feedmill.functions.times import clock_state, parse_clock_time, parse_wall_clock, to_instant
 from feedmill.operators.columns import with_computed
 from feedmill.operators.json_decode import BREAKS_SCHEMA, decode_json
-from feedmill.schemas import Schema
+from feedmill.schemas import Field, Schema
 from feedmill.schemas.engagement import ENGAGEMENT
 
 EPOCH_FIELD = "Timestamp_unix"
@@ -48,9 +48,13 @@ def judge_lines(lines: DataFrame, schema: Schema = ENGAGEMENT, zone: str = "UTC"
 
 def stored_columns(schema: Schema = ENGAGEMENT) -> list[Column]:
     """The fields of ``schema``, from a frame with ``record`` and ``event_time``."""
-    epoch = {"long": "unix_millis(event_time)"}
-    values = (epoch.get(f.kind, "event_time") if f.name == EPOCH_FIELD else f"record.`{f.name}`" for f in schema.members)
-    return [F.expr(f"{value} AS `{field.name}`") for value, field in zip(values, schema.members)]
+
+    def stored(field: Field) -> Column:
+        if field.name != EPOCH_FIELD:
+            return F.expr(f"record.{quote_name(field.name)}")
+        return F.unix_millis("event_time") if field.kind == "long" else F.col("event_time")
+
+    return [stored(field).alias(field.name) for field in schema.members]
 
 
 def kept_records(lines: DataFrame) -> DataFrame:

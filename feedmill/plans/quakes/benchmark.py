@@ -6,6 +6,7 @@ import itertools
 import time
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +19,17 @@ from feedmill.sources.datasets import read_dataset
 from feedmill.storage import Storage, require_path
 from feedmill.workspace import cached
 
-_ROWS_PER_FILE = 250_000
-_MEASUREMENT = (
-    "sample_percent int, file_format string, codec string, row_count bigint, "
-    "write_seconds double, read_seconds double, size_bytes bigint"
-)
+# In smaller files, headers and footers would outweigh the differences between codecs.
+_FEWEST_ROWS_PER_FILE = 10_000
+_MEASUREMENT = pa.schema({
+    "sample_percent": pa.int32(),
+    "file_format": pa.string(),
+    "codec": pa.string(),
+    "row_count": pa.int64(),
+    "write_seconds": pa.float64(),
+    "read_seconds": pa.float64(),
+    "size_bytes": pa.int64(),
+})
 
 
 def benchmark_codecs(
@@ -46,7 +53,8 @@ def benchmark_codecs(
 
     def trial(percent: int, target: Target) -> tuple:
         row_count = sum(count for ticket, count in tickets if ticket < percent)
-        sample = records.where(f"ticket < {percent}").drop("ticket").coalesce(row_count // _ROWS_PER_FILE + 1)
+        most_files = max(row_count // _FEWEST_ROWS_PER_FILE, 1)
+        sample = records.where(f"ticket < {percent}").drop("ticket").coalesce(most_files)
         with storage.staging_folder(work_folder) as folder:
             path = f"{folder}/sample{target.suffix}"
             started = time.perf_counter()
@@ -54,7 +62,8 @@ def benchmark_codecs(
             written = time.perf_counter()
             read_dataset(spark, path, QUAKE, target.file_format).write.save(format="noop", mode="overwrite")
             read = time.perf_counter()
-            return percent, target.file_format, target.codec, row_count, written - started, read - written, storage.size(path)
+            size = storage.size(path)
+        return percent, target.file_format, target.codec, row_count, written - started, read - written, size
 
     with cached(records):
         tickets = records.groupBy("ticket").count().collect()
@@ -66,7 +75,7 @@ def benchmark_codecs(
     def rank(measure: str) -> str:
         return f"rank() OVER (PARTITION BY sample_percent ORDER BY {measure})"
 
-    return spark.createDataFrame(measurements, _MEASUREMENT).selectExpr(
+    return spark.createDataFrame(pa.table(list(zip(*measurements)), schema=_MEASUREMENT)).selectExpr(
         "*",
         "try_divide(size_bytes, row_count) AS bytes_per_row",
         "size_bytes / max(size_bytes) OVER (PARTITION BY sample_percent) AS size_ratio",

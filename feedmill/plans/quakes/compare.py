@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.times import utc_wall_clock
 from feedmill.plans.quakes.convert import Conversion
-from feedmill.sources.datasets import list_files
+from feedmill.sources.datasets import SOURCE_PATH, list_files
 
 
 def describe_outputs(conversion: Conversion) -> DataFrame:
     """The conversion's report with each dataset's rows, latitude checksum and size; null where it failed."""
     spark = conversion.report.sparkSession
-    every_path = [path for paths in conversion.paths.values() for path in paths]
-    output_name = conversion.datasets.name_of("file_path").alias("output_name")
-    sizes = list_files(spark, every_path).select(output_name, "size_bytes")
-    rows = [conversion.read(name).selectExpr("output_name", "cast(Latitude AS decimal(10,3))", "1 AS is_row") for name in conversion.paths]
-    measured = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), rows, sizes)
-        .groupBy("output_name")
-        .agg(F.count("is_row").alias("row_count"), F.sum("Latitude").alias("total"), F.sum("size_bytes").alias("size"))
+    files = list_files(spark, [path for paths in conversion.paths.values() for path in paths])
+    for file_format in conversion.paths:
+        per_file = conversion.read_stored(file_format).groupBy(F.expr(f"{SOURCE_PATH} AS file_path"))
+        contents = per_file.agg(F.count("*").alias("rows"), F.sum("Latitude").alias("total"))
+        files = files.unionByName(contents, allowMissingColumns=True)
+    measured = files.groupBy(conversion.datasets.name_of("file_path").alias("output_name")).agg(
+        F.expr("coalesce(sum(rows), 0) AS row_count"), F.sum("total").alias("total"), F.sum("size_bytes").alias("size")
     )
     return conversion.report.join(measured, "output_name", "left").selectExpr(
         *conversion.report.columns,
@@ -37,8 +34,8 @@ def reconcile_formats(conversion: Conversion) -> DataFrame:
 
     The conversion must have one target of each format.
     """
-    avro = conversion.read("avro").drop("output_name").withColumn("UTC_Date", utc_wall_clock(F.col("UTC_Date")))
-    parquet = conversion.read("parquet").drop("output_name")
+    avro = conversion.read("avro").withColumn("UTC_Date", utc_wall_clock(F.col("UTC_Date")))
+    parquet = conversion.read("parquet")
     counts = (
         avro.withColumn("is_avro", F.lit(True))
         .unionByName(parquet.withColumn("is_avro", F.lit(False)))

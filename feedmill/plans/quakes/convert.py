@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.formats import ALL_TARGETS, Target
-from feedmill.functions.sql_text import quote_name, quote_text
+from feedmill.functions.sql_text import percent_decoded, quote_name, quote_text
 from feedmill.functions.text import MISSING_MARKERS
 from feedmill.operators.csv_scan import locate_cells
 from feedmill.operators.csv_typing import CsvRules, type_cells
@@ -24,13 +24,10 @@ from feedmill.schemas import Field
 from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.datasets import dataset_writer
 from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
-from feedmill.sources.datasets import read_dataset
+from feedmill.sources.datasets import SOURCE_PATH, read_dataset
 from feedmill.sources.lines import Paths, land_lines
 from feedmill.workspace import cached, cut_lineage, side_by_side
 
-# A longer CSV file is written by several tasks, each taking a stretch of this many lines.
-_LINES_PER_PART = 2_000_000
-
 
 def conversion_rules(zone: str = "UTC") -> dict[str, CsvRules]:
     """The rules of each format. Avro stores ``UTC_Date`` as an instant, read in ``zone``."""
@@ -41,9 +38,9 @@ def conversion_rules(zone: str = "UTC") -> dict[str, CsvRules]:
     }
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, in_file_order: bool = False) -> DataFrame:
     """Every header and record of the files in ``lines``, with its cells located and parsed."""
-    return type_cells(locate_cells(lines, QUAKE), QUAKE)
+    return type_cells(locate_cells(lines, QUAKE, in_file_order), QUAKE)
 
 
 @dataclass(frozen=True)
@@ -61,17 +58,37 @@ class Conversion:
     def failed(self) -> DataFrame:
         return self.report.where("NOT converted").select("file_name", "file_format").distinct()
 
-    def read(self, file_format: str) -> DataFrame:
-        """The stored rows of one format, with the ``file_name`` and ``output_name`` that they belong to."""
+    def read_stored(self, file_format: str) -> DataFrame:
+        """The rows of all datasets of one format, as they are stored."""
         schema = conversion_rules()[file_format].schema
-        stored = read_dataset(self.report.sparkSession, self.paths.get(file_format, []), schema, file_format)
-        named = stored.select(self.datasets.name_of().alias("output_name"), "*")
-        suffix_length = "length(substring_index(output_name, '.', -2)) + 1"
-        return named.selectExpr(f"left(output_name, length(output_name) - ({suffix_length})) AS file_name", "*")
+        return read_dataset(self.report.sparkSession, self.paths.get(file_format, []), schema, file_format)
+
+    def read(self, file_format: str) -> DataFrame:
+        """The same rows, each with the ``file_name`` that it was converted from."""
+        stem = quote_text(r"/([^/]*)\.\w+\.\w+/[^/]+\z")
+        last_two_names = f"concat('/', substring_index({SOURCE_PATH}, '/', -2))"
+        named = self.read_stored(file_format).selectExpr(f"regexp_extract({last_two_names}, {stem}) AS file_name", "*")
+        return named.withColumn("file_name", F.expr(percent_decoded("file_name")))
+
+
+def csv_to_avro(
+    spark: SparkSession, csv_files: Paths, output_folder: str, codec: str = "snappy", zone: str = "UTC"
+) -> Conversion:
+    """Convert CSV files to Avro with the codec ``null``, ``deflate`` or ``snappy``."""
+    return convert_files(spark, csv_files, output_folder, [Target("avro", codec)], zone)
+
+
+def csv_to_parquet(spark: SparkSession, csv_files: Paths, output_folder: str, codec: str = "SNAPPY") -> Conversion:
+    """Convert CSV files to Parquet with the codec ``NONE``, ``SNAPPY``, ``GZIP`` or ``LZ4``."""
+    return convert_files(spark, csv_files, output_folder, [Target("parquet", codec)])
 
 
 def convert_files(
-    spark: SparkSession, csv_files: Paths, output_folder: str, targets: Sequence[Target] = ALL_TARGETS, zone: str = "UTC"
+    spark: SparkSession,
+    csv_files: Paths,
+    output_folder: str,
+    targets: Sequence[Target] = ALL_TARGETS,
+    zone: str = "UTC",
 ) -> Conversion:
     """Convert UTF-8 CSV files, or folders of them, as :func:`convert_lines` does."""
     return convert_lines(land_lines(spark, csv_files), output_folder, targets, zone)
@@ -89,15 +106,14 @@ def convert_lines(
     spark, targets = lines.sparkSession, list(dict.fromkeys(targets))
     datasets = NamedDatasets(spark, output_folder)
     rules = {target.file_format: conversion_rules(zone)[target.file_format] for target in targets}
-    judged = typed_lines(lines).select(
-        "file_name", "line_no", "is_header", "parsed", *(rule.line_fails().alias(f"fails_{name}") for name, rule in rules.items())
-    )
-    in_parts = judged.repartition("file_name", F.expr(f"line_no DIV {_LINES_PER_PART}"))
+    checks = (rule.line_fails().alias(f"fails_{name}") for name, rule in rules.items())
+    judged = typed_lines(lines, in_file_order=True).select("file_name", "line_no", "is_header", "parsed", *checks)
 
-    with cached(in_parts.sortWithinPartitions("file_name", "line_no")) as rows:
+    with cached(judged) as rows:
         failures = (F.expr(f"any(fails_{name}) AS failed_{name}") for name in rules)
         verdicts = cut_lineage(rows.groupBy("file_name").agg(F.expr("every(is_header) AS is_empty"), *failures))
-        records = lookup_join(rows.where("NOT is_header"), verdicts, ["file_name"], spread_by="line_no")
+        # Should this join have to shuffle, it keeps long runs of a file's lines together.
+        records = lookup_join(rows.where("NOT is_header"), verdicts, ["file_name"], spread_by="line_no DIV 1000000")
         written = side_by_side(
             spark, *(partial(_publish, records, verdicts, datasets, t, rules[t.file_format]) for t in targets)
         )
@@ -117,10 +133,10 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
         return f"struct({quote_text(column)} AS column_name, {problem} AS problem, {cell} AS cell, {flags})"
 
     names = [quote_name(field.name) for field in QUAKE.members]
-    findings = [
-        finding(f.key, f"problems.{name}", f"cells.{name}", [r.cell_fails(r.schema.member(f.name)) for r in rules.values()])
-        for f, name in zip(QUAKE.members, names)
-    ]
+    findings = []
+    for field, name in zip(QUAKE.members, names):
+        fails = [rule.cell_fails(rule.schema.member(field.name)) for rule in rules.values()]
+        findings.append(finding(field.key, f"problems.{name}", f"cells.{name}", fails))
     surplus_fails = [str(not rule.allows_surplus) for rule in rules.values()]
     findings.append(finding("*", "if(has_surplus, 'surplus', NULL)", "string(NULL)", surplus_fails))
     any_problem = f"has_surplus OR coalesce({', '.join(f'problems.{name}' for name in names)}) IS NOT NULL"

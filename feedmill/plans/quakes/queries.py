@@ -17,7 +17,9 @@ from feedmill.schemas.quakes import QUAKE
 from feedmill.sources.tables import read_spread, read_table
 from feedmill.workspace import run_folder
 
-_COLUMNS = ("file_name", "utc_date", "profundity", "magnitude", "local_date", "local_hour", "place", "latitude", "longitude")
+_COLUMNS = (
+    "file_name", "utc_date", "profundity", "magnitude", "local_date", "local_hour", "place", "latitude", "longitude"
+)
 _AVRO, _PARQUET = Target("avro", "snappy"), Target("parquet", "SNAPPY")
 
 
@@ -102,7 +104,7 @@ def quake_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "quake_lines")
+    return read_spread(spark, tables, "quake_lines")
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,9 +112,9 @@ def _reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _convert(spark: SparkSession, tables: str, *targets: Target) -> Conversion:
-    return convert_lines(_lines(spark, tables), run_folder(spark, "quake-conversion"), targets)
+    return convert_lines(read_table(spark, tables, "quake_lines"), run_folder(spark, "quake-conversion"), targets)
 
 
 def _converted_rows(spark: SparkSession, tables: str, target: Target) -> DataFrame:
-    stored = _convert(spark, tables, target).read(target.file_format).drop("output_name")
+    stored = _convert(spark, tables, target).read(target.file_format)
     return stored.toDF(*_COLUMNS).withColumnRenamed("local_hour", "hour_millis")

@@ -18,6 +18,7 @@ from feedmill.functions.times import (
     utc_date,
 )
 from feedmill.operators.columns import with_computed
+from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
 from feedmill.workspace import cached
@@ -54,7 +55,7 @@ def load_reports(reports: DataFrame, table_path: str, quarantine_path: str) -> N
     """Replace the table, laid out by ``utc_year``, with the usable reports, and the quarantine with the rest."""
     with cached(judge_reports(reports)) as judged:
         by_year = _typed(judged).withColumn("utc_year", F.year(utc_date(F.col("event_time"))))
-        in_time_order = by_year.repartitionByRange("utc_year", "event_time", "report_id")
+        in_time_order = in_sorted_stretches(by_year, "utc_year", "event_time", "report_id")
         write_parquet(in_time_order, table_path, partition_by="utc_year")
         write_parquet(judged.where("size(bad_columns) > 0").select(*reports.columns, "bad_columns"), quarantine_path)
 

@@ -82,7 +82,8 @@ def fill_yield_gaps(records: DataFrame, learn_before: datetime) -> DataFrame:
     examples = cut_lineage(distinct_records(timed, "held_out", *_finite_columns({**inputs, **_YIELD})))
 
     earlier = examples.where("NOT held_out AND observed_yield IS NOT NULL")
-    means = earlier.selectExpr(*(f"coalesce({finite(f'avg({name})')}, 0) AS {name}" for name in (*inputs, *_YIELD))).first()
+    averages = {name: finite(f"avg({name})") for name in (*inputs, *_YIELD)}
+    means = earlier.selectExpr(*(f"coalesce({average}, 0) AS {name}" for name, average in averages.items())).first()
     completed = examples.fillna({name: means[name] for name in inputs})
     return (
         score_linear(earlier.dropna(), completed, list(inputs), "observed_yield")

@@ -55,7 +55,7 @@ def compact_vehicle_files(
         written = read_compacted(spark, f"{staging}/rows", schema).groupBy("event_day").count()
         if mismatch := days.join(written, "event_day", "full").where("day_rows IS DISTINCT FROM count").first():
             raise RuntimeError(f"The compacted rows of {mismatch.event_day} don't add up; nothing was published.")
-        datasets.publish(f"{staging}/rows", name)
+        datasets.publish({name: f"{staging}/rows"})
 
 
 def read_compacted(spark: SparkSession, path: str, schema: Schema = VEHICLE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Following the feed as it changes: what it really carries, a schema for that, and reading across versions."""
+"""Following the feed as it changes: a schema for what senders have added, and reading across versions."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.functions import json_values
-from feedmill.functions.sql_text import quote_text
 from feedmill.functions.times import instant_literal
-from feedmill.operators.json_profile import json_pointer, pointer_keys, profile_members
+from feedmill.operators.json_profile import is_declared, pointer_keys, profile_members, summed_tallies
 from feedmill.plans.telemetry.lines import sound_records
 from feedmill.plans.telemetry.split import VEHICLE_CODEC
 from feedmill.schemas import Field, Schema
@@ -25,12 +24,6 @@ _FIRMWARE = Field("Firmware_Version", "string", nullable=True)
 VEHICLE_V2 = VEHICLE.with_members(replace(VEHICLE.member("Engine_RPM"), kind="long"), _FIRMWARE)
 
 _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "long", "DOUBLE": "double", "OBJECT": "record"}
-_JSON_TYPE = """CASE
-    WHEN written_as LIKE 'ARRAY%' THEN 'array'
-    WHEN written_as IN ('BIGINT', 'DOUBLE') THEN 'number'
-    WHEN written_as = 'VOID' THEN 'null'
-    ELSE lower(written_as)
-END"""
 
 
 def write_both_versions(lines: DataFrame, folder: str, changed_at: datetime) -> None:
@@ -53,12 +46,6 @@ def read_all_versions(spark: SparkSession, folder: str, schema: Schema = VEHICLE
     return read_avro(spark, folder, schema, partitions="schema_version int")
 
 
-def schema_drift(lines: DataFrame, schema: Schema = TELEMETRY_LINE) -> DataFrame:
-    """Each path and JSON type that the lines carry, whether ``schema`` declares it, and since when it comes."""
-    members = _profile(lines, schema).withColumn("json_type", F.expr(_JSON_TYPE))
-    return members.groupBy("json_path", "json_type", "declared").agg(*_tally())
-
-
 @dataclass(frozen=True)
 class SchemaProposal:
     """The two output schemas, extended by what senders have introduced.
@@ -80,10 +67,10 @@ def propose_schema(lines: DataFrame, min_share: float = 0.0001) -> SchemaProposa
     keys which are really data from becoming fields, and bounds the size of the schema. It is
     ``untyped`` if no one Avro type holds it, and ``no_place`` if its parent is no record or its name is taken.
     """
-    profile = cut_lineage(_profile(lines, TELEMETRY_LINE))
+    profile = cut_lineage(profile_members(lines, TELEMETRY_LINE))
     per_path = profile.groupBy("json_path").agg(F.sum("line_count").alias("lines"))
     candidates = cut_lineage(
-        _proposed_types(profile.where("NOT declared")).withColumn(
+        _proposed_types(profile.where(~is_declared(TELEMETRY_LINE))).withColumn(
             "line_share", F.col("line_count") / per_path.agg(F.max("lines")).scalar()
         )
     )
@@ -92,7 +79,7 @@ def propose_schema(lines: DataFrame, min_share: float = 0.0001) -> SchemaProposa
     extended = _extend(TELEMETRY_LINE, (), {pointer_keys(path): kind for path, kind in accepted.collect()})
 
     decision = (
-        F.when(_is_declared(extended), "added")
+        F.when(is_declared(extended), "added")
         .when(~is_common, "too_rare")
         .when(F.col("proposed_type").isNull(), "untyped")
         .otherwise("no_place")
@@ -101,37 +88,18 @@ def propose_schema(lines: DataFrame, min_share: float = 0.0001) -> SchemaProposa
     return SchemaProposal(extended.without(IMPLEMENT.name), implement, candidates.withColumn("decision", decision))
 
 
-def _tally() -> list[Column]:
-    return [
-        F.sum("line_count").alias("line_count"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-    ]
-
-
-def _is_declared(schema: Schema) -> Column:
-    paths = ", ".join(quote_text(json_pointer(keys)) for keys, _ in schema.walk(source_keys=True))
-    return F.expr(f"json_path IN ({paths})")
-
-
-def _profile(lines: DataFrame, schema: Schema) -> DataFrame:
-    """The keys of a declared map are data, so it isn't entered."""
-    maps = [json_pointer(keys) for keys, field in schema.walk(source_keys=True) if field.kind == "map"]
-    return profile_members(lines, maps).withColumn("declared", _is_declared(schema))
-
-
 def _proposed_types(members: DataFrame) -> DataFrame:
     """Per path, the type of most lines. Integers and fractions vote together, and nulls and empty arrays abstain."""
     kinds = {**_KINDS, **{f"ARRAY<{name}>": f"array<{kind}>" for name, kind in _KINDS.items() if kind != "record"}}
     kind_of = f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in kinds.items())})"
     families = members.groupBy("json_path", F.expr("replace(written_as, 'BIGINT', 'DOUBLE')")).agg(
-        *_tally(),
+        *summed_tallies(),
         F.max("written_as").alias("widest"),
         F.expr("sum(if(contains(written_as, 'VOID'), 0, line_count)) AS votes"),
     )
     return families.groupBy("json_path").agg(
         F.expr(f"try_element_at({kind_of}, max(struct(votes, widest)).widest) AS proposed_type"),
-        *_tally(),
+        *summed_tallies(),
         F.expr("sum(votes) - max(votes) AS unfit_lines"),
     )
 
@@ -141,7 +109,8 @@ def _extend(parent: Field, path: tuple[str, ...], additions: Mapping[tuple[str,
     for keys, kind in sorted(additions.items()):
         if keys[:-1] == path:
             container, _, element = kind.removesuffix(">").partition("<")
-            field = Field(keys[-1], container, (Field("element", element, nullable=True),) if element else (), nullable=True)
+            elements = (Field("element", element, nullable=True),) if element else ()
+            field = Field(keys[-1], container, elements, nullable=True)
             members.setdefault(field.name.lower(), field)
     extended = (_extend(m, (*path, m.key), additions) if m.kind == "record" else m for m in members.values())
     return replace(parent, members=tuple(m for m in extended if m.kind != "record" or m.members))

@@ -5,6 +5,8 @@ Typed records have the feed's fields in lower case, with the instant ``recorded_
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from feedmill.schemas.telemetry import TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.datasets import write_avro, write_lines, write_parquet
 from feedmill.sinks.topics import TopicSink
 from feedmill.sources.datasets import read_text
-from feedmill.workspace import cached
+from feedmill.workspace import cached, cut_lineage, side_by_side
 
 _SOURCES = {"Timestamp": "recorded_at"}
 
@@ -45,18 +47,31 @@ def conform_records(records: DataFrame, schema: Schema = VEHICLE) -> DataFrame:
 
 
 def write_conforming(
-    records: DataFrame, output: str, quarantine: str, schema: Schema = VEHICLE, fail_on_violation: bool = False
-) -> None:
+    records: DataFrame,
+    output: str,
+    quarantine: str,
+    schema: Schema = VEHICLE,
+    fail_on_violation: bool = False,
+    reported: Sequence[str] = (),
+) -> DataFrame:
     """Write each record once: as Avro if it fits ``schema``, else to the quarantine with what it lacks.
 
     With ``fail_on_violation``, a record that doesn't fit fails the run before anything is replaced.
+    The result says for each ``record_id`` whether it ``conforms``, its ``missing_fields``, and the
+    ``reported`` fields as they were stored.
     """
-    with cached(conform_records(records.dropDuplicates(["record_id"]), schema)) as judged:
-        unfit = judged.where("size(missing_fields) > 0").drop("record")
-        if fail_on_violation and (violation := unfit.select("record_id", "missing_fields").first()):
+    conformed = conform_records(records.dropDuplicates(["record_id"]), schema)
+    with cached(conformed.withColumn("conforms", F.expr("size(missing_fields) = 0"))) as judged:
+        stored = (f"if(conforms, record.{name}, NULL) AS {name}" for name in reported)
+        report = cut_lineage(judged.selectExpr("record_id", "conforms", "missing_fields", *stored))
+        if fail_on_violation and (violation := report.where("NOT conforms").first()):
             raise SchemaViolation(violation.missing_fields, f"record {violation.record_id}")
-        write_avro(judged.where("size(missing_fields) = 0").select("record.*"), output, schema, VEHICLE_CODEC)
-        write_parquet(unfit, quarantine)
+        side_by_side(
+            records.sparkSession,
+            lambda: write_avro(judged.where("conforms").select("record.*"), output, schema, VEHICLE_CODEC),
+            lambda: write_parquet(judged.where("NOT conforms").drop("record", "conforms"), quarantine),
+        )
+    return report
 
 
 def export_and_reimport(records: DataFrame, folder: str) -> DataFrame:

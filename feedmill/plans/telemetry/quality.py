@@ -18,9 +18,8 @@ from feedmill.workspace import cut_lineage
 
 def out_of_range_readings(lines: DataFrame) -> DataFrame:
     """One row per sound line and vehicle reading outside its nominal range, and on which ``side``."""
-    checked = {
-        ".".join(path): field for path, field in VEHICLE.without(DIAGNOSTICS.name).walk() if isinstance(field.nominal, Span)
-    }
+    fields = VEHICLE.without(DIAGNOSTICS.name).walk()
+    checked = {".".join(path): field for path, field in fields if isinstance(field.nominal, Span)}
     # Readings are compared as they were sent, before they are narrowed to 32 bits for storage.
     as_doubles = tuple(replace(field, kind="double") for field in checked.values() if field.kind == "float")
     outside = {path: f"{path} < {f.nominal.low}D OR {path} > {f.nominal.high}D" for path, f in checked.items()}

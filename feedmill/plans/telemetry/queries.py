@@ -8,17 +8,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.json_profile import schema_drift
 from feedmill.operators.ordering import arrival_batches
 from feedmill.plans.telemetry import agronomy, evolution, export, fleet, lines, quality, synthetic
 from feedmill.plans.telemetry.engine_model import score_check_engine
-from feedmill.plans.telemetry.split import split_lines
+from feedmill.plans.telemetry.split import TelemetrySplit
 from feedmill.schemas import Schema, to_avro
 from feedmill.schemas.telemetry import TELEMETRY_LINE
+from feedmill.sinks.datasets import store_table
 from feedmill.sinks.objects import upload_lines
 from feedmill.sinks.topics import FolderTopics
 from feedmill.sources.datasets import read_text
 from feedmill.sources.tables import read_spread, read_table
-from feedmill.workspace import run_folder, stage_table
+from feedmill.workspace import run_folder
 
 _MODELS_LEARN_BEFORE = datetime(2024, 4, 22)
 _MAIN_SENSORS = (
@@ -33,14 +35,16 @@ _MAIN_SENSORS = (
 
 def telemetry_split(spark: SparkSession, tables: str) -> DataFrame:
     """Split every file without a bad line into the two outputs, announce them, and return their rows."""
-    folder = run_folder(spark, "telemetry-split")
-    return split_lines(_lines(spark, tables), folder, FolderTopics(f"{folder}/topics")).overview(spark)
+    split = TelemetrySplit(run_folder(spark, "telemetry-split"))
+    split.run(_lines(spark, tables), FolderTopics(f"{split.folder}/topics"))
+    return split.overview(spark)
 
 
 def telemetry_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Write the lines that can't be stored to a quarantine table, each with its reason, and return it."""
-    rejected = lines.rejected_lines(_lines(spark, tables))
-    return stage_table(rejected.select("line_id", "file_name", "reason", "line"), "telemetry-quarantine")
+    quarantine = f"{run_folder(spark, 'telemetry')}/quarantine"
+    rejected = store_table(lines.rejected_lines(_lines(spark, tables)), quarantine)
+    return rejected.select("line_id", "file_name", "reason", "line")
 
 
 def telemetry_vehicle_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +64,8 @@ def telemetry_wear_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def telemetry_implement_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Store the nested implement records as Parquet with their vehicle and time, and return them flat."""
-    return lines.flat_implements(stage_table(lines.keyed_implements(_lines(spark, tables)), "implements"))
+    output = f"{run_folder(spark, 'telemetry')}/implements"
+    return lines.flat_implements(store_table(lines.keyed_implements(_lines(spark, tables)), output))
 
 
 def telemetry_range_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -80,7 +85,7 @@ def telemetry_sender_health(spark: SparkSession, tables: str) -> DataFrame:
 
 def telemetry_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """The keys and JSON types that the feed really carries, and since when."""
-    return evolution.schema_drift(_lines(spark, tables))
+    return schema_drift(_lines(spark, tables), TELEMETRY_LINE)
 
 
 def telemetry_schema_proposal(spark: SparkSession, tables: str) -> DataFrame:
@@ -168,13 +173,7 @@ def telemetry_publish_messages(spark: SparkSession, tables: str) -> DataFrame:
 def telemetry_conform_records(spark: SparkSession, tables: str) -> DataFrame:
     """Write the typed records that fit the vehicle schema as Avro, and return what each record lacks."""
     records, folder = _records(spark, tables), run_folder(spark, "telemetry-conformed")
-    export.write_conforming(records, f"{folder}/vehicles", f"{folder}/quarantine")
-    return fleet.distinct_records(
-        export.conform_records(records),
-        "size(missing_fields) = 0 AS conforms",
-        "missing_fields",
-        "if(size(missing_fields) = 0, record.Odometer_km, NULL) AS odometer_km",
-    )
+    return export.write_conforming(records, f"{folder}/vehicles", f"{folder}/quarantine", reported=["odometer_km"])
 
 
 def telemetry_export_reimport(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from feedmill.plans.telemetry.lines import IDENTITY, judge_lines
 from feedmill.schemas import Schema
 from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.datasets import write_avro, write_parquet
+from feedmill.sinks.named import number_shards
 from feedmill.sinks.topics import TopicSink
 from feedmill.sources.datasets import list_files, read_avro, read_parquet
 from feedmill.sources.lines import Paths, read_lines
@@ -25,20 +26,28 @@ VEHICLE_CODEC = "snappy"
 IMPLEMENT_CODEC = "NONE"
 
 
+def run_stamp(clock: datetime | None = None) -> str:
+    """The stamp that a run's outputs share, such as ``20240429T000000``."""
+    return f"{as_utc(clock):%Y%m%dT%H%M%S}"
+
+
 @dataclass(frozen=True)
 class TelemetrySplit:
-    """The outputs of one run of the split, under ``folder``, and how they are written.
+    """One run of the split: its outputs under ``folder``, and how they are written.
 
-    stamp:            ends the name of all three outputs; see :func:`run_stamp`.
+    stamp:            ends the name of all three outputs; by default the current time.
     vehicle_schema:   the stored vehicle record. Fields named like the built-in ones keep their
                       defaults and coercions, which an Avro document can't state.
     keyed_implements: whether implement rows also carry ``Vehicle_ID`` and ``Timestamp``.
+    numbered_shards:  whether the files are renamed to ``<dataset>-NNNNN-of-MMMMM``, as the audits of
+                      a storage listing expect. On an object store, that copies them.
     """
 
     folder: str
-    stamp: str
+    stamp: str = field(default_factory=run_stamp)
     vehicle_schema: Schema = VEHICLE
     keyed_implements: bool = False
+    numbered_shards: bool = False
     vehicle_topic: str = VEHICLE_TOPIC
     implement_topic: str = IMPLEMENT_TOPIC
 
@@ -57,6 +66,14 @@ class TelemetrySplit:
     def quarantine_path(self) -> str:
         return f"{self.folder}/quarantine/telemetry_{self.stamp}"
 
+    def run_on_files(self, spark: SparkSession, json_files: Paths, topics: TopicSink, whole_files: bool = True) -> None:
+        self.run(read_lines(spark, json_files), topics, whole_files)
+
+    def run(self, lines: DataFrame, topics: TopicSink, whole_files: bool = True) -> None:
+        """Write both outputs, and then announce their files. :meth:`failed_files` reports what was left out."""
+        self.write(lines, whole_files)
+        self.announce(lines.sparkSession, topics)
+
     def write(self, lines: DataFrame, whole_files: bool = True) -> None:
         """Parse each line once, and write both outputs and the quarantine of bad lines.
 
@@ -79,12 +96,15 @@ class TelemetrySplit:
                 lambda: write_avro(records.drop(IMPLEMENT.name), self.vehicle_path, schema, VEHICLE_CODEC),
                 lambda: write_parquet(implements, self.implement_path, IMPLEMENT_CODEC),
             )
+        if self.numbered_shards:
+            number_shards(lines.sparkSession, self.vehicle_path)
+            number_shards(lines.sparkSession, self.implement_path)
 
-    def announce(self, spark: SparkSession, topics: TopicSink, clock: datetime | None = None) -> None:
+    def announce(self, spark: SparkSession, topics: TopicSink) -> None:
         """Send one ``file_generated`` message per written file to its branch's topic."""
         vehicles = list_files(spark, self.vehicle_path).withColumn("topic", F.lit(self.vehicle_topic))
         implements = list_files(spark, self.implement_path).withColumn("topic", F.lit(self.implement_topic))
-        topics.send(file_messages(vehicles.union(implements).hint("rebalance"), clock), delivery=self.vehicle_path)
+        topics.send(file_messages(vehicles.union(implements).hint("rebalance")), delivery=self.vehicle_path)
 
     def vehicles(self, spark: SparkSession) -> DataFrame:
         return read_avro(spark, self.vehicle_path, self._stored_vehicle())
@@ -128,36 +148,3 @@ class TelemetrySplit:
 
     def _implement_columns(self) -> tuple[str, ...]:
         return (*IDENTITY, IMPLEMENT.name) if self.keyed_implements else (IMPLEMENT.name,)
-
-
-def run_stamp(clock: datetime | None = None) -> str:
-    """The stamp that a run's outputs share, such as ``20240429T000000``."""
-    return f"{as_utc(clock):%Y%m%dT%H%M%S}"
-
-
-def split_files(
-    spark: SparkSession,
-    json_files: Paths,
-    output_folder: str,
-    topics: TopicSink,
-    vehicle_schema: Schema = VEHICLE,
-    clock: datetime | None = None,
-    whole_files: bool = True,
-) -> TelemetrySplit:
-    """Split JSON-lines files as :func:`split_lines` does."""
-    return split_lines(read_lines(spark, json_files), output_folder, topics, vehicle_schema, clock, whole_files)
-
-
-def split_lines(
-    lines: DataFrame,
-    output_folder: str,
-    topics: TopicSink,
-    vehicle_schema: Schema = VEHICLE,
-    clock: datetime | None = None,
-    whole_files: bool = True,
-) -> TelemetrySplit:
-    """Write both outputs under one run stamp, and then announce their files."""
-    split = TelemetrySplit(output_folder, run_stamp(clock), vehicle_schema)
-    split.write(lines, whole_files)
-    split.announce(lines.sparkSession, topics, clock)
-    return split

@@ -13,7 +13,7 @@ checked AS (
     FROM parsed
 ),
 faults AS (
-    SELECT line_id, min(branch) AS branch
+    SELECT line_id, min(branch) AS branch, list(DISTINCT split_part(pointer, '/', 2)) AS bad_fields
     FROM (
         SELECT *, json_type(value) AS kind, value ->> '$' AS text,
                CASE WHEN pointer LIKE '/Diagnostic_Data%' THEN 2 WHEN pointer LIKE '/Implement%' THEN 3 ELSE 1 END
@@ -37,7 +37,7 @@ faults AS (
     END, false)
     GROUP BY line_id
 )
-SELECT line_id, file_name, line_no, $utc(parsed.received_at) AS received_at, sender_id, line, doc,
+SELECT line_id, file_name, line_no, $utc(parsed.received_at) AS received_at, sender_id, line, doc, bad_fields,
        CASE WHEN doc IS NULL THEN 'malformed'
             WHEN json_type(doc) != 'OBJECT' THEN 'not_object'
             ELSE ['vehicle', 'diagnostics', 'implement'][branch] END AS reason

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from feedmill.formats import AVRO_SOURCE, Target
 from feedmill.schemas import Schema, to_avro
-from feedmill.storage import require_path
+from feedmill.storage import literal_path, require_path
 
 
 def dataset_writer(rows: DataFrame, target: Target, schema: Schema | None = None) -> DataFrameWriter:
@@ -30,6 +30,12 @@ def write_parquet(rows: DataFrame, path: str, codec: str = "SNAPPY", partition_b
     dataset_writer(rows, Target("parquet", codec)).save(require_path(path), partitionBy=partition_by)
 
 
+def store_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the Parquet table at ``path``, and return that table."""
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line`` as UTF-8 text files."""
     lines.select("line").write.mode("overwrite").text(require_path(path))

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from posixpath import basename, dirname, splitext
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.functions.sql_text import percent_decoded
 from feedmill.sources.datasets import SOURCE_PATH
 from feedmill.storage import Storage, require_path
 
@@ -23,6 +26,8 @@ NAME_COLUMN = "dataset_name"
 
 # What can't stand in a folder's name, or would hide the folder from Spark at its start.
 _UNSAFE = re.compile(r"\A[._]|[%/\\:*?\[\]{}\x00-\x1f]")
+# Readers would try to unpack a plain file with such a name.
+_PACKED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 _RENAME_THREADS = 16
 
 
@@ -36,7 +41,6 @@ class NamedDatasets:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = require_path(folder, "output folder")
         self._storage = Storage(spark, self.folder)
-        self._superseded = f"{self.folder}/_superseded/{uuid.uuid4().hex}"
 
     def path(self, name: str) -> str:
         """Where the dataset ``name`` lies. Names come from data, so none may lead out of the folder."""
@@ -46,24 +50,24 @@ class NamedDatasets:
 
     def name_of(self, file_path: str = SOURCE_PATH) -> Column:
         """The name of the dataset that the file at ``file_path`` belongs to, by default a row's own file."""
-        depth = len(re.split("/+", self._storage.qualified(self.path("any"))))
-        return F.expr(f"url_decode(replace(element_at(split({file_path}, '/+'), {depth}), '+', '%2B'))")
+        levels = len(re.split("/+", self._storage.qualified(self.path("any")))) - 1
+        folder_name = f"regexp_extract({file_path}, '^(?:[^/]+/+){{{levels}}}([^/]+)')"
+        return F.expr(percent_decoded(folder_name))
 
     def write(self, writer: DataFrameWriter, plain_files: bool = False) -> list[str]:
         """Write each row to the dataset named in its ``dataset_name`` column, and return their paths.
 
         With ``plain_files``, a dataset that one task wrote becomes a file instead of a folder of one file.
         """
-
-        def publish_partition(partition: str) -> str:
-            finished = f"{staging}/rows/{partition}"
-            if plain_files and len(parts := self._storage.names(finished)) == 1:
-                finished = f"{finished}/{parts[0]}"
-            return self.publish(finished, unquote(partition.partition("=")[2]))
-
         with self._storage.staging_folder(self.folder) as staging:
             writer.partitionBy(NAME_COLUMN).save(f"{staging}/rows")
-            return _for_each([name for name in self._storage.names(f"{staging}/rows") if "=" in name], publish_partition)
+            finished = {}
+            for partition, files in groupby(self._storage.names(f"{staging}/rows", depth=2), key=dirname):
+                first, *others = files
+                name = unquote(partition.removeprefix(f"{NAME_COLUMN}="))
+                is_plain = plain_files and not others and not name.lower().endswith(_PACKED_ENDINGS)
+                finished[name] = f"{staging}/rows/{first if is_plain else partition}"
+            return self.publish(finished)
 
     def write_empty(self, writer: DataFrameWriter, names: list[str]) -> list[str]:
         """Give each of ``names`` the schema-only file that ``writer`` makes of no rows."""
@@ -71,31 +75,36 @@ class NamedDatasets:
             return []
         with self._storage.staging_folder(self.folder) as staging:
             writer.save(f"{staging}/empty")
+            copies = {name: f"{staging}/copy-{number}" for number, name in enumerate(names)}
+            _for_each(copies.values(), lambda copy: self._storage.copy(f"{staging}/empty", copy))
+            return self.publish(copies)
 
-            def publish_copy(name: str) -> str:
-                copy = f"{staging}/{uuid.uuid4().hex}"
-                self._storage.copy(f"{staging}/empty", copy)
-                return self.publish(copy, name)
-
-            return _for_each(names, publish_copy)
-
-    def publish(self, finished: str, name: str) -> str:
-        """Put a finished file or folder in place as the dataset ``name``."""
-        self._set_aside(name)
-        self._storage.rename(finished, self.path(name))
-        return self.path(name)
+    def publish(self, finished: Mapping[str, str]) -> list[str]:
+        """Put each finished file or folder in place as the dataset of its name, and return their paths."""
+        self.withdraw(finished)
+        _for_each(finished, lambda name: self._storage.rename(finished[name], self.path(name)))
+        return [self.path(name) for name in finished]
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Take the datasets of these names out of sight, where they exist."""
-        _for_each(names, self._set_aside)
+        existing = {basename(self.path(name)) for name in names}.intersection(self._storage.names(self.folder))
+        if existing:
+            kept = f"{self.folder}/_superseded/{uuid.uuid4().hex}"
+            self._storage.make_folder(kept)
+            _for_each(existing, lambda entry: self._storage.rename(f"{self.folder}/{entry}", f"{kept}/{entry}"))
+
 
-    def _set_aside(self, name: str) -> None:
-        path = self.path(name)
-        if self._storage.exists(path):
-            self._storage.make_folder(self._superseded)
-            self._storage.rename(path, f"{self._superseded}/{path.rpartition('/')[2]}")
+def number_shards(spark: SparkSession, dataset: str) -> None:
+    """Rename a finished dataset's files to ``<its name>-NNNNN-of-MMMMM``, so that a listing shows if one is lost."""
+    storage = Storage(spark, dataset)
+    parts = [name for name in storage.names(dataset) if name.startswith("part-")]
+    shards = {
+        part: f"{basename(dataset)}-{number:05d}-of-{len(parts):05d}{splitext(part)[1]}"
+        for number, part in enumerate(parts)
+    }
+    _for_each(shards, lambda part: storage.rename(f"{dataset}/{part}", f"{dataset}/{shards[part]}"))
 
 
-def _for_each(names: Iterable[str], action: Callable) -> list:
+def _for_each(items: Iterable[str], action: Callable[[str], None]) -> None:
     with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        return list(pool.map(action, names))
+        list(pool.map(action, items))

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from feedmill.formats import AVRO_SOURCE
+from feedmill.functions.sql_text import percent_decoded
 from feedmill.schemas import Schema, to_avro
 from feedmill.storage import literal_path
 
 # The path of the file that a row came from. Spark gives it percent-encoded.
-SOURCE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+SOURCE_PATH = percent_decoded("_metadata.file_path")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = threading.Lock()

@@ -49,11 +49,15 @@ class Storage:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names directly inside ``folder``; none if it doesn't exist."""
-        if not self.exists(folder):
+    def names(self, folder: str, depth: int = 1) -> list[str]:
+        """The sorted names directly inside ``folder``, or the relative paths ``depth`` levels inside it."""
+        found = self._fs.globStatus(self._path(literal_path(folder) + "/*" * depth))
+        if not found:
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        # Joined in the JVM, the paths come over in one call instead of several each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -39,8 +39,8 @@ def start_load(
     whole = continuous_load(folder, schema, zone)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = replace(whole, output=f"{whole.output}/batch={batch_id}", quarantine=f"{whole.quarantine}/batch={batch_id}")
+        spark, name = batch.sparkSession, f"batch={batch_id}"
+        part = replace(whole, output=f"{whole.output}/{name}", quarantine=f"{whole.quarantine}/{name}")
         # The quarantine is written last, so a batch that has one is stored in full.
         if not Storage(spark, folder).is_committed(part.quarantine):
             part.load(batch)

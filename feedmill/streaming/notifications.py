@@ -14,17 +14,16 @@ from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
 from feedmill.streaming.batches import for_each_batch
 
+_TOPICS = (VEHICLE_TOPIC, IMPLEMENT_TOPIC, COMPLETION_TOPIC)
 _IDENTITY = ("topic", "partition_no", "msg_offset")
 _OFFSETS_PER_PERIOD = 10_000_000
 _MESSAGE = "topic string, partition_no int, msg_offset bigint, sent_at timestamp"
 
 
-def subscribe(
-    spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = (VEHICLE_TOPIC, IMPLEMENT_TOPIC, COMPLETION_TOPIC)
-) -> DataFrame:
+def subscribe(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = _TOPICS) -> DataFrame:
     """The messages of Kafka topics, from their start, as a stream for :func:`start_consumer`."""
-    options = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return spark.readStream.load(format="kafka", **options).selectExpr(
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    return reader.load(subscribe=",".join(topics), startingOffsets="earliest").selectExpr(
         "offset AS msg_offset",
         "topic",
         "partition AS partition_no",
@@ -39,7 +38,8 @@ def start_consumer(messages: DataFrame, folder: str, every: str | None = None) -
 
     A message is known by its topic, partition and offset. Equal values at different offsets stay apart.
     """
-    seen = SeenKeys(messages.sparkSession, f"{folder}/offsets", _IDENTITY, F.expr(f"msg_offset DIV {_OFFSETS_PER_PERIOD}"))
+    period = F.expr(f"msg_offset DIV {_OFFSETS_PER_PERIOD}")
+    seen = SeenKeys(messages.sparkSession, f"{folder}/offsets", _IDENTITY, period)
     events = read_messages(messages).selectExpr(
         *_IDENTITY,
         "sent_at",

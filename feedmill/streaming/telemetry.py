@@ -73,7 +73,9 @@ def read_alerts(spark: SparkSession, folder: str, at_least: int = 3) -> DataFram
     return _light_counts(spark, folder).read().where(F.col("on_count") >= at_least)
 
 
-def start_alerts(records: DataFrame, folder: str, window_seconds: int = 600, every: str | None = None) -> StreamingQuery:
+def start_alerts(
+    records: DataFrame, folder: str, window_seconds: int = 600, every: str | None = None
+) -> StreamingQuery:
     """Count, per vehicle and window, the typed records that show each warning light.
 
     A record counts once, also if it comes again or late. An alert is one row of the stored table

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.sinks.datasets import store_table
 from feedmill.storage import Storage
 
 
@@ -44,9 +45,7 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 def stage_table(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now into Parquet, which suits wide rows better than a checkpoint."""
-    path = f"{run_folder(frame.sparkSession, label)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return store_table(frame, f"{run_folder(frame.sparkSession, label)}/rows")
 
 
 @contextmanager
@@ -67,3 +66,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

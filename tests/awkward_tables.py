@@ -48,7 +48,9 @@ def write_tables(spark: SparkSession, folder: str, empty: bool = False) -> str:
 def _telemetry_lines(draw: random.Random) -> list[dict]:
     wear = ("Diagnostic_Data", "Component_Wear_Indicators")
     wear_maps = [*ODD_VALUES, *(f'{{"a.b [0]": {value}, "A.b [0]": 2, "\\u00f1": "1.5"}}' for value in ODD_VALUES)]
-    times = ("2024-04-19T11:00:00Z", "2024-04-19T07:00:00-04:00", "2024-04-21T00:00:00+05:30", "2024-02-30T00:00:00Z", "x")
+    times = (
+        "2024-04-19T11:00:00Z", "2024-04-19T07:00:00-04:00", "2024-04-21T00:00:00+05:30", "2024-02-30T00:00:00Z", "x"
+    )
     sound = [
         telemetry_line(
             Vehicle_ID=draw.choice(["AGR-001", "AGR-001", "agr-001", "AGR-001 ", ""]),
@@ -85,7 +87,9 @@ def _engagement_lines(draw: random.Random) -> list[dict]:
         for _ in range(400)
     ]
     rows = samples.line_rows({
-        "odd.json": [*samples.variations(samples.ENGAGEMENT_RECORD), *(engagement_line(Timestamp=t) for t in _ODD_TIMES)],
+        "odd.json": [
+            *samples.variations(samples.ENGAGEMENT_RECORD), *(engagement_line(Timestamp=t) for t in _ODD_TIMES)
+        ],
         "b.json": viewings,
         "a.json": viewings,
     })
@@ -187,7 +191,11 @@ def _listed_paths() -> list[str]:
 
 def _output_files(draw: random.Random) -> list[tuple]:
     return [
-        (path, 0 if "empty" in path else draw.choice([10, 10, 30]), ARRIVAL + timedelta(milliseconds=draw.randrange(5000)))
+        (
+            path,
+            0 if "empty" in path else draw.choice([10, 10, 30]),
+            ARRIVAL + timedelta(milliseconds=draw.randrange(5000)),
+        )
         for path in _listed_paths()
     ]
 

@@ -44,9 +44,13 @@ def test_random_number_texts_agree_with_the_decimal_module(spark, precision, sca
     while len(expected) < 4000:
         mantissa = digits(4) + draw.choice(["", ".", "."]) + digits(draw.choice([scale + 1, 6, 45]))
         if mantissa.strip("."):
-            spelled = draw.choice(["", "-", "+", " "]) + mantissa + draw.choice(["", "", " ", "e-2", "E+1", "e-5", "e36"])
+            spelled = draw.choice(["", "-", "+", " "]) + mantissa + draw.choice(
+                ["", "", " ", "e-2", "E+1", "e-5", "e36"]
+            )
             value = Decimal(spelled).quantize(Decimal(1).scaleb(-scale), ROUND_HALF_EVEN, Context(prec=200))
-            expected[spelled] = (value if value.copy_abs() < 10 ** (precision - scale) else None, value != Decimal(spelled))
+            expected[spelled] = (
+                value if value.copy_abs() < 10 ** (precision - scale) else None, value != Decimal(spelled)
+            )
     assert evaluate(spark, read_decimal("text", precision, scale), expected) == expected
 
 

@@ -14,8 +14,9 @@ from tests.samples import lines_frame, write_files
 from tests.support import rows_of
 
 
-def stored_bytes(folder) -> bytes:
-    return b"".join(piece.read_bytes() for piece in sorted(folder.glob("part-*")))
+def stored_bytes(path) -> bytes:
+    pieces = sorted(path.glob("part-*")) if path.is_dir() else [path]
+    return b"".join(piece.read_bytes() for piece in pieces)
 
 
 def message(spark, value="ñ"):
@@ -25,7 +26,9 @@ def message(spark, value="ñ"):
 @pytest.mark.parametrize("path", ["", " ", "/", None])
 def test_an_empty_target_is_refused(spark, path):
     lines = lines_frame(spark, ["a"])
-    for attempt in (lambda: write_lines(lines, path), lambda: upload_lines(lines, path, "b"), lambda: open_topics(path)):
+    for attempt in (
+        lambda: write_lines(lines, path), lambda: upload_lines(lines, path, "b"), lambda: open_topics(path)
+    ):
         with pytest.raises(ValueError, match="must not be empty"):
             attempt()
 
@@ -53,7 +56,7 @@ def test_uploading_again_replaces_only_that_object(spark, tmp_path):
 
 
 def test_no_object_name_leads_out_of_the_bucket(spark, tmp_path):
-    names = ["..", "../escaped", "/root", "_hidden", "a=b", "{x,y}*"]
+    names = ["..", "../escaped", "/root", "_hidden", "a=b", "not packed.gz", "{x,y}*"]
     stored = upload_lines(lines_frame(spark, {name: ["x"] for name in names}), str(tmp_path), "bucket")
     assert rows_of(stored) == [(f"bucket/{name}", 1, 2) for name in names]
     assert [path.name for path in tmp_path.iterdir()] == ["bucket"]
@@ -65,7 +68,7 @@ def test_a_failed_upload_raises_and_keeps_the_earlier_object(spark, tmp_path):
     with pytest.raises(Exception, match="disk on fire"):
         upload_lines(broken, str(tmp_path), "bucket")
     assert stored_bytes(tmp_path / "bucket/a") == b"old\n"
-    assert [path.name for path in (tmp_path / "bucket").iterdir()] == ["a"]
+    assert [path.name for path in (tmp_path / "bucket").iterdir() if path.suffix != ".crc"] == ["a"]
 
 
 def test_an_http_address_names_an_s3_endpoint(spark):
@@ -93,4 +96,6 @@ def test_a_broker_gets_utf8_and_must_acknowledge_it(spark):
     assert topics == KafkaTopics("broker.example:9092")
     with mock.patch.object(DataFrameWriter, "save") as save:
         topics.send(message(spark))
-    save.assert_called_once_with(format="kafka", **{"kafka.bootstrap.servers": "broker.example:9092", "kafka.acks": "all"})
+    save.assert_called_once_with(
+        format="kafka", **{"kafka.bootstrap.servers": "broker.example:9092", "kafka.acks": "all"}
+    )

@@ -36,7 +36,9 @@ def test_two_inputs_of_one_name_are_refused(spark, tmp_path):
 
 def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": ["\ufeffa,b", "1,NA", "2"], "2.csv": ["b,extra,a", '"x,y",z,']})
-    assert rows_of(read_csv_cells(spark, folder, PAIR)) == [("1.csv", "1", "NA"), ("1.csv", "2", None), ("2.csv", "", "x,y")]
+    assert rows_of(read_csv_cells(spark, folder, PAIR)) == [
+        ("1.csv", "1", "NA"), ("1.csv", "2", None), ("2.csv", "", "x,y")
+    ]
     assert rows_of(read_csv_cells(spark, folder, PAIR, MISSING_MARKERS)) == [
         ("1.csv", "1", None),
         ("1.csv", "2", None),
@@ -47,4 +49,6 @@ def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
 def test_json_files_are_read_strictly_or_tolerantly(spark, tmp_path):
     folder = write_files(tmp_path, {"good.json": ['{"a": 1, "b": "x"}'], "bad.json": ["{", "[]"]})
     assert rows_of(read_json_strictly(spark, f"{folder}/good.json", PAIR)) == [(1, "x")]
-    assert rows_of(read_json_tolerantly(spark, folder, PAIR).select("problem")) == [(None,), ("malformed",), ("not_object",)]
+    assert rows_of(read_json_tolerantly(spark, folder, PAIR).select("problem")) == [
+        (None,), ("malformed",), ("not_object",)
+    ]

@@ -57,7 +57,9 @@ def test_chains_agree_with_comparing_all_pairs(spark, t_reach, xy_reach):
         if all(abs(p - q) <= r for p, q, r in zip(points[a], points[b], reach))
     ]
 
-    frame = spark.createDataFrame([(i, *point) for i, point in enumerate(points)], "id int, t bigint, x bigint, y bigint")
+    frame = spark.createDataFrame(
+        [(i, *point) for i, point in enumerate(points)], "id int, t bigint, x bigint, y bigint"
+    )
     first_of_chain, found = {}, {}
     for row in sorted(chain_nearby(frame, t_reach, xy_reach).collect()):
         found[row.id] = first_of_chain.setdefault(row.chain, row.id)

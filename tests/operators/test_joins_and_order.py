@@ -40,8 +40,12 @@ def test_runs_are_stitched_across_slices(spark, many_partitions, stay):
         for run, following in zip(runs, [*runs[1:], None]):
             expected.append((key, run[0][1], run[-1][1], run[0][2], len(run), following and following[0][1]))
 
-    found = runs_of_equal_values(spark.createDataFrame(rows, "key string, place int, code string"), "key", ["place"], "code")
-    assert rows_of(found.selectExpr("key", "first.place a", "last.place b", "code", "row_count", "next.place c")) == expected
+    found = runs_of_equal_values(
+        spark.createDataFrame(rows, "key string, place int, code string"), "key", ["place"], "code"
+    )
+    assert rows_of(
+        found.selectExpr("key", "first.place a", "last.place b", "code", "row_count", "next.place c")
+    ) == expected
 
 
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])

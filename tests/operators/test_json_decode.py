@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.json_regular import regular_pattern
 from feedmill.operators.json_decode import decode_json, decode_json_strictly
 from feedmill.operators.json_profile import skeleton
+from feedmill.plans.telemetry.lines import WEAR_MAP
 from feedmill.schemas import NO_DEFAULT, Field, Schema, from_avro, record
 from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.schemas.telemetry import TELEMETRY_LINE
@@ -77,7 +78,7 @@ def read_line(schema: Schema, line: str) -> tuple:
         try:
             values[field.name] = read_member(field, document)
         except Unfit:
-            values[field.name] = None
+            values[field.name] = read_member(field, {}) if field.may_be_absent else None
             faults.append(field.key)
     return "schema" if faults else None, sorted(faults), values
 
@@ -93,7 +94,15 @@ def damaged(line: str, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize(
-    "schema, sample", [(TELEMETRY_LINE, samples.TELEMETRY_RECORD), (SENT_ENGAGEMENT, samples.ENGAGEMENT_RECORD)]
+    "schema, sample",
+    [
+        (TELEMETRY_LINE, samples.TELEMETRY_RECORD),
+        (SENT_ENGAGEMENT, samples.ENGAGEMENT_RECORD),
+        (
+            record("Worn", TELEMETRY_LINE.member(WEAR_MAP)),
+            {"Component_Wear_Indicators": {"0": 1, "1": 0.5, "01": 2, "": 3}},
+        ),
+    ],
 )
 def test_every_variation_and_damage_is_read_as_the_rules_say(spark, schema, sample):
     spellings = (json.dumps(sample), json.dumps(sample, separators=(",", ":")))

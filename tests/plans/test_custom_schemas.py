@@ -29,7 +29,12 @@ def test_csv_is_typed_by_a_supplied_schema_alike_in_both_formats(spark, tmp_path
         {"name": "note", "type": ["null", "string"]},
     )
     files = {
-        "a.csv": ["note,id,unit price,at,paid,size,x", "NA,1,10.25,2024-1-5 0:0:0,TRUE,L,x", ",2,1.035e1,,,S,", ",,1000,,maybe,M,"],
+        "a.csv": [
+            "note,id,unit price,at,paid,size,x",
+            "NA,1,10.25,2024-1-5 0:0:0,TRUE,L,x",
+            ",2,1.035e1,,,S,",
+            ",,1000,,maybe,M,",
+        ],
         "b.csv": ["id,unit price", "3,7"],
         "c.csv": ["id", "4"],
     }
@@ -58,7 +63,12 @@ def test_json_is_filled_and_coerced_by_a_supplied_schema(spark, tmp_path):
         {"name": "place", "type": place, "default": {"floor": 9}},
         {"name": "scores", "type": {"type": "array", "items": "double"}, "default": []},
     )
-    lines = ['{"record": " 7"}', '{"scores": ["1e1", true], "record": -2.9, "place": {}}', '{"record": 1, "problem": null}', "{"]
+    lines = [
+        '{"record": " 7"}',
+        '{"scores": ["1e1", true], "record": -2.9, "place": {}}',
+        '{"record": 1, "problem": null}',
+        "{",
+    ]
     inputs, output = write_files(tmp_path / "in", {"a.json": lines}), str(tmp_path / "out")
     schema = load_json_files(spark, inputs, declared, output, str(tmp_path / "bad"), codec="snappy")
 

@@ -125,13 +125,19 @@ def test_a_replay_adds_its_records_once_also_after_a_stop(spark, load):
 
 
 def test_the_first_of_several_copies_is_stored(spark, load):
-    lines = [engagement_line(Timestamp="2024-1-5 3:4:5"), engagement_line(DeviceType="Mobile"), engagement_line(FanID="f1")]
+    lines = [
+        engagement_line(Timestamp="2024-1-5 3:4:5"), engagement_line(DeviceType="Mobile"), engagement_line(FanID="f1")
+    ]
     survivors = deduplicate(kept_records(lines_frame(spark, lines)), load.output)
     assert rows_of(survivors.select("fan_id", "copy_count", "conflicting")) == [("F1", 2, True), ("f1", 1, False)]
-    assert rows_of(load.records(spark).select("FanID", "Timestamp")) == [("F1", "2024-1-5 3:4:5"), ("f1", "2024-01-05 03:04:05")]
+    assert rows_of(load.records(spark).select("FanID", "Timestamp")) == [
+        ("F1", "2024-1-5 3:4:5"), ("f1", "2024-01-05 03:04:05")
+    ]
 
 
-@pytest.mark.parametrize("stop_at", ["feedmill.operators.seen_keys.replace_partitions", "feedmill.storage.Storage.write_marker"])
+@pytest.mark.parametrize(
+    "stop_at", ["feedmill.operators.seen_keys.replace_partitions", "feedmill.storage.Storage.write_marker"]
+)
 def test_fan_totals_count_nothing_twice_wherever_a_merge_stops(spark, tmp_path, stop_at):
     def merge(batch_id, *races):
         records = kept_records(lines_frame(spark, [engagement_line(RaceID=race) for race in races]))
@@ -155,7 +161,9 @@ def test_reach_is_estimated_within_five_percent(spark, request, many_partitions,
 
 
 def test_reach_stays_accurate_for_many_fans_and_races(spark, many_partitions):
-    records = spark.range(400_000).selectExpr("format_string('R%03d', id DIV 2000) AS race_id", "string(id DIV 2) AS fan_id")
+    records = spark.range(400_000).selectExpr(
+        "format_string('R%03d', id DIV 2000) AS race_id", "string(id DIV 2) AS fan_id"
+    )
     for number, (_, count, fans, season) in enumerate(rows_of(estimated_reach(records)), 1):
         assert (count, fans, season) == (2000, pytest.approx(1000, rel=0.05), pytest.approx(1000 * number, rel=0.05))
 

@@ -33,7 +33,9 @@ def test_overlooked_shards_are_announced_once(spark, request, folder):
 def test_copies_are_found_however_their_lines_are_numbered(spark):
     content = [f"line {n % 7}" for n in range(50)]
     swapped = [content[1], content[0], *content[2:]]
-    lines = lines_frame(spark, {"a": content, "B": content, "gaps": content, "swapped": swapped, "longer": [*content, ""]})
+    lines = lines_frame(
+        spark, {"a": content, "B": content, "gaps": content, "swapped": swapped, "longer": [*content, ""]}
+    )
     renumbered = lines.selectExpr("* EXCEPT (line_no)", "if(file_name = 'gaps', 3 * line_no - 40, line_no) AS line_no")
     feeds = {"one": renumbered, "other": lines.where("file_name = 'a'")}
     assert rows_of(find_resent_files(feeds, lines_per_block=8)) == [("one", "a", "B", 50), ("one", "gaps", "B", 50)]

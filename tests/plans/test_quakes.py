@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmill.expected import expected_sql
-from feedmill.formats import ALL_TARGETS, Target
+from feedmill.formats import ALL_TARGETS
 from feedmill.plans.quakes import queries
 from feedmill.plans.quakes.benchmark import benchmark_codecs
 from feedmill.plans.quakes.catalog import QuakeCatalog
-from feedmill.plans.quakes.convert import convert_files
+from feedmill.plans.quakes.convert import convert_files, csv_to_avro, csv_to_parquet
 from feedmill.plans.quakes.reports import load_reports, read_loaded_reports
 from feedmill.plans.quakes.samples import write_samples
 from feedmill.sources.tables import TABLE_SCHEMAS
@@ -48,7 +48,9 @@ def test_only_passing_files_are_published_and_the_others_reported(converted):
     conversion, folder = converted
     passing = {"avro": ("both", "avro only", "empty"), "parquet": ("both", "parquet only", "empty")}
     assert {path.name for path in folder.iterdir()} == {
-        f"{name}.csv.{target.codec}.{target.file_format}" for target in ALL_TARGETS for name in passing[target.file_format]
+        f"{name}.csv.{target.codec}.{target.file_format}" for target in ALL_TARGETS for name in passing[
+            target.file_format
+        ]
     }
     assert rows_of(conversion.failed()) == [
         ("avro only.csv", "parquet"),
@@ -73,12 +75,16 @@ def test_avro_files_carry_their_codec_and_required_logical_types(converted, name
     })
 
 
-@pytest.mark.parametrize("codec, stored", [("NONE", "UNCOMPRESSED"), ("SNAPPY", "SNAPPY"), ("GZIP", "GZIP"), ("LZ4", "LZ4_RAW")])
+@pytest.mark.parametrize(
+    "codec, stored", [("NONE", "UNCOMPRESSED"), ("SNAPPY", "SNAPPY"), ("GZIP", "GZIP"), ("LZ4", "LZ4_RAW")]
+)
 def test_parquet_files_carry_their_codec_and_are_readable_elsewhere(converted, codec, stored):
     (part,) = (converted[1] / f"both.csv.{codec}.parquet").glob("part-*")
     assert duckdb.sql(f"SELECT DISTINCT compression FROM parquet_metadata('{part}')").fetchall() == [(stored,)]
     table = pq.read_table(part)
-    assert [(field.name, field.nullable) for field in table.schema] == [(name, True) for name in QUAKE_HEADER.split(",")]
+    assert [(field.name, field.nullable) for field in table.schema] == [
+        (name, True) for name in QUAKE_HEADER.split(",")
+    ]
     assert table.schema.field("UTC_Date").type.tz is None
     start = (datetime(2024, 1, 5, 3, 4, 5), "35 km", "3.1 Ml", date(2024, 1, 5), 245_000)
     assert rows_of(table) == [(*start, place, Decimal("-33.456"), Decimal("-70.1")) for place in (None, "Ñuble")]
@@ -86,15 +92,27 @@ def test_parquet_files_carry_their_codec_and_are_readable_elsewhere(converted, c
 
 def test_a_rerun_replaces_or_withdraws_the_outputs_of_its_own_files(spark, tmp_path):
     def convert(run, files, zone="UTC"):
-        return convert_files(spark, write_files(tmp_path / run, files), str(tmp_path / "out"), [Target("avro", "null")], zone)
+        return csv_to_avro(spark, write_files(tmp_path / run, files), str(tmp_path / "out"), "null", zone)
 
     convert("first", dict.fromkeys(["changed.csv", "broken.csv", "other.csv"], FILES["both.csv"]))
-    again = convert("second", {"changed.csv": FILES["avro only.csv"], "broken.csv": FILES["neither.csv"]}, "America/Santiago")
-    assert rows_of(again.read("avro").selectExpr("file_name", "unix_millis(UTC_Date)")) == [("changed.csv", 1704434645000)]
-    assert sorted(path.name for path in (tmp_path / "out").glob("[!_]*")) == ["changed.csv.null.avro", "other.csv.null.avro"]
+    again = convert(
+        "second", {"changed.csv": FILES["avro only.csv"], "broken.csv": FILES["neither.csv"]}, "America/Santiago"
+    )
+    assert rows_of(again.read("avro").selectExpr("file_name", "unix_millis(UTC_Date)")) == [
+        ("changed.csv", 1704434645000)
+    ]
+    assert sorted(path.name for path in (tmp_path / "out").glob("[!_]*")) == [
+        "changed.csv.null.avro", "other.csv.null.avro"
+    ]
     assert len(list((tmp_path / "out").glob("_superseded/*/*"))) == 2
 
 
+def test_when_every_file_fails_there_are_no_rows(spark, tmp_path):
+    inputs = write_files(tmp_path / "in", {"bad.csv": FILES["neither.csv"]})
+    assert csv_to_parquet(spark, inputs, str(tmp_path / "out")).read("parquet").count() == 0
+    assert not list((tmp_path / "out").iterdir())
+
+
 @pytest.mark.parametrize("folder", ["small_tables", "awkward_tables"])
 def test_the_matrix_describes_what_was_stored(spark, request, folder):
     tables = request.getfixturevalue(folder)
@@ -104,7 +122,9 @@ def test_the_matrix_describes_what_was_stored(spark, request, folder):
 
 
 def test_samples_have_their_share_and_header_however_the_work_is_divided(spark, tmp_path):
-    files = {"big.csv": ["a,b", "", *["same,line"] * 4000], "no suffix": ["x", *map(str, range(300))], "bare.csv": ["h"]}
+    files = {
+        "big.csv": ["a,b", "", *["same,line"] * 4000], "no suffix": ["x", *map(str, range(300))], "bare.csv": ["h"]
+    }
     drawn = write_samples(lines_frame(spark, files), str(tmp_path / "a"))
     assert_same_rows(write_samples(lines_frame(spark, files).repartition(5), str(tmp_path / "b")), drawn)
 
@@ -114,8 +134,7 @@ def test_samples_have_their_share_and_header_however_the_work_is_divided(spark,
             name, chance = f"{stem}_{percent}pct.csv", percent / 100
             lines = [row.line for row in rows if row.sample_name == name]
             assert abs(len(lines) - records * chance) <= 5 * math.sqrt(records * chance * (1 - chance)) + 2
-            (part,) = (tmp_path / "a" / name).glob("part-*")
-            first, *written = part.read_text().splitlines()
+            first, *written = (tmp_path / "a" / name).read_text().splitlines()
             assert (first, Counter(written)) == (header, Counter(lines))
 
 
@@ -133,7 +152,8 @@ def test_the_benchmark_measures_every_target_on_the_same_rows(spark, tmp_path):
     whole = trials[trials.sample_percent == 100].set_index("codec")
     assert len(trials) == 14 and set(whole.row_count) == {2000}
     assert (trials.write_seconds > 0).all() and (trials.read_seconds > 0).all()
-    assert whole.size_bytes["deflate"] < whole.size_bytes["null"] and whole.size_bytes["GZIP"] < whole.size_bytes["NONE"]
+    assert whole.size_bytes["deflate"] < whole.size_bytes["null"]
+    assert whole.size_bytes["GZIP"] < whole.size_bytes["NONE"]
     assert whole.size_rank.idxmin() == whole.size_bytes.idxmin()
     assert not list(tmp_path.iterdir())
 
@@ -141,7 +161,9 @@ def test_the_benchmark_measures_every_target_on_the_same_rows(spark, tmp_path):
 def test_reports_are_loaded_by_year_or_quarantined_with_their_columns(spark, tmp_path):
     table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
     load_reports(reports(spark, (9, 0, "1999-01-01 00:00:00", "3 Ml", "1")), table, quarantine)
-    rows = [(1, 0, "2020-12-31 23:59:59", "3,1 Ml", "1"), (2, 0, "2021-1-1 0:0:0", "3 Ml", "1"), (3, 0, "NA", "3 Ml", "100")]
+    rows = [
+        (1, 0, "2020-12-31 23:59:59", "3,1 Ml", "1"), (2, 0, "2021-1-1 0:0:0", "3 Ml", "1"), (3, 0, "NA", "3 Ml", "100")
+    ]
     load_reports(reports(spark, *rows), table, quarantine)
     assert sorted(path.name for path in (tmp_path / "table").glob("utc_year=*")) == ["utc_year=2020", "utc_year=2021"]
     assert rows_of(read_loaded_reports(spark, table).select("report_id", "magnitude_value")) == [(1, None), (2, 3.0)]

@@ -71,7 +71,9 @@ def test_the_engine_model_beats_the_coolant_alone_and_ignores_later_labels(spark
     assert area_under_roc(labelled.label, labelled.probability) > area_under_roc(labelled.label, coolant)
 
     all_lit = changed_later(spark, tables, "diagnostic_data", "warning_lights.checkenginelight", "On")
-    np.testing.assert_allclose(by_record(score_check_engine(all_lit, CUTOFF)).probability, scored.probability, atol=1e-6)
+    np.testing.assert_allclose(
+        by_record(score_check_engine(all_lit, CUTOFF)).probability, scored.probability, atol=1e-6
+    )
 
 
 def test_the_yield_model_matches_least_squares_and_ignores_later_yields(spark, tables, flat):
@@ -86,7 +88,9 @@ def test_the_yield_model_matches_least_squares_and_ignores_later_yields(spark, t
     np.testing.assert_allclose(filled.predicted_yield[later.index], later[[*INPUTS, "constant"]] @ weights, rtol=1e-6)
 
     no_harvest = changed_later(spark, tables, "implement", f"yield_monitor_data.{YIELD}", 0.0)
-    np.testing.assert_allclose(by_record(agronomy.fill_yield_gaps(no_harvest, CUTOFF)).predicted_yield, filled.predicted_yield)
+    np.testing.assert_allclose(
+        by_record(agronomy.fill_yield_gaps(no_harvest, CUTOFF)).predicted_yield, filled.predicted_yield
+    )
 
 
 @pytest.mark.parametrize("earlier_records", [0, 1, 5])

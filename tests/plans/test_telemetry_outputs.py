@@ -5,7 +5,7 @@ import math
 import statistics
 import uuid
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 from unittest import mock
 
@@ -13,14 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmill.errors import SchemaViolation
+from feedmill.plans.outputs.announcements import completed_dataset_messages, overdue_file_messages
 from feedmill.plans.telemetry import compaction, evolution, export, queries, synthetic
 from feedmill.plans.telemetry.lines import rejected_lines
-from feedmill.plans.telemetry.split import TelemetrySplit, split_files
+from feedmill.plans.telemetry.split import TelemetrySplit, run_stamp
 from feedmill.schemas import Field, Span, from_avro, to_avro
 from feedmill.schemas.model import NO_DEFAULT
 from feedmill.schemas.telemetry import TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.topics import FolderTopics
-from feedmill.sources.datasets import read_avro
+from feedmill.sources.datasets import list_files, read_avro
 from tests import samples
 from tests.samples import TELEMETRY_RECORD, lines_frame, records_frame, telemetry_line, typed_record, write_files
 from tests.support import assert_same_rows, avro_header, rows_of, run_sql
@@ -36,9 +37,11 @@ SPARSE = telemetry_line(
 def test_the_split_writes_two_nested_outputs_and_announces_each_file(spark, tmp_path):
     files = {"good.json": [SPARSE, telemetry_line(Implement=None)], "bad.json": [telemetry_line(), "", "[]"]}
     topics = FolderTopics(str(tmp_path / "topics"))
-    split = split_files(spark, write_files(tmp_path / "in", files), str(tmp_path), topics, clock=CLOCK)
+    split, started = TelemetrySplit(str(tmp_path), run_stamp(CLOCK)), datetime.now(timezone.utc)
+    split.run_on_files(spark, write_files(tmp_path / "in", files), topics)
 
-    vehicles, implements = tmp_path / "streaming/vehicletelemetry_20240429T000000", tmp_path / "batch/sensors_20240429T000000"
+    vehicles = tmp_path / "streaming/vehicletelemetry_20240429T000000"
+    implements = tmp_path / "batch/sensors_20240429T000000"
     codec, fields = avro_header(vehicles)
     assert (codec, list(fields), fields["Odometer_km"]) == ("snappy", list(TELEMETRY_RECORD)[:-1], "float")
     assert split.vehicles(spark).count() == 2
@@ -59,19 +62,37 @@ def test_the_split_writes_two_nested_outputs_and_announces_each_file(spark, tmp_
 
     ((failed, bad_lines, reasons),) = split.failed_files(spark).collect()
     assert (Path(failed).name, bad_lines, reasons) == ("bad.json", 2, ["malformed", "not_object"])
-    expected = [
-        (topic, {"event": "file_generated", "file_path": f"file:{path}", "generated_at": "2024-04-29T00:00:00+00:00"})
+    sent = [(topic, json.loads(value)) for topic, value in rows_of(topics.received(spark).drop("msg_key"))]
+    assert all(datetime.fromisoformat(message.pop("generated_at")) > started for _, message in sent)
+    assert sent == [
+        (topic, {"event": "file_generated", "file_path": f"file:{path}"})
         for topic, folder in (("telemetry_batch", implements), ("telemetry_streaming", vehicles))
         for path in sorted(folder.glob("part-*"))
     ]
-    assert [(topic, json.loads(value)) for topic, value in rows_of(topics.received(spark).drop("msg_key"))] == expected
+
+
+def test_numbered_shards_pass_the_audits_until_one_is_lost(spark, tmp_path):
+    topics, split = FolderTopics(str(tmp_path / "topics")), TelemetrySplit(str(tmp_path / "out"), numbered_shards=True)
+    split.write(lines_frame(spark, [SPARSE] * 30).repartition(3))
+    listing = list_files(spark, split.folder)
+    assert overdue_file_messages(listing, topics.received(spark)).count() == 6
+    split.announce(spark, topics)
+    assert overdue_file_messages(listing, topics.received(spark)).count() == 0
+
+    def complete(files):
+        return rows_of(completed_dataset_messages(files).select("data_entity", "file_count"))
+
+    assert complete(listing) == [("Sensors", 3), ("VehicleTelemetry", 3)]
+    assert complete(listing.where("file_path NOT LIKE '%-00001-of-00003.avro'")) == [("Sensors", 3)]
 
 
 def test_a_supplied_vehicle_schema_keeps_the_feeds_defaults_and_may_add_fields(spark, tmp_path):
     plain = VEHICLE.everywhere(default=NO_DEFAULT).with_members(Field("Firmware_Version", "string", nullable=True))
     document = to_avro(plain.without("Gear_Engaged")).replace(', "sourceKey": "Component Temperatures_C"', "")
     split = TelemetrySplit(str(tmp_path), "run", from_avro(document))
-    split.write(lines_frame(spark, [SPARSE, telemetry_line(Firmware_Version="2.1", Gear_Engaged=7, Diagnostic_Data={})]))
+    split.write(
+        lines_frame(spark, [SPARSE, telemetry_line(Firmware_Version="2.1", Gear_Engaged=7, Diagnostic_Data={})])
+    )
     stored = split.vehicles(spark).select("Firmware_Version", "Diagnostic_Data.Component_Temperatures_C.Engine")
     assert rows_of(stored) == [(None, 91), ("2.1", None)]
 
@@ -102,7 +123,9 @@ def test_exported_and_published_records_parse_back_to_their_rows(spark, request,
         sent = json.loads(line)
         temperature = ((sent["Diagnostic_Data"] or {}).get("Component Temperatures_C") or {}).get("Engine")
         implement_id = (sent["Implement"] or {}).get("Implement_ID")
-        assert shown == [sent["Vehicle_ID"], sent["Timestamp"], sent["Speed_km_h"], temperature, implement_id, null_members(sent)]
+        assert shown == [
+            sent["Vehicle_ID"], sent["Timestamp"], sent["Speed_km_h"], temperature, implement_id, null_members(sent)
+        ]
 
     published = queries.telemetry_publish_messages(spark, tables).collect()
     assert sorted(json.dumps(json.loads(row.msg_value)) for row in published) == expected
@@ -185,7 +208,9 @@ def test_each_schema_version_keeps_its_own_files(spark, tmp_path):
 
 def test_a_proposed_schema_reads_old_files_and_stores_the_new_fields(spark, tmp_path, small_files):
     lines = [
-        *[telemetry_line(Firmware="2.1", Cabin={"Temp C": 20, "Door": {"Open": True}}, Codes=[1, 2], engine_rpm=1)] * 30,
+        *[
+            telemetry_line(Firmware="2.1", Cabin={"Temp C": 20, "Door": {"Open": True}}, Codes=[1, 2], engine_rpm=1)
+        ] * 30,
         *[telemetry_line(Cabin={"Temp C": 20.5}, Codes=[], History=[{"a": 1}], Implement={"Width_m": 4})] * 20,
         telemetry_line(Firmware=2.1, Oddity=1),
     ]
@@ -225,7 +250,9 @@ def test_generated_records_are_sound_and_uniform_over_their_nominal_values(spark
     for name, share in (("Diagnostic_Data", 0.8), ("Implement", 0.7)):
         assert_mean([record[name] is not None for record in records], share, math.sqrt(share * (1 - share)))
     braking = [record for record in records if record["Accelerator_Pedal_Position_Percentage"] < 10]
-    assert sum(r["Brake_Pedal_Position_Percentage"] for r in records) == sum(r["Brake_Pedal_Position_Percentage"] for r in braking)
+    assert sum(r["Brake_Pedal_Position_Percentage"] for r in records) == sum(
+        r["Brake_Pedal_Position_Percentage"] for r in braking
+    )
     for path, field in TELEMETRY_LINE.walk(source_keys=True):
         if field.nominal is None:
             continue
@@ -249,7 +276,9 @@ def test_a_generated_record_depends_only_on_its_seed_and_number(spark):
 
 def test_the_load_test_has_as_many_records_as_the_table(spark, small_tables):
     made = sorted(queries.load_test_telemetry(spark, small_tables).collect())
-    assert [row.record_no for row in made] == list(range(1, run_sql(small_tables, "FROM telemetry_records").num_rows + 1))
+    assert [row.record_no for row in made] == list(
+        range(1, run_sql(small_tables, "FROM telemetry_records").num_rows + 1)
+    )
     for row in made:
         sent = json.loads(row.line)
         assert row.implement_id == (sent["Implement"] and f"PLNTR-{row.record_no:03d}")

@@ -120,7 +120,8 @@ def variations(record: Mapping) -> list[str]:
         f'{body}, {first_key.lower()}: 1}}', f'{body}, "Note": 1, "Note": 2}}', f'{body}, {first_key}: "again"}}',
         f'{body}, "Note": {{"a": 1, "a": 2}}}}', f'{body}, "Note": NaN}}', f'{body}, "Note": 01}}',
         f'{body}, "Note": "\\x"}}', f'{body}, "Note": "\t"}}', f"{body}, }}", body, f"{line} x", line + line,
-        f"{line}]", f"{line}, 1] x", f"{line}, {line}", line.replace('"', "'"), f"[{line}]", "", " ", "null", "42", "{}",
+        f"{line}]", f"{line}, 1] x", f"{line}, {line}", line.replace('"', "'"), f"[{line}]",
+        "", " ", "null", "42", "{}",
     ]
 
 

@@ -41,7 +41,9 @@ def test_csv_lines_meet_their_headers_without_being_shuffled(spark, small_tables
 
 
 def test_only_the_needed_nested_columns_are_read(spark, small_tables):
-    plan = physical_plan(fleet.daily_sensor_quantiles(read_table(spark, small_tables, "telemetry_records"), ("engine_rpm",)))
+    plan = physical_plan(
+        fleet.daily_sensor_quantiles(read_table(spark, small_tables, "telemetry_records"), ("engine_rpm",))
+    )
     assert "ReadSchema: struct<record_id:bigint,recorded_at:timestamp,engine_rpm:int>" in plan
 
 

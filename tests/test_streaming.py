@@ -62,11 +62,15 @@ def test_the_engagement_load_announces_each_batch_once(spark, folder, feed_with_
     assert_same_rows(as_report(loaded.records(spark)), expected("engagement_load"))
     rejected = expected("engagement_rejected_lines")
     assert_same_rows(loaded.quarantined(spark).select(*rejected.column_names), rejected)
-    assert rows_of(read_messages(topics.received(spark)).select("location")) == [(f"{loaded.output}/batch={n}",) for n in range(3)]
+    assert rows_of(read_messages(topics.received(spark)).select("location")) == [
+        (f"{loaded.output}/batch={n}",) for n in range(3)
+    ]
 
 
 def test_race_totals_count_no_line_twice(spark, folder, feed_with_a_stop, expected):
-    feed_with_a_stop("engagement_lines", lambda lines: engagement.start_race_totals(lines, folder), Storage, "write_marker")
+    feed_with_a_stop(
+        "engagement_lines", lambda lines: engagement.start_race_totals(lines, folder), Storage, "write_marker"
+    )
     assert_same_rows(engagement.race_totals(spark, folder).read(), expected("engagement_window_stream"))
 
 
@@ -79,13 +83,19 @@ def test_the_split_announces_exactly_the_files_that_exist(spark, folder, tmp_pat
     rejected = expected("telemetry_rejected_lines")
     assert_same_rows(outputs.quarantined(spark).select(*rejected.column_names), rejected)
     written = [path for branch in ("batch", "streaming") for path in (tmp_path / "stream" / branch).rglob("part-*")]
-    assert rows_of(read_messages(topics.received(spark)).select("file_path")) == sorted((f"file:{path}",) for path in written)
+    assert rows_of(read_messages(topics.received(spark)).select("file_path")) == sorted(
+        (f"file:{path}",) for path in written
+    )
 
 
 def test_redelivered_lines_are_recognised_after_a_restart(spark, folder, feed_with_a_stop, expected):
-    feed_with_a_stop("telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), seen_keys, "replace_partitions")
+    feed_with_a_stop(
+        "telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), seen_keys, "replace_partitions"
+    )
     stored = telemetry.distinct_vehicles(spark, folder).select("Vehicle_ID", "Timestamp", "Engine_RPM")
-    assert rows_of(stored) == rows_of(expected("telemetry_dedup_stream").select(["vehicle_id", "timestamp_text", "engine_rpm"]))
+    assert rows_of(stored) == rows_of(
+        expected("telemetry_dedup_stream").select(["vehicle_id", "timestamp_text", "engine_rpm"])
+    )
     assert avro_header(folder)[0] == "snappy"
 
 
@@ -96,7 +106,9 @@ def test_no_alert_is_raised_twice(spark, folder, feed_with_a_stop, expected, sto
 
 
 def test_each_message_is_consumed_once_and_invalid_ones_are_kept(spark, folder, feed_with_a_stop, expected):
-    feed_with_a_stop("notifications", lambda sent: notifications.start_consumer(sent, folder), notifications, "write_parquet", 1)
+    feed_with_a_stop(
+        "notifications", lambda sent: notifications.start_consumer(sent, folder), notifications, "write_parquet", 1
+    )
     events, invalid = notifications.read_events(spark, folder), notifications.read_invalid_messages(spark, folder)
     assert_same_rows(events, expected("notification_consume_stream"))
     assert_same_rows(invalid.drop("msg_value"), events.where("kind = 'invalid'").select(*events.columns[:4]))
@@ -105,10 +117,14 @@ def test_each_message_is_consumed_once_and_invalid_ones_are_kept(spark, folder,
 
 def test_the_endless_feed_numbers_on_and_equals_the_batch_feed(spark, folder, awkward_tables, feed_with_a_stop):
     def timeless(lines):
-        return [(row.record_no, {**json.loads(row.line), "Timestamp": None}) for row in lines.orderBy("record_no").collect()]
+        return [
+            (row.record_no, {**json.loads(row.line), "Timestamp": None}) for row in lines.orderBy("record_no").collect()
+        ]
 
     destination = ToFiles(f"{folder}/lines")
-    feed_with_a_stop("telemetry_records", lambda ticks: synthetic.start_feed(ticks, folder, destination), Storage, "write_marker")
+    feed_with_a_stop(
+        "telemetry_records", lambda ticks: synthetic.start_feed(ticks, folder, destination), Storage, "write_marker"
+    )
     count = read_table(spark, awkward_tables, "telemetry_records").count()
     assert timeless(read_generated(spark, destination.path)) == timeless(generated_lines(spark, count))
 
