@@ -5,10 +5,12 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.formats import ALL_TARGETS, Target
@@ -63,7 +65,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, settings in options:
             job.add_argument(name, **settings)
     args = parser.parse_args(argv)
-    return args.handler(spark or build_session(), args) or 0
+    try:
+        return args.handler(spark or build_session(), args) or 0
+    except (ValueError, AnalysisException) as refusal:
+        print(f"feedmill: {refusal}", file=sys.stderr)
+        return 1
 
 
 def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

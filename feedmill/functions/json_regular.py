@@ -29,6 +29,7 @@ _TOKENS = {
 }
 _NOTHING = "(?!)"
 _MOST_MAP_ENTRIES = 12
+_MEMBERS_PER_GROUP = 32
 
 
 def regular_pattern(schema: Schema) -> str:
@@ -43,10 +44,12 @@ def _object_pattern(field: Field, space: str, groups: Iterator[int]) -> str:
         return _NOTHING
     keys = [re.escape(json.dumps(member.key, ensure_ascii=False)) for member in field.members]
     first, *others = [f"{key}:{space}{_value_pattern(m, space, groups)}" for key, m in zip(keys, field.members)]
-    following = "".join(
+    later = [
         f"(?:,{space}{pattern}|)" if member.may_be_absent else f",{space}{pattern}"
         for pattern, member in zip(others, field.members[1:])
-    )
+    ]
+    # Java's matcher goes deeper into its stack with every member, and comes back only at the end of an atomic group.
+    following = "".join(f"(?>{''.join(group)})" for group in itertools.batched(later, _MEMBERS_PER_GROUP))
     unknown = rf'(?!{"|".join(keys)})"[\w ]*":{space}(?:{JSON_STRING}|{_FRACTION}|true|false|null)'
     filled = rf"\{{{first}{following}(?:\}}|,{space}{unknown}\}})"
     may_be_empty = not field.blank_is_null and all(member.may_be_absent for member in field.members)

@@ -21,17 +21,19 @@ from feedmill.workspace import cut_lineage
 
 
 def csv_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line, with its cells as ``header``, and the file's ``record_count``."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.expr("min(struct(line_no, line_id, line)) AS first"), F.expr("count_if(line != '') AS filled")
-    )
-    return first_lines.select(
+    """Each file's first line, with its cells as ``header``.
+
+    The line numbers alone tell how far down a header can lie, as a rule on line 1. That filter
+    reaches the scan, so nearly all of the text stays unread.
+    """
+    lowest = lines.groupBy("file_name").agg(F.min("line_no").alias("first_no")).agg(F.max("first_no"))
+    candidates = lines.where(F.col("line_no") <= lowest.scalar())
+    return candidates.groupBy("file_name").agg(F.expr("min(struct(line_no, line_id, line)) AS first")).select(
         "file_name",
         F.expr("first.line_id AS header_id"),
         F.expr("first.line_no AS header_no"),
         F.expr("first.line AS header_line"),
         split_cells("first.line").alias("header"),
-        F.expr("filled - int(first.line != '') AS record_count"),
     )
 
 
@@ -54,7 +56,7 @@ def locate_cells(lines: DataFrame, schema: Schema, in_file_order: bool = False)
     )
     laid_out = lookup_join(lines, cut_lineage(layouts), ["file_name"], spread_by="line_id")
     if in_file_order:
-        laid_out = in_sorted_stretches(laid_out, "file_name", "line_no", "line_id")
+        laid_out = in_sorted_stretches(laid_out, ["file_name", "line_no", "line_id"], lines.count())
     cells = {name: f"get(all_cells, positions.{quote_name(name)})" for name in positions}
     return (
         laid_out.where("line != '' OR line_id = header_id")
@@ -79,25 +81,34 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each file, and how many are missing."""
     headers = cut_lineage(csv_headers(lines))
     records = lookup_join(lines, headers.select("file_name", "header_id"), ["file_name"], spread_by="line_id")
+    cells = records.where("line != '' AND line_id != header_id").select(
+        "file_name", F.posexplode(split_cells("line")).alias("position", "cell")
+    )
     cell = F.col("cell")
-    values = (
-        records.where("line != '' AND line_id != header_id")
-        .select("file_name", F.posexplode(split_cells("line")).alias("position", "cell"))
-        .where(~is_missing(cell))
+    narrowest = (
+        F.when(is_missing(cell), None)
+        .when(cell.rlike(NUMBER_TEXT), F.when(parse_integer(cell).isNull(), "double").otherwise("long"))
+        .when(parse_boolean(cell).isNotNull(), "boolean")
+        .otherwise("string")
     )
-    seen = values.groupBy("file_name", "position").agg(
-        F.count("*").alias("values"),
-        F.every(parse_integer(cell).isNotNull()).alias("all_long"),
-        F.every(cell.rlike(NUMBER_TEXT)).alias("all_double"),
-        F.every(parse_boolean(cell).isNotNull()).alias("all_boolean"),
+    seen = (
+        cells.groupBy("file_name", "position", narrowest.alias("type"))
+        .count()
+        .groupBy("file_name", "position")
+        .agg(
+            F.collect_set("type").alias("types"),
+            F.sum("count").alias("cells"),
+            F.expr("sum(if(type IS NULL, 0, count)) AS filled"),
+        )
     )
-    columns = headers.select("file_name", "record_count", F.posexplode("header").alias("position", "column_name"))
+    columns = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
     return columns.join(seen, ["file_name", "position"], "left").selectExpr(
         "file_name",
         "position + 1 AS column_no",
         "column_name",
-        """CASE WHEN all_long THEN 'long' WHEN all_double THEN 'double' WHEN all_boolean THEN 'boolean'
-                WHEN `values` > 0 THEN 'string' END AS inferred_type""",
-        "coalesce(`values`, 0) AS value_count",
-        "record_count - coalesce(`values`, 0) AS null_count",
+        """CASE WHEN size(types) = 1 THEN types[0] WHEN sort_array(types) = array('double', 'long') THEN 'double'
+                WHEN size(types) > 1 THEN 'string' END AS inferred_type""",
+        "coalesce(filled, 0) AS value_count",
+        # Every record has a first cell, so the fullest column has as many cells as the file has records.
+        "coalesce(max(cells) OVER (PARTITION BY file_name), 0) - coalesce(filled, 0) AS null_count",
     )

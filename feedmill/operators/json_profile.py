@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.json_regular import JSON_STRING
 from feedmill.functions.json_values import parse_strict
-from feedmill.functions.sql_text import quote_text
+from feedmill.functions.sql_text import let, quote_text
 from feedmill.schemas import Schema
 from feedmill.workspace import cut_lineage
 
@@ -19,12 +19,12 @@ _AFTER_KEY = r'":(?<=\w":) ?'
 _STRING_VALUE = _AFTER_KEY + JSON_STRING
 _NUMBER_VALUE = _AFTER_KEY + r"-?(?:[1-9][0-9]{0,17}|0)(?:(\.)[0-9]+)?(?=[,}])"
 
+# The step of a path that leads to any element of an array. No escaped key is spelled so.
+ANY_ELEMENT = "/~*"
+
 _LEVELS_PER_PASS = 4
-_JSON_TYPE = """CASE
-    WHEN written_as LIKE 'ARRAY%' THEN 'array'
-    WHEN written_as IN ('BIGINT', 'DOUBLE') THEN 'number'
-    WHEN written_as = 'VOID' THEN 'null'
-    ELSE lower(written_as)
+_JSON_TYPE = """CASE written_as
+    WHEN 'BIGINT' THEN 'number' WHEN 'DOUBLE' THEN 'number' WHEN 'VOID' THEN 'null' ELSE lower(written_as)
 END"""
 
 
@@ -32,8 +32,8 @@ def json_pointer(keys: Sequence[str]) -> str:
     return "".join("/" + key.replace("~", "~0").replace("/", "~1") for key in keys)
 
 
-def pointer_keys(pointer: str) -> tuple[str, ...]:
-    return tuple(key.replace("~1", "/").replace("~0", "~") for key in pointer.split("/")[1:])
+def last_key(pointer: str) -> str:
+    return pointer.rpartition("/")[2].replace("~1", "/").replace("~0", "~")
 
 
 def skeleton(line: Column) -> Column:
@@ -47,8 +47,15 @@ def skeleton(line: Column) -> Column:
 
 def is_declared(schema: Schema) -> Column:
     """Whether a row's ``json_path`` is that of a field of ``schema``."""
-    paths = ", ".join(quote_text(json_pointer(keys)) for keys, _ in schema.walk(source_keys=True))
-    return F.expr(f"json_path IN ({paths})")
+
+    def pointers(field: Field, pointer: str) -> Iterator[str]:
+        yield pointer
+        if field.kind == "array":
+            yield from pointers(field.element, pointer + ANY_ELEMENT)
+        for member in field.members if field.kind == "record" else ():
+            yield from pointers(member, pointer + json_pointer([member.key]))
+
+    return F.expr(f"json_path IN ({', '.join(map(quote_text, pointers(schema, '')))})")
 
 
 def summed_tallies() -> list[Column]:
@@ -67,14 +74,14 @@ def schema_drift(lines: DataFrame, schema: Schema) -> DataFrame:
     return described.groupBy("json_path", "json_type", "declared").agg(*summed_tallies())
 
 
-def profile_members(lines: DataFrame, schema: Schema) -> DataFrame:
+def profile_members(lines: DataFrame, schema: Schema, enter_arrays: bool = False) -> DataFrame:
     """Tally the members of all lines that are JSON objects.
 
     One row per ``json_path`` (a JSON Pointer) and ``written_as``, with ``line_count`` and the
-    ``first_received`` and ``last_received`` of those lines. ``written_as`` is ``OBJECT``,
-    ``STRING``, ``BOOLEAN``, ``BIGINT``, ``DOUBLE`` for other numbers, ``VOID`` for null, or
-    ``ARRAY<...>`` of one of these or of ``VARIANT``. Arrays are counted but not entered, and so
-    are the maps that ``schema`` declares, whose keys are data.
+    ``first_received`` and ``last_received`` of those lines. ``written_as`` is ``OBJECT``, ``ARRAY``,
+    ``STRING``, ``BOOLEAN``, ``BIGINT``, ``DOUBLE`` for other numbers, or ``VOID`` for null. The maps
+    that ``schema`` declares are counted but not entered, since their keys are data. If arrays are
+    entered, a line counts once for each of their elements.
 
     Lines with the same skeleton are counted first, so only one of each shape is taken apart.
     """
@@ -90,27 +97,26 @@ def profile_members(lines: DataFrame, schema: Schema) -> DataFrame:
     found = []
     while not found or not unopened.isEmpty():
         for _ in range(_LEVELS_PER_PASS):
-            unopened = _open_one_level(unopened, closed_paths)
+            unopened = _open_one_level(unopened, closed_paths, enter_arrays)
         members = cut_lineage(unopened)
         found.append(members.drop("inside"))
         unopened = members.where("inside IS NOT NULL").withColumn("written_as", F.lit(None).cast("string"))
     return reduce(DataFrame.unionByName, found).groupBy("json_path", "written_as").agg(*summed_tallies())
 
 
-def _open_one_level(members: DataFrame, closed_paths: Sequence[str]) -> DataFrame:
-    """Keep each counted member, and add the members of the objects that are still ``inside`` one."""
-    path = "concat(json_path, '/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
-    is_object = "try_variant_get(entry.value, '$', 'struct<any: variant>') IS NOT NULL"
-    is_closed = " OR ".join(f"{path} = {quote_text(closed)}" for closed in closed_paths) or "false"
-    plain_type = r"regexp_replace(schema_of_variant(entry.value), 'DECIMAL\\([0-9,]+\\)', 'DOUBLE')"
-    written_as = f"if({is_object}, 'OBJECT', regexp_replace({plain_type}, '(?s)(?<=^ARRAY<).*<.*', 'VARIANT>'))"
-    children = f"""transform(
-        map_entries(try_variant_get(inside, '$', 'map<string, variant>')),
-        entry -> struct(
-            {path} AS json_path,
-            {written_as} AS written_as,
-            if({is_object} AND NOT ({is_closed}), entry.value, NULL) AS inside))"""
-    itself = "array(struct(json_path, written_as, cast(NULL AS variant) AS inside))"
-    return members.selectExpr(
-        "line_count", "first_received", "last_received", f"inline(concat({itself}, coalesce({children}, array())))"
-    ).where("written_as IS NOT NULL")
+def _open_one_level(members: DataFrame, closed_paths: Sequence[str], enter_arrays: bool) -> DataFrame:
+    """Keep each counted member, and add the members of the values that are still ``inside`` one."""
+    key_step = "concat('/', replace(replace(entry.key, '~', '~0'), '/', '~1'))"
+    entries = f"""transform(
+        map_entries(try_cast(inside AS map<string, variant>)),
+        entry -> struct(json_path || {key_step} AS path, entry.value AS value))"""
+    elements = f"""transform(
+        try_cast(inside AS array<variant>), item -> struct(json_path || '{ANY_ELEMENT}' AS path, item AS value))"""
+    contents = f"coalesce({entries}, {elements if enter_arrays else 'NULL'}, array())"
+
+    kind = "replace(regexp_extract(schema_of_variant(child.value), '^([A-Z]+)'), 'DECIMAL', 'DOUBLE')"
+    is_open = " AND ".join(["kind IN ('OBJECT', 'ARRAY')", *(f"child.path != {quote_text(p)}" for p in closed_paths)])
+    child = f"struct(child.path AS json_path, kind AS written_as, if({is_open}, child.value, NULL) AS inside)"
+    itself = "struct(json_path, written_as, cast(NULL AS variant) AS inside)"
+    rows = f"inline(concat(array({itself}), transform({contents}, child -> {let('kind', kind, child)})))"
+    return members.selectExpr("line_count", "first_received", "last_received", rows).where("written_as IS NOT NULL")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedmill.sinks.datasets import replace_partitions, write_parquet
 from feedmill.sources.datasets import read_parquet
 from feedmill.storage import Storage, require_path
 from feedmill.workspace import cached
@@ -29,9 +29,12 @@ class MergedTable:
     task before anything is shuffled. "The latest wins" is ``max`` of a struct that starts with a time.
 
     ``period`` is an integer calendar period of the keys, such as a year. A merge then reads and
-    rewrites only the periods that its batch touches. Each period has two slots on disk: a merge
-    writes the idle one, and then a small commit marker makes all of them current at once. A merge
-    that stops before its marker has changed nothing, and a batch that has one is skipped.
+    rewrites only the periods that its batch touches. It writes them to a new version folder, and a
+    small commit marker then makes all of them current at once. A merge that stops before its marker
+    has changed nothing, and a batch that has one is skipped.
+
+    A writer clears away its own versions once they are outdated. Those of earlier writers stay, and
+    :meth:`outdated_folders` names them.
     """
 
     def __init__(
@@ -53,53 +56,57 @@ class MergedTable:
         """Insert the new keys of ``rows`` and update the known ones, unless this batch was merged before."""
         if _marker_name(batch_id) in self._merged:
             return
-        slots = self._last_commit()["slots"] if self._commits else {}
+        before = self._commit(-1)["versions"]
+        version = self._storage.make_new_folder(f"{self._path}/versions", f"{len(self._commits):010d}")
         changes = combine(rows, self._keys, self._rules)
-        written = self._rewrite_whole(changes, slots) if self._period is None else self._rewrite_periods(changes, slots)
+        rewritten = dict.fromkeys(self._rewrite(changes, before, f"{version}/rows"), posixpath.basename(version))
 
         name = f"{len(self._commits):010d}-{_marker_name(batch_id)}"
-        commit = {"schema": changes.schema.jsonValue(), "slots": {**slots, **written}}
+        commit = {"schema": changes.schema.jsonValue(), "versions": {**before, **rewritten}}
         self._storage.write_marker(f"{self._path}/commits/{name}", json.dumps(commit))
         self._commits.append(name)
         self._merged.add(_marker_name(batch_id))
+        self._storage.remove_own_folders(self.outdated_folders())
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays readable through one further merge."""
         if not self._commits:
             raise FileNotFoundError(f"No batch has been merged into {self._path}.")
-        commit = self._last_commit()
-        return self._read_slots(commit["slots"], StructType.fromJson(commit["schema"]))
-
-    def _last_commit(self) -> dict:
-        return json.loads(self._storage.read_marker(f"{self._path}/commits/{self._commits[-1]}"))
-
-    def _folder(self, period: str, slot: int) -> str:
-        return f"{self._path}/rows/slot={slot}/period={period}"
-
-    def _read_slots(self, slots: Mapping[str, int], schema: StructType) -> DataFrame:
-        return read_parquet(self._spark, [self._folder(period, slot) for period, slot in slots.items()], schema)
-
-    def _with_stored(self, changes: DataFrame, slots: Mapping[str, int]) -> DataFrame:
-        if not slots:
+        commit = self._commit(-1)
+        return self._read_periods(commit["versions"], StructType.fromJson(commit["schema"]))
+
+    def outdated_folders(self) -> list[str]:
+        """The version folders that neither the last commit nor the one before it needs."""
+        needed = {*self._commit(-1)["versions"].values(), *self._commit(-2)["versions"].values()}
+        versions = f"{self._path}/versions"
+        return [f"{versions}/{name}" for name in self._storage.names(versions) if name not in needed]
+
+    def _commit(self, index: int) -> dict:
+        if len(self._commits) < -index:
+            return {"versions": {}}
+        return json.loads(self._storage.read_marker(f"{self._path}/commits/{self._commits[index]}"))
+
+    def _read_periods(self, versions: Mapping[str, str], schema: StructType) -> DataFrame:
+        folders = [f"{self._path}/versions/{version}/rows/period={period}" for period, version in versions.items()]
+        return read_parquet(self._spark, folders, schema)
+
+    def _with_stored(self, changes: DataFrame, versions: Mapping[str, str]) -> DataFrame:
+        if not versions:
             return changes
-        return combine(changes.unionByName(self._read_slots(slots, changes.schema)), self._keys, self._rules)
-
-    def _rewrite_whole(self, changes: DataFrame, slots: Mapping[str, int]) -> dict[str, int]:
-        idle = 1 - slots.get("all", 1)
-        write_parquet(self._with_stored(changes, slots), self._folder("all", idle))
-        return {"all": idle}
+        return combine(changes.unionByName(self._read_periods(versions, changes.schema)), self._keys, self._rules)
 
-    def _rewrite_periods(self, changes: DataFrame, slots: Mapping[str, int]) -> dict[str, int]:
+    def _rewrite(self, changes: DataFrame, versions: Mapping[str, str], folder: str) -> list[str]:
+        """Write the merged rows of the periods that ``changes`` touch, and return those periods."""
+        if self._period is None:
+            self._with_stored(changes, versions).write.parquet(f"{folder}/period=all")
+            return ["all"]
         period = self._period.cast("string").alias("period")
         with cached(changes):
             # One value per calendar period, however many rows the batch has.
-            idle = {row.period: 1 - slots.get(row.period, 1) for row in changes.select(period).distinct().collect()}
-            merged = self._with_stored(changes, {name: slot for name, slot in slots.items() if name in idle})
-            in_second_slot = F.col("period").isin([name for name, slot in idle.items() if slot == 1])
-            laid_out = merged.select("*", period).hint("rebalance", "period")
-            laid_out = laid_out.withColumn("slot", in_second_slot.cast("int"))
-            replace_partitions(laid_out.write.format("parquet"), f"{self._path}/rows", "slot", "period")
-        return idle
+            touched = [row.period for row in changes.select(period).distinct().collect()]
+            merged = self._with_stored(changes, {name: versions[name] for name in touched if name in versions})
+            merged.select("*", period).hint("rebalance", "period").write.parquet(folder, partitionBy="period")
+        return touched
 
 
 def _marker_name(batch_id: str | int) -> str:

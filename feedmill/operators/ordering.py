@@ -11,18 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.workspace import shuffle_tasks
+from feedmill.workspace import task_count
 
 _BAND_BITS = 16
 
 
-def in_sorted_stretches(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort ``rows`` into as many equal stretches as the session has shuffle partitions, for a partitioned write.
+def in_sorted_stretches(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
+    """Sort about ``row_count`` rows into equal stretches, for a write that is partitioned by the start of ``order``.
 
-    Adaptive execution would merge small stretches, though the time of such a write goes into
-    opening its many files rather than into their bytes.
+    A small partition then gets one file, and a large one is shared by many tasks. Their number goes
+    by rows, because the time of such a write goes into opening files as much as into their bytes.
     """
-    return rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(task_count(rows.sparkSession, row_count), *order).sortWithinPartitions(*order)
 
 
 def range_slices(rows: DataFrame, *order: str) -> DataFrame:

@@ -8,7 +8,6 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sinks.datasets import replace_partitions
 from feedmill.storage import Storage, literal_path, require_path
 from feedmill.workspace import cached
 
@@ -44,9 +43,12 @@ class SeenKeys:
             if known is not None:
                 fresh = caches.enter_context(cached(fresh.join(known, self._keys, "left_anti")))
             yield fresh
-            entries = fresh.select(*self._keys, self._period, F.lit(str(batch_id)).alias("batch"))
-            writer = entries.hint("rebalance", "period").write.format("parquet")
-            replace_partitions(writer, self._path, "period", "batch")
+            self._record(str(batch_id), fresh)
+
+    def _record(self, batch_id: str, rows: DataFrame) -> None:
+        """A replay records its keys a second time, which changes nothing about what is known."""
+        entries = rows.select(*self._keys, self._period, F.lit(batch_id).alias("batch"))
+        entries.hint("rebalance", "period").write.parquet(self._path, mode="append", partitionBy=["period", "batch"])
 
     def _known(self, batch_id: str, rows: DataFrame) -> DataFrame | None:
         stored = {name for name in self._storage.names(self._path) if name.startswith("period=")}

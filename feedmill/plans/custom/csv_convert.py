@@ -13,9 +13,9 @@ from feedmill.functions.sql_text import labels_where, quote_name
 from feedmill.operators.csv_scan import locate_cells
 from feedmill.operators.csv_typing import CsvRules, type_cells
 from feedmill.schemas import Schema, read_avro_schema
-from feedmill.sinks.datasets import dataset_writer, write_parquet
+from feedmill.sinks.datasets import write_dataset, write_parquet
 from feedmill.sources.lines import Paths, land_lines
-from feedmill.storage import require_path
+from feedmill.storage import require_apart
 from feedmill.workspace import cached, side_by_side
 
 _EMPTY_CELL = ("",)
@@ -45,7 +45,7 @@ def convert_csv_lines(
     are read in ``zone``. A record is quarantined, with its ``bad_fields``, if a cell isn't in its
     field's form or a required field is null.
     """
-    paths = {target: require_path(path) for target, path in outputs.items()}
+    require_apart(quarantine, *outputs.values())
     rules = CsvRules(schema, null_markers=_EMPTY_CELL, zone=zone)
     records = type_cells(locate_cells(lines, schema), schema, _EMPTY_CELL).where("NOT is_header")
     faults = labels_where(
@@ -60,5 +60,5 @@ def convert_csv_lines(
     with cached(judged):
         write_parquet(judged.where("line IS NOT NULL").drop("record"), quarantine)
         fitting = judged.where("line IS NULL").select("record.*")
-        writes = (partial(dataset_writer(fitting, target, schema).save, path) for target, path in paths.items())
+        writes = (partial(write_dataset, fitting, path, target, schema) for target, path in outputs.items())
         side_by_side(lines.sparkSession, *writes)

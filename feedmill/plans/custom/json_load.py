@@ -12,6 +12,7 @@ from feedmill.operators.json_decode import decode_json
 from feedmill.schemas import Field, Schema, read_avro_schema
 from feedmill.sinks.datasets import write_avro, write_parquet
 from feedmill.sources.lines import Paths, read_lines
+from feedmill.storage import require_apart
 from feedmill.workspace import cached
 
 
@@ -37,6 +38,7 @@ def load_json(
     integer's fraction is cut off. ``carried`` declares other columns of ``rows`` to store in front
     of the record. Rows that don't fit go to ``quarantine`` whole, with their ``problem`` and ``bad_fields``.
     """
+    require_apart(output, quarantine)
     stored = replace(schema, members=(*carried, *schema.members))
     decoded = decode_json(rows, schema.everywhere(lenient=True), column=column)
     with cached(decoded.withColumn(column, F.when(F.col("problem").isNotNull(), F.col(column)))) as judged:

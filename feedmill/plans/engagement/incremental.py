@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.formats import Target
 from feedmill.functions.times import parse_wall_clock
 from feedmill.operators.lookup import lookup_join
 from feedmill.operators.ordering import in_sorted_stretches
@@ -13,7 +12,7 @@ from feedmill.plans.engagement.load import CODEC, judged_once, set_aside
 from feedmill.plans.engagement.records import stored_columns
 from feedmill.schemas import Schema
 from feedmill.schemas.engagement import ENGAGEMENT
-from feedmill.sinks.datasets import dataset_writer, write_parquet
+from feedmill.sinks.datasets import write_avro, write_parquet
 from feedmill.sources.datasets import read_avro, read_parquet
 from feedmill.storage import Storage, literal_path, require_path
 from feedmill.workspace import cut_lineage
@@ -46,9 +45,8 @@ class IncrementalLoad:
         with judged_once(lines, self._schema, self._zone) as judged:
             event_date = parse_wall_clock(F.col("record.Timestamp")).cast("date").alias("event_date")
             kept = judged.where("reason IS NULL").select("line_id", event_date, *stored_columns(self._schema))
-            by_day = in_sorted_stretches(kept, "event_date", "line_id").drop("line_id")
-            writer = dataset_writer(by_day, Target("avro", CODEC), self._schema)
-            writer.save(f"{self._folder}/records/run_no={run_no}", partitionBy="event_date")
+            by_day = in_sorted_stretches(kept, ["event_date", "line_id"], judged.count()).drop("line_id")
+            write_avro(by_day, f"{self._folder}/records/run_no={run_no}", self._schema, CODEC, "event_date")
             write_parquet(set_aside(judged), f"{self._folder}/quarantine/run_no={run_no}")
             write_parquet(_as_bits(judged), f"{self._folder}/ledger/run_no={run_no}")
         return run_no
@@ -64,7 +62,7 @@ class IncrementalLoad:
 
     def _last_run(self) -> int:
         ledger = f"{self._folder}/ledger"
-        last = max((int(name.removeprefix("run_no=")) for name in self._storage.names(ledger)), default=0)
+        last = max((int(name.partition("=")[2]) for name in self._storage.names(ledger) if "=" in name), default=0)
         return last if last == 0 or self._storage.is_committed(f"{ledger}/run_no={last}") else last - 1
 
     def _unseen(self, lines: DataFrame, run_no: int) -> DataFrame | None:

@@ -16,7 +16,7 @@ from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.sinks.datasets import write_avro, write_parquet
 from feedmill.sources.datasets import read_avro
 from feedmill.sources.lines import Paths, read_lines
-from feedmill.storage import literal_path, require_path
+from feedmill.storage import literal_path, require_apart
 from feedmill.workspace import cached
 
 CODEC = "deflate"
@@ -40,8 +40,7 @@ class EngagementLoad:
     fail_on_violation: bool = False
 
     def __post_init__(self) -> None:
-        require_path(self.output)
-        require_path(self.quarantine, "quarantine path")
+        require_apart(self.output, self.quarantine)
 
     def load_files(self, spark: SparkSession, json_files: Paths) -> None:
         self.load(read_lines(spark, json_files))

@@ -21,6 +21,7 @@ from feedmill.operators.columns import with_computed
 from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
+from feedmill.storage import require_apart
 from feedmill.workspace import cached
 
 _NUMERAL = r"[0-9]+(?:\.[0-9]+)?"
@@ -53,9 +54,10 @@ def usable_reports(reports: DataFrame) -> DataFrame:
 
 def load_reports(reports: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Replace the table, laid out by ``utc_year``, with the usable reports, and the quarantine with the rest."""
+    require_apart(table_path, quarantine_path)
     with cached(judge_reports(reports)) as judged:
         by_year = _typed(judged).withColumn("utc_year", F.year(utc_date(F.col("event_time"))))
-        in_time_order = in_sorted_stretches(by_year, "utc_year", "event_time", "report_id")
+        in_time_order = in_sorted_stretches(by_year, ["utc_year", "event_time", "report_id"], judged.count())
         write_parquet(in_time_order, table_path, partition_by="utc_year")
         write_parquet(judged.where("size(bad_columns) > 0").select(*reports.columns, "bad_columns"), quarantine_path)
 

@@ -11,7 +11,7 @@ from feedmill.functions.draws import draw_below
 from feedmill.operators.csv_scan import csv_headers
 from feedmill.operators.lookup import lookup_join
 from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
-from feedmill.workspace import cached, cut_lineage, shuffle_tasks
+from feedmill.workspace import cached, cut_lineage
 
 SAMPLE_PERCENTS = (1, 10, 25, 50)
 
@@ -44,7 +44,7 @@ def write_samples(
     )
 
     # A task writes one file per sample, so each task that gets some of a sample gets its header too.
-    tasks = shuffle_tasks(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, lines.count() // _LINES_PER_PART)
     task = f"pmod(hash(file_name, sample_percent, line_no DIV {_LINES_PER_PART}), {tasks}) AS task"
     with cached(drawn.selectExpr("file_name", "sample_percent", task, "line_no", "line")) as records:
         first_parts = headers.selectExpr("file_name", "header_no AS line_no", each_percent)

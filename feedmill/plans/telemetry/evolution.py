@@ -1,9 +1,8 @@
-"""Following the feed as it changes: a schema for what senders have added, and reading across versions."""
+"""Keeping vehicle records readable as one table across a change of their schema."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +10,17 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import json_values
 from feedmill.functions.times import instant_literal
-from feedmill.operators.json_profile import is_declared, pointer_keys, profile_members, summed_tallies
 from feedmill.plans.telemetry.lines import sound_records
 from feedmill.plans.telemetry.split import VEHICLE_CODEC
 from feedmill.schemas import Field, Schema
-from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE, VEHICLE
+from feedmill.schemas.telemetry import VEHICLE
 from feedmill.sinks.datasets import write_avro
 from feedmill.sources.datasets import read_avro
-from feedmill.workspace import cached, cut_lineage
+from feedmill.workspace import cached
 
 _FIRMWARE = Field("Firmware_Version", "string", nullable=True)
 VEHICLE_V2 = VEHICLE.with_members(replace(VEHICLE.member("Engine_RPM"), kind="long"), _FIRMWARE)
 
-_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "BIGINT": "long", "DOUBLE": "double", "OBJECT": "record"}
-
 
 def write_both_versions(lines: DataFrame, folder: str, changed_at: datetime) -> None:
     """Store the sound lines received before ``changed_at`` under schema version 1, and the rest under version 2."""
@@ -44,73 +40,3 @@ def write_both_versions(lines: DataFrame, folder: str, changed_at: datetime) ->
 def read_all_versions(spark: SparkSession, folder: str, schema: Schema = VEHICLE_V2) -> DataFrame:
     """Every ``schema_version=N`` dataset as one table. Avro widens and fills old records as it reads them."""
     return read_avro(spark, folder, schema, partitions="schema_version int")
-
-
-@dataclass(frozen=True)
-class SchemaProposal:
-    """The two output schemas, extended by what senders have introduced.
-
-    ``report`` has a row per undeclared path: its ``proposed_type``, the lines that have it, how
-    many of them are ``unfit_lines`` for that type, and the ``decision`` taken.
-    """
-
-    vehicle: Schema
-    implement: Schema
-    report: DataFrame
-
-
-def propose_schema(lines: DataFrame, min_share: float = 0.0001) -> SchemaProposal:
-    """Add each undeclared member as an optional field of the type in which most lines write it.
-
-    Declared fields never change and new ones default to null, so the new schemas read all old
-    files. A member stays out, as ``too_rare``, unless ``min_share`` of the lines have it; that keeps
-    keys which are really data from becoming fields, and bounds the size of the schema. It is
-    ``untyped`` if no one Avro type holds it, and ``no_place`` if its parent is no record or its name is taken.
-    """
-    profile = cut_lineage(profile_members(lines, TELEMETRY_LINE))
-    per_path = profile.groupBy("json_path").agg(F.sum("line_count").alias("lines"))
-    candidates = cut_lineage(
-        _proposed_types(profile.where(~is_declared(TELEMETRY_LINE))).withColumn(
-            "line_share", F.col("line_count") / per_path.agg(F.max("lines")).scalar()
-        )
-    )
-    is_common = F.col("line_share") >= min_share
-    accepted = candidates.where(is_common & F.col("proposed_type").isNotNull()).select("json_path", "proposed_type")
-    extended = _extend(TELEMETRY_LINE, (), {pointer_keys(path): kind for path, kind in accepted.collect()})
-
-    decision = (
-        F.when(is_declared(extended), "added")
-        .when(~is_common, "too_rare")
-        .when(F.col("proposed_type").isNull(), "untyped")
-        .otherwise("no_place")
-    )
-    implement = replace(extended.pick(IMPLEMENT.name), key="Sensors")
-    return SchemaProposal(extended.without(IMPLEMENT.name), implement, candidates.withColumn("decision", decision))
-
-
-def _proposed_types(members: DataFrame) -> DataFrame:
-    """Per path, the type of most lines. Integers and fractions vote together, and nulls and empty arrays abstain."""
-    kinds = {**_KINDS, **{f"ARRAY<{name}>": f"array<{kind}>" for name, kind in _KINDS.items() if kind != "record"}}
-    kind_of = f"map({', '.join(f'{name!r}, {kind!r}' for name, kind in kinds.items())})"
-    families = members.groupBy("json_path", F.expr("replace(written_as, 'BIGINT', 'DOUBLE')")).agg(
-        *summed_tallies(),
-        F.max("written_as").alias("widest"),
-        F.expr("sum(if(contains(written_as, 'VOID'), 0, line_count)) AS votes"),
-    )
-    return families.groupBy("json_path").agg(
-        F.expr(f"try_element_at({kind_of}, max(struct(votes, widest)).widest) AS proposed_type"),
-        *summed_tallies(),
-        F.expr("sum(votes) - max(votes) AS unfit_lines"),
-    )
-
-
-def _extend(parent: Field, path: tuple[str, ...], additions: Mapping[tuple[str, ...], str]) -> Field:
-    members = {member.name.lower(): member for member in parent.members}
-    for keys, kind in sorted(additions.items()):
-        if keys[:-1] == path:
-            container, _, element = kind.removesuffix(">").partition("<")
-            elements = (Field("element", element, nullable=True),) if element else ()
-            field = Field(keys[-1], container, elements, nullable=True)
-            members.setdefault(field.name.lower(), field)
-    extended = (_extend(m, (*path, m.key), additions) if m.kind == "record" else m for m in members.values())
-    return replace(parent, members=tuple(m for m in extended if m.kind != "record" or m.members))

@@ -14,12 +14,13 @@ from feedmill.errors import SchemaViolation
 from feedmill.functions.times import feed_time_text
 from feedmill.messages import RECORD_TOPIC, keyed_messages
 from feedmill.operators.conform import conform, json_line
-from feedmill.plans.telemetry.split import VEHICLE_CODEC, TelemetrySplit, run_stamp
+from feedmill.plans.telemetry.split import VEHICLE_CODEC, TelemetrySplit
 from feedmill.schemas import Schema
 from feedmill.schemas.telemetry import TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.datasets import write_avro, write_lines, write_parquet
 from feedmill.sinks.topics import TopicSink
 from feedmill.sources.datasets import read_text
+from feedmill.storage import require_apart
 from feedmill.workspace import cached, cut_lineage, side_by_side
 
 _SOURCES = {"Timestamp": "recorded_at"}
@@ -60,6 +61,7 @@ def write_conforming(
     The result says for each ``record_id`` whether it ``conforms``, its ``missing_fields``, and the
     ``reported`` fields as they were stored.
     """
+    require_apart(output, quarantine)
     conformed = conform_records(records.dropDuplicates(["record_id"]), schema)
     with cached(conformed.withColumn("conforms", F.expr("size(missing_fields) = 0"))) as judged:
         stored = (f"if(conforms, record.{name}, NULL) AS {name}" for name in reported)
@@ -83,7 +85,7 @@ def export_and_reimport(records: DataFrame, folder: str) -> DataFrame:
     spark = records.sparkSession
     export_json_lines(records, f"{folder}/export")
     exported = read_text(spark, f"{folder}/export")
-    split = TelemetrySplit(folder, run_stamp(), keyed_implements=True)
+    split = TelemetrySplit(folder, keyed_implements=True)
     split.write(exported, whole_files=False)
 
     vehicle_of_line = "from_json(line, 'Vehicle_ID string').Vehicle_ID"

@@ -8,13 +8,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.messages import IMPLEMENT_ENTITY
 from feedmill.operators.json_profile import schema_drift
 from feedmill.operators.ordering import arrival_batches
+from feedmill.operators.schema_proposal import propose_schema
 from feedmill.plans.telemetry import agronomy, evolution, export, fleet, lines, quality, synthetic
 from feedmill.plans.telemetry.engine_model import score_check_engine
 from feedmill.plans.telemetry.split import TelemetrySplit
-from feedmill.schemas import Schema, to_avro
-from feedmill.schemas.telemetry import TELEMETRY_LINE
+from feedmill.schemas import Schema, record, to_avro
+from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE
 from feedmill.sinks.datasets import store_table
 from feedmill.sinks.objects import upload_lines
 from feedmill.sinks.topics import FolderTopics
@@ -90,12 +92,14 @@ def telemetry_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def telemetry_schema_proposal(spark: SparkSession, tables: str) -> DataFrame:
     """Each member that senders have introduced, what becomes of it, and the new Avro schema of its output."""
-    proposal = evolution.propose_schema(_lines(spark, tables))
-    in_implement = F.col("json_path").startswith("/Implement/")
+    proposal = propose_schema(_lines(spark, tables), TELEMETRY_LINE)
+    vehicle = to_avro(proposal.schema.without(IMPLEMENT.name))
+    implement = to_avro(record(IMPLEMENT_ENTITY, proposal.schema.member(IMPLEMENT.name)))
+    in_implement = F.col("json_path").startswith(f"/{IMPLEMENT.key}/")
     return proposal.report.select(
         "*",
         F.when(in_implement, "implement").otherwise("vehicle").alias("output"),
-        F.when(in_implement, to_avro(proposal.implement)).otherwise(to_avro(proposal.vehicle)).alias("avro_schema"),
+        F.when(in_implement, implement).otherwise(vehicle).alias("avro_schema"),
     )
 
 

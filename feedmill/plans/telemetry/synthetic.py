@@ -25,6 +25,7 @@ from feedmill.sinks.datasets import write_lines
 from feedmill.sinks.topics import TopicSink
 from feedmill.sources.datasets import read_text
 from feedmill.storage import require_path
+from feedmill.workspace import task_count
 
 # How the feed's ids begin, and the percent of its records that have each optional object.
 _ID_PREFIXES = {"Vehicle_ID": "AGR-", "Implement_ID": "PLNTR-"}
@@ -79,7 +80,7 @@ def generated_lines(
     """``record_no`` and ``line`` of ``count`` records, with values uniform over their nominal ones."""
     if count < 0:
         raise ValueError(f"The record count must not be negative, but is {count}.")
-    tasks = max(min(spark.sparkContext.defaultParallelism, count // 1000), count // _RECORDS_PER_TASK, 1)
+    tasks = task_count(spark, count, _RECORDS_PER_TASK)
     numbers = spark.range(first_no, first_no + count, numPartitions=tasks).toDF("record_no")
     record = _drawn(TELEMETRY_LINE, seed, f"{as_utc(clock):%Y-%m-%dT%H:%M:%SZ}")
     return numbers.select("record_no", to_json_with_nulls(record).alias("line"))

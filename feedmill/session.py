@@ -1,11 +1,13 @@
-"""A Spark session for the command line and the tests.
+"""Spark sessions and their settings.
 
 The jobs work in any session: none depends on its time zone or on its ANSI mode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,7 @@ _DEFAULT_SETTINGS = {
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -22,4 +25,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("feedmill").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # The Avro writer warns of every required field of every file, though the jobs have checked them all.
+    loggers = getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator")
+    loggers.setLevel("org.apache.spark.sql.avro.AvroSerializer", "ERROR")
+    return spark
+
+
+@contextmanager
+def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting while a short block runs, unless the session has its own value for it."""
+    with _SETTINGS_LOCK:
+        is_unset = spark.conf.get(key, None) is None
+        if is_unset:
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(key)

@@ -1,33 +1,43 @@
 """Writing Avro, Parquet and JSON-lines datasets, one file per task.
 
-Each write replaces what its path held, so a job that is run again never doubles its rows.
+Each write replaces what its path held, so a job that is run again never doubles its rows. Spark's
+own overwrite mode would delete the path before the first row is written. Here the new dataset is
+finished beside it first, and the earlier content is then kept under ``_superseded``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import posixpath
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedmill.formats import AVRO_SOURCE, Target
 from feedmill.schemas import Schema, to_avro
-from feedmill.storage import literal_path, require_path
+from feedmill.storage import Storage, literal_path, require_path
 
 
 def dataset_writer(rows: DataFrame, target: Target, schema: Schema | None = None) -> DataFrameWriter:
     """A writer set to ``target``. Avro files carry ``schema``, with its logical types and required fields."""
-    writer = rows.write.mode("overwrite").option("compression", target.spark_codec)
-    writer = writer.option("partitionOverwriteMode", "static")
+    writer = rows.write.option("compression", target.spark_codec)
     if target.file_format == "parquet":
         return writer.format("parquet")
     writer = writer.format(AVRO_SOURCE)
     return writer.option("avroSchema", to_avro(schema)) if schema else writer
 
 
-def write_avro(rows: DataFrame, path: str, schema: Schema, codec: str) -> None:
-    dataset_writer(rows, Target("avro", codec), schema).save(require_path(path))
+def write_dataset(
+    rows: DataFrame, path: str, target: Target, schema: Schema | None = None, partition_by: str | None = None
+) -> None:
+    writer = dataset_writer(rows, target, schema)
+    _replace(rows.sparkSession, writer.partitionBy(partition_by) if partition_by else writer, path)
+
+
+def write_avro(rows: DataFrame, path: str, schema: Schema, codec: str, partition_by: str | None = None) -> None:
+    write_dataset(rows, path, Target("avro", codec), schema, partition_by)
 
 
 def write_parquet(rows: DataFrame, path: str, codec: str = "SNAPPY", partition_by: str | None = None) -> None:
-    dataset_writer(rows, Target("parquet", codec)).save(require_path(path), partitionBy=partition_by)
+    write_dataset(rows, path, Target("parquet", codec), partition_by=partition_by)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
@@ -38,10 +48,16 @@ def store_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line`` as UTF-8 text files."""
-    lines.select("line").write.mode("overwrite").text(require_path(path))
-
-
-def replace_partitions(writer: DataFrameWriter, path: str, *partition_by: str) -> None:
-    """Write only the partitions that the rows fall in, leaving the others under ``path`` as they are."""
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).save(require_path(path))
+    _replace(lines.sparkSession, lines.select("line").write.format("text"), path)
+
+
+def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
+    storage = Storage(spark, require_path(path))
+    if not storage.exists(path):
+        writer.save(path)
+        return
+    parent, name = posixpath.split(storage.qualified(path))
+    with storage.staging_folder(parent) as staging:
+        writer.save(f"{staging}/rows")
+        storage.set_aside(parent, [name])
+        storage.rename(f"{staging}/rows", path)

@@ -8,9 +8,7 @@ a dataset, and a write that fails leaves the earlier ones untouched.
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from posixpath import basename, dirname, splitext
 from urllib.parse import unquote
@@ -28,7 +26,6 @@ NAME_COLUMN = "dataset_name"
 _UNSAFE = re.compile(r"\A[._]|[%/\\:*?\[\]{}\x00-\x1f]")
 # Readers would try to unpack a plain file with such a name.
 _PACKED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-_RENAME_THREADS = 16
 
 
 class NamedDatasets:
@@ -76,22 +73,20 @@ class NamedDatasets:
         with self._storage.staging_folder(self.folder) as staging:
             writer.save(f"{staging}/empty")
             copies = {name: f"{staging}/copy-{number}" for number, name in enumerate(names)}
-            _for_each(copies.values(), lambda copy: self._storage.copy(f"{staging}/empty", copy))
+            for copy in copies.values():
+                self._storage.copy(f"{staging}/empty", copy)
             return self.publish(copies)
 
     def publish(self, finished: Mapping[str, str]) -> list[str]:
         """Put each finished file or folder in place as the dataset of its name, and return their paths."""
         self.withdraw(finished)
-        _for_each(finished, lambda name: self._storage.rename(finished[name], self.path(name)))
+        self._storage.rename_all({source: self.path(name) for name, source in finished.items()})
         return [self.path(name) for name in finished]
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Take the datasets of these names out of sight, where they exist."""
-        existing = {basename(self.path(name)) for name in names}.intersection(self._storage.names(self.folder))
-        if existing:
-            kept = f"{self.folder}/_superseded/{uuid.uuid4().hex}"
-            self._storage.make_folder(kept)
-            _for_each(existing, lambda entry: self._storage.rename(f"{self.folder}/{entry}", f"{kept}/{entry}"))
+        entries = {basename(self.path(name)) for name in names}
+        self._storage.set_aside(self.folder, entries.intersection(self._storage.names(self.folder)))
 
 
 def number_shards(spark: SparkSession, dataset: str) -> None:
@@ -102,9 +97,4 @@ def number_shards(spark: SparkSession, dataset: str) -> None:
         part: f"{basename(dataset)}-{number:05d}-of-{len(parts):05d}{splitext(part)[1]}"
         for number, part in enumerate(parts)
     }
-    _for_each(shards, lambda part: storage.rename(f"{dataset}/{part}", f"{dataset}/{shards[part]}"))
-
-
-def _for_each(items: Iterable[str], action: Callable[[str], None]) -> None:
-    with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-        list(pool.map(action, items))
+    storage.rename_all({f"{dataset}/{part}": f"{dataset}/{shard}" for part, shard in shards.items()})

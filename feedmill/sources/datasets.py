@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,13 +10,13 @@ from pyspark.sql.types import StructType
 from feedmill.formats import AVRO_SOURCE
 from feedmill.functions.sql_text import percent_decoded
 from feedmill.schemas import Schema, to_avro
+from feedmill.session import preferred_setting
 from feedmill.storage import literal_path
 
 # The path of the file that a row came from. Spark gives it percent-encoded.
 SOURCE_PATH = percent_decoded("_metadata.file_path")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
 
 
 def read_avro(spark: SparkSession, paths: str | Sequence[str], schema: Schema, partitions: str = "") -> DataFrame:
@@ -54,11 +53,5 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def _load(spark: SparkSession, reader: DataFrameReader, paths: str | Sequence[str]) -> DataFrame:
     """Load with one listing task per core. Spark would start one per folder, which costs more than listing it."""
     literal = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
-    with _LISTING_LOCK:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            return reader.load(literal)
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            return reader.load(literal)
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+    with preferred_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return reader.load(literal)

@@ -34,7 +34,7 @@ def land_lines(spark: SparkSession, paths: Paths, line_separator: str | None = N
     The columns are ``line_id``, ``file_name`` (without its folder), ``line_no`` from 1,
     ``received_at`` and ``line``. A large file is read in parallel splits; a line's number is its
     place in its split plus the lines of the splits before. The lines are staged first, because
-    another scan might cut the splits elsewhere.
+    another scan might cut the splits elsewhere. A file of zero bytes has no lines and doesn't appear.
     """
     scanned = spark.read.text(_as_list(paths), lineSep=line_separator, recursiveFileLookup=True).selectExpr(
         "monotonically_increasing_id() AS line_id", "_metadata.file_block_start AS split_start", *_LINE_COLUMNS

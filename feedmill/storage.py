@@ -1,17 +1,24 @@
 """Folder operations on whichever file system a path names: HDFS, an object store or local disk.
 
 Only names, sizes and small marker files pass through here. Spark reads and writes all rows.
+Nothing is ever deleted but a folder that the same :class:`Storage` object made.
 """
 
 from __future__ import annotations
 
+import itertools
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+_RENAME_THREADS = 16
+
 
 def require_path(path: str | None, what: str = "output path") -> str:
     """Return ``path``, refusing a blank one, which Hadoop would take for the working folder."""
@@ -20,6 +27,14 @@ def require_path(path: str | None, what: str = "output path") -> str:
     return str(path).rstrip("/")
 
 
+def require_apart(*paths: str) -> None:
+    """Refuse outputs of one job that are blank, equal or inside each other, since one would replace the other."""
+    folders = [posixpath.normpath(require_path(path)) + "/" for path in paths]
+    for first, second in itertools.permutations(folders, 2):
+        if first.startswith(second):
+            raise ValueError(f"The outputs {first} and {second} must not overlap.")
+
+
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers don't take any of it for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -33,6 +48,7 @@ class Storage:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._path(root).getFileSystem(self._settings)
+        self._made: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` in full, with its scheme."""
@@ -59,29 +75,49 @@ class Storage:
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
+    def make_new_folder(self, parent: str, label: str) -> str:
+        """Make a folder under ``parent`` with a name that none had before."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        self._made.add(folder)
+        return folder
 
     def make_scratch_folder(self, parent: str, label: str) -> str:
-        """Make a folder with a new name under ``parent``. It goes when the application ends."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        """Make a new folder that goes when the application ends."""
+        folder = self.make_new_folder(parent, label)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_own_folders(self, folders: Iterable[str]) -> None:
+        """Remove those of ``folders`` that this object made, and leave the others."""
+        for folder in self._made.intersection(folders):
+            self._fs.delete(self._path(folder), True)
+            self._made.remove(folder)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder under ``parent``, which goes at the end of the block."""
-        folder = self.make_scratch_folder(parent, "_staging")
+        folder = self.make_new_folder(parent, "_staging")
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own_folders([folder])
+
+    def set_aside(self, folder: str, names: Iterable[str]) -> None:
+        """Move these entries of ``folder`` under its ``_superseded``, where readers don't look and they are kept."""
+        if names := list(names):
+            kept = f"{folder}/_superseded/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self._fs.mkdirs(self._path(kept))
+            self.rename_all({f"{folder}/{name}": f"{kept}/{name}" for name in names})
 
     def rename(self, source: str, target: str) -> None:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 
+    def rename_all(self, targets: Mapping[str, str]) -> None:
+        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+            list(pool.map(self.rename, targets, targets.values()))
+
     def copy(self, source: str, target: str) -> None:
         copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         if not copier.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._settings):

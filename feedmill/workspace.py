@@ -14,9 +14,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.session import preferred_setting
 from feedmill.sinks.datasets import store_table
 from feedmill.storage import Storage
 
+_FEWEST_ROWS_PER_TASK = 500
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session may leave it unset."""
@@ -51,7 +54,9 @@ def stage_table(frame: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Share one computation of ``frame`` between the actions in the block, then free it."""
-    frame.persist()
+    # Otherwise a small shuffled frame keeps all its shuffle partitions, and is written as that many files.
+    with preferred_setting(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -68,5 +73,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [action.result() for action in running]
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int, most_rows_per_task: int = 2_000_000) -> int:
+    """How many tasks should share so many rows: one per core if each has something to do, and more as they grow."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return max(busy_cores, rows // most_rows_per_task + 1)

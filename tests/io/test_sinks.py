@@ -33,6 +33,17 @@ def test_an_empty_target_is_refused(spark, path):
             attempt()
 
 
+def test_a_replaced_path_is_kept_and_a_failed_write_leaves_it_in_place(spark, tmp_path):
+    target = write_files(tmp_path / "out", {"precious.txt": ["old"]})
+    with pytest.raises(Exception, match="disk on fire"):
+        write_lines(spark.range(1).select(F.raise_error("disk on fire").cast("string").alias("line")), target)
+    assert [path.name for path in tmp_path.rglob("*")] == ["out", "precious.txt"]
+
+    write_lines(spark.read.text(target).selectExpr("upper(value) AS line"), target)
+    assert rows_of(spark.read.text(target)) == [("OLD",)]
+    assert [path.read_text() for path in tmp_path.glob("_superseded/*/out/precious.txt")] == ["old\n"]
+
+
 def test_codecs_are_checked_against_their_format():
     with pytest.raises(ValueError, match="null, deflate, snappy"):
         Target("avro", "GZIP")

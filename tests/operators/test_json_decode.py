@@ -130,6 +130,13 @@ def test_a_long_text_full_of_escapes_is_read_whole(spark):
     assert decode_json(lines, SENT_ENGAGEMENT).first().record.ViewerLocationCountry == country
 
 
+def test_a_record_of_many_hundred_fields_is_decoded(spark):
+    schema = record("Wide", *(Field(f"f{n}", "double", nullable=True) for n in range(800)))
+    values = {f"f{n}": n + 0.5 for n in range(800)}
+    lines = samples.lines_frame(spark, [json.dumps(values), json.dumps({**values, "f0": "x"})])
+    assert rows_of(decode_json(lines, schema).select("bad_fields", "record.f799")) == [(["f0"], 799.5), ([], 799.5)]
+
+
 def test_a_skeleton_has_the_members_and_the_faults_of_its_line(spark):
     def shape(line: str) -> object:
         def types(value: object) -> object:

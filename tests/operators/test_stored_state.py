@@ -30,9 +30,9 @@ def test_merges_insert_update_and_skip_replays(spark, tmp_path, by_period):
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     stored = table(spark, tmp_path)
     stored.merge(0, batch(spark, (1, 1), (25, 5)))
-    untouched = set(tmp_path.glob("rows/*/period=2/*"))
+    untouched = set(tmp_path.glob("versions/*/rows/period=2/*"))
     stored.merge(1, batch(spark, (1, 1)))
-    assert untouched and set(tmp_path.glob("rows/*/period=2/*")) == untouched
+    assert untouched and set(tmp_path.glob("versions/*/rows/period=2/*")) == untouched
 
 
 @pytest.mark.parametrize("by_period", [True, False])
@@ -45,6 +45,18 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, b
     assert rows_of(table(spark, tmp_path, by_period).read()) == [(1, 6), (25, 5)]
 
 
+def test_a_writer_clears_away_only_its_own_outdated_versions(spark, tmp_path):
+    table(spark, tmp_path, by_period=False).merge("earlier writer", batch(spark, (1, 1)))
+    (foreign,) = (tmp_path / "versions").iterdir()
+    stored = table(spark, tmp_path, by_period=False)
+    for batch_id in range(4):
+        before = stored.read()
+        stored.merge(batch_id, batch(spark, (1, 1)))
+        assert rows_of(before) == [(1, batch_id + 1)]
+    assert len(list((tmp_path / "versions").iterdir())) == 3
+    assert stored.outdated_folders() == [str(foreign)]
+
+
 def test_a_key_is_new_once_and_again_when_its_batch_is_replayed(spark, tmp_path):
     def new_keys(batch_id, *keys):
         seen = SeenKeys(spark, str(tmp_path), ["key"], F.expr("key DIV 10"))

@@ -64,6 +64,13 @@ def test_on_request_a_violation_fails_the_run_and_keeps_the_last_output(spark, l
     assert strict.records(spark).count() == 1
 
 
+def test_outputs_that_would_replace_each_other_are_refused():
+    for quarantine in ("out/records", "out/./records/", "out", "out/records/bad"):
+        with pytest.raises(ValueError, match="must not overlap"):
+            EngagementLoad("out/records", quarantine)
+    assert EngagementLoad("out/records", "out/records_bad")
+
+
 def test_the_daily_run_announces_what_it_loaded(spark, small_tables):
     (run,) = queries.engagement_daily_run(spark, small_tables).collect()
     assert (run.topic, run.msg_key) == ("data_notifications", None)
@@ -136,7 +143,7 @@ def test_the_first_of_several_copies_is_stored(spark, load):
 
 
 @pytest.mark.parametrize(
-    "stop_at", ["feedmill.operators.seen_keys.replace_partitions", "feedmill.storage.Storage.write_marker"]
+    "stop_at", ["feedmill.operators.seen_keys.SeenKeys._record", "feedmill.storage.Storage.write_marker"]
 )
 def test_fan_totals_count_nothing_twice_wherever_a_merge_stops(spark, tmp_path, stop_at):
     def merge(batch_id, *races):

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedmill.errors import SchemaViolation
+from feedmill.operators.schema_proposal import propose_schema
 from feedmill.plans.outputs.announcements import completed_dataset_messages, overdue_file_messages
 from feedmill.plans.telemetry import compaction, evolution, export, queries, synthetic
 from feedmill.plans.telemetry.lines import rejected_lines
@@ -211,27 +212,35 @@ def test_a_proposed_schema_reads_old_files_and_stores_the_new_fields(spark, tmp_
         *[
             telemetry_line(Firmware="2.1", Cabin={"Temp C": 20, "Door": {"Open": True}}, Codes=[1, 2], engine_rpm=1)
         ] * 30,
-        *[telemetry_line(Cabin={"Temp C": 20.5}, Codes=[], History=[{"a": 1}], Implement={"Width_m": 4})] * 20,
+        *[
+            telemetry_line(Cabin={"Temp C": 20.5}, Codes=[], History=[{"a": 1, "b": None}], Implement={"Width_m": 4})
+        ] * 20,
         telemetry_line(Firmware=2.1, Oddity=1),
     ]
-    proposal = evolution.propose_schema(lines_frame(spark, lines), min_share=0.1)
+    proposal = propose_schema(lines_frame(spark, lines), TELEMETRY_LINE, min_share=0.1)
     assert rows_of(proposal.report.select("json_path", "proposed_type", "unfit_lines", "decision")) == [
         ("/Cabin", "record", 0, "added"),
         ("/Cabin/Door", "record", 0, "added"),
         ("/Cabin/Door/Open", "boolean", 0, "added"),
         ("/Cabin/Temp C", "double", 0, "added"),
-        ("/Codes", "array<long>", 0, "added"),
+        ("/Codes", "array", 0, "added"),
+        ("/Codes/~*", "long", 0, "added"),
         ("/Firmware", "string", 1, "added"),
-        ("/History", None, 0, "untyped"),
+        ("/History", "array", 0, "added"),
+        ("/History/~*", "record", 0, "added"),
+        ("/History/~*/a", "long", 0, "added"),
+        ("/History/~*/b", None, 0, "left_out"),
         ("/Implement/Width_m", "long", 0, "added"),
         ("/Oddity", "long", 0, "too_rare"),
-        ("/engine_rpm", "long", 0, "no_place"),
+        ("/engine_rpm", "long", 0, "left_out"),
     ]
-    assert proposal.implement.member("Implement.Width_m").nullable
+    assert proposal.schema.member("Implement.Width_m").nullable
 
-    proposed = from_avro(to_avro(proposal.vehicle))
+    proposed = from_avro(to_avro(proposal.schema.without("Implement")))
     old_files = read_avro(spark, small_files.vehicle_path, proposed)
-    assert_same_rows(old_files.where("Cabin IS NULL").drop("Cabin", "Codes", "Firmware"), small_files.vehicles(spark))
+    assert_same_rows(
+        old_files.where("Cabin IS NULL").drop("Cabin", "Codes", "Firmware", "History"), small_files.vehicles(spark)
+    )
     split = TelemetrySplit(str(tmp_path), "next", proposed)
     split.write(lines_frame(spark, lines), whole_files=False)
     assert rows_of(split.vehicles(spark).select("Codes", "Cabin.Temp_C").distinct()) == [([1, 2], 20.0), ([], 20.5)]

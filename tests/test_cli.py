@@ -64,6 +64,11 @@ def test_telemetry_commands(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "by_day")).count() == 41
 
 
+def test_a_refusal_is_one_line(run, capsys):
+    assert run("generate -5 --output @out") == 1
+    assert capsys.readouterr().err == "feedmill: The record count must not be negative, but is -5.\n"
+
+
 def test_queries_are_listed_with_what_they_do(run, capsys):
     assert (run("query"), run("query no_such_thing")) == (0, 2)
     assert "fan_sessions: Each fan's viewing sessions" in capsys.readouterr().out

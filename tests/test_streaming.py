@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.expected import expected_sql
 from feedmill.messages import read_messages
-from feedmill.operators import seen_keys
+from feedmill.operators.seen_keys import SeenKeys
 from feedmill.plans.engagement import load
 from feedmill.plans.engagement.records import as_report
 from feedmill.plans.telemetry import split
@@ -75,14 +76,15 @@ def test_race_totals_count_no_line_twice(spark, folder, feed_with_a_stop, expect
 
 
 @pytest.mark.parametrize("stop", [(split, "write_avro"), (FolderTopics, "send")])
-def test_the_split_announces_exactly_the_files_that_exist(spark, folder, tmp_path, feed_with_a_stop, expected, stop):
+def test_the_split_announces_exactly_the_files_that_exist(spark, folder, feed_with_a_stop, expected, stop):
     topics = FolderTopics(f"{folder}/topics")
     feed_with_a_stop("telemetry_lines", lambda lines: telemetry.start_split(lines, folder, topics), *stop)
     outputs = telemetry.continuous_split(folder)
     assert_same_rows(outputs.overview(spark), expected("telemetry_split_stream"))
     rejected = expected("telemetry_rejected_lines")
     assert_same_rows(outputs.quarantined(spark).select(*rejected.column_names), rejected)
-    written = [path for branch in ("batch", "streaming") for path in (tmp_path / "stream" / branch).rglob("part-*")]
+    branches = (outputs.vehicle_path, outputs.implement_path)
+    written = [path for branch in branches for path in Path(branch).glob("batch=*/part-*")]
     assert rows_of(read_messages(topics.received(spark)).select("file_path")) == sorted(
         (f"file:{path}",) for path in written
     )
@@ -90,7 +92,7 @@ def test_the_split_announces_exactly_the_files_that_exist(spark, folder, tmp_pat
 
 def test_redelivered_lines_are_recognised_after_a_restart(spark, folder, feed_with_a_stop, expected):
     feed_with_a_stop(
-        "telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), seen_keys, "replace_partitions"
+        "telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), SeenKeys, "_record"
     )
     stored = telemetry.distinct_vehicles(spark, folder).select("Vehicle_ID", "Timestamp", "Engine_RPM")
     assert rows_of(stored) == rows_of(
@@ -99,7 +101,7 @@ def test_redelivered_lines_are_recognised_after_a_restart(spark, folder, feed_wi
     assert avro_header(folder)[0] == "snappy"
 
 
-@pytest.mark.parametrize("stop", [(seen_keys, "replace_partitions"), (Storage, "write_marker")])
+@pytest.mark.parametrize("stop", [(SeenKeys, "_record"), (Storage, "write_marker")])
 def test_no_alert_is_raised_twice(spark, folder, feed_with_a_stop, expected, stop):
     feed_with_a_stop("telemetry_records", lambda records: telemetry.start_alerts(records, folder), *stop)
     assert_same_rows(telemetry.read_alerts(spark, folder), expected("telemetry_alert_stream"))
