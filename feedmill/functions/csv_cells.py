@@ -9,27 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql_text import quote_text
-
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 _WHOLLY_QUOTED = rf"\A{_QUOTED}\z"
 
 
-def split_cells(line: str) -> Column:
-    """The cells of the line in the column ``line``, as an array.
+def split_cells(line: Column) -> Column:
+    """The cells of ``line``, as an array.
 
     Enclosing quotes go and doubled quotes inside them become one. Spaces and backslashes are
     ordinary characters, and so are the quotes of a cell that isn't properly enclosed.
     """
-    return F.expr(
-        f"""if(
-            contains({line}, '"'),
-            transform(
-                regexp_extract_all(concat(',', {line}), {quote_text(_CELL)}),
-                cell -> if(
-                    startswith(cell, '"') AND cell RLIKE {quote_text(_WHOLLY_QUOTED)},
-                    replace(substring(cell, 2, length(cell) - 2), '""', '"'),
-                    cell)),
-            split({line}, ','))"""
-    )
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL))
+    return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
+
+
+def _unquoted(cell: Column) -> Column:
+    inside = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.rlike(_WHOLLY_QUOTED), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

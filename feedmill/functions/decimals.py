@@ -1,8 +1,9 @@
 """Exact reading of decimals from text, with ties going to the even digit.
 
-Spark's cast takes ties away from zero, and ``bround`` after a cast to a wide type misreads a long
-text just beside a tie. So ties are recognised in the text itself: one that follows an even digit
-loses its final 5, and everything else is left to the cast.
+Spark's cast takes ties away from zero. So a short number is cast to a wider type that holds all its
+digits, and then given to ``bround``. That would misread a very long text just beside a tie, so
+there a tie is recognised in the text itself: after an even digit it loses its final 5, and
+everything else is left to the cast.
 """
 
 from __future__ import annotations
@@ -10,59 +11,61 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.sql_text import let, named_struct, quote_text
 from feedmill.functions.text import NUMBER_TEXT
 
+_MAX_PRECISION = 38
+_SPARE_DECIMALS = 12
 
-def read_decimal(text: str, precision: int, scale: int) -> Column:
-    """Read the number text in the column or SQL expression ``text``.
+
+def read_decimal(text: Column, precision: int, scale: int) -> Column:
+    """Read number text as ``decimal(precision, scale)``.
 
     The result is null unless the text spells a number. Otherwise it is a struct of ``value``,
     rounded half to even and null if that is too large for the type, and ``rounded``, whether
     digits were lost.
     """
-    target = f"decimal({precision},{scale})"
+    spare = min(_SPARE_DECIMALS, _MAX_PRECISION - precision)
     whole_digits = rf"[0-9]{{1,{precision - scale}}}" if precision > scale else "0"
-    already_fits = rf"\A-?{whole_digits}(?:\.[0-9]{{0,{scale}}})?\z"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE {quote_text(already_fits)} THEN {_result(f"try_cast({text} AS {target})", "false")}
-            WHEN {text} RLIKE {quote_text(NUMBER_TEXT)} THEN {_read_any_number(text, precision, scale)}
-        END"""
-    )
+    is_short = text.rlike(rf"\A-?{whole_digits}(?:\.[0-9]{{0,{scale + spare}}})?\z")
+    exact = text.try_cast(f"decimal({precision + spare},{scale + spare})")
+    nearest = F.bround(exact, scale)
+    short_number = _result(nearest.try_cast(f"decimal({precision},{scale})"), nearest != exact)
+    return F.when(is_short, short_number).when(text.rlike(NUMBER_TEXT), _read_any_number(text, precision, scale))
 
 
-def decimal_half_even(text: str, precision: int, scale: int) -> Column:
+def decimal_half_even(text: Column, precision: int, scale: int) -> Column:
     """The number in ``text`` rounded half to even; null if there is none or it is too large."""
     return read_decimal(text, precision, scale)["value"]
 
 
-def decimal_exact(text: str, precision: int, scale: int) -> Column:
+def decimal_exact(text: Column, precision: int, scale: int) -> Column:
     """The number in ``text`` if the type holds it without any loss, else null."""
     number = read_decimal(text, precision, scale)
     return F.when(~number["rounded"], number["value"])
 
 
-def _result(value: str, rounded: str) -> str:
-    return named_struct({"value": value, "rounded": rounded})
-
-
-def _read_any_number(text: str, precision: int, scale: int) -> str:
-    target = f"decimal({precision},{scale})"
-    whole = f"regexp_extract({text}, '^[ +-]*([0-9]*)')"
-    fraction = f"regexp_extract({text}, '[.]([0-9]*)')"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS double), 0)"
-    # The magnitude is `digits` times ten to the power of minus `places`.
-    parts = named_struct({
-        "digits": "trim(LEADING '0' FROM spelled)",
-        "places": f"length(spelled) - length({whole}) - {exponent}",
-    })
-    cut_short = f"concat(if(ltrim({text}) LIKE '-%', '-0', '0'), left(n.digits, length(n.digits) - 1), 'e-{scale}')"
-    value = f"""CASE
-        WHEN n.digits = '' OR n.places - length(n.digits) > {scale} THEN cast(0 AS {target})
-        WHEN length(n.digits) - n.places > {precision - scale} THEN NULL
-        WHEN n.places = {scale + 1} AND n.digits RLIKE '(^|[02468])5$' THEN try_cast({cut_short} AS {target})
-        ELSE try_cast({text} AS {target})
-    END"""
-    spelled = f"trim(TRAILING '0' FROM concat({whole}, {fraction}))"
-    return let("n", let("spelled", spelled, parts), _result(value, f"n.digits != '' AND n.places > {scale}"))
+def _result(value: Column, rounded: Column) -> Column:
+    return F.struct(value.alias("value"), rounded.alias("rounded"))
+
+
+def _read_any_number(text: Column, precision: int, scale: int) -> Column:
+    def read(number: Column) -> Column:
+        """The magnitude is the integer ``digits`` divided by ten to the power of ``places``."""
+        digits, places = number["digits"], number["places"]
+        is_zero, before_point = digits == "", F.length(digits) - places
+        sign = F.regexp_extract(text, "^ *(-?)", 1)
+        without_five = F.concat(sign, F.lit("0"), F.regexp_replace(digits, "5$", f"e-{scale}"))
+        safe_to_cast = (
+            F.when(is_zero | (before_point < -scale), "0")
+            .when(before_point > precision - scale, None)
+            .when((places == scale + 1) & digits.rlike("(^|[02468])5$"), without_five)
+            .otherwise(text)
+        )
+        return _result(safe_to_cast.try_cast(f"decimal({precision},{scale})"), ~is_zero & (places > scale))
+
+    whole, fraction = F.regexp_extract(text, "^[ +-]*([0-9]*)", 1), F.regexp_extract(text, r"\.([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    spelled = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(spelled) - F.length(whole) - exponent
+    # As the argument of a lambda, the parts are extracted once however often they are used.
+    return F.transform(F.array(F.struct(F.ltrim(spelled, F.lit("0")).alias("digits"), places.alias("places"))), read)[0]

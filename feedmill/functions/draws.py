@@ -11,4 +11,4 @@ from feedmill.functions.sql_text import quote_text
 
 def draw_below(limit: int, seed: int, label: str, identity: str) -> str:
     """Spark SQL for a uniform integer from 0 to ``limit - 1``, fixed by the column ``identity``."""
-    return f"pmod(xxhash64({int(seed)}L, {quote_text(label)}, {identity}), {int(limit)})"
+    return f"pmod(xxhash64(xxhash64({int(seed)}L, {quote_text(label)}), {identity}), {int(limit)})"

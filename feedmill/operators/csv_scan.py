@@ -33,7 +33,7 @@ def csv_headers(lines: DataFrame) -> DataFrame:
         F.expr("first.line_id AS header_id"),
         F.expr("first.line_no AS header_no"),
         F.expr("first.line AS header_line"),
-        split_cells("first.line").alias("header"),
+        split_cells(F.col("first.line")).alias("header"),
     )
 
 
@@ -60,7 +60,7 @@ def locate_cells(lines: DataFrame, schema: Schema, in_file_order: bool = False)
     cells = {name: f"get(all_cells, positions.{quote_name(name)})" for name in positions}
     return (
         laid_out.where("line != '' OR line_id = header_id")
-        .withColumn("all_cells", split_cells("line"))
+        .withColumn("all_cells", split_cells(F.col("line")))
         .selectExpr(
             *map(quote_name, lines.columns),
             "line_id = header_id AS is_header",
@@ -82,7 +82,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     headers = cut_lineage(csv_headers(lines))
     records = lookup_join(lines, headers.select("file_name", "header_id"), ["file_name"], spread_by="line_id")
     cells = records.where("line != '' AND line_id != header_id").select(
-        "file_name", F.posexplode(split_cells("line")).alias("position", "cell")
+        "file_name", F.posexplode(split_cells(F.col("line"))).alias("position", "cell")
     )
     cell = F.col("cell")
     narrowest = (

@@ -56,11 +56,11 @@ def type_cells(located: DataFrame, schema: Schema, missing: Sequence[str] = MISS
 class CsvRules:
     """How typed cells become stored records.
 
-    schema:         the stored fields. An absent or missing cell is fatal unless its field is nullable.
+    schema:          the stored fields. An absent or missing cell is fatal unless its field is nullable.
     may_lose_digits: whether a decimal with too many digits is rounded half to even, or is fatal.
-    allows_surplus: whether a record may have more cells than its header.
-    null_markers:   the cells of a text column that are stored as null.
-    zone:           where the wall clocks of ``timestamp`` fields were read.
+    allows_surplus:  whether a record may have more cells than its header.
+    null_markers:    the cells of a text column that are stored as null.
+    zone:            where the wall clocks of ``timestamp`` fields were read.
     """
 
     schema: Schema
@@ -99,14 +99,14 @@ class CsvRules:
 
 
 def _reading(field: Field) -> Column:
-    cell = f"cells.{quote_name(field.name)}"
+    cell = F.expr(f"cells.{quote_name(field.name)}")
     if field.kind == "decimal":
         return read_decimal(cell, field.precision, field.scale)
     if field.kind == "string":
-        return F.when(F.expr(cell).isin(*field.symbols), F.expr(cell)) if field.symbols else F.expr(cell)
+        return F.when(cell.isin(*field.symbols), cell) if field.symbols else cell
     if field.kind not in _PARSERS:
         raise ValueError(f"A CSV cell can't hold the {field.kind} field {field.key!r}.")
-    return _PARSERS[field.kind](F.expr(cell))
+    return _PARSERS[field.kind](cell)
 
 
 def _problem(field: Field, missing: Sequence[str]) -> str:

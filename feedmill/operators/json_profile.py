@@ -91,7 +91,7 @@ def profile_members(lines: DataFrame, schema: Schema, enter_arrays: bool = False
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    unopened = shapes.selectExpr(
+    unopened = shapes.where(F.col("shape").rlike(r"\A\s*\{")).selectExpr(
         "* EXCEPT (shape)", "'' AS json_path", "string(NULL) AS written_as", f"{parse_strict('shape')} AS inside"
     )
     found = []

@@ -80,6 +80,11 @@ def quake_tolerant_load(spark: SparkSession, tables: str) -> DataFrame:
     return reports.read_loaded_reports(spark, f"{folder}/reports").drop("issued_at", "utc_year")
 
 
+def quake_typed_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """Every report's times and coordinates as Avro and as Parquet would store them, side by side."""
+    return reports.typed_cells(_reports(spark, tables))
+
+
 def quake_local_offset_audit(spark: SparkSession, tables: str) -> DataFrame:
     """How often each offset between local and UTC time occurs in each year's reports."""
     return reports.audit_local_offsets(_reports(spark, tables))

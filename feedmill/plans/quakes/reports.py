@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.decimals import decimal_half_even
+from feedmill.functions.decimals import decimal_exact, decimal_half_even
 from feedmill.functions.sql_text import labels_where, quote_text
 from feedmill.functions.text import null_if_missing
 from feedmill.functions.times import (
@@ -39,8 +39,8 @@ def judge_reports(reports: DataFrame) -> DataFrame:
     parsed = with_computed(
         reports,
         event_time=parse_clock_time(F.col("utc_date")),
-        typed_latitude=decimal_half_even("latitude", 5, 3),
-        typed_longitude=decimal_half_even("longitude", 6, 3),
+        typed_latitude=decimal_half_even(F.col("latitude"), 5, 3),
+        typed_longitude=decimal_half_even(F.col("longitude"), 6, 3),
     )
     sources = {"utc_date": "event_time", "latitude": "typed_latitude", "longitude": "typed_longitude"}
     bad_columns = labels_where((column, f"{typed} IS NULL") for column, typed in sources.items())
@@ -66,6 +66,24 @@ def read_loaded_reports(spark: SparkSession, table_path: str) -> DataFrame:
     return read_parquet(spark, table_path, _LOADED)
 
 
+def typed_cells(reports: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Each report's times and coordinates as either storage format would hold them; null where it can't.
+
+    Avro holds an instant, here read in ``zone``, and rounded coordinates. Parquet holds the wall
+    clock and only exact coordinates. No report is dropped, so the two can be compared cell by cell.
+    """
+    columns = {
+        "epoch_millis": F.unix_millis(parse_clock_time(F.col("utc_date"), zone)),
+        "wall_clock": parse_wall_clock(F.col("utc_date")),
+        "epoch_days": F.unix_date(parse_date(F.col("local_date"))),
+        "hour_millis": parse_time_of_day(F.col("local_hour")),
+    }
+    for name, precision in (("latitude", 5), ("longitude", 6)):
+        columns[f"rounded_{name}"] = decimal_half_even(F.col(name), precision, 3)
+        columns[f"exact_{name}"] = decimal_exact(F.col(name), precision, 3)
+    return reports.withColumns(columns).select("report_id", *columns)
+
+
 def audit_local_offsets(reports: DataFrame) -> DataFrame:
     """Tally, per year, how far the reports' local date and hour lie from their UTC time.
 

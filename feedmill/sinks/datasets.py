@@ -15,10 +15,13 @@ from feedmill.formats import AVRO_SOURCE, Target
 from feedmill.schemas import Schema, to_avro
 from feedmill.storage import Storage, literal_path, require_path
 
+# Jobs that resume tell a finished write by its _SUCCESS file, which a cluster may have switched off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def dataset_writer(rows: DataFrame, target: Target, schema: Schema | None = None) -> DataFrameWriter:
     """A writer set to ``target``. Avro files carry ``schema``, with its logical types and required fields."""
-    writer = rows.write.option("compression", target.spark_codec)
+    writer = rows.write.option("compression", target.spark_codec).option(_MARK_SUCCESS, True)
     if target.file_format == "parquet":
         return writer.format("parquet")
     writer = writer.format(AVRO_SOURCE)

@@ -73,8 +73,7 @@ class NamedDatasets:
         with self._storage.staging_folder(self.folder) as staging:
             writer.save(f"{staging}/empty")
             copies = {name: f"{staging}/copy-{number}" for number, name in enumerate(names)}
-            for copy in copies.values():
-                self._storage.copy(f"{staging}/empty", copy)
+            self._storage.copy_to_all(f"{staging}/empty", copies.values())
             return self.publish(copies)
 
     def publish(self, finished: Mapping[str, str]) -> list[str]:

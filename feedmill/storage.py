@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-_RENAME_THREADS = 16
+_PARALLEL_CALLS = 16
 
 
 def require_path(path: str | None, what: str = "output path") -> str:
@@ -46,8 +46,9 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(self._settings)
+        self._file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._conf)
         self._made: set[str] = set()
 
     def qualified(self, path: str) -> str:
@@ -71,7 +72,7 @@ class Storage:
         if not found:
             return []
         # Joined in the JVM, the paths come over in one call instead of several each.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        paths = self._file_util.stat2Paths(found)
         joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
@@ -115,13 +116,16 @@ class Storage:
             raise OSError(f"Could not rename {source} to {target}.")
 
     def rename_all(self, targets: Mapping[str, str]) -> None:
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
             list(pool.map(self.rename, targets, targets.values()))
 
-    def copy(self, source: str, target: str) -> None:
-        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        if not copier.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._settings):
-            raise OSError(f"Could not copy {source} to {target}.")
+    def copy_to_all(self, source: str, targets: Iterable[str]) -> None:
+        def copy(target: str) -> None:
+            if not self._file_util.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._conf):
+                raise OSError(f"Could not copy {source} to {target}.")
+
+        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+            list(pool.map(copy, targets))
 
     def read_marker(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -18,17 +18,17 @@ def test_cells_come_back_as_the_csv_module_wrote_them(spark):
         line = io.StringIO()
         csv.writer(line, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="").writerow(cells)
         expected[line.getvalue()] = cells
-    assert evaluate(spark, split_cells("text"), expected) == expected
+    assert evaluate(spark, split_cells(F.col("text")), expected) == expected
 
 
 def test_a_very_long_cell_with_many_quotes_stays_whole(spark):
     expected = {'a,"' + 'x"",' * 50_000 + '",': ["a", 'x",' * 50_000, ""]}
-    assert evaluate(spark, split_cells("text"), expected) == expected
+    assert evaluate(spark, split_cells(F.col("text")), expected) == expected
 
 
 def test_quotes_that_enclose_nothing_are_ordinary_characters(spark):
     expected = {'5" pipe,b': ['5" pipe', "b"], ' "a",b': [' "a"', "b"], '"open,b': ['"open', "b"]}
-    assert evaluate(spark, split_cells("text"), expected) == expected
+    assert evaluate(spark, split_cells(F.col("text")), expected) == expected
 
 
 def test_any_text_survives_as_an_sql_literal(spark):

@@ -25,12 +25,12 @@ def test_ties_go_to_the_even_digit(spark):
         "NaN": None,
         "1_0": None,
     }
-    assert evaluate(spark, decimal_half_even("text", 5, 3), expected) == expected
+    assert evaluate(spark, decimal_half_even(F.col("text"), 5, 3), expected) == expected
 
 
 def test_an_exact_decimal_loses_no_digit(spark):
     expected = {"-33.45600": Decimal("-33.456"), "-3.3456e1": Decimal("-33.456"), "-33.4565": None, "100": None}
-    assert evaluate(spark, decimal_exact("text", 5, 3), expected) == expected
+    assert evaluate(spark, decimal_exact(F.col("text"), 5, 3), expected) == expected
 
 
 @pytest.mark.parametrize("precision, scale", [(5, 3), (12, 1), (3, 0), (2, 2), (38, 4)])
@@ -51,7 +51,7 @@ def test_random_number_texts_agree_with_the_decimal_module(spark, precision, sca
             expected[spelled] = (
                 value if value.copy_abs() < 10 ** (precision - scale) else None, value != Decimal(spelled)
             )
-    assert evaluate(spark, read_decimal("text", precision, scale), expected) == expected
+    assert evaluate(spark, read_decimal(F.col("text"), precision, scale), expected) == expected
 
 
 def test_integers_reals_and_booleans(spark):
