@@ -9,6 +9,7 @@ One that fits is then read in its :func:`wire_type`, and :func:`completed` with
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import replace
 from typing import Any
 
@@ -23,6 +24,17 @@ _MILLIS_PER_DAY = 86_400_000
 _COUNTED_KINDS = {"date": "int", "timestamp": "bigint", "local_timestamp": "bigint"}
 
 
+def may_hold_word(line: str, word: str) -> str:
+    """A cheap test that is true of every JSON line with ``word`` in a key or a string, to skip parsing the others.
+
+    Letters, digits and underscores can be respelled only as Unicode escapes.
+    """
+    if not re.fullmatch(r"\w+", word, re.ASCII):
+        raise ValueError(f"{word!r} is not a plain word.")
+    escape = quote_text("\\u00")
+    return f"(contains({line}, '{word}') OR contains({line}, {escape}))"
+
+
 def parse_sealed(line: str) -> str:
     """Parse ``line`` as the first element of an array whose second element is the line's hash.
 
@@ -152,18 +164,20 @@ def _scalar_fits(field: Field, variant: str) -> str:
     if field.kind in ("string", "boolean"):
         return f"{written_as} = '{field.kind.upper()}'"
 
-    plain = replace(field, default=None, blank_is_null=False)
-    value = _converted(plain, on_the_wire(plain, variant))
-    if field.kind in ("float", "double"):
-        in_range = f"abs({value}) < double('inf')"
-    elif field.kind == "time":
-        in_range = f"{value} >= 0 AND {value} < {_MILLIS_PER_DAY}"
-    else:
-        in_range = f"{value} IS NOT NULL"
-
     is_fractional = field.kind in ("float", "double", "decimal")
     if field.lenient:
         form = quote_text(NUMBER_TEXT if is_fractional else INTEGER_TEXT)
-        return f"if({written_as} = 'STRING', {text} RLIKE {form}, true) AND {in_range}"
-    accepted = "NOT IN ('STRING', 'BOOLEAN')" if is_fractional else "= 'BIGINT'"
-    return f"{written_as} {accepted} AND {in_range}"
+        accepted = f"if({written_as} = 'STRING', {text} RLIKE {form}, true)"
+    else:
+        accepted = f"{written_as} NOT IN ('STRING', 'BOOLEAN')" if is_fractional else f"{written_as} = 'BIGINT'"
+    checked = f"{accepted} AND {_is_in_range(field, variant)}"
+    # A decimal has at most 38 digits, which every float can hold, and that spares it a costly cast.
+    return f"(startswith({written_as}, 'DECIMAL') OR {checked})" if field.kind in ("float", "double") else checked
+
+
+def _is_in_range(field: Field, variant: str) -> str:
+    plain = replace(field, default=None, blank_is_null=False)
+    value = _converted(plain, on_the_wire(plain, variant))
+    if field.kind in ("float", "double"):
+        return f"abs({value}) < double('inf')"
+    return f"{value} >= 0 AND {value} < {_MILLIS_PER_DAY}" if field.kind == "time" else f"{value} IS NOT NULL"

@@ -28,13 +28,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
         pieces = cut_lineage(in_order.mapInArrow(_contractor(edges_per_chunk), "node bigint, piece bigint"))
         level = cut_lineage(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         levels.append(level)
-        ties = pieces.join(level, "node").where("piece != component")
+        ties = pieces.join(level.hint("merge"), "node").where("piece != component")
         edges = cut_lineage(ties.selectExpr("component AS source", "piece AS target").distinct())
 
     labels = levels.pop()
     for level in reversed(levels):
         above = labels.selectExpr("node AS component", "component AS merged")
-        relabelled = level.join(above, "component", "left")
+        relabelled = level.join(above.hint("merge"), "component", "left")
         labels = cut_lineage(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
     return labels
 

@@ -102,7 +102,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         )
     )
     columns = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
-    return columns.join(seen, ["file_name", "position"], "left").selectExpr(
+    return columns.join(seen.hint("merge"), ["file_name", "position"], "left").selectExpr(
         "file_name",
         "position + 1 AS column_no",
         "column_name",

@@ -7,8 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.workspace import cut_lineage
+
 BROADCAST_LIMIT_BYTES = 64 << 20
-_SALTS = 32
+
+# A key is hot if it has more than one of this many equal pieces of all rows, so fewer than that are.
+_PIECES = 10_000
+_FEWEST_ROWS_PER_PIECE = 100
 
 
 def lookup_join(
@@ -22,13 +27,27 @@ def lookup_join(
     """Join ``rows`` to ``lookup``, which must be stored or checkpointed, since it is read twice.
 
     The lookup is measured first. Within ``broadcast_limit`` it is broadcast, and ``rows`` are not
-    shuffled at all. Beyond it, each key's rows are dealt over several tasks by their ``spread_by``
-    expression, and adaptive execution splits whatever is still too large. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    shuffled at all. Beyond it both are shuffled, with each hot key's rows dealt over several tasks
+    by their ``spread_by`` expression. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.selectExpr("*", f"cast(pmod(xxhash64({spread_by}), {_SALTS}) AS int) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    keys = list(on)
+    if _size_in_bytes(lookup) <= broadcast_limit:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    hot = F.broadcast(_hot_keys(rows, keys))
+    salts = "coalesce(_salts, 1)"
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
+    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """The size of the rows as JSON, which is close to what they take in a hash table."""
+    return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The hot keys, each with the number of ``_salts`` that cuts it into pieces."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    piece = counts.agg(F.greatest(F.sum("_rows") / _PIECES, F.lit(_FEWEST_ROWS_PER_PIECE))).scalar()
+    return cut_lineage(counts.select(*keys, F.ceil(F.col("_rows") / piece).alias("_salts")).where("_salts > 1"))

@@ -91,7 +91,7 @@ def exact_percentile(tally: DataFrame, key: str, value: str, count: str, percent
             - (sum(in_band) OVER (PARTITION BY {key} ORDER BY band) - in_band) AS rank_in_band""",
     ).where("rank_in_band BETWEEN 1 AND in_band")
     return (
-        banded.join(deciding, F.expr(f"{key} <=> deciding_key AND band = deciding_band"))
+        banded.join(deciding.hint("merge"), F.expr(f"{key} <=> deciding_key AND band = deciding_band"))
         .withColumn("reached", F.expr(f"sum({count}) OVER (PARTITION BY {key} ORDER BY {value})"))
         .where("reached >= rank_in_band")
         .groupBy(key)

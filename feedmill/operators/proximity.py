@@ -40,30 +40,37 @@ def chain_nearby(points: DataFrame, t_reach: int, xy_reach: int) -> DataFrame:
         .groupBy("cell", "x", "y")
         .agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
     )
-    components = connected_components(_linked(_facing_cells(spots), spots, xy_reach))
+    facing = cut_lineage(_facing_cells(spots))
+    # With one axis in doubt, the two points nearest on it are linked, or the boxes wouldn't be within reach.
+    is_doubtful = F.expr("abs(dt) + abs(dx) + abs(dy) > 1")
+    certain = facing.where(~is_doubtful).select("source", "target")
+    components = connected_components(certain.union(_linked(facing.where(is_doubtful), spots, xy_reach)))
     labelled = lookup_join(placed, components.withColumnRenamed("node", "cell"), ["cell"], "t, x, y", how="left")
     return labelled.select(*points.columns, F.coalesce("component", "cell").alias("chain"))
 
 
 def _facing_cells(spots: DataFrame) -> DataFrame:
-    """The adjacent cells whose bounding boxes are within reach, with the direction from one to the other."""
+    """The adjacent cells whose bounding boxes are within reach, as ``source`` and ``target``.
+
+    ``dt``, ``dx`` and ``dy`` give the direction from the one to the other, but are 0 for an axis
+    that is not in doubt because all their points are within reach on it.
+    """
     boxes = spots.groupBy("cell").agg(
         F.expr("struct(min(first_t) AS t, min(x) AS x, min(y) AS y) AS low"),
         F.expr("struct(max(last_t) AS t, max(x) AS x, max(y) AS y) AS high"),
     )
     directions = ", ".join(f"struct({dt} AS dt, {dx} AS dx, {dy} AS dy)" for dt, dx, dy in _FORWARD)
     step = " + ".join(f"bigint(d{axis}) * {_STRIDES[axis]}" for axis in _AXES)
-    looking_out = boxes.selectExpr("cell AS source", "low", "high", f"inline(array({directions}))")
-    looked_at = boxes.selectExpr("cell AS target", "low AS far_low", "high AS far_high")
-    within_reach = " AND ".join(
-        f"(d{a} = 0 OR if(d{a} > 0, far_low.{a} < high.{a}, far_high.{a} > low.{a}))" for a in _AXES
-    )
-    return (
-        looking_out.withColumn("target", F.expr(f"source + {step}"))
-        .join(looked_at, "target")
-        .where(within_reach)
-        .select("source", "target", "dt", "dx", "dy")
+    # Most neighbours are empty, so a cell's own box is fetched only for those that are not.
+    neighbours = (
+        boxes.selectExpr("cell AS source", f"inline(array({directions}))")
+        .withColumn("target", F.expr(f"source + {step}"))
+        .join(boxes.toDF("target", "far_low", "far_high").hint("merge"), "target")
+        .join(boxes.toDF("source", "low", "high").hint("merge"), "source")
     )
+    some_within_reach = (f"(d{a} = 0 OR if(d{a} > 0, far_low.{a} < high.{a}, far_high.{a} > low.{a}))" for a in _AXES)
+    in_doubt = (f"if(if(d{a} > 0, far_high.{a} < low.{a}, far_low.{a} > high.{a}), 0, d{a}) AS d{a}" for a in _AXES)
+    return neighbours.where(" AND ".join(some_within_reach)).selectExpr("source", "target", *in_doubt)
 
 
 def _linked(facing: DataFrame, spots: DataFrame, xy_reach: int) -> DataFrame:
@@ -73,37 +80,37 @@ def _linked(facing: DataFrame, spots: DataFrame, xy_reach: int) -> DataFrame:
     source spot exactly if it lies less far into its own cell. With each offset signed by the
     direction, a link is thus a target spot that is at most a source spot on all three axes.
 
-    A sweep along y with a running minimum of t settles two axes. For x, ``a < b`` holds exactly if
-    at some bit ``a`` has 0 and ``b`` has 1 after equal leading bits; each spot enters one sweep per
-    such bit. A sweep holds at most the spots of two cells.
+    A sweep along one axis with a running minimum of another settles two. If x is in doubt as the
+    third, ``a < b`` holds exactly if at some bit ``a`` has 0 and ``b`` has 1 after equal leading
+    bits, so each spot enters one sweep per such bit. A sweep holds at most the spots of two cells.
     """
-    signed = {
-        "t": "dt * if((dt > 0) = is_source, last_t, first_t)",
-        "x": "dx * x",
-        "y": "dy * y",
-    }
+
+    def signed(axis: str, offset: str) -> str:
+        return f"d{axis} * {offset} + if(is_source, 0, abs(d{axis}))"
+
+    t, x, y = signed("t", "if((dt > 0) = is_source, last_t, first_t)"), signed("x", "x"), signed("y", "y")
+    highest_bit = (xy_reach + 1).bit_length() - 1
     sides = (
-        facing.selectExpr("*", "explode(array(source, target)) AS cell")
-        .join(spots, "cell")
+        facing.selectExpr("*", "dt * dx * dy != 0 AS has_third", "explode(array(source, target)) AS cell")
+        .join(spots.hint("merge"), "cell")
         .withColumn("is_source", F.expr("cell = source"))
         .selectExpr(
             "source",
             "target",
             "is_source",
-            "dx",
-            *(f"{signed[axis]} + if(is_source, 0, abs(d{axis})) AS {axis}" for axis in _AXES),
+            f"if(dy = 0, {x}, {y}) AS swept",
+            f"if(dt = 0, {x}, {t}) AS minimised",
+            f"if(has_third, {x} + if(dx < 0, {xy_reach}, 0), 0) + int(is_source) AS third",
+            f"explode(sequence(0, if(has_third, {highest_bit}, 0))) AS bit",
         )
-        .withColumn("x", F.expr(f"x + if(dx < 0, {xy_reach}, 0) + int(is_source)"))
     )
-    highest_bit = (xy_reach + 1).bit_length() - 1
-    nearest_target = """min(if(is_source, NULL, t)) OVER (
-        PARTITION BY source, target, bit, shiftright(x, bit + 1)
-        ORDER BY y, is_source ROWS UNBOUNDED PRECEDING)"""
+    least_of_targets = """min(if(is_source, NULL, minimised)) OVER (
+        PARTITION BY source, target, bit, shiftright(third, bit + 1)
+        ORDER BY swept, is_source ROWS UNBOUNDED PRECEDING)"""
     return (
-        sides.selectExpr("*", f"explode(sequence(0, if(dx = 0, 0, {highest_bit}))) AS bit")
-        .where("(getbit(x, bit) = 1) = is_source")
-        .withColumn("nearest_t", F.expr(nearest_target))
-        .where("is_source AND nearest_t <= t")
+        sides.where("(getbit(third, bit) = 1) = is_source")
+        .withColumn("least_of_targets", F.expr(least_of_targets))
+        .where("is_source AND least_of_targets <= minimised")
         .select("source", "target")
         .distinct()
     )

@@ -8,6 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.operators.lookup import lookup_join
 from feedmill.storage import Storage, literal_path, require_path
 from feedmill.workspace import cached
 
@@ -41,7 +42,9 @@ class SeenKeys:
             fresh = caches.enter_context(cached(rows.dropDuplicates(self._keys)))
             known = self._known(str(batch_id), fresh)
             if known is not None:
-                fresh = caches.enter_context(cached(fresh.join(known, self._keys, "left_anti")))
+                # The known keys far outnumber a batch's, so they stream past it instead of being shuffled.
+                repeated = lookup_join(known, fresh.select(*self._keys), self._keys, "batch", how="left_semi")
+                fresh = caches.enter_context(cached(fresh.join(repeated.hint("merge"), self._keys, "left_anti")))
             yield fresh
             self._record(str(batch_id), fresh)
 
@@ -60,4 +63,4 @@ class SeenKeys:
         schema = rows.select(*self._keys, self._period, F.lit(batch_id).alias("batch")).schema
         folders = [literal_path(f"{self._path}/{name}") for name in sorted(stored)]
         entries = self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
-        return entries.where(F.col("batch") != batch_id).select(*self._keys)
+        return entries.where(F.col("batch") != batch_id)

@@ -44,7 +44,7 @@ def find_resent_files(feeds: Mapping[str, DataFrame], lines_per_block: int = 100
     )
     same_content = ["feed", "line_count", "content"]
     originals = contents.groupBy(*same_content).agg(F.min("file_name").alias("original_name"))
-    copies = contents.join(originals, same_content).where("file_name != original_name")
+    copies = contents.join(originals.hint("merge"), same_content).where("file_name != original_name")
     return copies.select(*_FILE, "original_name", "line_count")
 
 
@@ -52,7 +52,7 @@ def _suspect_blocks(blocks: DataFrame) -> DataFrame:
     """The blocks of the files that share their length and checksum, with the ``lines_before`` each."""
     alike = ["feed", "line_count", "checksum"]
     files = blocks.groupBy(*_FILE).agg(F.sum("lines").alias("line_count"), F.bit_xor("checksum").alias("checksum"))
-    suspects = files.join(files.groupBy(*alike).count().where("count > 1"), alike, "left_semi")
-    return blocks.join(suspects, _FILE, "left_semi").selectExpr(
+    suspects = files.join(files.groupBy(*alike).count().where("count > 1").hint("merge"), alike, "left_semi")
+    return blocks.join(suspects.hint("merge"), _FILE, "left_semi").selectExpr(
         *_FILE, "block", "sum(lines) OVER (PARTITION BY feed, file_name ORDER BY block) - lines AS lines_before"
     )

@@ -15,7 +15,7 @@ from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.sinks.datasets import write_avro, write_parquet
 from feedmill.sources.datasets import read_avro, read_parquet
 from feedmill.storage import Storage, literal_path, require_path
-from feedmill.workspace import cut_lineage
+from feedmill.workspace import cut_lineage, side_by_side
 
 # The ledger has one bit per loaded line_id, 64 neighbouring ids to a row.
 _BLOCK = "shiftright(line_id, 6) AS block"
@@ -46,9 +46,13 @@ class IncrementalLoad:
             event_date = parse_wall_clock(F.col("record.Timestamp")).cast("date").alias("event_date")
             kept = judged.where("reason IS NULL").select("line_id", event_date, *stored_columns(self._schema))
             by_day = in_sorted_stretches(kept, ["event_date", "line_id"], judged.count()).drop("line_id")
-            write_avro(by_day, f"{self._folder}/records/run_no={run_no}", self._schema, CODEC, "event_date")
-            write_parquet(set_aside(judged), f"{self._folder}/quarantine/run_no={run_no}")
-            write_parquet(_as_bits(judged), f"{self._folder}/ledger/run_no={run_no}")
+            part = f"run_no={run_no}"
+            side_by_side(
+                self._spark,
+                lambda: write_avro(by_day, f"{self._folder}/records/{part}", self._schema, CODEC, "event_date"),
+                lambda: write_parquet(set_aside(judged), f"{self._folder}/quarantine/{part}"),
+            )
+            write_parquet(_as_bits(judged), f"{self._folder}/ledger/{part}")
         return run_no
 
     def records(self) -> DataFrame:

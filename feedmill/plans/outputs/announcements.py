@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import messages
+from feedmill.functions.json_values import may_hold_word
 from feedmill.functions.times import parse_wall_clock, utc_text
 from feedmill.operators.columns import with_computed
 from feedmill.plans.outputs.listing import dataset_states, with_entity
@@ -18,7 +19,7 @@ _IS_TELEMETRY = f"data_entity IN ('{messages.VEHICLE_ENTITY}', '{messages.IMPLEM
 
 def overdue_file_messages(files: DataFrame, notifications: DataFrame, clock: datetime | None = None) -> DataFrame:
     """A message for each telemetry shard that none announces yet, as after a run that stopped before sending."""
-    announced = _announcements(notifications).select("file_path").distinct()
+    announced = _announcements(notifications).select("file_path").distinct().hint("merge")
     overlooked = with_entity(files).where(_IS_TELEMETRY).join(announced, "file_path", "left_anti")
     topic = f"if(data_entity = '{messages.VEHICLE_ENTITY}', '{messages.VEHICLE_TOPIC}', '{messages.IMPLEMENT_TOPIC}')"
     return messages.file_messages(overlooked.selectExpr("file_path", f"{topic} AS topic"), clock)
@@ -70,7 +71,7 @@ def missed_days(notifications: DataFrame) -> DataFrame:
     A location is expected every day from its own first success to the latest success of any. Its
     window holds one row per day, however many messages it sent.
     """
-    successes = messages.read_messages(notifications).where(
+    successes = _messages_with(notifications, messages.PROCESSING_COMPLETED).where(
         f"""event_type = '{messages.PROCESSING_COMPLETED}' AND data_entity = '{messages.ENGAGEMENT_ENTITY}'
             AND status = '{messages.SUCCESS}' AND location IS NOT NULL"""
     )
@@ -89,4 +90,8 @@ def missed_days(notifications: DataFrame) -> DataFrame:
 
 
 def _announcements(notifications: DataFrame) -> DataFrame:
-    return messages.read_messages(notifications).where("kind = 'file'")
+    return _messages_with(notifications, messages.FILE_GENERATED).where("kind = 'file'")
+
+
+def _messages_with(notifications: DataFrame, word: str) -> DataFrame:
+    return messages.read_messages(notifications.where(may_hold_word("msg_value", word)))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import time
 from collections.abc import Sequence
 
@@ -17,7 +16,7 @@ from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.datasets import dataset_writer
 from feedmill.sources.datasets import read_dataset
 from feedmill.storage import Storage, require_path
-from feedmill.workspace import cached
+from feedmill.workspace import cached, cut_lineage
 
 # In smaller files, headers and footers would outweigh the differences between codecs.
 _FEWEST_ROWS_PER_FILE = 10_000
@@ -43,34 +42,34 @@ def benchmark_codecs(
 
     All targets store the same rows: the records that Avro's rules accept, parsed beforehand so that
     only encoding and decoding are timed. The trials run one after another, so that none slows
-    another down. ``size_ratio`` compares with the largest output of the same sample, and the three
-    ranks give 1 to its smallest and fastest.
+    another down. Each time includes the fixed cost of a Spark job, so only samples of millions of
+    rows tell the codecs' speeds apart. ``size_ratio`` compares with the largest output of the same
+    sample, and the three ranks give 1 to its smallest and fastest.
     """
     spark, rules = lines.sparkSession, conversion_rules()["avro"]
     storage = Storage(spark, require_path(work_folder, "work folder"))
     usable = typed_lines(lines).where(~rules.line_fails() & ~F.col("is_header"))
-    records = usable.select(*rules.stored_columns(), F.expr(f"{sample_ticket(seed)} AS ticket")).dropna()
+    records = cut_lineage(usable.select(*rules.stored_columns(), F.expr(f"{sample_ticket(seed)} AS ticket")).dropna())
 
-    def trial(percent: int, target: Target) -> tuple:
-        row_count = sum(count for ticket, count in tickets if ticket < percent)
-        most_files = max(row_count // _FEWEST_ROWS_PER_FILE, 1)
-        sample = records.where(f"ticket < {percent}").drop("ticket").coalesce(most_files)
+    def trial(sample: DataFrame, target: Target) -> tuple[float, float, int]:
         with storage.staging_folder(work_folder) as folder:
             path = f"{folder}/sample{target.suffix}"
             started = time.perf_counter()
             dataset_writer(sample, target, QUAKE).save(path)
             written = time.perf_counter()
-            read_dataset(spark, path, QUAKE, target.file_format).write.save(format="noop", mode="overwrite")
-            read = time.perf_counter()
-            size = storage.size(path)
-        return percent, target.file_format, target.codec, row_count, written - started, read - written, size
+            read_dataset(spark, path, QUAKE, target.file_format).write.save(format="noop", mode="append")
+            return written - started, time.perf_counter() - written, storage.size(path)
 
-    with cached(records):
-        tickets = records.groupBy("ticket").count().collect()
-        # A format's first use loads its classes, which is no part of its speed.
-        for target in {target.file_format: target for target in targets}.values():
-            trial(min(percents), target)
-        measurements = [trial(percent, target) for percent, target in itertools.product(percents, targets)]
+    measurements, record_count = [], records.count()
+    for percent in percents:
+        most_files = max(record_count * percent // 100 // _FEWEST_ROWS_PER_FILE, 1)
+        with cached(records.where(f"ticket < {percent}").drop("ticket").coalesce(most_files)) as sample:
+            row_count = sample.count()
+            # A format's first use loads its classes, which is no part of its speed.
+            for target in () if measurements else {target.file_format: target for target in targets}.values():
+                trial(sample, target)
+            for target in targets:
+                measurements.append((percent, target.file_format, target.codec, row_count, *trial(sample, target)))
 
     def rank(measure: str) -> str:
         return f"rank() OVER (PARTITION BY sample_percent ORDER BY {measure})"

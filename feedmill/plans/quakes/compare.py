@@ -21,7 +21,7 @@ def describe_outputs(conversion: Conversion) -> DataFrame:
     measured = files.groupBy(conversion.datasets.name_of("file_path").alias("output_name")).agg(
         F.expr("coalesce(sum(rows), 0) AS row_count"), F.sum("total").alias("total"), F.sum("size_bytes").alias("size")
     )
-    return conversion.report.join(measured, "output_name", "left").selectExpr(
+    return conversion.report.join(measured.hint("merge"), "output_name", "left").selectExpr(
         *conversion.report.columns,
         "row_count",
         "cast(if(converted, coalesce(total, 0), NULL) AS decimal(20,3)) AS latitude_sum",
@@ -53,7 +53,7 @@ def reconcile_formats(conversion: Conversion) -> DataFrame:
         F.expr("any(converted AND file_format = 'parquet') AS has_parquet"),
     )
     return (
-        files.join(counts, "file_name", "left")
+        files.join(counts.hint("merge"), "file_name", "left")
         .selectExpr(
             "file_name",
             "if(has_avro, coalesce(in_avro, 0), NULL) AS avro_rows",

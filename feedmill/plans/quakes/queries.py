@@ -35,12 +35,12 @@ def quake_csv_scan_nullable(spark: SparkSession, tables: str) -> DataFrame:
 
 def quake_csv_column_types(spark: SparkSession, tables: str) -> DataFrame:
     """The inferred type and the missing values of every column of every CSV file."""
-    return infer_column_types(_lines(spark, tables))
+    return infer_column_types(read_spread(spark, tables, "quake_lines"))
 
 
 def quake_rejected_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Every cell that makes its file fail the Avro or the Parquet conversion."""
-    return rejected_cells(_lines(spark, tables))
+    return rejected_cells(read_spread(spark, tables, "quake_lines"))
 
 
 def quake_csv_to_avro(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,7 +70,7 @@ def quake_sample_inputs(spark: SparkSession, tables: str) -> DataFrame:
 
 def quake_codec_benchmark(spark: SparkSession, tables: str) -> DataFrame:
     """Write time, read time and size of the seven format and codec pairs at five input sizes."""
-    return benchmark_codecs(_lines(spark, tables), run_folder(spark, "codec-trials"))
+    return benchmark_codecs(read_spread(spark, tables, "quake_lines"), run_folder(spark, "codec-trials"))
 
 
 def quake_tolerant_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,7 +109,7 @@ def quake_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_spread(spark, tables, "quake_lines")
+    return read_table(spark, tables, "quake_lines")
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _reports(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _convert(spark: SparkSession, tables: str, *targets: Target) -> Conversion:
-    return convert_lines(read_table(spark, tables, "quake_lines"), run_folder(spark, "quake-conversion"), targets)
+    return convert_lines(_lines(spark, tables), run_folder(spark, "quake-conversion"), targets)
 
 
 def _converted_rows(spark: SparkSession, tables: str, target: Target) -> DataFrame:

@@ -22,7 +22,7 @@ from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
 from feedmill.storage import require_apart
-from feedmill.workspace import cached
+from feedmill.workspace import cached, side_by_side
 
 _NUMERAL = r"[0-9]+(?:\.[0-9]+)?"
 _DEPTH = quote_text(rf"\A({_NUMERAL}) ?km\z")
@@ -58,8 +58,12 @@ def load_reports(reports: DataFrame, table_path: str, quarantine_path: str) -> N
     with cached(judge_reports(reports)) as judged:
         by_year = _typed(judged).withColumn("utc_year", F.year(utc_date(F.col("event_time"))))
         in_time_order = in_sorted_stretches(by_year, ["utc_year", "event_time", "report_id"], judged.count())
-        write_parquet(in_time_order, table_path, partition_by="utc_year")
-        write_parquet(judged.where("size(bad_columns) > 0").select(*reports.columns, "bad_columns"), quarantine_path)
+        unusable = judged.where("size(bad_columns) > 0").select(*reports.columns, "bad_columns")
+        side_by_side(
+            reports.sparkSession,
+            lambda: write_parquet(in_time_order, table_path, partition_by="utc_year"),
+            lambda: write_parquet(unusable, quarantine_path),
+        )
 
 
 def read_loaded_reports(spark: SparkSession, table_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from feedmill.operators.lookup import lookup_join
 from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
 from feedmill.workspace import cached, cut_lineage
 
+# The sample sizes at which codecs are compared, beside the whole file.
 SAMPLE_PERCENTS = (1, 10, 25, 50)
 
 _LINES_PER_PART = 1_000_000
@@ -49,7 +50,7 @@ def write_samples(
     with cached(drawn.selectExpr("file_name", "sample_percent", task, "line_no", "line")) as records:
         first_parts = headers.selectExpr("file_name", "header_no AS line_no", each_percent)
         parts = first_parts.selectExpr("file_name", "sample_percent", task).union(records.drop("line_no", "line"))
-        heads = parts.distinct().join(headers.selectExpr("file_name", "header_line AS line"), "file_name")
+        heads = parts.distinct().join(headers.selectExpr("file_name", "header_line AS line").hint("merge"), "file_name")
         laid_out = (
             records.unionByName(heads, allowMissingColumns=True)
             .withColumn(NAME_COLUMN, F.expr(_SAMPLE_NAME))

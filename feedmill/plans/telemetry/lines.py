@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feedmill.functions.json_values import may_hold_word
 from feedmill.functions.sql_text import quote_name
 from feedmill.operators.json_decode import BREAKS_SCHEMA, decode_json
 from feedmill.schemas import Field, Schema
@@ -83,7 +84,8 @@ def diagnostic_rows(lines: DataFrame) -> DataFrame:
 
 def wear_rows(lines: DataFrame) -> DataFrame:
     """One row per entry of each sound line's wear map."""
-    entries = sound_records(lines, *IDENTITY, WEAR_MAP).selectExpr("*", f"explode({WEAR_MAP}) AS (component, wear)")
+    worn = lines.where(may_hold_word("line", TELEMETRY_LINE.member(WEAR_MAP).key))
+    entries = sound_records(worn, *IDENTITY, WEAR_MAP).selectExpr("*", f"explode({WEAR_MAP}) AS (component, wear)")
     return entries.selectExpr("line_id", "component", *_IDENTITY_COLUMNS, "wear")
 
 

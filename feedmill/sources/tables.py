@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,25 +58,24 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The table, for work that costs much per row. One too small to keep every core busy is dealt out."""
-    return _spread(read_table(spark, tables, name), _path(tables, name))
+    return _spread(read_table(spark, tables, name), tables, name)
 
 
-def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """The table as a stream, dealt out like :func:`read_spread`."""
+def stream_table(spark: SparkSession, tables: str, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
+    """The table as a stream of its files, oldest first, and dealt out like :func:`read_spread`."""
     # A stream refuses the path of a single file, but not a pattern that matches only that file.
     pattern = f"{literal_path(tables)}/{{{name}.parquet}}"
-    return _spread(spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern), _path(tables, name))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    return _spread(reader.parquet(pattern), tables, name)
 
 
 def _path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = Storage(spark, path).size(path)
-    tasks = min(cores, math.ceil(size / _BYTES_WORTH_A_TASK))
-    if 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) > tasks or tasks == 0:
-        return table
-    return table.repartition(tasks, table.columns[0])
+def _spread(rows: DataFrame, tables: str, name: str) -> DataFrame:
+    path, cores = _path(tables, name), rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(itertools.islice(Storage(rows.sparkSession, path).file_sizes(path), cores))
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+    tasks = min(cores, math.ceil(sum(sizes) / _BYTES_WORTH_A_TASK))
+    return rows.repartition(tasks, rows.columns[0]) if len(sizes) < cores and 0 < 2 * splits <= tasks else rows

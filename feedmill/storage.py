@@ -66,6 +66,12 @@ class Storage:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """The size of each file at or under ``path``. No more are listed than are asked for."""
+        files = self._fs.listFiles(self._path(path), True)
+        while files.hasNext():
+            yield files.next().getLen()
+
     def names(self, folder: str, depth: int = 1) -> list[str]:
         """The sorted names directly inside ``folder``, or the relative paths ``depth`` levels inside it."""
         found = self._fs.globStatus(self._path(literal_path(folder) + "/*" * depth))

@@ -41,7 +41,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, once, into a reliable checkpoint."""
+    """Compute ``frame`` now, once, into a reliable checkpoint.
+
+    Spark goes on judging its size by the plan's estimate, which can be far too low. To keep it from
+    being broadcast on that guess, join it through ``lookup_join`` or with a ``merge`` hint.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

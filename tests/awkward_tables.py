@@ -65,6 +65,7 @@ def _telemetry_lines(draw: random.Random) -> list[dict]:
     rows = samples.line_rows({
         "odd.json": samples.variations(samples.TELEMETRY_RECORD),
         "wear.json": [samples.with_member(samples.TELEMETRY_RECORD, wear, text) for text in wear_maps],
+        "escaped.json": [samples.with_member(samples.TELEMETRY_RECORD, wear, '{"a": 1}').replace("_W", "\\u005fW")],
         "sound 100%+ñ.json": sound,
         "_again/sound*.json": sound,
         "reversed.json": sound[::-1],
@@ -214,6 +215,7 @@ def _notifications(draw: random.Random) -> list[tuple]:
         for _ in range(60)
     ]
     values = [*map(json.dumps, announcements + completions), *samples.variations(announcements[0]), None]
+    values += [value.replace("_", "\\u005F") for value in values[:90:4]]
     messages = [
         (index // 4, f"topic {index % 2}", index // 2 % 2, ARRIVAL + timedelta(milliseconds=37 * index), None, value)
         for index, value in enumerate(values)

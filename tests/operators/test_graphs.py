@@ -66,6 +66,21 @@ def test_chains_agree_with_comparing_all_pairs(spark, t_reach, xy_reach):
     assert found == smallest_reachable(range(len(points)), links)
 
 
+def test_cells_that_face_each_other_in_every_direction_are_linked_exactly(spark):
+    """Lone pairs of adjacent cells with a few points each, so that every decision shows in the result."""
+    draw, points, expected = random.Random(4), [], {}
+    for pair, direction in enumerate(list(itertools.product((-1, 0, 1), repeat=3)) * 120):
+        here, there = (
+            [tuple(10 * (c + 4 * pair) + draw.randrange(10) for c in cell) for _ in range(draw.randrange(1, 5))]
+            for cell in ((0, 0, 0), direction)
+        )
+        points += [(pair, *point) for point in here + there]
+        is_linked = any(all(abs(a - b) <= 9 for a, b in zip(p, q)) for p in here for q in there)
+        expected[pair] = 1 if is_linked else 2
+    chained = chain_nearby(spark.createDataFrame(points, "pair int, t bigint, x bigint, y bigint"), 9, 9)
+    assert dict(chained.select("pair", "chain").distinct().groupBy("pair").count().collect()) == expected
+
+
 def test_a_crowd_in_a_few_cells_is_chained_without_pairing_it(spark):
     crowd = spark.range(300_000).selectExpr("id", "id % 20011 AS t", "id % 199 AS x", "id % 197 AS y")
     assert chain_nearby(crowd, 10_800, 100).select("chain").distinct().count() == 1

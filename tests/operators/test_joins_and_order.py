@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup_join
 from feedmill.operators.ordering import arrival_batches, exact_percentile, range_slices, runs_of_equal_values
@@ -16,11 +17,18 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 1500 THEN 0 WHEN id < 2900 THEN id END AS key")
     lookup = spark.range(0, 3000, 7).selectExpr("id AS key", "-id AS found")
     small, large = (lookup_join(rows, lookup, ["key"], "id", how, limit) for limit in (1 << 20, 100))
-    assert "BroadcastHashJoin" in physical_plan(small) and "Broadcast" not in physical_plan(large)
+    assert ["SortMergeJoin" in physical_plan(joined) for joined in (small, large)] == [False, True]
     assert_same_rows(small, rows.join(lookup, "key", how))
     assert_same_rows(large, small)
 
 
+def test_a_shuffled_lookup_deals_out_its_hot_key(spark, many_partitions):
+    rows = spark.range(40_000).selectExpr("id", "if(id < 30000, 0, id) AS key")
+    joined = lookup_join(rows, spark.range(40_000).toDF("key"), ["key"], "id", broadcast_limit=0)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 8000
+
+
 def test_a_hot_key_is_spread_over_slices_even_at_one_instant(spark, many_partitions):
     rows = spark.range(8000).selectExpr("id", "'hot' AS key", "0 AS instant")
     sizes = [row["count"] for row in range_slices(rows, "key", "instant", "id").groupBy("slice").count().collect()]

@@ -2,26 +2,59 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from feedmill.cli import table_queries
 from feedmill.expected import expected_sql, statement_names
-from tests.support import assert_same_rows, run_sql
+from feedmill.operators import lookup
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, session_settings
 
 QUERIES = table_queries()
 STATED = sorted(QUERIES.keys() & statement_names())
 
 
+def compare_selected(request, spark, tables) -> dict[str, Future]:
+    """Compare the queries of all tests that use the calling fixture, several at once since each is tiny."""
+
+    def compare(name: str) -> int:
+        expected = run_sql(tables, expected_sql(name))
+        assert_same_rows(QUERIES[name](spark, tables), expected)
+        return expected.num_rows
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_tables(request, spark, small_tables):
+    return compare_selected(request, spark, small_tables)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_tables):
+    with session_settings(spark, AS_IF_LARGE):
+        return compare_selected(request, spark, awkward_tables)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_tables(spark, small_tables, name):
-    assert_same_rows(QUERIES[name](spark, small_tables), run_sql(small_tables, expected_sql(name)))
+def test_on_ordinary_tables(on_ordinary_tables, name):
+    on_ordinary_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_many_partitions(spark, awkward_tables, many_partitions, name):
-    expected = run_sql(awkward_tables, expected_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_tables), expected)
+def test_on_awkward_tables_in_many_partitions(on_awkward_tables, name):
+    assert on_awkward_tables[name].result() > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["quake_csv_to_avro", "quake_sequences", "telemetry_split", "engagement_incremental_load", "resent_files"]
+)
+def test_with_lookups_too_large_to_broadcast(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(lookup, "_size_in_bytes", lambda frame: lookup.BROADCAST_LIMIT_BYTES + 1)
+    assert_same_rows(QUERIES[name](spark, awkward_tables), run_sql(awkward_tables, expected_sql(name)))
 
 
 def test_queries_leave_nothing_cached(spark):

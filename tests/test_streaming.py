@@ -20,7 +20,7 @@ from feedmill.plans.engagement.records import as_report
 from feedmill.plans.telemetry import split
 from feedmill.plans.telemetry.synthetic import ToFiles, ToTopic, generated_lines, read_generated
 from feedmill.sinks.topics import FolderTopics
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import read_table, stream_table
 from feedmill.storage import Storage
 from feedmill.streaming import engagement, notifications, synthetic, telemetry
 from tests.support import assert_same_rows, avro_header, failing_once, rows_of, run_sql
@@ -117,6 +117,13 @@ def test_each_message_is_consumed_once_and_invalid_ones_are_kept(spark, folder,
     assert invalid.where("msg_value = '42'").count() == 1
 
 
+def test_a_table_of_several_files_is_worked_off_in_bounded_batches(spark, folder, awkward_tables, expected):
+    query = notifications.start_consumer(stream_table(spark, awkward_tables, "notifications", 1), folder)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert_same_rows(notifications.read_events(spark, folder), expected("notification_consume_stream"))
+
+
 def test_the_endless_feed_numbers_on_and_equals_the_batch_feed(spark, folder, awkward_tables, feed_with_a_stop):
     def timeless(lines):
         return [
