@@ -55,7 +55,9 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    storage = Storage(spark, require_path(path))
+    if posixpath.basename(posixpath.normpath(require_path(path))) in (".", ".."):
+        raise ValueError(f"A dataset needs a folder of its own, not {path!r}.")
+    storage = Storage(spark, path)
     if not storage.exists(path):
         writer.save(path)
         return

@@ -27,7 +27,7 @@ def bucket_folder(spark: SparkSession, address: str, bucket: str) -> str:
 
 
 def upload_files(spark: SparkSession, text_files: Paths, address: str, bucket: str) -> DataFrame:
-    """Upload UTF-8 text files under their own names, as :func:`upload_lines` does."""
+    """Upload plain UTF-8 files under their own names, as :func:`upload_lines` does. Every line gets a line feed."""
     return upload_lines(land_lines(spark, text_files, line_separator="\n"), address, bucket)
 
 

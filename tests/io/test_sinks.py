@@ -44,6 +44,13 @@ def test_a_replaced_path_is_kept_and_a_failed_write_leaves_it_in_place(spark, tm
     assert [path.read_text() for path in tmp_path.glob("_superseded/*/out/precious.txt")] == ["old\n"]
 
 
+@pytest.mark.parametrize("path", [".", "./", "..", "out/.."])
+def test_the_working_folder_is_never_replaced(spark, path):
+    with mock.patch("feedmill.sinks.datasets.Storage") as storage, pytest.raises(ValueError, match="of its own"):
+        storage.side_effect = AssertionError("the file system must not be touched")
+        write_lines(lines_frame(spark, ["a"]), path)
+
+
 def test_codecs_are_checked_against_their_format():
     with pytest.raises(ValueError, match="null, deflate, snappy"):
         Target("avro", "GZIP")
