@@ -17,21 +17,23 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = 2_000_000) ->
 
     Each pass sorts the edges and contracts bounded chunks of them inside the tasks. A node that
     lies in several chunks ties their pieces together, and those ties are the much smaller graph of
-    the next pass. Where near numbers mean near nodes, a chain of any length takes a few passes.
+    the next pass, until one chunk holds them. Where near numbers mean near nodes, a chain of any
+    length takes a few passes.
     """
     if edges_per_chunk < 2:
         raise ValueError("A chunk must hold at least two edges.")
-    levels = []
+    levels, contract = [], _contractor(edges_per_chunk)
     edges = cut_lineage(edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target"))
-    while not levels or not edges.isEmpty():
+    while edges.count() > edges_per_chunk:
         in_order = edges.repartitionByRange("source", "target").sortWithinPartitions("source", "target")
-        pieces = cut_lineage(in_order.mapInArrow(_contractor(edges_per_chunk), "node bigint, piece bigint"))
+        pieces = cut_lineage(in_order.mapInArrow(contract, "node bigint, piece bigint"))
         level = cut_lineage(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         levels.append(level)
         ties = pieces.join(level.hint("merge"), "node").where("piece != component")
         edges = cut_lineage(ties.selectExpr("component AS source", "piece AS target").distinct())
 
-    labels = levels.pop()
+    last_chunk = edges.coalesce(1).mapInArrow(contract, "node bigint, piece bigint")
+    labels = cut_lineage(last_chunk.toDF("node", "component"))
     for level in reversed(levels):
         above = labels.selectExpr("node AS component", "component AS merged")
         relabelled = level.join(above.hint("merge"), "component", "left")

@@ -6,6 +6,7 @@ The jobs work in any session: none depends on its time zone or on its ANSI mode.
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,7 +19,8 @@ _DEFAULT_SETTINGS = {
     # Recording the Python call site of every column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+_OPEN_BLOCKS: Counter[tuple[str, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,13 +37,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def preferred_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting while a short block runs, unless the session has its own value for it."""
+    """Apply a setting while the block runs, unless the session has its own value for it.
+
+    Blocks in several threads may overlap, and the last one to end takes the setting back.
+    """
+    held = spark._jsparkSession.sessionUUID(), key
     with _SETTINGS_LOCK:
-        is_unset = spark.conf.get(key, None) is None
-        if is_unset:
+        applies = held in _OPEN_BLOCKS or spark.conf.get(key, None) is None
+        if applies:
             spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if is_unset:
-                spark.conf.unset(key)
+            _OPEN_BLOCKS[held] += 1
+    try:
+        yield
+    finally:
+        if applies:
+            with _SETTINGS_LOCK:
+                _OPEN_BLOCKS[held] -= 1
+                if not _OPEN_BLOCKS[held]:
+                    del _OPEN_BLOCKS[held]
+                    spark.conf.unset(key)

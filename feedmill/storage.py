@@ -102,9 +102,9 @@ class Storage:
             self._made.remove(folder)
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new hidden folder under ``parent``, which goes at the end of the block."""
-        folder = self.make_new_folder(parent, "_staging")
+    def staging_folder(self, parent: str, label: str = "_staging") -> Iterator[str]:
+        """A new folder under ``parent``, by default a hidden one, which goes at the end of the block."""
+        folder = self.make_new_folder(parent, label)
         try:
             yield folder
         finally:

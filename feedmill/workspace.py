@@ -5,6 +5,7 @@ Everything lives under the shared folder that the cluster names in ``spark.check
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,17 +19,20 @@ from feedmill.session import preferred_setting
 from feedmill.sinks.datasets import store_table
 from feedmill.storage import Storage
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _FEWEST_ROWS_PER_TASK = 500
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session may leave it unset."""
+    """The folder that all executors reach. A local session that names none gets one until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not context._jsc.isLocal():
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="feedmill-")
+        folder = Storage(spark, tempfile.gettempdir()).make_scratch_folder(tempfile.gettempdir(), "feedmill")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -52,7 +56,22 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 def stage_table(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now into Parquet, which suits wide rows better than a checkpoint."""
-    return store_table(frame, f"{run_folder(frame.sparkSession, label)}/rows")
+    return _stage(frame, f"{run_folder(frame.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stage]:
+    """A function like :func:`stage_table`, whose tables go at the end of the block."""
+    root = shared_folder(spark)
+    numbers = itertools.count()
+    with Storage(spark, root).staging_folder(root, f"feedmill-{label}") as folder:
+        yield lambda frame: _stage(frame, f"{folder}/{next(numbers)}")
+
+
+def _stage(frame: DataFrame, path: str) -> DataFrame:
+    # Nothing reads the shuffle files of a stored table again, but they would stay until a garbage collection.
+    with preferred_setting(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        return store_table(frame, path)
 
 
 @contextmanager
