@@ -32,12 +32,14 @@ class Features:
     """How a text becomes a sparse vector of ``2 ** hash_bits`` slots.
 
     Words are runs of letters and digits, in lower case. Each of ``grams`` gives the places of a feature's
-    words: ``(0, 1)`` are neighbours, and ``(0, 2)`` skips a word. A feature's value is the square root of
-    its count per word of the text, so that a long text scores like a short one in the same tone.
+    words: ``(0, 1)`` are neighbours, and ``(0, 2)`` skips a word. Single words also count cut to each of
+    ``stem_letters``, so that their inflections share a weight. A feature's value is the square root of its
+    count per word of the text, so that a long text scores like a short one in the same tone.
     """
 
     hash_bits: int = 22
     grams: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
+    stem_letters: tuple[int, ...] = (5, 7)
 
     def __post_init__(self) -> None:
         if not 1 <= self.hash_bits <= 24:
@@ -46,9 +48,10 @@ class Features:
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The vectors of non-null ``texts``: where each starts, and all slots and values. Each has the bias."""
         words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
-        hashes, owners = words.hashes(), words.owners << self.hash_bits
+        whole, owners = words.hashes(), words.owners << self.hash_bits
+        kinds = [(whole, places) for places in self.grams] + [(words.hashes(n), (0,)) for n in self.stem_letters]
         keys = [np.arange(len(texts)) << self.hash_bits | _BIAS_SLOT]
-        for number, places in enumerate(self.grams):
+        for number, (hashes, places) in enumerate(kinds):
             count = max(len(hashes) - places[-1], 0)
             grams = np.full(count, number, np.uint64)
             for place in places:
@@ -73,10 +76,10 @@ class Training:
 
     max_examples: int = 50_000
     shard_bytes: int = 16 << 20
-    epochs: int = 8
-    alpha: float = 4.0
-    beta: float = 0.1
-    l1: float = 0.2
+    epochs: int = 5
+    alpha: float = 20.0
+    beta: float = 0.01
+    l1: float = 0.5
     l2: float = 0.0
     seed: int = 0
 

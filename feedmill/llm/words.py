@@ -20,17 +20,18 @@ class Words:
     def __init__(self, texts: pa.Array):
         parts = pc.ascii_split_whitespace(texts)
         is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
-        self._words = parts.flatten().filter(is_word).cast(pa.binary())
+        self._words = parts.flatten().filter(is_word)
         encoded = self._words.dictionary_encode()
         self._spellings = encoded.dictionary
         self.codes = encoded.indices.to_numpy()
         self.owners = pc.list_parent_indices(parts).filter(is_word).to_numpy()
         self.counts = np.bincount(self.owners, minlength=len(texts))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which unlike its code is the same in every batch."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self._spellings.to_pylist()), np.uint64)[self.codes]
+    def hashes(self, letters: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word or of its first ``letters``, which unlike its code is the same in every batch."""
+        spellings = pc.utf8_slice_codeunits(self._spellings, 0, letters) if letters else self._spellings
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.cast(pa.binary()).to_pylist()), np.uint64)[self.codes]
 
     def joined(self) -> pa.Array:
         """Each text's words as bytes, with one space between them."""
-        return pc.binary_join(lists_of(self._words, offsets_of(self.counts)), b" ")
+        return pc.binary_join(lists_of(self._words.cast(pa.binary()), offsets_of(self.counts)), b" ")
