@@ -4,4 +4,11 @@ Raw CSV and JSON-lines feeds go in; typed Avro and Parquet datasets, quarantine
 announcements come out. See the README for the jobs and how to run them.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions then travel with the job, and executors can run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

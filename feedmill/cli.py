@@ -7,24 +7,29 @@ import importlib
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.formats import ALL_TARGETS, Target
+from feedmill.functions.times import ISO_DATE
 from feedmill.messages import COMPLETION_TOPIC, RECORD_TOPIC
-from feedmill.plans.custom.csv_convert import convert_csv_files
+from feedmill.plans.custom.csv_convert import convert_csv_files, import_spreadsheets
 from feedmill.plans.custom.json_load import load_json_files
 from feedmill.plans.engagement.daily import run_daily
+from feedmill.plans.engagement.incremental import IncrementalLoad
 from feedmill.plans.engagement.load import EngagementLoad
 from feedmill.plans.engagement.replay import replay_quarantine
+from feedmill.plans.outputs.recovery import recover_stopped_runs
+from feedmill.plans.outputs.retention import removable_files, superseded_files
 from feedmill.plans.quakes.convert import convert_files
 from feedmill.plans.quakes.samples import SAMPLE_PERCENTS, write_samples
-from feedmill.plans.telemetry import export, synthetic
+from feedmill.plans.telemetry import export, replay, synthetic
 from feedmill.plans.telemetry.compaction import compact_vehicle_files
 from feedmill.plans.telemetry.split import TelemetrySplit
+from feedmill.plans.telemetry.strict import read_strictly
 from feedmill.schemas import Schema, read_avro_schema
 from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.schemas.telemetry import VEHICLE
@@ -33,7 +38,9 @@ from feedmill.sinks.datasets import write_parquet
 from feedmill.sinks.objects import bucket_folder, upload_files
 from feedmill.sinks.topics import open_topics
 from feedmill.sources.lines import land_lines, read_lines, watch_lines
-from feedmill.storage import require_path
+from feedmill.sources.listing import list_inputs
+from feedmill.storage import literal_path, require_path
+from feedmill.streaming.announced_files import start_file_loader
 from feedmill.streaming.engagement import start_load
 from feedmill.streaming.synthetic import start_feed, steady_ticks
 from feedmill.streaming.telemetry import start_split
@@ -67,7 +74,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     try:
         return args.handler(spark or build_session(), args) or 0
-    except (ValueError, AnalysisException) as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(f"feedmill: {refusal}", file=sys.stderr)
         return 1
 
@@ -131,6 +138,9 @@ _ZONE = _option("--zone", "the time zone of the input's clock times", default="U
 _TOPICS = _option("--topics", "kafka://host:port, or a folder that stands in for a broker", required=True)
 _EVERY = _option("--every", "keep running, with a batch every interval such as '1 minute'; else catch up and stop")
 _SEED = _option("--seed", "fixes the random draws", type=int, default=42)
+_DATE_FORMAT = _option("--date-format", "how dates are written, with %%Y, %%m and %%d", default=ISO_DATE)
+_MULTI_LINE = _option("--multi-line", "allow line breaks inside quoted cells", action="store_true")
+_OUTPUT_FOLDER = _option("folder", "the folder that the runs wrote to")
 _STRICT = _option("--fail-on-violation", "fail on a line that breaks the schema", action="store_true")
 
 
@@ -138,11 +148,12 @@ _STRICT = _option("--fail-on-violation", "fail on a line that breaks the schema"
     _FILES,
     _OUTPUT,
     _option("--target", "format:codec, repeatable; all seven by default", type=_target, action="append"),
-    _ZONE,
+    *(_ZONE, _DATE_FORMAT, _MULTI_LINE),
 )
 def convert_quakes(spark: SparkSession, args: argparse.Namespace) -> int:
     """Convert earthquake CSV files to Avro and Parquet, each whole or not at all."""
-    conversion = convert_files(spark, args.files, args.output, args.target or ALL_TARGETS, args.zone)
+    reading = args.zone, args.date_format, args.multi_line
+    conversion = convert_files(spark, args.files, args.output, args.target or ALL_TARGETS, *reading)
     return _report_failures(conversion.failed())
 
 
@@ -151,15 +162,25 @@ def convert_quakes(spark: SparkSession, args: argparse.Namespace) -> int:
 )
 def sample_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write random samples of CSV files."""
-    write_samples(land_lines(spark, args.files), args.output, args.percent or SAMPLE_PERCENTS, args.seed)
+    lines = land_lines(spark, args.files, short_names=True)
+    write_samples(lines, args.output, args.percent or SAMPLE_PERCENTS, args.seed)
 
 
 @_command(
-    _FILES, _OWN_SCHEMA, _option("--target", "format:codec", type=_target, required=True), _OUTPUT, _QUARANTINE, _ZONE
+    *(_FILES, _OWN_SCHEMA, _OUTPUT, _QUARANTINE, _ZONE, _DATE_FORMAT, _MULTI_LINE),
+    _option("--target", "format:codec", type=_target, required=True),
 )
 def convert_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert any CSV files under your own schema."""
-    convert_csv_files(spark, args.files, args.schema, {args.target: args.output}, args.quarantine, args.zone)
+    reading = args.zone, args.date_format, args.multi_line
+    convert_csv_files(spark, args.files, args.schema, {args.target: args.output}, args.quarantine, *reading)
+
+
+@_command(_FILES, _OWN_SCHEMA, _DATE_FORMAT, _OUTPUT, _QUARANTINE, _ZONE)
+def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import spreadsheets' CSV, with line breaks in cells and missing markers, to Parquet with true times of day."""
+    schema = read_avro_schema(spark, args.schema)
+    import_spreadsheets(spark, args.files, schema, args.date_format, args.output, args.quarantine, args.zone)
 
 
 @_command(_FILES, _OWN_SCHEMA, _option("--codec", "null, deflate or snappy", default="deflate"), _OUTPUT, _QUARANTINE)
@@ -185,6 +206,12 @@ def daily_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
     run_daily(spark, lambda: read_lines(spark, args.files), load, topics, args.topic, retry_delay=delay)
 
 
+@_command(_FILES, _OUTPUT, _OTHER_SCHEMA, _ZONE)
+def add_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the engagement lines that no earlier run has seen to a dataset laid out by day."""
+    IncrementalLoad(spark, args.output, _schema(spark, args, ENGAGEMENT), args.zone).run(land_lines(spark, args.files))
+
+
 @_command(_OUTPUT, _QUARANTINE, _OTHER_SCHEMA, _ZONE)
 def replay_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the repairable lines of a load's quarantine to its dataset."""
@@ -201,15 +228,50 @@ def watch_engagement(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command(
     *(_FILES, _OUTPUT, _TOPICS, _OTHER_SCHEMA),
     _option("--by-line", "set aside only the bad lines, not their whole files", action="store_true"),
-    _option("--numbered", "name the files <dataset>-NNNNN-of-MMMMM", action="store_true"),
 )
 def split_telemetry(spark: SparkSession, args: argparse.Namespace) -> int:
     """Split telemetry files into vehicle Avro and implement Parquet, and announce the written files."""
-    split = TelemetrySplit(args.output, vehicle_schema=_schema(spark, args, VEHICLE), numbered_shards=args.numbered)
+    split = TelemetrySplit(args.output, vehicle_schema=_schema(spark, args, VEHICLE))
     split.run_on_files(spark, args.files, open_topics(args.topics), whole_files=not args.by_line)
     return 0 if args.by_line else _report_failures(split.failed_files(spark))
 
 
+@_command(_FILES, _OUTPUT)
+def scan_telemetry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store telemetry files as typed Parquet rows, or fail on the first line that is not sound."""
+    write_parquet(read_strictly(spark, args.files), args.output)
+
+
+@_command(_OUTPUT_FOLDER, _option("--stamp", "the stamp of the split's run", required=True), _OTHER_SCHEMA)
+def replay_telemetry(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the lines that a split by line set aside for numbers sent as text to its outputs."""
+    replay.replay_quarantine(spark, TelemetrySplit(args.folder, args.stamp, _schema(spark, args, VEHICLE)))
+
+
+@_command(_OUTPUT_FOLDER, _OUTPUT, _TOPICS, _EVERY)
+def follow_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each announced telemetry file into downstream tables, once."""
+    messages = open_topics(args.topics).follow(spark)
+    start_file_loader(messages, args.folder, args.output, every=args.every).awaitTermination()
+
+
+@_command(_OUTPUT_FOLDER, _TOPICS)
+def recover(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Send the messages that stopped runs still owe, and list the datasets that they left incomplete."""
+    topics = open_topics(args.topics)
+    recovery = recover_stopped_runs(spark, args.folder, topics.received(spark), topics)
+    return _report_failures(recovery.incomplete.select("dataset", "problem"))
+
+
+@_command(_OUTPUT_FOLDER, _option("--before", "a UTC date or time", type=datetime.fromisoformat, required=True))
+def list_removable(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the expired, abandoned and superseded files of earlier runs. Nothing is deleted."""
+    listed = list_inputs(spark, literal_path(args.folder)).where("NOT is_hidden")
+    for files in (removable_files(listed, args.before), superseded_files(spark, args.folder, args.before)):
+        for file in files.toLocalIterator():
+            print(file.file_path)
+
+
 @_command(_WATCHED, _OUTPUT, _TOPICS, _OTHER_SCHEMA, _EVERY)
 def watch_telemetry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split telemetry files as they arrive."""
@@ -279,10 +341,10 @@ def generate_endless(spark: SparkSession, args: argparse.Namespace) -> None:
     start_feed(ticks, args.state, _destination(spark, args), args.seed, every="5 seconds").awaitTermination()
 
 
-@_command(_FILES, _OUTPUT)
+@_command(_FILES, _OUTPUT, _option("--full-paths", "name files by their paths, so names may repeat", action="store_true"))
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the numbered lines of text files as a landing table."""
-    write_parquet(land_lines(spark, args.files), args.output)
+    write_parquet(land_lines(spark, args.files, short_names=not args.full_paths), args.output)
 
 
 @_command(

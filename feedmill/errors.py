@@ -11,3 +11,11 @@ class SchemaViolation(ValueError):
     def __init__(self, fields: Sequence[str], record: object):
         super().__init__(f"{', '.join(fields)} missing or mistyped in: {record}")
         self.fields = list(fields)
+
+
+class UnsoundFile(ValueError):
+    """A file that was to be read strictly has a line that isn't sound."""
+
+    def __init__(self, file_name: str, line_no: int, reason: str):
+        super().__init__(f"Line {line_no} of {file_name} is not sound: {reason}.")
+        self.file_name, self.line_no, self.reason = file_name, line_no, reason

@@ -53,12 +53,13 @@ def expected_sql(name: str) -> str:
 
     include(name)
     statement = "WITH RECURSIVE\n" + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
-    return re.sub(r"\$(\w+)\(([\w.]+)\)", _spell_out, f"{statement}\nSELECT * FROM {name}")
+    return spelled_out(f"{statement}\nSELECT * FROM {name}")
 
 
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+def spelled_out(statement: str) -> str:
+    """``statement`` with each ``$form(column)`` written in full."""
+    return re.sub(r"\$(\w+)\(([\w.]+)\)", lambda call: f"({_FORMS[call[1]].replace('@', call[2])})", statement)
 
 
-def _spell_out(call: re.Match) -> str:
-    return f"({_FORMS[call[1]].replace('@', call[2])})"
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 _WHOLLY_QUOTED = rf"\A{_QUOTED}\z"
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def split_cells(line: Column) -> Column:
@@ -24,6 +25,11 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the last cell of ``line`` opens a quote that it doesn't close. Only a cell's first character can."""
+    return line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+
+
 def _unquoted(cell: Column) -> Column:
     inside = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.rlike(_WHOLLY_QUOTED), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

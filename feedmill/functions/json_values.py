@@ -89,6 +89,8 @@ def wire_type(field: Field) -> str:
         return f"{field.kind}<{'string, ' if field.kind == 'map' else ''}{wire_type(field.element)}>"
     if field.kind == "decimal":
         return f"decimal(38,{38 - field.precision + field.scale})"
+    if _takes_fractional_text(field):
+        return "double"
     return _COUNTED_KINDS.get(field.kind) or field.spark_type()
 
 
@@ -145,6 +147,8 @@ def _converted(field: Field, value: str, depth: int = 0) -> str:
         return f"transform({value}, e{depth} -> {element})"
     if field.kind == "decimal":
         return f"try_cast(bround({value}, {field.scale}) AS {field.spark_type()})"
+    if _takes_fractional_text(field):
+        return f"try_cast({value} AS int)"
     if field.kind == "date":
         return f"date_from_unix_date({value})"
     micros = f"try_multiply({value}, {1 if field.scale == 6 else 1000})"
@@ -165,16 +169,19 @@ def _scalar_fits(field: Field, variant: str) -> str:
         return f"{written_as} = '{field.kind.upper()}'"
 
     is_fractional = field.kind in ("float", "double", "decimal")
-    if field.lenient:
-        form = quote_text(NUMBER_TEXT if is_fractional else INTEGER_TEXT)
-        accepted = f"if({written_as} = 'STRING', {text} RLIKE {form}, true)"
-    else:
-        accepted = f"{written_as} NOT IN ('STRING', 'BOOLEAN')" if is_fractional else f"{written_as} = 'BIGINT'"
+    accepted = f"{written_as} NOT IN ('STRING', 'BOOLEAN')" if is_fractional else f"{written_as} = 'BIGINT'"
+    if field.lenient or field.from_text:
+        form = quote_text(NUMBER_TEXT if is_fractional or _takes_fractional_text(field) else INTEGER_TEXT)
+        accepted = f"if({written_as} = 'STRING', {text} RLIKE {form}, {'true' if field.lenient else accepted})"
     checked = f"{accepted} AND {_is_in_range(field, variant)}"
     # A decimal has at most 38 digits, which every float can hold, and that spares it a costly cast.
     return f"(startswith({written_as}, 'DECIMAL') OR {checked})" if field.kind in ("float", "double") else checked
 
 
+def _takes_fractional_text(field: Field) -> bool:
+    return field.kind == "int" and field.lenient and field.from_text
+
+
 def _is_in_range(field: Field, variant: str) -> str:
     plain = replace(field, default=None, blank_is_null=False)
     value = _converted(plain, on_the_wire(plain, variant))

@@ -7,16 +7,18 @@ machine's own.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
+ISO_DATE = "%Y-%m-%d"
 
 # Spark's casts accept much more than the feeds may send, so a pattern vets the text first.
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_DATE_PARTS = {"%Y": "(?<year>(?!0000)[0-9]{4})", "%m": "(?<month>[0-9]{1,2})", "%d": "(?<day>[0-9]{1,2})"}
 _TIME_OF_DAY = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _CLOCK_TIME = rf"\A{_DATE}[ \t]+{_TIME_OF_DAY}\z"
 _USUAL_CLOCK_TIME = rf"\A{_DATE} {_TIME_OF_DAY}\z"
@@ -27,9 +29,17 @@ _FEED_TIME = (
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_date(text: Column) -> Column:
-    """The date written as ``Y-M-D``, padded or not."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+def parse_date(text: Column, date_format: str = ISO_DATE) -> Column:
+    """The date that ``text`` spells in ``date_format``, or null if it doesn't or there is no such day.
+
+    The format has ``%Y`` for four digits, and ``%m`` and ``%d`` for one or two. All else stands for itself.
+    """
+    pieces = re.split("(%.?)", date_format)
+    if sorted(pieces[1::2]) != sorted(_DATE_PARTS):
+        raise ValueError(f"A date format needs %Y, %m and %d, once each, and no other; {date_format!r} has not.")
+    pattern = rf"\A{''.join(_DATE_PARTS.get(piece) or re.escape(piece) for piece in pieces)}\z"
+    in_order = text if date_format == ISO_DATE else F.regexp_replace(text, pattern, "${year}-${month}-${day}")
+    return F.when(text.rlike(pattern), in_order.try_cast("date"))
 
 
 def parse_time_of_day(text: Column) -> Column:

@@ -19,6 +19,7 @@ RECORD_TOPIC = "systemd_logs"
 FILE_GENERATED = "file_generated"
 PROCESSING_COMPLETED = "data_processing_completed"
 SUCCESS = "success"
+ANNOUNCEMENT_TOPICS = (VEHICLE_TOPIC, IMPLEMENT_TOPIC, COMPLETION_TOPIC)
 
 # What each job calls itself and the data that it writes.
 ENGAGEMENT_JOB, ENGAGEMENT_ENTITY = "fan_engagement_etl", "FanEngagement"

@@ -15,7 +15,6 @@ from feedmill.functions.csv_cells import split_cells
 from feedmill.functions.sql_text import named_struct, quote_name, quote_text
 from feedmill.functions.text import NUMBER_TEXT, is_missing, null_if_missing, parse_boolean, parse_integer
 from feedmill.operators.lookup import lookup_join
-from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.schemas import Schema
 from feedmill.workspace import cut_lineage
 
@@ -37,26 +36,23 @@ def csv_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def locate_cells(lines: DataFrame, schema: Schema, in_file_order: bool = False) -> DataFrame:
+def locate_cells(lines: DataFrame, schema: Schema, first_lines: DataFrame | None = None) -> DataFrame:
     """Find the cells of the declared columns in every header and record. Empty lines are dropped.
 
     Added are ``is_header``; ``has_surplus``, for a record longer than its header; and two structs
     by field: ``positions``, null where the header lacks the name, and ``cells``, null also where
     the record is too short. Of a name that a header repeats, the last counts.
 
-    ``in_file_order`` first sorts the lines into equal stretches, which suits writing a dataset per
-    file: a small file stays in one task, and a large one is shared by many.
+    If the files' ``first_lines`` are at hand, ``lines`` needn't be searched for them.
     """
     positions = {
         field.name: f"size(header) - nullif(int(array_position(reverse(header), {quote_text(field.key)})), 0)"
         for field in schema.members
     }
-    layouts = csv_headers(lines).selectExpr(
+    layouts = csv_headers(lines if first_lines is None else first_lines).selectExpr(
         "file_name", "header_id", "size(header) AS width", f"{named_struct(positions)} AS positions"
     )
     laid_out = lookup_join(lines, cut_lineage(layouts), ["file_name"], spread_by="line_id")
-    if in_file_order:
-        laid_out = in_sorted_stretches(laid_out, ["file_name", "line_no", "line_id"], lines.count())
     cells = {name: f"get(all_cells, positions.{quote_name(name)})" for name in positions}
     return (
         laid_out.where("line != '' OR line_id = header_id")
@@ -71,10 +67,12 @@ def locate_cells(lines: DataFrame, schema: Schema, in_file_order: bool = False)
     )
 
 
-def scan_csv(lines: DataFrame, schema: Schema, null_markers: Sequence[str] = ()) -> DataFrame:
+def scan_csv(
+    lines: DataFrame, schema: Schema, null_markers: Sequence[str] = (), first_lines: DataFrame | None = None
+) -> DataFrame:
     """``file_name`` and the declared cells of every record as text, with ``null_markers`` made null."""
     cells = (null_if_missing(F.col("cells")[field.name], null_markers).alias(field.name) for field in schema.members)
-    return locate_cells(lines, schema).where("NOT is_header").select("file_name", *cells)
+    return locate_cells(lines, schema, first_lines).where("NOT is_header").select("file_name", *cells)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

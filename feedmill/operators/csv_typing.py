@@ -17,7 +17,7 @@ from feedmill.functions.decimals import read_decimal
 from feedmill.functions.json_values import absent_value
 from feedmill.functions.sql_text import named_struct, quote_name, quote_text
 from feedmill.functions.text import MISSING_MARKERS, null_if_missing, parse_boolean, parse_integer, parse_real
-from feedmill.functions.times import parse_date, parse_time_of_day, parse_wall_clock, to_instant
+from feedmill.functions.times import ISO_DATE, parse_date, parse_time_of_day, parse_wall_clock, to_instant
 from feedmill.operators.columns import with_computed
 from feedmill.schemas import Field, Schema
 
@@ -27,21 +27,22 @@ _PARSERS = {
     "long": parse_integer,
     "float": lambda text: parse_real(text, "float"),
     "double": parse_real,
-    "date": parse_date,
     "time": parse_time_of_day,
     "timestamp": parse_wall_clock,
     "local_timestamp": parse_wall_clock,
 }
 
 
-def type_cells(located: DataFrame, schema: Schema, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def type_cells(
+    located: DataFrame, schema: Schema, missing: Sequence[str] = MISSING_MARKERS, date_format: str = ISO_DATE
+) -> DataFrame:
     """Add the structs ``parsed`` and ``problems`` to the result of ``locate_cells``.
 
     A cell's problem is the first that applies of ``no_column`` (on the header line), ``no_cell``,
     and for a column that isn't plain text ``missing``, ``bad_form``, ``too_large`` and
-    ``too_fine``. Timestamps are parsed as wall clocks.
+    ``too_fine``. Dates are read in ``date_format``, and timestamps are parsed as wall clocks.
     """
-    readings = F.struct(*(_reading(field).alias(field.name) for field in schema.members))
+    readings = F.struct(*(_reading(field, date_format).alias(field.name) for field in schema.members))
     parsed = {
         field.name: f"readings.{quote_name(field.name)}" + (".value" if field.kind == "decimal" else "")
         for field in schema.members
@@ -98,10 +99,12 @@ class CsvRules:
         return F.when(F.col("cells")[field.name].isNull(), F.expr(absent_value(field))).otherwise(value)
 
 
-def _reading(field: Field) -> Column:
+def _reading(field: Field, date_format: str) -> Column:
     cell = F.expr(f"cells.{quote_name(field.name)}")
     if field.kind == "decimal":
         return read_decimal(cell, field.precision, field.scale)
+    if field.kind == "date":
+        return parse_date(cell, date_format)
     if field.kind == "string":
         return F.when(cell.isin(*field.symbols), cell) if field.symbols else cell
     if field.kind not in _PARSERS:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import posixpath
 from collections.abc import Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.sources.datasets import read_parquet
 from feedmill.storage import Storage, require_path
-from feedmill.workspace import cached
 
 
 def combine(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> DataFrame:
@@ -24,90 +24,86 @@ def combine(rows: DataFrame, keys: Sequence[str], rules: Mapping[str, str]) -> D
 class MergedTable:
     """Upserts on plain Parquet, for one writer at a time.
 
-    A merge is :func:`combine` over the stored and the new rows. Its rules are associative, so
-    neither the order nor the cut of the batches matters, and a hot key shrinks to one row in every
-    task before anything is shuffled. "The latest wins" is ``max`` of a struct that starts with a time.
+    The table is :func:`combine` over all batches. Its rules are associative, so neither the order nor
+    the cut of the batches matters, and a hot key shrinks to one row in every task before anything is
+    shuffled. "The latest wins" is ``max`` of a struct that starts with a time.
 
-    ``period`` is an integer calendar period of the keys, such as a year. A merge then reads and
-    rewrites only the periods that its batch touches. It writes them to a new version folder, and a
-    small commit marker then makes all of them current at once. A merge that stops before its marker
-    has changed nothing, and a batch that has one is skipped.
+    A merge reads nothing that is stored. It appends its combined batch as a *segment*, and a small
+    commit marker makes that count. One that stops before its marker has changed nothing. Whenever
+    ``fan_in`` segments of one generation have gathered, they are compacted into one of the next, so both
+    the segments to read and the rewrites of a row grow only with the logarithm of the batches.
 
-    A writer clears away its own versions once they are outdated. Those of earlier writers stay, and
+    A writer clears away its own segments once they are outdated. Those of earlier writers stay, and
     :meth:`outdated_folders` names them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        rules: Mapping[str, str],
-        period: Column | None = None,
-    ):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], rules: Mapping[str, str], fan_in: int = 16):
+        if fan_in < 2:
+            raise ValueError("A compaction needs two segments at least.")
+        self._spark, self._storage = spark, Storage(spark)
         self._path = require_path(path, "table path")
-        self._keys, self._rules, self._period = list(keys), dict(rules), period
-        self._storage = Storage(spark, self._path)
-        self._commits = [name for name in self._storage.names(f"{self._path}/commits") if name[0].isdigit()]
-        self._merged = {name.partition("-")[2] for name in self._commits}
+        self._keys, self._rules, self._fan_in = list(keys), dict(rules), fan_in
+        self._retired: list[str] = []
 
     def merge(self, batch_id: str | int, rows: DataFrame) -> None:
         """Insert the new keys of ``rows`` and update the known ones, unless this batch was merged before."""
-        if _marker_name(batch_id) in self._merged:
+        number, last = self._last_commit()
+        if str(batch_id) == last.get("batch") or self._storage.exists(self._batch_marker(batch_id)):
             return
-        before = self._commit(-1)["versions"]
-        version = self._storage.make_new_folder(f"{self._path}/versions", f"{len(self._commits):010d}")
         changes = combine(rows, self._keys, self._rules)
-        rewritten = dict.fromkeys(self._rewrite(changes, before, f"{version}/rows"), posixpath.basename(version))
-
-        name = f"{len(self._commits):010d}-{_marker_name(batch_id)}"
-        commit = {"schema": changes.schema.jsonValue(), "versions": {**before, **rewritten}}
-        self._storage.write_marker(f"{self._path}/commits/{name}", json.dumps(commit))
-        self._commits.append(name)
-        self._merged.add(_marker_name(batch_id))
-        self._storage.remove_own_folders(self.outdated_folders())
+        segments, retired = {**last.get("segments", {}), self._new_segment(changes): 0}, []
+        generation = 0
+        while len(peers := [name for name in segments if segments[name] == generation]) >= self._fan_in:
+            generation, retired = generation + 1, retired + peers
+            segments[self._new_segment(self._combined(peers, changes.schema))] = generation
+        segments = {name: segments[name] for name in segments if name not in retired}
+
+        if last:
+            self._storage.write_bytes(self._batch_marker(last["batch"]), [])
+        commit = {"batch": str(batch_id), "schema": changes.schema.jsonValue(), "segments": segments}
+        self._storage.write_marker(self._commit_path(number + 1), json.dumps(commit))
+        self._storage.remove_own_folders(map(self._segment_path, self._retired))
+        self._retired = retired
 
     def read(self) -> DataFrame:
         """The current rows. The frame stays readable through one further merge."""
-        if not self._commits:
+        _, last = self._last_commit()
+        if not last:
             raise FileNotFoundError(f"No batch has been merged into {self._path}.")
-        commit = self._commit(-1)
-        return self._read_periods(commit["versions"], StructType.fromJson(commit["schema"]))
+        return self._combined(list(last["segments"]), StructType.fromJson(last["schema"]))
 
     def outdated_folders(self) -> list[str]:
-        """The version folders that neither the last commit nor the one before it needs."""
-        needed = {*self._commit(-1)["versions"].values(), *self._commit(-2)["versions"].values()}
-        versions = f"{self._path}/versions"
-        return [f"{versions}/{name}" for name in self._storage.names(versions) if name not in needed]
-
-    def _commit(self, index: int) -> dict:
-        if len(self._commits) < -index:
-            return {"versions": {}}
-        return json.loads(self._storage.read_marker(f"{self._path}/commits/{self._commits[index]}"))
-
-    def _read_periods(self, versions: Mapping[str, str], schema: StructType) -> DataFrame:
-        folders = [f"{self._path}/versions/{version}/rows/period={period}" for period, version in versions.items()]
-        return read_parquet(self._spark, folders, schema)
-
-    def _with_stored(self, changes: DataFrame, versions: Mapping[str, str]) -> DataFrame:
-        if not versions:
-            return changes
-        return combine(changes.unionByName(self._read_periods(versions, changes.schema)), self._keys, self._rules)
-
-    def _rewrite(self, changes: DataFrame, versions: Mapping[str, str], folder: str) -> list[str]:
-        """Write the merged rows of the periods that ``changes`` touch, and return those periods."""
-        if self._period is None:
-            self._with_stored(changes, versions).write.parquet(f"{folder}/period=all")
-            return ["all"]
-        period = self._period.cast("string").alias("period")
-        with cached(changes):
-            # One value per calendar period, however many rows the batch has.
-            touched = [row.period for row in changes.select(period).distinct().collect()]
-            merged = self._with_stored(changes, {name: versions[name] for name in touched if name in versions})
-            merged.select("*", period).hint("rebalance", "period").write.parquet(folder, partitionBy="period")
-        return touched
-
-
-def _marker_name(batch_id: str | int) -> str:
-    return quote(str(batch_id), safe="")
+        """The segments that the current rows don't need."""
+        needed = self._last_commit()[1].get("segments", {})
+        stored = self._storage.names(f"{self._path}/segments")
+        return [self._segment_path(name) for name in stored if name not in needed]
+
+    def _last_commit(self) -> tuple[int, dict]:
+        """Commits are numbered from 1 without a gap, so the last is found by halving and none is ever listed."""
+
+        def is_unused(number: int) -> bool:
+            return not self._storage.exists(self._commit_path(number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        number = bisect.bisect_left(range(1, unused), True, key=is_unused)
+        return number, json.loads(self._storage.read_marker(self._commit_path(number))) if number else {}
+
+    def _new_segment(self, rows: DataFrame) -> str:
+        folder = self._storage.make_new_folder(f"{self._path}/segments", "segment")
+        rows.write.parquet(f"{folder}/rows")
+        return posixpath.basename(folder)
+
+    def _combined(self, segments: Sequence[str], schema: StructType) -> DataFrame:
+        rows = read_parquet(self._spark, [f"{self._segment_path(name)}/rows" for name in segments], schema)
+        return rows if len(segments) == 1 else combine(rows, self._keys, self._rules)
+
+    def _segment_path(self, name: str) -> str:
+        return f"{self._path}/segments/{name}"
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self._path}/commits/{number:010d}"
+
+    def _batch_marker(self, batch_id: str | int) -> str:
+        return f"{self._path}/batches/batch-{quote(str(batch_id), safe='')}"

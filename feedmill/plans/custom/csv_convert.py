@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.formats import Target
-from feedmill.functions.sql_text import labels_where, quote_name
+from feedmill.functions.sql_text import labels_where, quote_name, quote_text
+from feedmill.functions.text import MISSING_MARKERS
+from feedmill.functions.times import ISO_DATE
 from feedmill.operators.csv_scan import locate_cells
 from feedmill.operators.csv_typing import CsvRules, type_cells
 from feedmill.schemas import Schema, read_avro_schema
-from feedmill.sinks.datasets import write_dataset, write_parquet
-from feedmill.sources.lines import Paths, land_lines
+from feedmill.sinks.datasets import with_times_of_day, write_dataset, write_parquet
+from feedmill.sources.datasets import read_parquet
+from feedmill.sources.files import csv_records
+from feedmill.sources.listing import Paths
 from feedmill.storage import require_apart
 from feedmill.workspace import cached, side_by_side
 
-_EMPTY_CELL = ("",)
+# What ``bad_fields`` holds for a record that can't be cut into cells.
+UNCLOSED_QUOTE = "<unclosed quote>"
 
 
 def convert_csv_files(
@@ -28,37 +35,74 @@ def convert_csv_files(
     outputs: Mapping[Target, str],
     quarantine: str,
     zone: str = "UTC",
+    date_format: str = ISO_DATE,
+    multi_line: bool = False,
 ) -> Schema:
-    """Convert UTF-8 CSV files under the Avro schema in ``schema_file``, which is returned."""
+    """Convert UTF-8 CSV files under the Avro schema in ``schema_file``, which is returned.
+
+    Records that fit go to each target's path. Cells are found by header name, and undeclared columns are
+    dropped. An empty cell is null, and a cell that is absent takes its field's default. Decimals are rounded
+    half to even, and timestamps are read in ``zone``. With ``multi_line``, quoted cells may hold line breaks.
+
+    A record goes to ``quarantine``, with its ``bad_fields``, if a cell isn't in its field's form, a required
+    field is null or a quote is not closed.
+    """
+    require_apart(quarantine, *outputs.values())
     schema = read_avro_schema(spark, schema_file)
-    convert_csv_lines(land_lines(spark, csv_files), schema, outputs, quarantine, zone)
+    rules = CsvRules(schema, null_markers=("",), zone=zone)
+    with _fitting_records(spark, csv_files, rules, quarantine, date_format, multi_line) as fitting:
+        side_by_side(spark, *(partial(write_dataset, fitting, path, to, schema) for to, path in outputs.items()))
     return schema
 
 
-def convert_csv_lines(
-    lines: DataFrame, schema: Schema, outputs: Mapping[Target, str], quarantine: str, zone: str = "UTC"
+def import_spreadsheets(
+    spark: SparkSession,
+    csv_files: Paths,
+    schema: Schema,
+    date_format: str,
+    output: str,
+    quarantine: str,
+    zone: str = "UTC",
 ) -> None:
-    """Write the records that fit ``schema`` to each target's path, and the others to ``quarantine``.
+    """Convert CSV that other tools exported to Parquet, as :func:`convert_csv_files` does but for three things.
 
-    Cells are found by header name, and undeclared columns are dropped. An empty cell is null, and a
-    cell that is absent takes its field's default. Decimals are rounded half to even, and timestamps
-    are read in ``zone``. A record is quarantined, with its ``bad_fields``, if a cell isn't in its
-    field's form or a required field is null.
+    Quoted cells may always hold line breaks. Every missing marker, such as ``NA``, is null. And a time of day
+    is stored in Parquet's own type, so that other readers see a time and not a number.
     """
-    require_apart(quarantine, *outputs.values())
-    rules = CsvRules(schema, null_markers=_EMPTY_CELL, zone=zone)
-    records = type_cells(locate_cells(lines, schema), schema, _EMPTY_CELL).where("NOT is_header")
+    require_apart(output, quarantine)
+    rules = CsvRules(schema, null_markers=MISSING_MARKERS, zone=zone)
+    with (
+        _fitting_records(spark, csv_files, rules, quarantine, date_format, multi_line=True) as fitting,
+        with_times_of_day(fitting, schema) as typed,
+    ):
+        write_parquet(typed, output)
+
+
+def read_imported(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """What :func:`import_spreadsheets` stored, with times of day as milliseconds, which every session can hold."""
+    times = [field for field in schema.members if field.kind == "time"]
+    stored = read_parquet(spark, path, schema.with_members(*(replace(field, kind="long") for field in times)))
+    return stored.withColumns({field.name: F.expr(f"int({quote_name(field.name)} DIV 1000)") for field in times})
+
+
+@contextmanager
+def _fitting_records(
+    spark: SparkSession, csv_files: Paths, rules: CsvRules, quarantine: str, date_format: str, multi_line: bool
+) -> Iterator[DataFrame]:
+    """Parse the files once, quarantine the records that don't fit, and give the others for the block to write."""
+    schema = rules.schema
     faults = labels_where(
         (field.key, rules.cell_fails(field) if field.nullable else f"record.{quote_name(field.name)} IS NULL")
         for field in schema.members
     )
-    judged = (
-        records.withColumn("record", F.struct(*rules.stored_columns()))
-        .withColumn("bad_fields", F.expr(faults))
-        .selectExpr("file_name", "line_no", "if(size(bad_fields) > 0, line, NULL) AS line", "bad_fields", "record")
-    )
-    with cached(judged):
-        write_parquet(judged.where("line IS NOT NULL").drop("record"), quarantine)
-        fitting = judged.where("line IS NULL").select("record.*")
-        writes = (partial(write_dataset, fitting, path, target, schema) for target, path in outputs.items())
-        side_by_side(lines.sparkSession, *writes)
+    with csv_records(spark, csv_files, multi_line) as (lines, first_lines):
+        judged = (
+            type_cells(locate_cells(lines, schema, first_lines), schema, rules.null_markers, date_format)
+            .where("is_unclosed OR NOT is_header")
+            .withColumn("record", F.struct(*rules.stored_columns()))
+            .withColumn("bad_fields", F.expr(f"if(is_unclosed, array({quote_text(UNCLOSED_QUOTE)}), {faults})"))
+            .selectExpr("file_name", "line_no", "if(size(bad_fields) > 0, line, NULL) AS line", "bad_fields", "record")
+        )
+        with cached(judged):
+            write_parquet(judged.where("line IS NOT NULL").drop("record"), quarantine)
+            yield judged.where("line IS NULL").select("record.*")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from feedmill.operators.json_decode import decode_json
 from feedmill.schemas import Field, Schema, read_avro_schema
 from feedmill.sinks.datasets import write_avro, write_parquet
-from feedmill.sources.lines import Paths, read_lines
+from feedmill.sources.lines import read_lines
+from feedmill.sources.listing import Paths
 from feedmill.storage import require_apart
 from feedmill.workspace import cached
 

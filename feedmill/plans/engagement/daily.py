@@ -44,7 +44,7 @@ def run_daily(
         return step()
 
     with_retries(lambda: load.load(read_input()))
-    with_retries(lambda: topics.send(load_completed(spark, load.output, clock, topic)))
+    with_retries(lambda: topics.send(load_completed(spark, load.dataset(spark).path, clock, topic)))
 
 
 def load_completed(

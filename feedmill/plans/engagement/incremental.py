@@ -17,13 +17,17 @@ from feedmill.sources.datasets import read_avro, read_parquet
 from feedmill.storage import Storage, literal_path, require_path
 from feedmill.workspace import cut_lineage, side_by_side
 
-# The ledger has one bit per loaded line_id, 64 neighbouring ids to a row.
+# The ledger has one bit per loaded line, and a row for 64 neighbouring ids of one file.
 _BLOCK = "shiftright(line_id, 6) AS block"
+_LEDGER = "file_name string, block bigint, bits bigint, run_no int"
 _BIT = "shiftleft(1L, int(line_id & 63))"
 
 
 class IncrementalLoad:
-    """A dataset under ``folder`` that grows run by run, fed from a landing table with unique ``line_id``s.
+    """A dataset under ``folder`` that grows run by run, fed from a landing table.
+
+    A line is known by its file and its ``line_id``, which must be the same in every run. ``land_lines``
+    gives such ids, as long as files are only added or appended to.
 
     A run writes its records to ``records/run_no=N/event_date=D``, its bad lines to
     ``quarantine/run_no=N``, and last the ids of both to ``ledger/run_no=N``. Only a run with a
@@ -33,7 +37,7 @@ class IncrementalLoad:
     def __init__(self, spark: SparkSession, folder: str, schema: Schema = ENGAGEMENT, zone: str = "UTC"):
         self._spark, self._schema, self._zone = spark, schema, zone
         self._folder = require_path(folder, "dataset folder")
-        self._storage = Storage(spark, self._folder)
+        self._storage = Storage(spark)
 
     def run(self, lines: DataFrame) -> int | None:
         """Load the lines that no earlier run has seen. Returns the run's number, or None if there were none."""
@@ -71,23 +75,23 @@ class IncrementalLoad:
 
     def _unseen(self, lines: DataFrame, run_no: int) -> DataFrame | None:
         """Compare ids alone, as bits, so that the text of lines loaded long ago is never shuffled for it."""
-        ledger = read_parquet(self._spark, f"{self._folder}/ledger", "block bigint, bits bigint, run_no int")
+        ledger = read_parquet(self._spark, f"{self._folder}/ledger", _LEDGER)
         new_bits = cut_lineage(
             _as_bits(lines)
-            .selectExpr("block", "bits AS offered", "0L AS loaded")
-            .union(ledger.where(F.col("run_no") < run_no).selectExpr("block", "0L", "bits"))
-            .groupBy("block")
+            .selectExpr("file_name", "block", "bits AS offered", "0L AS loaded")
+            .union(ledger.where(F.col("run_no") < run_no).selectExpr("file_name", "block", "0L", "bits"))
+            .groupBy("file_name", "block")
             .agg(F.expr("bit_or(offered) & ~bit_or(loaded) AS new_bits"))
             .where("new_bits != 0")
         )
         first_block = new_bits.agg(F.min("block")).first()[0]
         if first_block is None:
             return None
-        # Ids grow as lines arrive, so this bound lets the scan skip most of the old ones.
+        # Where ids grow as lines arrive, this bound lets the scan skip most of the old ones.
         recent = lines.where(F.col("line_id") >= first_block * 64).selectExpr("*", _BLOCK)
-        matched = lookup_join(recent, new_bits, ["block"], spread_by="line_id")
+        matched = lookup_join(recent, new_bits, ["file_name", "block"], spread_by="line_id")
         return matched.where(f"new_bits & {_BIT} != 0").select(*lines.columns)
 
 
 def _as_bits(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.expr(_BLOCK)).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+    return lines.groupBy("file_name", F.expr(_BLOCK)).agg(F.expr(f"bit_or({_BIT}) AS bits"))

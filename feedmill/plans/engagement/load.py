@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.errors import SchemaViolation
+from feedmill.formats import Target
 from feedmill.operators.json_decode import BREAKS_SCHEMA
 from feedmill.plans.engagement.records import judge_lines, stored_columns
 from feedmill.schemas import Schema
 from feedmill.schemas.engagement import ENGAGEMENT
-from feedmill.sinks.datasets import write_avro, write_parquet
-from feedmill.sources.datasets import read_avro
-from feedmill.sources.lines import Paths, read_lines
+from feedmill.sinks.datasets import write_parquet
+from feedmill.sinks.shards import ShardedDataset
+from feedmill.sources.lines import read_lines
+from feedmill.sources.listing import Paths
 from feedmill.storage import literal_path, require_apart
 from feedmill.workspace import cached
 
@@ -26,11 +28,12 @@ CODEC = "deflate"
 class EngagementLoad:
     """Where and how engagement lines are loaded. Every run replaces the output of the one before.
 
-    output:            the Avro dataset.
+    output:            the Avro dataset, whose files are named ``<output>-NNNNN-of-MMMMM.avro``.
     quarantine:        the Parquet table of the other lines, each with its ``reason``.
     zone:              the time zone in which ``Timestamp`` is read.
     fail_on_violation: whether a line that has a time but breaks the schema fails the run, before
                        anything is replaced, instead of being quarantined.
+    batch:             if given, the label under which this run is added to both outputs, once.
     """
 
     output: str
@@ -38,10 +41,18 @@ class EngagementLoad:
     schema: Schema = ENGAGEMENT
     zone: str = "UTC"
     fail_on_violation: bool = False
+    batch: str | None = None
 
     def __post_init__(self) -> None:
         require_apart(self.output, self.quarantine)
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.quarantine}/{self.batch}" if self.batch else self.quarantine
+
+    def dataset(self, spark: SparkSession) -> ShardedDataset:
+        return ShardedDataset(spark, self.output, Target("avro", CODEC), self.schema).addition(self.batch)
+
     def load_files(self, spark: SparkSession, json_files: Paths) -> None:
         self.load(read_lines(spark, json_files))
 
@@ -51,14 +62,14 @@ class EngagementLoad:
             if self.fail_on_violation and (violation := judged.where(F.col("reason") == BREAKS_SCHEMA).first()):
                 raise SchemaViolation(violation.bad_fields, violation.line)
             kept = judged.where("reason IS NULL").select(stored_columns(self.schema))
-            write_avro(kept, self.output, self.schema, CODEC)
-            write_parquet(set_aside(judged), self.quarantine)
+            self.dataset(lines.sparkSession).write(kept, keep_earlier=self.batch is not None)
+            write_parquet(set_aside(judged), self.quarantine_path)
 
     def records(self, spark: SparkSession) -> DataFrame:
-        return read_avro(spark, self.output, self.schema)
+        return self.dataset(spark).read()
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(literal_path(self.quarantine))
+        return spark.read.parquet(literal_path(self.quarantine_path))
 
 
 def judged_once(lines: DataFrame, schema: Schema, zone: str) -> AbstractContextManager[DataFrame]:

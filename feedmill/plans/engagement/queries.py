@@ -18,7 +18,7 @@ from feedmill.plans.engagement.dedup import deduplicate
 from feedmill.plans.engagement.incremental import IncrementalLoad
 from feedmill.plans.engagement.load import EngagementLoad, set_aside
 from feedmill.plans.engagement.records import EPOCH_FIELD, as_report, epochs_in_zone, judge_lines, kept_records
-from feedmill.plans.engagement.replay import recovered_lines, replay_quarantine
+from feedmill.plans.engagement.replay import replay_quarantine
 from feedmill.plans.engagement.totals import FanTotals
 from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.sinks.datasets import store_table
@@ -83,8 +83,7 @@ def engagement_quarantine_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Load all lines, replay the quarantine, and return the records that were recovered."""
     load = _new_load(spark)
     load.load(_lines(spark, tables))
-    replay_quarantine(spark, load)
-    return as_report(recovered_lines(spark, load), "line_id")
+    return as_report(replay_quarantine(spark, load), "line_id")
 
 
 def engagement_dedup(spark: SparkSession, tables: str) -> DataFrame:

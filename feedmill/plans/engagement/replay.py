@@ -16,43 +16,27 @@ from feedmill.functions.text import parse_boolean, parse_integer
 from feedmill.functions.times import parse_clock_time
 from feedmill.operators.columns import with_computed
 from feedmill.operators.json_decode import decode_json
-from feedmill.plans.engagement.load import CODEC, EngagementLoad
+from feedmill.operators.quarantine import REPLAYED, replay
+from feedmill.plans.engagement.load import EngagementLoad
 from feedmill.plans.engagement.records import EPOCH_FIELD, stored_columns
 from feedmill.schemas import Field, Schema
-from feedmill.sinks.datasets import write_avro, write_parquet
-from feedmill.storage import Storage, literal_path
-from feedmill.workspace import cached
 
 
-def replay_quarantine(spark: SparkSession, load: EngagementLoad) -> None:
-    """Add the lines of the load's quarantine that can be repaired to its dataset, once.
+def replay_quarantine(spark: SparkSession, load: EngagementLoad) -> DataFrame:
+    """Add the lines of the load's quarantine that can be repaired to its dataset, once, and leave it the others.
 
-    The new Avro files are finished in a hidden folder of the dataset and then moved in. A replay
-    that stopped goes on from there, and a second one finds nothing left to move. The next full
-    load replaces the dataset and its quarantine, and with them all that a replay left.
+    The result has the recovered lines, each with the record that it became. The next full load replaces
+    the dataset and its quarantine, and with them all that a replay added.
     """
-    storage = Storage(spark, load.output)
-    finished = f"{load.output}/_replay"
-    if not storage.is_committed(finished):
-        quarantined = load.quarantined(spark)
-        with cached(repair_lines(quarantined, load.schema, load.zone)) as repaired:
-            write_parquet(repaired.where("NOT is_recovered").select(*quarantined.columns), _unrecovered_path(load))
-            recovered = repaired.where("is_recovered")
-            write_parquet(recovered.select(*quarantined.columns, *stored_columns(load.schema)), _recovered_path(load))
-            write_avro(recovered.select(stored_columns(load.schema)), finished, load.schema, CODEC)
-    for name in storage.names(finished):
-        if name.endswith(".avro"):
-            storage.rename(f"{finished}/{name}", f"{load.output}/{name}")
-
-
-def recovered_lines(spark: SparkSession, load: EngagementLoad) -> DataFrame:
-    """After a replay, the lines that it recovered, each with the record that it became."""
-    return spark.read.parquet(literal_path(_recovered_path(load)))
-
-
-def still_quarantined(spark: SparkSession, load: EngagementLoad) -> DataFrame:
-    """After a replay, the lines that it couldn't repair."""
-    return spark.read.parquet(literal_path(_unrecovered_path(load)))
+    dataset, stored = load.dataset(spark), stored_columns(load.schema)
+    recovered = replay(
+        spark,
+        load.quarantine_path,
+        dataset,
+        repair=lambda lines: repair_lines(lines, load.schema, load.zone),
+        store=lambda lines: dataset.addition(REPLAYED).write(lines.select(stored), keep_earlier=True),
+    )
+    return recovered.select("*", *stored).drop("record", "event_time")
 
 
 def repair_lines(quarantined: DataFrame, schema: Schema, zone: str = "UTC") -> DataFrame:
@@ -81,14 +65,6 @@ def repair_lines(quarantined: DataFrame, schema: Schema, zone: str = "UTC") -> D
     return judged.withColumnsRenamed({"first_bad_fields": "bad_fields", "repaired": "record"})
 
 
-def _recovered_path(load: EngagementLoad) -> str:
-    return f"{load.quarantine}/_replay/recovered"
-
-
-def _unrecovered_path(load: EngagementLoad) -> str:
-    return f"{load.quarantine}/_replay/unrecovered"
-
-
 def _if_written_as(kind: str, value: str) -> Column:
     return F.expr(json_values.typed(Field("value", kind), value))
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.operators.merged_table import MergedTable, combine
-from feedmill.operators.seen_keys import SeenKeys
-from feedmill.workspace import cached
 
 _RULES = {
     "record_count": "sum",
@@ -20,11 +18,14 @@ _RULES = {
 
 
 class FanTotals:
-    """One stored row per fan. A record of the fan and race pairs seen so far keeps ``race_count`` exact."""
+    """The totals of each fan.
+
+    They are stored race by race and added up when read. That keeps ``race_count`` exact although a merge
+    never looks at what earlier batches brought.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = MergedTable(spark, f"{folder}/totals", ["fan_id"], _RULES)
-        self._races = SeenKeys(spark, f"{folder}/races", ["fan_id", "race_id"])
+        self._totals = MergedTable(spark, f"{folder}/totals", ["fan_id", "race_id"], {**_RULES, "race_count": "max"})
 
     def merge(self, batch_id: str | int, records: DataFrame) -> None:
         """Insert new fans and update known ones. A batch that was merged before counts nothing twice."""
@@ -32,21 +33,16 @@ class FanTotals:
             "fan_id",
             "race_id",
             "1 AS record_count",
-            "0 AS race_count",
+            "1 AS race_count",
             "seconds_watched",
             "int(prediction_clicked) AS prediction_clicks",
             "int(merchandising_clicked) AS merchandising_clicks",
             "event_time AS first_seen",
             "struct(event_time, line_id, country) AS latest",
         )
-        with (
-            cached(combine(contributions, ["fan_id", "race_id"], _RULES)) as by_race,
-            self._races.first_seen(batch_id, by_race.select("fan_id", "race_id")) as new_races,
-        ):
-            one_more_race = new_races.selectExpr("fan_id", "1L AS race_count")
-            self._totals.merge(batch_id, by_race.unionByName(one_more_race, allowMissingColumns=True))
+        self._totals.merge(batch_id, contributions)
 
     def read(self) -> DataFrame:
-        return self._totals.read().selectExpr(
+        return combine(self._totals.read(), ["fan_id"], _RULES).selectExpr(
             "* EXCEPT (latest)", "latest.event_time AS last_seen", "latest.country AS last_country"
         )

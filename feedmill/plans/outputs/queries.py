@@ -1,4 +1,4 @@
-"""The checks of stored outputs, run on the tables ``output_files`` and ``notifications``."""
+"""The checks of stored outputs, run on the tables ``output_files``, ``notifications`` and its archive."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.messages import read_messages
 from feedmill.plans.outputs import announcements, listing
+from feedmill.plans.outputs.offsets import offset_gaps
+from feedmill.plans.outputs.retention import removable_files
 from feedmill.sinks.topics import FolderTopics
 from feedmill.sources.tables import read_spread, read_table
 from feedmill.workspace import cut_lineage, run_folder
@@ -49,6 +51,16 @@ def codec_size_report(spark: SparkSession, tables: str) -> DataFrame:
     return listing.codec_sizes(_files(spark, tables))
 
 
+def output_retention_plan(spark: SparkSession, tables: str, cutoff: datetime = datetime(2024, 4, 22)) -> DataFrame:
+    """The files of earlier runs that can be removed, which never include a folder's newest complete output."""
+    return removable_files(_files(spark, tables), cutoff)
+
+
+def notification_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The runs of offsets that are missing from each archived topic partition, which are lost messages."""
+    return offset_gaps(read_table(spark, tables, "notification_archive"))
+
+
 def _files(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "output_files")
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from feedmill.formats import ALL_TARGETS, Target
 from feedmill.plans.quakes.convert import conversion_rules, typed_lines
 from feedmill.plans.quakes.samples import SAMPLE_PERCENTS, sample_ticket
-from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.datasets import dataset_writer
 from feedmill.sources.datasets import read_dataset
 from feedmill.storage import Storage, require_path
@@ -41,23 +40,26 @@ def benchmark_codecs(
     """Write time, read time and stored size of every target at every sample size.
 
     All targets store the same rows: the records that Avro's rules accept, parsed beforehand so that
-    only encoding and decoding are timed. The trials run one after another, so that none slows
-    another down. Each time includes the fixed cost of a Spark job, so only samples of millions of
+    only encoding and decoding are timed. Each format stores them in the types of its own conversion.
+    The trials run one after another, so that none slows another down.
+    Each time includes the fixed cost of a Spark job, so only samples of millions of
     rows tell the codecs' speeds apart. ``size_ratio`` compares with the largest output of the same
     sample, and the three ranks give 1 to its smallest and fastest.
     """
-    spark, rules = lines.sparkSession, conversion_rules()["avro"]
-    storage = Storage(spark, require_path(work_folder, "work folder"))
-    usable = typed_lines(lines).where(~rules.line_fails() & ~F.col("is_header"))
-    records = cut_lineage(usable.select(*rules.stored_columns(), F.expr(f"{sample_ticket(seed)} AS ticket")).dropna())
+    spark, rules = lines.sparkSession, conversion_rules()
+    storage, work_folder = Storage(spark), require_path(work_folder, "work folder")
+    is_complete = " AND ".join(f"parsed.{field.name} IS NOT NULL" for field in rules["avro"].schema.members)
+    usable = typed_lines(lines).where(f"NOT is_header AND {is_complete}")
+    stored = (F.struct(*rule.stored_columns()).alias(file_format) for file_format, rule in rules.items())
+    records = cut_lineage(usable.select(*stored, F.expr(f"{sample_ticket(seed)} AS ticket")))
 
     def trial(sample: DataFrame, target: Target) -> tuple[float, float, int]:
         with storage.staging_folder(work_folder) as folder:
-            path = f"{folder}/sample{target.suffix}"
+            path, schema = f"{folder}/sample{target.suffix}", rules[target.file_format].schema
             started = time.perf_counter()
-            dataset_writer(sample, target, QUAKE).save(path)
+            dataset_writer(sample.select(f"{target.file_format}.*"), target, schema).save(path)
             written = time.perf_counter()
-            read_dataset(spark, path, QUAKE, target.file_format).write.save(format="noop", mode="append")
+            read_dataset(spark, path, schema, target.file_format).write.save(format="noop", mode="append")
             return written - started, time.perf_counter() - written, storage.size(path)
 
     measurements, record_count = [], records.count()

@@ -23,10 +23,10 @@ _RULES = {"winner": "max", "report_count": "sum"}
 
 
 class QuakeCatalog:
-    """The stored catalogue. A batch rewrites only the years that its quakes fall in."""
+    """The stored catalogue. A batch costs only what it holds."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _QUAKE, _RULES, period=F.year(utc_date(F.col("event_time"))))
+        self._table = MergedTable(spark, path, _QUAKE, _RULES)
 
     def merge(self, batch_id: str | int, reports: DataFrame) -> None:
         """Insert new quakes and update revised ones. A batch that was merged before changes nothing."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.formats import CODECS
 from feedmill.functions.times import utc_wall_clock
 from feedmill.plans.quakes.convert import Conversion
 from feedmill.sources.datasets import SOURCE_PATH, list_files
@@ -13,8 +14,8 @@ from feedmill.sources.datasets import SOURCE_PATH, list_files
 def describe_outputs(conversion: Conversion) -> DataFrame:
     """The conversion's report with each dataset's rows, latitude checksum and size; null where it failed."""
     spark = conversion.report.sparkSession
-    files = list_files(spark, [path for paths in conversion.paths.values() for path in paths])
-    for file_format in conversion.paths:
+    files = list_files(spark, [path for file_format in CODECS for path in conversion.paths(file_format)])
+    for file_format in CODECS:
         per_file = conversion.read_stored(file_format).groupBy(F.expr(f"{SOURCE_PATH} AS file_path"))
         contents = per_file.agg(F.count("*").alias("rows"), F.sum("Latitude").alias("total"))
         files = files.unionByName(contents, allowMissingColumns=True)

@@ -2,32 +2,42 @@
 
 The two formats follow different rules. Avro requires every cell, keeps text as it is and rounds
 coordinates half to even. Parquet stores missing markers as nulls, but accepts neither a coordinate
-that would lose a digit nor a record longer than its header.
+that would lose a digit nor a record longer than its header. A file without records becomes an empty
+Avro dataset whatever its header, while Parquet always needs a header with all eight names.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.formats import ALL_TARGETS, Target
-from feedmill.functions.sql_text import percent_decoded, quote_name, quote_text
+from feedmill.functions.sql_text import quote_name, quote_text
 from feedmill.functions.text import MISSING_MARKERS
+from feedmill.functions.times import ISO_DATE
 from feedmill.operators.csv_scan import locate_cells
 from feedmill.operators.csv_typing import CsvRules, type_cells
 from feedmill.operators.lookup import lookup_join
+from feedmill.operators.ordering import in_sorted_stretches
 from feedmill.schemas import Field
 from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.datasets import dataset_writer
-from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
-from feedmill.sources.datasets import SOURCE_PATH, read_dataset
-from feedmill.sources.lines import Paths, land_lines
+from feedmill.sinks.named import SLOT_COLUMN, NamedDatasets, slot, staged_path
+from feedmill.sources.datasets import PathPattern, read_dataset
+from feedmill.sources.files import csv_records
+from feedmill.sources.lines import short_name
+from feedmill.sources.listing import Paths, list_inputs, require_distinct
+from feedmill.storage import Storage, literal_path
 from feedmill.workspace import cached, cut_lineage, side_by_side
 
+# Lines count as scattered if a task holds fewer than this of an average file that other tasks have lines of too.
+_FEWEST_RECORDS_PER_PIECE = 10_000
+
 
 def conversion_rules(zone: str = "UTC") -> dict[str, CsvRules]:
     """The rules of each format. Avro stores ``UTC_Date`` as an instant, read in ``zone``."""
@@ -38,37 +48,42 @@ def conversion_rules(zone: str = "UTC") -> dict[str, CsvRules]:
     }
 
 
-def typed_lines(lines: DataFrame, in_file_order: bool = False) -> DataFrame:
+def typed_lines(lines: DataFrame, first_lines: DataFrame | None = None, date_format: str = ISO_DATE) -> DataFrame:
     """Every header and record of the files in ``lines``, with its cells located and parsed."""
-    return type_cells(locate_cells(lines, QUAKE, in_file_order), QUAKE)
+    return type_cells(locate_cells(lines, QUAKE, first_lines), QUAKE, date_format=date_format)
 
 
 @dataclass(frozen=True)
 class Conversion:
     """What one run of the conversion did.
 
-    ``report`` has a row per file and target: ``file_name``, ``file_format``, ``codec``,
-    ``output_name`` and whether it was ``converted``. ``paths`` are the datasets written, by format.
+    ``report`` has a row per file and target: ``file_name``, ``file_format``, ``codec``, ``output_name``
+    and whether it was ``converted``. ``reached`` are the targets to which any file was.
     """
 
     report: DataFrame
     datasets: NamedDatasets
-    paths: dict[str, list[str]]
+    reached: Sequence[Target]
 
     def failed(self) -> DataFrame:
         return self.report.where("NOT converted").select("file_name", "file_format").distinct()
 
+    def paths(self, file_format: str) -> list[PathPattern]:
+        """Patterns for the output folder's datasets of one format, which may include those of other inputs."""
+        targets = (target for target in self.reached if target.file_format == file_format)
+        return [PathPattern(f"{literal_path(self.datasets.folder)}/*{target.suffix}") for target in targets]
+
     def read_stored(self, file_format: str) -> DataFrame:
-        """The rows of all datasets of one format, as they are stored."""
+        """The rows at :meth:`paths`, as they are stored."""
         schema = conversion_rules()[file_format].schema
-        return read_dataset(self.report.sparkSession, self.paths.get(file_format, []), schema, file_format)
+        return read_dataset(self.report.sparkSession, self.paths(file_format), schema, file_format)
 
     def read(self, file_format: str) -> DataFrame:
-        """The same rows, each with the ``file_name`` that it was converted from."""
-        stem = quote_text(r"/([^/]*)\.\w+\.\w+/[^/]+\z")
-        last_two_names = f"concat('/', substring_index({SOURCE_PATH}, '/', -2))"
-        named = self.read_stored(file_format).selectExpr(f"regexp_extract({last_two_names}, {stem}) AS file_name", "*")
-        return named.withColumn("file_name", F.expr(percent_decoded("file_name")))
+        """The rows that this run stored in one format, each with the ``file_name`` that it was converted from."""
+        stored = self.read_stored(file_format)
+        named = stored.select(self.datasets.name_of().alias("output_name"), "*")
+        own = lookup_join(named, self.report.select("output_name", "file_name"), ["output_name"], "UTC_Date")
+        return own.select("file_name", *stored.columns)
 
 
 def csv_to_avro(
@@ -89,9 +104,21 @@ def convert_files(
     output_folder: str,
     targets: Sequence[Target] = ALL_TARGETS,
     zone: str = "UTC",
+    date_format: str = ISO_DATE,
+    multi_line: bool = False,
 ) -> Conversion:
-    """Convert UTF-8 CSV files, or folders of them, as :func:`convert_lines` does."""
-    return convert_lines(land_lines(spark, csv_files), output_folder, targets, zone)
+    """Convert UTF-8 CSV files, or folders of them, as :func:`convert_lines` does but straight from the scan.
+
+    Every file gets a verdict, also one of zero bytes. A file fails if it has an unclosed quote, or a name
+    that hides it from Spark. ``date_format`` is that of the column ``Date``. No record is shuffled, unless
+    ``multi_line`` allows line breaks inside quotes.
+    """
+    inputs = list_inputs(spark, csv_files).select(short_name(F.col("file_path")).alias("file_name"), "is_hidden")
+    require_distinct(inputs, "file_name")
+    with csv_records(spark, csv_files, multi_line, short_names=True) as (records, first_lines):
+        typed = typed_lines(records, first_lines, date_format).withColumnRenamed("is_unclosed", "is_unreadable")
+        listed = inputs.withColumnRenamed("is_hidden", "is_unreadable")
+        return _convert(typed, listed, output_folder, targets, zone, may_be_scattered=multi_line)
 
 
 def convert_lines(
@@ -101,27 +128,11 @@ def convert_lines(
 
     The text is parsed once for all targets, and one Spark write serves all files of a target. A
     file that fails stops no other. It publishes nothing, and its dataset from an earlier run is
-    withdrawn, so that the folder always reflects the latest input.
+    withdrawn, so that the folder always reflects the latest input. The records of passing files are
+    regrouped only if the landing table has them so scattered that datasets would be many tiny files.
     """
-    spark, targets = lines.sparkSession, list(dict.fromkeys(targets))
-    datasets = NamedDatasets(spark, output_folder)
-    rules = {target.file_format: conversion_rules(zone)[target.file_format] for target in targets}
-    checks = (rule.line_fails().alias(f"fails_{name}") for name, rule in rules.items())
-    judged = typed_lines(lines, in_file_order=True).select("file_name", "line_no", "is_header", "parsed", *checks)
-
-    with cached(judged) as rows:
-        failures = (F.expr(f"any(fails_{name}) AS failed_{name}") for name in rules)
-        verdicts = cut_lineage(rows.groupBy("file_name").agg(F.expr("every(is_header) AS is_empty"), *failures))
-        # Should this join have to shuffle, it keeps long runs of a file's lines together.
-        records = lookup_join(rows.where("NOT is_header"), verdicts, ["file_name"], spread_by="line_no DIV 1000000")
-        written = side_by_side(
-            spark, *(partial(_publish, records, verdicts, datasets, t, rules[t.file_format]) for t in targets)
-        )
-
-    paths = {name: [] for name in rules}
-    for target, target_paths in zip(targets, written):
-        paths[target.file_format] += target_paths
-    return Conversion(_report(verdicts, targets), datasets, paths)
+    typed = typed_lines(lines).withColumn("is_unreadable", F.lit(False))
+    return _convert(typed, None, output_folder, targets, zone, may_be_scattered=True)
 
 
 def rejected_cells(lines: DataFrame) -> DataFrame:
@@ -148,25 +159,83 @@ def rejected_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _publish(
-    records: DataFrame, verdicts: DataFrame, datasets: NamedDatasets, target: Target, rules: CsvRules
-) -> list[str]:
-    """Bring one target's datasets up to date, and return the paths of those that now exist."""
-    failed = f"failed_{target.file_format}"
-    name = F.expr(f"concat(file_name, '{target.suffix}') AS {NAME_COLUMN}")
-    stored = records.where(f"NOT {failed}").select(*rules.stored_columns(), name)
-    paths = datasets.write(dataset_writer(stored, target, rules.schema))
-
-    unwritten = verdicts.where(f"{failed} OR is_empty").select(name, failed).collect()
-    datasets.withdraw(output for output, has_failed in unwritten if has_failed)
-    no_rows = dataset_writer(stored.drop(NAME_COLUMN).limit(0), target, rules.schema)
-    return paths + datasets.write_empty(no_rows, [output for output, has_failed in unwritten if not has_failed])
+def _convert(
+    typed: DataFrame,
+    listed: DataFrame | None,
+    output_folder: str,
+    targets: Sequence[Target],
+    zone: str,
+    may_be_scattered: bool,
+) -> Conversion:
+    spark, targets = typed.sparkSession, list(dict.fromkeys(targets))
+    datasets = NamedDatasets(spark, output_folder)
+    rules = {target.file_format: conversion_rules(zone)[target.file_format] for target in targets}
+    checks = (rule.line_fails().alias(f"fails_{name}") for name, rule in rules.items())
+    judged = typed.select("file_name", "line_no", "is_header", "is_unreadable", "parsed", *checks)
+
+    with ExitStack() as held:
+        rows = held.enter_context(cached(judged))
+        verdicts = cut_lineage(_verdicts(rows, listed, list(rules)))
+        has_rows = f"records > 0 AND ({' OR '.join(f'to_{name}' for name in rules)})"
+        totals = verdicts.selectExpr(
+            f"sum(if({has_rows}, records, 0)) AS records",
+            f"sum(if({has_rows}, records - (pieces - 1) * {_FEWEST_RECORDS_PER_PIECE}, 0)) < 0 AS is_scattered",
+            *(f"any(to_{name}) AS any_{name}" for name in rules),
+            *(f"any(to_{name} AND records = 0) AS empty_{name}" for name in rules),
+        ).first()
+
+        passing = verdicts.where(has_rows).select("file_name", slot(F.col("file_name")), *(f"to_{n}" for n in rules))
+        # Should this join have to shuffle, it keeps long runs of a file's lines together.
+        records = lookup_join(rows.where("NOT is_header"), passing, ["file_name"], spread_by="line_no DIV 1000000")
+        if may_be_scattered and totals.is_scattered:
+            records = held.enter_context(cached(in_sorted_stretches(records, [SLOT_COLUMN, "line_no"], totals.records)))
+
+        staging = held.enter_context(Storage(spark).staging_folder(datasets.folder))
+        reached, writes = [target for target in targets if totals[f"any_{target.file_format}"]], []
+        for name, rule in rules.items():
+            stored = records.where(f"to_{name}").select(*rule.stored_columns(), SLOT_COLUMN)
+            for target in (target for target in reached if target.file_format == name):
+                writer = dataset_writer(stored, target, rule.schema).partitionBy(SLOT_COLUMN)
+                writes.append(partial(writer.save, f"{staging}/rows{target.suffix}"))
+                if totals[f"empty_{name}"]:
+                    writer = dataset_writer(stored.drop(SLOT_COLUMN).limit(0), target, rule.schema)
+                    writes.append(partial(writer.save, f"{staging}/empty{target.suffix}"))
+        side_by_side(spark, *writes)
+
+        report = _report(verdicts, targets)
+        datasets.publish(_finished_datasets(report, staging))
+    return Conversion(report.drop("records"), datasets, reached)
+
+
+def _verdicts(rows: DataFrame, listed: DataFrame | None, formats: Sequence[str]) -> DataFrame:
+    """Per file its ``records``, the ``pieces`` that tasks hold of it, and whether it converts ``to_`` each format."""
+    facts = rows.drop("parsed").withColumn("task", F.spark_partition_id())
+    if listed is not None:
+        facts = facts.unionByName(listed, allowMissingColumns=True)
+    flags = [F.bool_or(flag).alias(flag) for flag in ("is_header", "is_unreadable", *(f"fails_{n}" for n in formats))]
+    files = facts.groupBy("file_name").agg(
+        F.expr("count_if(NOT is_header) AS records"), F.expr("approx_count_distinct(task, 0.2) AS pieces"), *flags
+    )
+    passes = {"avro": "records = 0 OR NOT fails_avro", "parquet": "is_header IS TRUE AND NOT fails_parquet"}
+    verdicts = (f"NOT is_unreadable AND ({passes[name]}) AS to_{name}" for name in formats)
+    return files.selectExpr("file_name", "records", "pieces", *verdicts)
 
 
 def _report(verdicts: DataFrame, targets: Sequence[Target]) -> DataFrame:
     outputs = (
         f"""struct('{target.file_format}' AS file_format, '{target.codec}' AS codec,
-            concat(file_name, '{target.suffix}') AS output_name, NOT failed_{target.file_format} AS converted)"""
+            concat(file_name, '{target.suffix}') AS output_name, to_{target.file_format} AS converted)"""
         for target in targets
     )
-    return verdicts.selectExpr("file_name", f"inline(array({', '.join(outputs)}))")
+    return verdicts.selectExpr("file_name", f"inline(array({', '.join(outputs)}))", "records")
+
+
+def _finished_datasets(report: DataFrame, staging: str) -> DataFrame:
+    def folder(kind: str) -> Column:
+        return F.concat_ws(".", F.lit(f"{staging}/{kind}"), "codec", "file_format")
+
+    return report.select(
+        "output_name",
+        F.when(F.col("converted"), staged_path(folder("rows"), F.col("file_name"))).alias("staged"),
+        F.when(F.expr("converted AND records = 0"), folder("empty")).alias("template"),
+    )

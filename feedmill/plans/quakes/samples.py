@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.draws import draw_below
 from feedmill.operators.csv_scan import csv_headers
 from feedmill.operators.lookup import lookup_join
-from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
+from feedmill.sinks.named import SLOT_COLUMN, NamedDatasets, slot
 from feedmill.workspace import cached, cut_lineage
 
 # The sample sizes at which codecs are compared, beside the whole file.
@@ -53,9 +53,9 @@ def write_samples(
         heads = parts.distinct().join(headers.selectExpr("file_name", "header_line AS line").hint("merge"), "file_name")
         laid_out = (
             records.unionByName(heads, allowMissingColumns=True)
-            .withColumn(NAME_COLUMN, F.expr(_SAMPLE_NAME))
+            .select("*", slot(F.expr(_SAMPLE_NAME)))
             .repartitionById(tasks, "task")
-            .sortWithinPartitions(NAME_COLUMN, F.asc_nulls_first("line_no"))
+            .sortWithinPartitions(SLOT_COLUMN, F.asc_nulls_first("line_no"))
         )
-        datasets.write(laid_out.select(NAME_COLUMN, "line").write.format("text"), plain_files=True)
+        datasets.write_texts(laid_out.select(SLOT_COLUMN, "line").write, first_parts.selectExpr(_SAMPLE_NAME).distinct())
     return drawn.selectExpr("sample_percent", "line_id", "file_name", f"{_SAMPLE_NAME} AS sample_name", "line")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.formats import Target
@@ -12,11 +12,10 @@ from feedmill.functions.times import parse_feed_time, utc_date
 from feedmill.operators.lookup import lookup_join
 from feedmill.schemas import Field, Schema
 from feedmill.schemas.telemetry import VEHICLE
-from feedmill.sinks.datasets import dataset_writer
-from feedmill.sinks.named import NamedDatasets
+from feedmill.sinks.datasets import dataset_writer, replace_folder
 from feedmill.sources.datasets import read_avro, read_parquet
-from feedmill.sources.lines import Paths
-from feedmill.storage import Storage, require_path
+from feedmill.sources.listing import Paths, as_list
+from feedmill.storage import Storage, require_own_name
 from feedmill.workspace import cut_lineage
 
 UNKNOWN_DAY = "unknown"
@@ -25,37 +24,39 @@ UNKNOWN_DAY = "unknown"
 def compact_vehicle_files(
     spark: SparkSession, avro_datasets: Paths, output: str, target_file_bytes: int = 256 << 20, schema: Schema = VEHICLE
 ) -> None:
-    """Write all records of ``avro_datasets`` to ``output``, partitioned by the UTC ``event_day`` of their time.
+    """Write all records in the files or folders ``avro_datasets`` to ``output``, by their UTC ``event_day``.
 
     A day gets as many files as it needs for none to exceed ``target_file_bytes``, going by the size
     of a record in the source, and each file has a task of its own. The source is only read. The
     result is built in a hidden folder, and takes the place of ``output`` once its row count per day
     equals the source's.
     """
-    parent, _, name = require_path(output).rpartition("/")
-    datasets, storage = NamedDatasets(spark, parent or "."), Storage(spark, output)
+    storage = Storage(spark)
+    output = storage.qualified(require_own_name(output))
     day = F.coalesce(utc_date(parse_feed_time(F.col("Timestamp"))).cast("string"), F.lit(UNKNOWN_DAY))
     records = read_avro(spark, avro_datasets, schema).select(*(f.name for f in schema.members), day.alias("event_day"))
 
     days = cut_lineage(records.groupBy("event_day").agg(F.count("*").alias("day_rows")))
-    row_count, day_count = days.selectExpr("coalesce(sum(day_rows), 0)", "count(*)").first()
-    sources = [avro_datasets] if isinstance(avro_datasets, str) else avro_datasets
-    source_bytes = sum(Storage(spark, source).size(source) for source in sources)
+    row_count = days.selectExpr("coalesce(sum(day_rows), 0)").first()[0]
+    source_bytes = sum(map(storage.size, as_list(avro_datasets)))
     rows_per_file = max(1, target_file_bytes * row_count // max(source_bytes, 1))
-    tasks = max(math.ceil(row_count / rows_per_file), min(day_count, spark.sparkContext.defaultParallelism), 1)
+    # This window holds one row per calendar day.
+    days = days.withColumn("files", F.ceil(F.col("day_rows") / rows_per_file))
+    days = cut_lineage(days.withColumn("files_so_far", F.sum("files").over(Window.orderBy("event_day"))))
+    tasks = days.selectExpr("coalesce(sum(files), 1)").first()[0]
 
     # A scan numbers its rows the same way on a retry, and so deals out even identical records evenly.
     numbered = records.withColumn("serial", F.monotonically_increasing_id())
-    file_no = F.expr(f"pmod(xxhash64(serial), ceil(day_rows / {rows_per_file}))")
-    laid_out = lookup_join(numbered, days, ["event_day"], spread_by="serial").repartition(tasks, "event_day", file_no)
+    file_no = F.expr("int(files_so_far - files + pmod(xxhash64(serial), files))")
+    laid_out = lookup_join(numbered, days, ["event_day"], spread_by="serial").repartitionById(tasks, file_no)
 
-    with storage.staging_folder(datasets.folder) as staging:
+    with storage.staging_folder(posixpath.dirname(output)) as staging:
         writer = dataset_writer(laid_out.select(*records.columns), Target("parquet", "SNAPPY"))
         writer.option("maxRecordsPerFile", rows_per_file).save(f"{staging}/rows", partitionBy="event_day")
         written = read_compacted(spark, f"{staging}/rows", schema).groupBy("event_day").count()
         if mismatch := days.join(written, "event_day", "full").where("day_rows IS DISTINCT FROM count").first():
             raise RuntimeError(f"The compacted rows of {mismatch.event_day} don't add up; nothing was published.")
-        datasets.publish({name: f"{staging}/rows"})
+        replace_folder(storage, f"{staging}/rows", output)
 
 
 def read_compacted(spark: SparkSession, path: str, schema: Schema = VEHICLE) -> DataFrame:

@@ -19,6 +19,22 @@ IDENTITY = ("Vehicle_ID", "Timestamp")
 ERROR_CODE = "Diagnostic_Data.Error_Code"
 WEAR_MAP = "Diagnostic_Data.Component_Wear_Indicators"
 
+# The main values of a line, by the names that reports give them.
+MAIN_VALUES = {
+    "vehicle_id": "Vehicle_ID",
+    "timestamp_text": "Timestamp",
+    "latitude": "GPS_Coordinates.Latitude",
+    "longitude": "GPS_Coordinates.Longitude",
+    "engine_rpm": "Engine_RPM",
+    "odometer_km": "Odometer_km",
+    "error_code": ERROR_CODE,
+    "engine_temp_c": "Diagnostic_Data.Component_Temperatures_C.Engine",
+    "wear_count": WEAR_MAP,
+    "implement_id": "Implement.Implement_ID",
+    "flow_rate_l_min": "Implement.Flow_Rate_L_min",
+    "nitrogen_ppm": "Implement.Soil_Sensor_Data.Soil_Nutrient_Levels.Nitrogen_ppm",
+}
+
 _IDENTITY_COLUMNS = ("Vehicle_ID AS vehicle_id", "Timestamp AS timestamp_text")
 
 
@@ -50,6 +66,13 @@ def sound_records(lines: DataFrame, *paths: str, also: tuple[Field, ...] = ()) -
     return judged.where("reason IS NULL").selectExpr(*carried, "record.*")
 
 
+def main_values(judged: DataFrame, *carried: str) -> DataFrame:
+    """The ``carried`` columns and the :data:`MAIN_VALUES` of each ``record``, null where it has none."""
+    values = {name: f"record.{path}" for name, path in MAIN_VALUES.items()}
+    values["wear_count"] = f"array_size(map_keys({values['wear_count']}))"
+    return judged.selectExpr(*carried, *(f"{value} AS {name}" for name, value in values.items()))
+
+
 def vehicle_rows(lines: DataFrame) -> DataFrame:
     """All vehicle fields of each sound line as flat columns, traceable by ``line_id``."""
     readings = [field.name for field in FLAT_READINGS]

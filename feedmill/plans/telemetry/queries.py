@@ -14,7 +14,9 @@ from feedmill.operators.ordering import arrival_batches
 from feedmill.operators.schema_proposal import propose_schema
 from feedmill.plans.telemetry import agronomy, evolution, export, fleet, lines, quality, synthetic
 from feedmill.plans.telemetry.engine_model import score_check_engine
+from feedmill.plans.telemetry.replay import replay_quarantine
 from feedmill.plans.telemetry.split import TelemetrySplit
+from feedmill.plans.telemetry.strict import strict_outcomes
 from feedmill.schemas import Schema, record, to_avro
 from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE
 from feedmill.sinks.datasets import store_table
@@ -49,6 +51,20 @@ def telemetry_rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     return rejected.select("line_id", "file_name", "reason", "line")
 
 
+def telemetry_strict_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Read each file strictly: the typed lines of those that are sound, and the first bad line of the others."""
+    outcomes = strict_outcomes(_lines(spark, tables), TELEMETRY_LINE.pick(*lines.MAIN_VALUES.values()))
+    return lines.main_values(outcomes, "line_id", "file_name", "line_no", "reason")
+
+
+def telemetry_quarantine_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Split all lines, setting bad ones aside, replay those whose numbers came as text, and return them."""
+    split = TelemetrySplit(run_folder(spark, "telemetry-replay"))
+    split.write(_lines(spark, tables), whole_files=False)
+    recovered = lines.main_values(replay_quarantine(spark, split), "line_id", "file_name", "reason")
+    return recovered.drop("longitude", "wear_count")
+
+
 def telemetry_vehicle_rows(spark: SparkSession, tables: str) -> DataFrame:
     """All typed vehicle fields of every sound line."""
     return lines.vehicle_rows(_lines(spark, tables))

@@ -5,20 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.formats import Target
 from feedmill.functions.times import as_utc
 from feedmill.messages import IMPLEMENT_TOPIC, VEHICLE_TOPIC, file_messages
 from feedmill.operators.lookup import lookup_join
 from feedmill.plans.telemetry.lines import IDENTITY, judge_lines
 from feedmill.schemas import Schema
 from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE, VEHICLE
-from feedmill.sinks.datasets import write_avro, write_parquet
-from feedmill.sinks.named import number_shards
+from feedmill.sinks.datasets import write_parquet
+from feedmill.sinks.shards import ShardedDataset
 from feedmill.sinks.topics import TopicSink
-from feedmill.sources.datasets import list_files, read_avro, read_parquet
-from feedmill.sources.lines import Paths, read_lines
+from feedmill.sources.lines import read_lines
+from feedmill.sources.listing import Paths
 from feedmill.storage import literal_path, require_path
 from feedmill.workspace import cached, cut_lineage, side_by_side
 
@@ -35,19 +37,20 @@ def run_stamp(clock: datetime | None = None) -> str:
 class TelemetrySplit:
     """One run of the split: its outputs under ``folder``, and how they are written.
 
+    Both outputs are numbered shards, ``<path>-NNNNN-of-MMMMM``, as the audits of a storage listing expect.
+
     stamp:            ends the name of all three outputs; by default the current time.
     vehicle_schema:   the stored vehicle record. Fields named like the built-in ones keep their
                       defaults and coercions, which an Avro document can't state.
     keyed_implements: whether implement rows also carry ``Vehicle_ID`` and ``Timestamp``.
-    numbered_shards:  whether the files are renamed to ``<dataset>-NNNNN-of-MMMMM``, as the audits of
-                      a storage listing expect. On an object store, that copies them.
+    batch:            if given, the label under which this run is added to the outputs, once.
     """
 
     folder: str
     stamp: str = field(default_factory=run_stamp)
     vehicle_schema: Schema = VEHICLE
     keyed_implements: bool = False
-    numbered_shards: bool = False
+    batch: str | None = None
     vehicle_topic: str = VEHICLE_TOPIC
     implement_topic: str = IMPLEMENT_TOPIC
 
@@ -64,7 +67,19 @@ class TelemetrySplit:
 
     @property
     def quarantine_path(self) -> str:
-        return f"{self.folder}/quarantine/telemetry_{self.stamp}"
+        return f"{self.folder}/quarantine/telemetry_{self.stamp}" + (f"/{self.batch}" if self.batch else "")
+
+    @property
+    def stored_vehicle(self) -> Schema:
+        return self.vehicle_schema.without(IMPLEMENT.name).with_rules_of(VEHICLE)
+
+    def vehicle_dataset(self, spark: SparkSession) -> ShardedDataset:
+        target = Target("avro", VEHICLE_CODEC)
+        return ShardedDataset(spark, self.vehicle_path, target, self.stored_vehicle).addition(self.batch)
+
+    def implement_dataset(self, spark: SparkSession) -> ShardedDataset:
+        target, schema = Target("parquet", IMPLEMENT_CODEC), TELEMETRY_LINE.pick(*self._implement_columns())
+        return ShardedDataset(spark, self.implement_path, target, schema).addition(self.batch)
 
     def run_on_files(self, spark: SparkSession, json_files: Paths, topics: TopicSink, whole_files: bool = True) -> None:
         self.run(read_lines(spark, json_files), topics, whole_files)
@@ -80,37 +95,42 @@ class TelemetrySplit:
         With ``whole_files``, a file with a bad line reaches neither output, so that it can be sent
         again as a whole. Otherwise only the bad lines are set aside.
         """
-        schema = self._stored_vehicle()
+        judged = judge_lines(lines, vehicle_schema=self.stored_vehicle)
         # Only bad lines keep their text, which makes the cache several times smaller.
-        judged = judge_lines(lines, vehicle_schema=schema).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
-        with cached(judged):
+        with cached(judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))) as judged:
             bad, sound = judged.where("reason IS NOT NULL").drop("record"), judged.where("reason IS NULL")
             write_parquet(bad, self.quarantine_path)
             if whole_files:
                 failed = cut_lineage(bad.select("file_name").distinct())
                 sound = lookup_join(sound, failed, ["file_name"], spread_by="record.Timestamp", how="left_anti")
-            records = sound.select("record.*")
-            implements = records.where("Implement IS NOT NULL").select(*self._implement_columns())
-            side_by_side(
-                lines.sparkSession,
-                lambda: write_avro(records.drop(IMPLEMENT.name), self.vehicle_path, schema, VEHICLE_CODEC),
-                lambda: write_parquet(implements, self.implement_path, IMPLEMENT_CODEC),
-            )
-        if self.numbered_shards:
-            number_shards(lines.sparkSession, self.vehicle_path)
-            number_shards(lines.sparkSession, self.implement_path)
+            self.store(sound.select("record.*"))
+
+    def store(self, records: DataFrame, addition: str | None = None) -> None:
+        """Write typed records to both outputs, or add them once under the label ``addition``.
+
+        What was added may have been announced, and so is never written a second time.
+        """
+        spark, is_added = records.sparkSession, bool(addition or self.batch)
+        implements = records.where("Implement IS NOT NULL").select(*self._implement_columns())
+        side_by_side(
+            spark,
+            lambda: self.vehicle_dataset(spark).addition(addition).write(records.drop(IMPLEMENT.name), is_added),
+            lambda: self.implement_dataset(spark).addition(addition).write(implements, is_added),
+        )
 
     def announce(self, spark: SparkSession, topics: TopicSink) -> None:
-        """Send one ``file_generated`` message per written file to its branch's topic."""
-        vehicles = list_files(spark, self.vehicle_path).withColumn("topic", F.lit(self.vehicle_topic))
-        implements = list_files(spark, self.implement_path).withColumn("topic", F.lit(self.implement_topic))
-        topics.send(file_messages(vehicles.union(implements).hint("rebalance")), delivery=self.vehicle_path)
+        """Send one ``file_generated`` message per shard to its branch's topic."""
+        vehicles, implements = self.vehicle_dataset(spark), self.implement_dataset(spark)
+        branches = ((vehicles, self.vehicle_topic), (implements, self.implement_topic))
+        files = [{"file_path": path, "topic": topic} for dataset, topic in branches for path in dataset.files()]
+        messages = file_messages(spark.createDataFrame(pa.Table.from_pylist(files)).coalesce(1))
+        topics.send(messages, delivery=vehicles.path)
 
     def vehicles(self, spark: SparkSession) -> DataFrame:
-        return read_avro(spark, self.vehicle_path, self._stored_vehicle())
+        return self.vehicle_dataset(spark).read()
 
     def implements(self, spark: SparkSession) -> DataFrame:
-        return read_parquet(spark, self.implement_path, TELEMETRY_LINE.pick(*self._implement_columns()))
+        return self.implement_dataset(spark).read()
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(literal_path(self.quarantine_path))
@@ -143,8 +163,5 @@ class TelemetrySplit:
         )
         return vehicles.unionByName(implements, allowMissingColumns=True)
 
-    def _stored_vehicle(self) -> Schema:
-        return self.vehicle_schema.without(IMPLEMENT.name).with_rules_of(VEHICLE)
-
     def _implement_columns(self) -> tuple[str, ...]:
         return (*IDENTITY, IMPLEMENT.name) if self.keyed_implements else (IMPLEMENT.name,)

@@ -27,7 +27,7 @@ _ELEMENT_KEYS = {"map": "values", "array": "items"}
 
 def read_avro_schema(spark: SparkSession, path: str) -> Schema:
     """Load an ``.avsc`` file from any file system that Spark can read."""
-    return from_avro(Storage(spark, path).read_marker(path))
+    return from_avro(Storage(spark).read_marker(path))
 
 
 def from_avro(document: str | dict) -> Schema:

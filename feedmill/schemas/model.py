@@ -60,6 +60,7 @@ class Field:
     precision:     a decimal's digits.
     scale:         a decimal's digits after the point, or a timestamp's digits of a second.
     lenient:       a number may come as text or as a boolean, and an integer with a fraction.
+    from_text:     a number may come as the text of any number that the field would take.
     blank_is_null: ``{}``, ``[]``, ``""``, ``false`` and ``0`` all mean null.
     nominal:       the usual values, as a :class:`Span` or a tuple of choices.
     symbols:       the only values that an enumerated string may have.
@@ -74,6 +75,7 @@ class Field:
     precision: int = 0
     scale: int = 0
     lenient: bool = False
+    from_text: bool = False
     blank_is_null: bool = False
     nominal: Span | tuple | None = None
     symbols: tuple[str, ...] = ()

@@ -8,12 +8,17 @@ finished beside it first, and the earlier content is then kept under ``_supersed
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill.formats import AVRO_SOURCE, Target
+from feedmill.functions.sql_text import quote_name
 from feedmill.schemas import Schema, to_avro
-from feedmill.storage import Storage, literal_path, require_path
+from feedmill.session import preferred_setting
+from feedmill.storage import Storage, literal_path, put_in_place, require_own_name, superseded_folder
 
 # Jobs that resume tell a finished write by its _SUCCESS file, which a cluster may have switched off.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -54,15 +59,29 @@ def write_lines(lines: DataFrame, path: str) -> None:
     _replace(lines.sparkSession, lines.select("line").write.format("text"), path)
 
 
+@contextmanager
+def with_times_of_day(rows: DataFrame, schema: Schema) -> Iterator[DataFrame]:
+    """``rows`` for a Parquet write within the block that types the times of ``schema`` as such, not as integers."""
+    times = {
+        field.name: F.expr(f"TIME '00:00:00' + INTERVAL 1 MILLISECOND * {quote_name(field.name)}")
+        for field in schema.members
+        if field.kind == "time"
+    }
+    with preferred_setting(rows.sparkSession, "spark.sql.timeType.enabled", "true"):
+        yield rows.withColumns(times)
+
+
+def replace_folder(storage: Storage, finished: str, path: str) -> None:
+    """Make the ``finished`` folder the one at ``path``, and keep what was there under ``_superseded`` beside it."""
+    parent, name = posixpath.split(storage.qualified(path))
+    put_in_place(storage, finished, path, f"{superseded_folder(parent)}/{name}")
+
+
 def _replace(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    if posixpath.basename(posixpath.normpath(require_path(path))) in (".", ".."):
-        raise ValueError(f"A dataset needs a folder of its own, not {path!r}.")
-    storage = Storage(spark, path)
+    path, storage = require_own_name(path), Storage(spark)
     if not storage.exists(path):
         writer.save(path)
         return
-    parent, name = posixpath.split(storage.qualified(path))
-    with storage.staging_folder(parent) as staging:
+    with storage.staging_folder(posixpath.dirname(storage.qualified(path))) as staging:
         writer.save(f"{staging}/rows")
-        storage.set_aside(parent, [name])
-        storage.rename(f"{staging}/rows", path)
+        replace_folder(storage, f"{staging}/rows", path)

@@ -1,26 +1,25 @@
 """Many datasets, each under its own exact name, from a single Spark write.
 
 A write per dataset would start a job per input file. Instead, one partitioned write fills a hidden
-staging folder, and each finished partition is then renamed into place. A reader never sees half of
-a dataset, and a write that fails leaves the earlier ones untouched.
+staging folder, and tasks then rename each finished partition into place. The names stay in a
+DataFrame all along. A reader never sees half of a dataset, and one that can't be put in place
+leaves the earlier one where it was.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
-from collections.abc import Iterable, Mapping
-from itertools import groupby
-from posixpath import basename, dirname, splitext
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.file_tasks import for_each_file
 from feedmill.functions.sql_text import percent_decoded
 from feedmill.sources.datasets import SOURCE_PATH
-from feedmill.storage import Storage, require_path
+from feedmill.storage import Files, Storage, put_in_place, require_path, superseded_folder
 
-NAME_COLUMN = "dataset_name"
+SLOT_COLUMN = "dataset_slot"
 
 # What can't stand in a folder's name, or would hide the folder from Spark at its start.
 _UNSAFE = re.compile(r"\A[._]|[%/\\:*?\[\]{}\x00-\x1f]")
@@ -28,6 +27,29 @@ _UNSAFE = re.compile(r"\A[._]|[%/\\:*?\[\]{}\x00-\x1f]")
 _PACKED_ENDINGS = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
+def slot(name: Column) -> Column:
+    """What the rows of a dataset are partitioned by while they are staged. Unlike a name, it needs no escaping."""
+    return F.md5(name).alias(SLOT_COLUMN)
+
+
+def staged_path(folder: Column, name: Column) -> Column:
+    """Where a write to ``folder`` that is partitioned by :func:`slot` leaves the rows of ``name``."""
+    return F.concat(folder, F.lit(f"/{SLOT_COLUMN}="), slot(name))
+
+
+def entry_name(name: str) -> str:
+    """What the dataset ``name`` is called in its folder. Names come from data, so none may lead out of it."""
+    if not name:
+        raise ValueError("A dataset needs a name.")
+    return _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name)
+
+
+def single_file_or_folder(files: Files, folder: str) -> str:
+    """The path of the one file in ``folder``, or of the folder if it has several."""
+    first, *others = files.entries(folder)
+    return folder if others else first.path
+
+
 class NamedDatasets:
     """The datasets in one folder.
 
@@ -36,64 +58,40 @@ class NamedDatasets:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = require_path(folder, "output folder")
-        self._storage = Storage(spark, self.folder)
-
-    def path(self, name: str) -> str:
-        """Where the dataset ``name`` lies. Names come from data, so none may lead out of the folder."""
-        if not name:
-            raise ValueError("A dataset needs a name.")
-        return f"{self.folder}/" + _UNSAFE.sub(lambda match: f"%{ord(match[0]):02X}", name)
+        self._storage = Storage(spark)
+        self.folder = self._storage.qualified(require_path(folder, "output folder")).rstrip("/")
 
     def name_of(self, file_path: str = SOURCE_PATH) -> Column:
         """The name of the dataset that the file at ``file_path`` belongs to, by default a row's own file."""
-        levels = len(re.split("/+", self._storage.qualified(self.path("any")))) - 1
-        folder_name = f"regexp_extract({file_path}, '^(?:[^/]+/+){{{levels}}}([^/]+)')"
-        return F.expr(percent_decoded(folder_name))
+        levels = len(re.split("/+", self.folder))
+        return F.expr(percent_decoded(f"regexp_extract({file_path}, '^(?:[^/]+/+){{{levels}}}([^/]+)')"))
 
-    def write(self, writer: DataFrameWriter, plain_files: bool = False) -> list[str]:
-        """Write each row to the dataset named in its ``dataset_name`` column, and return their paths.
+    def write_texts(self, writer: DataFrameWriter, names: DataFrame) -> None:
+        """Write lines that have a :func:`slot` to the datasets in the one column of ``names``.
 
-        With ``plain_files``, a dataset that one task wrote becomes a file instead of a folder of one file.
+        A dataset that one task wrote becomes a plain file instead of a folder of one file.
         """
+        name = names[names.columns[0]]
         with self._storage.staging_folder(self.folder) as staging:
-            writer.partitionBy(NAME_COLUMN).save(f"{staging}/rows")
-            finished = {}
-            for partition, files in groupby(self._storage.names(f"{staging}/rows", depth=2), key=dirname):
-                first, *others = files
-                name = unquote(partition.removeprefix(f"{NAME_COLUMN}="))
-                is_plain = plain_files and not others and not name.lower().endswith(_PACKED_ENDINGS)
-                finished[name] = f"{staging}/rows/{first if is_plain else partition}"
-            return self.publish(finished)
-
-    def write_empty(self, writer: DataFrameWriter, names: list[str]) -> list[str]:
-        """Give each of ``names`` the schema-only file that ``writer`` makes of no rows."""
-        if not names:
-            return []
-        with self._storage.staging_folder(self.folder) as staging:
-            writer.save(f"{staging}/empty")
-            copies = {name: f"{staging}/copy-{number}" for number, name in enumerate(names)}
-            self._storage.copy_to_all(f"{staging}/empty", copies.values())
-            return self.publish(copies)
-
-    def publish(self, finished: Mapping[str, str]) -> list[str]:
-        """Put each finished file or folder in place as the dataset of its name, and return their paths."""
-        self.withdraw(finished)
-        self._storage.rename_all({source: self.path(name) for name, source in finished.items()})
-        return [self.path(name) for name in finished]
-
-    def withdraw(self, names: Iterable[str]) -> None:
-        """Take the datasets of these names out of sight, where they exist."""
-        entries = {basename(self.path(name)) for name in names}
-        self._storage.set_aside(self.folder, entries.intersection(self._storage.names(self.folder)))
-
-
-def number_shards(spark: SparkSession, dataset: str) -> None:
-    """Rename a finished dataset's files to ``<its name>-NNNNN-of-MMMMM``, so that a listing shows if one is lost."""
-    storage = Storage(spark, dataset)
-    parts = [name for name in storage.names(dataset) if name.startswith("part-")]
-    shards = {
-        part: f"{basename(dataset)}-{number:05d}-of-{len(parts):05d}{splitext(part)[1]}"
-        for number, part in enumerate(parts)
-    }
-    storage.rename_all({f"{dataset}/{part}": f"{dataset}/{shard}" for part, shard in shards.items()})
+            writer.partitionBy(SLOT_COLUMN).text(f"{staging}/rows")
+            self.publish(names.select(name, staged_path(F.lit(f"{staging}/rows"), name)), plain_files=True)
+
+    def publish(self, datasets: DataFrame, plain_files: bool = False) -> None:
+        """Put finished folders in place. The columns of ``datasets`` are, in this order:
+
+        the name of a dataset; the folder that becomes it, or null to withdraw it; and optionally a
+        folder that is first copied there, which gives a dataset without rows its schema.
+        """
+        folder, kept = self.folder, superseded_folder(self.folder)
+
+        def publish_one(files: Files, name: str, staged: str | None, template: str | None = None) -> None:
+            for entry in files.entries(template) if template else ():
+                copy = f"{staged}/{posixpath.basename(entry.path)}"
+                files.write_bytes(copy, files.read_bytes(entry.path, 0, entry.size_bytes))
+            if staged and not any(files.entries(staged)):
+                return
+            if plain_files and not name.lower().endswith(_PACKED_ENDINGS):
+                staged = single_file_or_folder(files, staged)
+            put_in_place(files, staged, f"{folder}/{entry_name(name)}", f"{kept}/{entry_name(name)}")
+
+        for_each_file(datasets, [folder], publish_one, is_light=True)

@@ -1,22 +1,35 @@
-"""Uploading text files, byte for byte, to a bucket of an object store."""
+"""Uploading files, byte for byte, to a bucket of an object store.
+
+An object that several tasks share is a folder of numbered pieces under its name. Objects are
+finished out of sight, so an upload that fails raises and leaves no partial one. Both entry points
+read everything back, and return each ``object_name`` with its ``line_count`` and ``size_bytes``.
+"""
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.sinks.named import NAME_COLUMN, NamedDatasets
-from feedmill.sources.datasets import SOURCE_PATH, read_text
-from feedmill.sources.lines import Paths, land_lines
-from feedmill.storage import require_path
+from feedmill.file_tasks import for_each_file, map_files
+from feedmill.sinks.named import SLOT_COLUMN, NamedDatasets, entry_name, single_file_or_folder, slot, staged_path
+from feedmill.sources.listing import Paths, input_roots, list_inputs, require_distinct
+from feedmill.storage import Files, Storage, put_in_place, require_path, superseded_folder
+from feedmill.workspace import cut_lineage
+
+_PIECES = pa.schema({"name": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+_COUNTS = pa.schema({"name": pa.string(), "line_count": pa.int64(), "size_bytes": pa.int64()})
 
 
 def bucket_folder(spark: SparkSession, address: str, bucket: str) -> str:
     """The path of ``bucket`` in the store at ``address``.
 
-    An ``http`` or ``https`` address is the endpoint of an S3-compatible store, reached through
-    Hadoop's S3A connector with the session's credentials. Any other address is a folder that stands
-    in for a store, with a subfolder per bucket.
+    An ``http`` or ``https`` address is the endpoint of an S3-compatible store, reached with the
+    session's settings for Hadoop's S3A connector. Any other address is a folder that stands in for a
+    store, with a subfolder per bucket.
     """
     address, bucket = require_path(address, "store address"), require_path(bucket, "bucket name")
     if not address.startswith(("http://", "https://")):
@@ -26,29 +39,55 @@ def bucket_folder(spark: SparkSession, address: str, bucket: str) -> str:
     return f"s3a://{bucket}"
 
 
-def upload_files(spark: SparkSession, text_files: Paths, address: str, bucket: str) -> DataFrame:
-    """Upload plain UTF-8 files under their own names, as :func:`upload_lines` does. Every line gets a line feed."""
-    return upload_lines(land_lines(spark, text_files, line_separator="\n"), address, bucket)
+def upload_files(
+    spark: SparkSession, paths: Paths, address: str, bucket: str, piece_bytes: int = 4 << 30
+) -> DataFrame:
+    """Copy each file to the object that is named like its path within the input, replacing any earlier one.
+
+    Executors copy the bytes as they are, whatever a file is called or holds, and only names are shuffled.
+    A file of more than ``piece_bytes`` is stored in pieces of that size.
+    """
+    folder = NamedDatasets(spark, bucket_folder(spark, address, bucket)).folder
+    inputs, kept = list_inputs(spark, paths), superseded_folder(folder)
+    require_distinct(inputs, "relative_path")
+
+    def copy_piece(files: Files, source: str, size: int, staged: str, piece: int) -> None:
+        start, end, copy = piece * piece_bytes, min((piece + 1) * piece_bytes, size), f"{staged}/part-{piece:05d}"
+        files.write_bytes(copy, files.read_bytes(source, start, end))
+        if next(files.entries(copy)).size_bytes != end - start:
+            raise OSError(f"{source} was not stored in full.")
+
+    def publish(files: Files, name: str, staged: str) -> None:
+        if any(files.entries(staged)):
+            files.make_folder(posixpath.dirname(f"{folder}/{name}"))
+            put_in_place(files, single_file_or_folder(files, staged), f"{folder}/{name}", f"{kept}/{name}")
+
+    with Storage(spark).staging_folder(folder) as staging:
+        staged = staged_path(F.lit(staging), F.col("relative_path"))
+        piece = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0) DIV {int(piece_bytes)}))")
+        pieces = inputs.select("file_path", "size_bytes", staged, piece)
+        for_each_file(pieces, [folder, *input_roots(spark, paths)], copy_piece)
+        for_each_file(inputs.select("relative_path", staged), [folder], publish)
+    return _read_back(inputs.select("relative_path"), bucket, folder, str)
 
 
 def upload_lines(lines: DataFrame, address: str, bucket: str) -> DataFrame:
-    """Store each file's lines, unparsed and in order, as the object of its name, replacing any earlier one.
+    """Store the lines of each file of a landing table, unparsed and in order, as the object of its name."""
+    objects = NamedDatasets(lines.sparkSession, bucket_folder(lines.sparkSession, address, bucket))
+    names, order = cut_lineage(lines.select("file_name").distinct()), (SLOT_COLUMN, "line_no", "line_id")
+    in_order = lines.select("*", slot(F.col("file_name"))).repartitionByRange(*order).sortWithinPartitions(*order)
+    objects.write_texts(in_order.select(SLOT_COLUMN, "line").write, names)
+    return _read_back(names, bucket, objects.folder, entry_name)
 
-    An object that several tasks share is a folder of numbered pieces under its name. Everything
-    is then read back and counted; the result has each ``object_name`` with its ``line_count`` and
-    ``size_bytes``. An upload that fails raises, and leaves no partial object.
-    """
-    spark = lines.sparkSession
-    objects = NamedDatasets(spark, bucket_folder(spark, address, bucket))
-    order = (NAME_COLUMN, "line_no", "line_id")
-    named = lines.withColumnRenamed("file_name", NAME_COLUMN)
-    in_order = named.repartitionByRange(*order).sortWithinPartitions(*order)
-    paths = objects.write(in_order.select(NAME_COLUMN, "line").write.format("text"), plain_files=True)
-
-    pieces = read_text(spark, paths).groupBy("_metadata").count().selectExpr(
-        f"{SOURCE_PATH} AS path", "_metadata.file_size", "count"
-    )
-    stored = pieces.groupBy(objects.name_of("path").alias(NAME_COLUMN)).agg(
-        F.sum("count").alias("line_count"), F.sum("file_size").alias("size_bytes")
+
+def _read_back(names: DataFrame, bucket: str, folder: str, stored_name: Callable[[str], str]) -> DataFrame:
+    def find_pieces(files: Files, name: str) -> Iterator[tuple]:
+        return ((name, entry.path, entry.size_bytes) for entry in files.entries(f"{folder}/{stored_name(name)}"))
+
+    def count(files: Files, name: str, path: str, size: int) -> Iterator[tuple]:
+        yield name, sum(chunk.count(b"\n") for chunk in files.read_bytes(path, 0, size)), size
+
+    counts = map_files(map_files(names, [folder], find_pieces, _PIECES, is_light=True), [folder], count, _COUNTS)
+    return counts.groupBy(F.concat(F.lit(f"{bucket}/"), "name").alias("object_name")).agg(
+        F.sum("line_count").alias("line_count"), F.sum("size_bytes").alias("size_bytes")
     )
-    return stored.select(F.concat(F.lit(f"{bucket}/"), NAME_COLUMN).alias("object_name"), "line_count", "size_bytes")

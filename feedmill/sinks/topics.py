@@ -7,23 +7,33 @@ sending, as UTF-8. ``send`` returns once every message is handed over, and raise
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from feedmill.messages import ANNOUNCEMENT_TOPICS
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
-from feedmill.storage import Storage, require_path
+from feedmill.storage import Storage, literal_path, require_path
 
 _KAFKA_SCHEME = "kafka://"
+_ON_THE_WIRE = "topic string, key binary, value binary"
+_AS_TEXT = ("topic", "cast(key AS string) AS msg_key", "cast(value AS string) AS msg_value")
 
 
 class TopicSink(Protocol):
     def send(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Hand over ``messages``. A sink that can do so stores a repeated ``delivery`` only once."""
 
+    def received(self, spark: SparkSession) -> DataFrame:
+        """The messages sent so far, at least those that announce files and datasets."""
+
+    def follow(self, spark: SparkSession, topics: Sequence[str] = ANNOUNCEMENT_TOPICS) -> DataFrame:
+        """The messages of ``topics``, from their start, as a stream."""
+
 
 def open_topics(address: str) -> TopicSink:
     """The sink at ``kafka://host:port[,host:port]``, or in the folder that any other address names."""
@@ -49,6 +59,18 @@ class KafkaTopics:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers, "kafka.acks": "all", **self.options}
         on_the_wire(messages).write.save(format="kafka", **options)
 
+    def received(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark.read, ANNOUNCEMENT_TOPICS)
+
+    def follow(self, spark: SparkSession, topics: Sequence[str] = ANNOUNCEMENT_TOPICS) -> DataFrame:
+        return self._read(spark.readStream, topics)
+
+    def _read(self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str]) -> DataFrame:
+        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "startingOffsets": "earliest", **self.options}
+        return reader.load(format="kafka", subscribe=",".join(topics), **options).selectExpr(
+            *_AS_TEXT, "partition AS partition_no", "offset AS msg_offset", "timestamp AS sent_at"
+        )
+
 
 @dataclass(frozen=True)
 class FolderTopics:
@@ -61,8 +83,9 @@ class FolderTopics:
         write_parquet(on_the_wire(messages), f"{self.folder}/delivery={name}")
 
     def received(self, spark: SparkSession) -> DataFrame:
-        """All messages sent so far, as text."""
-        paths = [self.folder] if Storage(spark, self.folder).exists(self.folder) else []
-        return read_parquet(spark, paths, "topic string, key binary, value binary, delivery string").selectExpr(
-            "topic", "cast(key AS string) AS msg_key", "cast(value AS string) AS msg_value"
-        )
+        paths = [self.folder] if Storage(spark).exists(self.folder) else []
+        return read_parquet(spark, paths, f"{_ON_THE_WIRE}, delivery string").selectExpr(*_AS_TEXT)
+
+    def follow(self, spark: SparkSession, topics: Sequence[str] = ANNOUNCEMENT_TOPICS) -> DataFrame:
+        deliveries = spark.readStream.schema(_ON_THE_WIRE).parquet(f"{literal_path(self.folder)}/delivery=*")
+        return deliveries.where(deliveries["topic"].isin(*topics)).selectExpr(*_AS_TEXT)

@@ -17,6 +17,11 @@ from feedmill.storage import literal_path
 SOURCE_PATH = percent_decoded("_metadata.file_path")
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ANY_DEPTH = {"recursiveFileLookup": True}
+
+
+class PathPattern(str):
+    """A path with wildcards. The readers here take any other path literally."""
 
 
 def read_avro(spark: SparkSession, paths: str | Sequence[str], schema: Schema, partitions: str = "") -> DataFrame:
@@ -36,7 +41,10 @@ def read_parquet(spark: SparkSession, paths: str | Sequence[str], schema: Schema
 
 
 def read_dataset(spark: SparkSession, paths: str | Sequence[str], schema: Schema, file_format: str) -> DataFrame:
-    return (read_avro if file_format == "avro" else read_parquet)(spark, paths, schema)
+    """All files of one format at or under ``paths``, whatever their folders are called."""
+    if file_format == "avro":
+        return read_avro(spark, paths, schema)
+    return _load(spark, spark.read.format("parquet").schema(schema.spark_columns()).options(**_ANY_DEPTH), paths)
 
 
 def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -46,12 +54,12 @@ def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``file_path``, ``size_bytes`` and ``modified_at`` of the data files under ``paths``, unopened."""
-    files = _load(spark, spark.read.format("binaryFile").option("recursiveFileLookup", True), paths)
+    files = _load(spark, spark.read.format("binaryFile").options(**_ANY_DEPTH), paths)
     return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, paths: str | Sequence[str]) -> DataFrame:
     """Load with one listing task per core. Spark would start one per folder, which costs more than listing it."""
-    literal = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    paths = [paths] if isinstance(paths, str) else paths
     with preferred_setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
-        return reader.load(literal)
+        return reader.load([str(path) if isinstance(path, PathPattern) else literal_path(path) for path in paths])

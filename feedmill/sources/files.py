@@ -2,19 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmill.functions.csv_cells import ends_in_quotes
+from feedmill.operators.csv_records import join_quoted_lines
 from feedmill.operators.csv_scan import scan_csv
 from feedmill.operators.json_decode import decode_json, decode_json_strictly
 from feedmill.schemas import Schema
-from feedmill.sources.lines import Paths, land_lines, read_lines
-
-
-def read_csv_cells(spark: SparkSession, paths: Paths, schema: Schema, null_markers: Sequence[str] = ()) -> DataFrame:
-    """``file_name`` and the declared cells, as text, of UTF-8 CSV files that each have their own header."""
-    return scan_csv(land_lines(spark, paths), schema, null_markers)
+from feedmill.sources.lines import NumberedLines, numbered_lines, read_lines
+from feedmill.sources.listing import Paths
+from feedmill.workspace import scratch_tables, stage_table
+
+
+@contextmanager
+def csv_records(
+    spark: SparkSession, paths: Paths, multi_line: bool = False, short_names: bool = False
+) -> Iterator[NumberedLines]:
+    """The headers and records of UTF-8 CSV files as :func:`numbered_lines`, with whether each ``is_unclosed``.
+
+    With ``multi_line``, a line break inside quotes ends no record, which costs a shuffle of the text.
+    Without it every line is a record, and one that ends inside quotes is unclosed.
+    """
+    with numbered_lines(spark, paths, short_names, "\n" if multi_line else None) as (lines, first_lines):
+        if not multi_line:
+            yield NumberedLines(lines.withColumn("is_unclosed", ends_in_quotes(F.col("line"))), first_lines)
+            return
+        with scratch_tables(spark, "csv-records") as stage:
+            records = join_quoted_lines(lines, stage)
+            yield NumberedLines(records, records.where("line_no = 1"))
+
+
+def read_csv_cells(
+    spark: SparkSession, paths: Paths, schema: Schema, null_markers: Sequence[str] = (), multi_line: bool = False
+) -> DataFrame:
+    """The full ``file_name`` and the declared cells, as text, of CSV files that each have their own header.
+
+    A record with an unclosed quote fails the job.
+    """
+    complaint = "'Unclosed quote in line ' || line_no || ' of ' || file_name"
+    with csv_records(spark, paths, multi_line) as (records, first_lines):
+        closed = records.where(f"assert_true(NOT is_unclosed, {complaint}) IS NULL")
+        return stage_table(scan_csv(closed, schema, null_markers, first_lines), "csv-cells")
 
 
 def read_json_strictly(spark: SparkSession, paths: Paths, schema: Schema) -> DataFrame:

@@ -1,63 +1,93 @@
-"""Text files as tables of lines, the shape in which every job takes raw input."""
+"""Text files as tables of lines, the shape in which every job takes raw input.
+
+Folders are read at any depth. Spark's readers skip names that start with ``_`` or a dot, and a file
+of zero bytes has no lines; :func:`feedmill.sources.listing.list_inputs` shows both kinds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.lookup import lookup_join
+from feedmill.session import preferred_setting
 from feedmill.sources.datasets import SOURCE_PATH
+from feedmill.sources.listing import Paths, as_list, require_distinct
 from feedmill.workspace import cut_lineage, stage_table
 
-Paths = str | Sequence[str]
-
 _LINE_COLUMNS = (f"{SOURCE_PATH} AS file_name", "_metadata.file_modification_time AS received_at", "value AS line")
-# A file that Spark wrote is told from its like in other datasets only by its folder.
-_FILE_NAME = r"/((?:[^/]+/(?=part-[0-9]))?[^/]+)\z"
+# By default this follows the number of executors, and with it the places at which files are split.
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+class NumberedLines(NamedTuple):
+    """All ``lines`` of some files, and the ``first_lines`` alone, both in the shape of a landing table."""
+
+    lines: DataFrame
+    first_lines: DataFrame
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_name`` (the full path), ``received_at`` and ``line`` for every line of UTF-8 files."""
-    return spark.read.text(_as_list(paths), recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    return spark.read.text(as_list(paths), recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of the files that appear in ``folder``, as a stream shaped like :func:`read_lines`."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_LINE_COLUMNS)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+
 
+def short_name(path: Column) -> Column:
+    """A file's name without its folder. One that Spark wrote keeps it, since only that tells it from its like."""
+    name = F.substring_index(path, "/", -1)
+    return F.when(name.rlike(r"\Apart-[0-9]"), F.substring_index(path, "/", -2)).otherwise(name)
 
-def land_lines(spark: SparkSession, paths: Paths, line_separator: str | None = None) -> DataFrame:
-    """The lines of files in the shape of a landing table, for jobs to which their order matters.
 
-    The columns are ``line_id``, ``file_name`` (without its folder), ``line_no`` from 1,
-    ``received_at`` and ``line``. A large file is read in parallel splits; a line's number is its
-    place in its split plus the lines of the splits before. The lines are staged first, because
-    another scan might cut the splits elsewhere. A file of zero bytes has no lines and doesn't appear.
+@contextmanager
+def numbered_lines(
+    spark: SparkSession, paths: Paths, short_names: bool = False, line_separator: str | None = None
+) -> Iterator[NumberedLines]:
+    """The lines of files, for jobs to which their order matters, read straight from the files within the block.
+
+    The columns are ``line_id``, ``file_name``, ``line_no`` from 1, ``received_at`` and ``line``. The name is
+    the full path or, with ``short_names``, the :func:`short_name`, which no two files may then share. A
+    file's ids count up from a hash of its name, so a line has the same id whatever else is read with it.
+
+    A large file is read in parallel splits. A first scan counts their lines, and a line's number is then its
+    place in its split plus the lines of the splits before. No line is shuffled or stored for that.
     """
-    scanned = spark.read.text(_as_list(paths), lineSep=line_separator, recursiveFileLookup=True).selectExpr(
-        "monotonically_increasing_id() AS line_id", "_metadata.file_block_start AS split_start", *_LINE_COLUMNS
+    scanned = spark.read.text(as_list(paths), lineSep=line_separator, recursiveFileLookup=True).selectExpr(
+        "monotonically_increasing_id() AS serial", "_metadata.file_block_start AS split_start", *_LINE_COLUMNS
     )
-    lines = stage_table(scanned.withColumnRenamed("file_name", "path"), "landing")
-    earlier_splits = Window.partitionBy("path").orderBy("split_start")
-    splits = cut_lineage(
-        lines.groupBy("path", "split_start")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(
-            "path",
-            "split_start",
-            F.regexp_extract("path", _FILE_NAME, 1).alias("file_name"),
-            (F.sum("lines").over(earlier_splits) - F.expr("lines + first_id - 1")).alias("shift"),
+    name = short_name(F.col("file_name")) if short_names else F.col("file_name")
+    split = F.xxhash64("file_name", "split_start").alias("split")
+
+    def landed(rows: DataFrame) -> DataFrame:
+        line_id = F.shiftrightunsigned(F.xxhash64(name), 2) + F.col("line_no")
+        return rows.select(line_id.alias("line_id"), name.alias("file_name"), "line_no", "received_at", "line")
+
+    with preferred_setting(spark, _FEWEST_SPLITS, str(spark.sparkContext.defaultParallelism)):
+        splits = scanned.groupBy("file_name", "split_start", "received_at").agg(
+            F.min("serial").alias("first_serial"),
+            F.count("*").alias("lines"),
+            F.expr("min_by(if(split_start = 0, line, NULL), serial) AS line"),
         )
-    )
-    shared = splits.groupBy("file_name").agg(F.countDistinct("path").alias("paths")).where("paths > 1").first()
-    if shared:
-        raise ValueError(f"Several input files are named {shared.file_name!r}, and their outputs would collide.")
-    return lookup_join(lines, splits, ["path", "split_start"], spread_by="line_id").selectExpr(
-        "line_id", "file_name", "line_id + shift AS line_no", "received_at", "line"
-    )
+        lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+        splits = cut_lineage(splits.withColumn("line_no", lines_so_far - F.col("lines") + 1))
+        first_lines = landed(splits.where("line_no = 1"))
+        if short_names:
+            require_distinct(first_lines, "file_name")
+        shifts = splits.select(split, F.expr("line_no - first_serial AS shift"))
+        shifted = lookup_join(scanned.select("*", split), shifts, ["split"], spread_by="serial")
+        yield NumberedLines(landed(shifted.withColumn("line_no", F.expr("serial + shift"))), first_lines)
 
 
-def _as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
+def land_lines(spark: SparkSession, paths: Paths, short_names: bool = False) -> DataFrame:
+    """The :func:`numbered_lines` of files as a stored table, which lasts as long as the application."""
+    with numbered_lines(spark, paths, short_names) as numbered:
+        return stage_table(numbered.lines, "landing")

@@ -29,6 +29,7 @@ _RECORD_FIELDS = (
     DIAGNOSTICS.without("Component_Wear_Indicators"),
     IMPLEMENT,
 )
+_MESSAGES = "msg_offset bigint, topic string, partition_no int, sent_at timestamp, msg_key string, msg_value string"
 
 TABLE_SCHEMAS = {
     "telemetry_lines": (
@@ -44,9 +45,8 @@ TABLE_SCHEMAS = {
         "local_date string, local_hour string, place string, latitude string, longitude string"
     ),
     "output_files": "file_path string, size_bytes bigint, modified_at timestamp",
-    "notifications": (
-        "msg_offset bigint, topic string, partition_no int, sent_at timestamp, msg_key string, msg_value string"
-    ),
+    "notifications": _MESSAGES,
+    "notification_archive": _MESSAGES,
 }
 
 
@@ -75,7 +75,7 @@ def _path(tables: str, name: str) -> str:
 
 def _spread(rows: DataFrame, tables: str, name: str) -> DataFrame:
     path, cores = _path(tables, name), rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(itertools.islice(Storage(rows.sparkSession, path).file_sizes(path), cores))
+    sizes = list(itertools.islice(Storage(rows.sparkSession).file_sizes(path), cores))
     splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
     tasks = min(cores, math.ceil(sum(sizes) / _BYTES_WORTH_A_TASK))
     return rows.repartition(tasks, rows.columns[0]) if len(sizes) < cores and 0 < 2 * splits <= tasks else rows

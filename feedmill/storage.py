@@ -1,6 +1,5 @@
 """Folder operations on whichever file system a path names: HDFS, an object store or local disk.
 
-Only names, sizes and small marker files pass through here. Spark reads and writes all rows.
 Nothing is ever deleted but a folder that the same :class:`Storage` object made.
 """
 
@@ -10,14 +9,41 @@ import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timezone
+from typing import Any, NamedTuple, Protocol
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_CALLS = 16
+CHUNK_BYTES = 8 << 20
+SUPERSEDED = "_superseded"
+
+
+class Entry(NamedTuple):
+    path: str
+    is_folder: bool
+    size_bytes: int | None
+    modified_at: datetime | None
+
+
+class Files(Protocol):
+    """What can be done to files by qualified path, in the submitting process and in tasks alike."""
+
+    def exists(self, path: str) -> bool: ...
+
+    def is_file(self, path: str) -> bool: ...
+
+    def entries(self, path: str) -> Iterator[Entry]:
+        """What lies directly in a folder, or a file itself. Nothing if the path doesn't exist."""
+
+    def make_folder(self, path: str) -> None: ...
+
+    def rename(self, source: str, target: str) -> None: ...
+
+    def read_bytes(self, path: str, start: int, end: int) -> Iterator[bytes]: ...
+
+    def write_bytes(self, path: str, chunks: Iterable[bytes]) -> None: ...
 
 
 def require_path(path: str | None, what: str = "output path") -> str:
@@ -27,6 +53,13 @@ def require_path(path: str | None, what: str = "output path") -> str:
     return str(path).rstrip("/")
 
 
+def require_own_name(path: str) -> str:
+    """Return ``path``, refusing one that stands for the working folder or a folder above it."""
+    if posixpath.basename(posixpath.normpath(require_path(path))) in (".", ".."):
+        raise ValueError(f"A dataset needs a name of its own, not {path!r}.")
+    return require_path(path)
+
+
 def require_apart(*paths: str) -> None:
     """Refuse outputs of one job that are blank, equal or inside each other, since one would replace the other."""
     folders = [posixpath.normpath(require_path(path)) + "/" for path in paths]
@@ -40,23 +73,44 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def superseded_folder(folder: str) -> str:
+    """A new name, from the time, for the place where what ``folder`` holds now is kept once it is replaced."""
+    return f"{folder}/{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def put_in_place(files: Files, finished: str | None, target: str, kept: str) -> None:
+    """Move what is at ``target`` to ``kept``, and ``finished``, if given, to ``target``. A failure undoes both."""
+    if had_content := files.exists(target):
+        kept = f"{kept}-{uuid.uuid4().hex[:8]}" if files.exists(kept) else kept
+        files.make_folder(posixpath.dirname(kept))
+        files.rename(target, kept)
+    try:
+        if finished:
+            files.rename(finished, target)
+    except BaseException:
+        if had_content and not files.exists(target):
+            files.rename(kept, target)
+        raise
+
+
 class Storage:
-    """The Hadoop file system that holds ``root``, with the session's credentials."""
+    """The :class:`Files` of the submitting process: Hadoop's file systems, with the session's settings."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(self._conf)
         self._made: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """``path`` in full, with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toString()
+        return self._call("makeQualified", f"{path}/").toString()
 
     def exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        return self._call("exists", path)
+
+    def is_file(self, path: str) -> bool:
+        return self._call("isFile", path)
 
     def is_committed(self, folder: str) -> bool:
         """Whether a Spark write to ``folder`` ran to its end."""
@@ -64,41 +118,51 @@ class Storage:
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+        return self._call("getContentSummary", path).getLength()
 
     def file_sizes(self, path: str) -> Iterator[int]:
         """The size of each file at or under ``path``. No more are listed than are asked for."""
-        files = self._fs.listFiles(self._path(path), True)
+        files = self._call("listFiles", path, True)
         while files.hasNext():
             yield files.next().getLen()
 
-    def names(self, folder: str, depth: int = 1) -> list[str]:
-        """The sorted names directly inside ``folder``, or the relative paths ``depth`` levels inside it."""
-        found = self._fs.globStatus(self._path(literal_path(folder) + "/*" * depth))
-        if not found:
+    def entries(self, path: str) -> Iterator[Entry]:
+        for status in self._call("listStatus", path) if self.exists(path) else ():
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+            yield Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), modified_at)
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted, qualified paths that match ``pattern``."""
+        if not (found := self._call("globStatus", pattern)):
             return []
         # Joined in the JVM, the paths come over in one call instead of several each.
-        paths = self._file_util.stat2Paths(found)
-        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return sorted(getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names directly inside ``folder``."""
+        return [posixpath.basename(path) for path in self.matches(f"{literal_path(folder)}/*")]
+
+    def make_folder(self, path: str) -> None:
+        self._call("mkdirs", path)
 
     def make_new_folder(self, parent: str, label: str) -> str:
         """Make a folder under ``parent`` with a name that none had before."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._made.add(folder)
         return folder
 
     def make_scratch_folder(self, parent: str, label: str) -> str:
         """Make a new folder that goes when the application ends."""
         folder = self.make_new_folder(parent, label)
-        self._fs.deleteOnExit(self._path(folder))
+        self._call("deleteOnExit", folder)
         return folder
 
     def remove_own_folders(self, folders: Iterable[str]) -> None:
         """Remove those of ``folders`` that this object made, and leave the others."""
         for folder in self._made.intersection(folders):
-            self._fs.delete(self._path(folder), True)
+            self._call("delete", folder, True)
             self._made.remove(folder)
 
     @contextmanager
@@ -110,43 +174,32 @@ class Storage:
         finally:
             self.remove_own_folders([folder])
 
-    def set_aside(self, folder: str, names: Iterable[str]) -> None:
-        """Move these entries of ``folder`` under its ``_superseded``, where readers don't look and they are kept."""
-        if names := list(names):
-            kept = f"{folder}/_superseded/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            self._fs.mkdirs(self._path(kept))
-            self.rename_all({f"{folder}/{name}": f"{kept}/{name}" for name in names})
-
     def rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
+        if not self._call("rename", source, self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
 
-    def rename_all(self, targets: Mapping[str, str]) -> None:
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            list(pool.map(self.rename, targets, targets.values()))
-
-    def copy_to_all(self, source: str, targets: Iterable[str]) -> None:
-        def copy(target: str) -> None:
-            if not self._file_util.copy(self._fs, self._path(source), self._fs, self._path(target), False, self._conf):
-                raise OSError(f"Could not copy {source} to {target}.")
+    def read_bytes(self, path: str, start: int, end: int) -> Iterator[bytes]:
+        with closing(self._call("open", path)) as stream:
+            stream.seek(start)
+            for place in range(start, end, CHUNK_BYTES):
+                yield bytes(stream.readNBytes(min(CHUNK_BYTES, end - place)))
 
-        with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-            list(pool.map(copy, targets))
+    def write_bytes(self, path: str, chunks: Iterable[bytes]) -> None:
+        with closing(self._call("create", path, True)) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
 
     def read_marker(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._call("open", path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def write_marker(self, path: str, text: str) -> None:
         """Write a small new file that appears whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/_{name}.draft"
-        stream = self._fs.create(self._path(draft), True)
-        try:
-            stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
+        self.write_bytes(draft, [text.encode("utf-8")])
         self.rename(draft, path)
+
+    def _call(self, method: str, path: str, *arguments: object) -> Any:
+        located = self._path(path)
+        return getattr(located.getFileSystem(self._conf), method)(located, *arguments)

@@ -1,19 +1,42 @@
-"""Running a handler over the micro-batches of a stream."""
+"""Running a handler over the micro-batches of a stream, and keeping state between them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill.session import preferred_setting
 from feedmill.storage import require_path
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Start a batch ``every`` interval, such as ``"1 minute"``, or with None work off what has arrived and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{require_path(folder, 'stream folder')}/_checkpoint"
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    """Start a batch ``every`` interval, such as ``"1 minute"``, or with None work off what has arrived and stop.
+
+    A batch holds the rows that are new or changed. State lies in RocksDB, off the heap, and only its
+    changes are checkpointed, so a batch costs what it holds however long the stream has run.
+    """
+    spark, trigger = stream.sparkSession, {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
+    with (
+        preferred_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+        preferred_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+    ):
+        return writer.start(checkpointLocation=f"{require_path(folder, 'stream folder')}/_checkpoint")
+
+
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch that first brings it. A copy may come any time later, so there is no watermark.
+
+    The copies that each task reads are thinned out apart from the others first, so that a key which
+    is delivered a great many times doesn't send them all to one task.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id())
+    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))

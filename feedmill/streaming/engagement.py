@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.times import SECONDS_PER_WEEK, period_number, period_start
+from feedmill.functions.times import period_start
 from feedmill.operators.merged_table import MergedTable
 from feedmill.plans.engagement.daily import load_completed
 from feedmill.plans.engagement.load import EngagementLoad
@@ -39,20 +39,19 @@ def start_load(
     whole = continuous_load(folder, schema, zone)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, f"batch={batch_id}"
-        part = replace(whole, output=f"{whole.output}/{name}", quarantine=f"{whole.quarantine}/{name}")
+        spark, part = batch.sparkSession, replace(whole, batch=f"batch={batch_id}")
         # The quarantine is written last, so a batch that has one is stored in full.
-        if not Storage(spark, folder).is_committed(part.quarantine):
+        if not Storage(spark).is_committed(part.quarantine_path):
             part.load(batch)
-        topics.send(load_completed(spark, part.output), delivery=part.output)
+        location = part.dataset(spark).path
+        topics.send(load_completed(spark, location), delivery=location)
 
     return for_each_batch(lines, folder, load_batch, every)
 
 
 def race_totals(spark: SparkSession, folder: str) -> MergedTable:
     """The table that :func:`start_race_totals` keeps, with one row per ``race_id`` and ``window_start``."""
-    week = period_number(F.col("window_start"), SECONDS_PER_WEEK)
-    return MergedTable(spark, f"{folder}/totals", ["race_id", "window_start"], dict.fromkeys(_TOTALS, "sum"), week)
+    return MergedTable(spark, f"{folder}/totals", ["race_id", "window_start"], dict.fromkeys(_TOTALS, "sum"))
 
 
 def start_race_totals(

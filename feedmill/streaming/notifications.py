@@ -2,44 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.messages import COMPLETION_TOPIC, IMPLEMENT_TOPIC, VEHICLE_TOPIC, read_messages
-from feedmill.operators.seen_keys import SeenKeys
+from feedmill.messages import read_messages
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sources.datasets import read_parquet
-from feedmill.streaming.batches import for_each_batch
+from feedmill.streaming.batches import first_deliveries, for_each_batch
+from feedmill.workspace import cached
 
-_TOPICS = (VEHICLE_TOPIC, IMPLEMENT_TOPIC, COMPLETION_TOPIC)
 _IDENTITY = ("topic", "partition_no", "msg_offset")
-_OFFSETS_PER_PERIOD = 10_000_000
 _MESSAGE = "topic string, partition_no int, msg_offset bigint, sent_at timestamp"
 
 
-def subscribe(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] = _TOPICS) -> DataFrame:
-    """The messages of Kafka topics, from their start, as a stream for :func:`start_consumer`."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-    return reader.load(subscribe=",".join(topics), startingOffsets="earliest").selectExpr(
-        "offset AS msg_offset",
-        "topic",
-        "partition AS partition_no",
-        "timestamp AS sent_at",
-        "string(key) AS msg_key",
-        "string(value) AS msg_value",
-    )
-
-
 def start_consumer(messages: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each message to the event table once, and keep the raw value of invalid ones in a quarantine.
 
     A message is known by its topic, partition and offset. Equal values at different offsets stay apart.
     """
-    period = F.expr(f"msg_offset DIV {_OFFSETS_PER_PERIOD}")
-    seen = SeenKeys(messages.sparkSession, f"{folder}/offsets", _IDENTITY, period)
     events = read_messages(messages).selectExpr(
         *_IDENTITY,
         "sent_at",
@@ -50,12 +30,12 @@ def start_consumer(messages: DataFrame, folder: str, every: str | None = None) -
     )
 
     def store_new(batch: DataFrame, batch_id: int) -> None:
-        with seen.first_seen(batch_id, batch) as fresh:
+        with cached(batch) as fresh:
             write_parquet(fresh.drop("msg_value"), f"{folder}/events/batch={batch_id}")
             invalid = fresh.where("kind = 'invalid'").select(*_IDENTITY, "sent_at", "msg_value")
             write_parquet(invalid, f"{folder}/quarantine/batch={batch_id}")
 
-    return for_each_batch(events, folder, store_new, every)
+    return for_each_batch(first_deliveries(events, _IDENTITY), folder, store_new, every)
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:

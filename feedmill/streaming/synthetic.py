@@ -23,7 +23,7 @@ def start_feed(
     A record equals the batch generator's of the same number and seed, but for its time. Each batch
     notes the last number that it used in ``folder``, and the next one starts after it.
     """
-    storage = Storage(ticks.sparkSession, folder)
+    storage = Storage(ticks.sparkSession)
 
     def deliver_batch(batch: DataFrame, batch_id: int) -> None:
         if storage.exists(f"{folder}/_numbering/{batch_id}"):

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.times import SECONDS_PER_WEEK, parse_feed_time, period_number, period_start
+from feedmill.functions.sql_text import labels_where
+from feedmill.functions.times import period_start
 from feedmill.operators.merged_table import MergedTable
-from feedmill.operators.seen_keys import SeenKeys
 from feedmill.plans.telemetry.lines import sound_records
 from feedmill.plans.telemetry.split import VEHICLE_CODEC, TelemetrySplit
 from feedmill.schemas import Schema
@@ -18,8 +18,8 @@ from feedmill.schemas.telemetry import VEHICLE
 from feedmill.sinks.datasets import write_avro
 from feedmill.sinks.topics import TopicSink
 from feedmill.sources.datasets import read_avro
-from feedmill.storage import Storage
-from feedmill.streaming.batches import for_each_batch
+from feedmill.streaming.batches import first_deliveries, for_each_batch
+from feedmill.workspace import cached
 
 _LIGHTS = ("checkenginelight", "lowoilpressure")
 
@@ -36,12 +36,8 @@ def start_split(
     whole = continuous_split(folder, vehicle_schema)
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, part = batch.sparkSession, replace(whole, stamp=f"{whole.stamp}/batch={batch_id}")
-        # Files that may have been announced already are never written again under new names.
-        outputs = (part.vehicle_path, part.implement_path, part.quarantine_path)
-        if not all(map(Storage(spark, folder).is_committed, outputs)):
-            part.write(batch, whole_files=False)
-        part.announce(spark, topics)
+        part = replace(whole, batch=f"batch={batch_id}")
+        part.run(batch, topics, whole_files=False)
 
     return for_each_batch(lines, folder, split_batch, every)
 
@@ -54,63 +50,53 @@ def distinct_vehicles(spark: SparkSession, folder: str) -> DataFrame:
 def start_dedup(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the vehicle record of each sound line once, however often and however late its text comes again.
 
-    Lines are remembered by their SHA-256 digest. Copies have the same ``Timestamp``, so a batch is
-    compared only with the digests of the weeks that its own lines name.
+    Lines are remembered by their SHA-256 digest, in the stream's state.
     """
-    week = F.coalesce(period_number(parse_feed_time(F.col("Timestamp")), SECONDS_PER_WEEK), F.lit(0))
-    seen = SeenKeys(lines.sparkSession, f"{folder}/digests", ["digest"], week)
     digested = lines.selectExpr("unhex(sha2(line, 256)) AS digest", "line")
+    fresh = first_deliveries(sound_records(digested, *(field.name for field in VEHICLE.members)), ["digest"])
 
-    def store_new(batch: DataFrame, batch_id: int) -> None:
-        with seen.first_seen(batch_id, batch) as fresh:
-            write_avro(fresh.drop("digest"), f"{folder}/vehicles/batch={batch_id}", VEHICLE, VEHICLE_CODEC)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_avro(batch, f"{folder}/vehicles/batch={batch_id}", VEHICLE, VEHICLE_CODEC)
 
-    return for_each_batch(sound_records(digested, *(field.name for field in VEHICLE.members)), folder, store_new, every)
+    return for_each_batch(fresh.drop("digest"), folder, store, every)
 
 
-def read_alerts(spark: SparkSession, folder: str, at_least: int = 3) -> DataFrame:
-    """The vehicles, windows and lights that :func:`start_alerts` has seen lit in ``at_least`` so many records."""
-    return _light_counts(spark, folder).read().where(F.col("on_count") >= at_least)
+def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that :func:`start_alerts` has raised."""
+    return _alert_table(spark, folder).read()
 
 
 def start_alerts(
-    records: DataFrame, folder: str, window_seconds: int = 600, every: str | None = None
+    records: DataFrame, folder: str, window_seconds: int = 600, at_least: int = 3, every: str | None = None
 ) -> StreamingQuery:
-    """Count, per vehicle and window, the typed records that show each warning light.
+    """Raise an alert when ``at_least`` so many typed records of a vehicle show a warning light in one window.
 
-    A record counts once, also if it comes again or late. An alert is one row of the stored table
-    that is updated in place, so it is never raised twice.
+    A record counts once, also if it comes again or late. The counters are the stream's state. The stored
+    table holds only alerts, each as one row that later records update, so none is raised twice.
     """
-    spark = records.sparkSession
-    counts = _light_counts(spark, folder)
-    seen = SeenKeys(spark, f"{folder}/record_ids", ["record_id"], period_number(F.col("recorded_at"), SECONDS_PER_WEEK))
-    warned = (
-        records.where("vehicle_id IS NOT NULL AND recorded_at IS NOT NULL")
-        .selectExpr(
-            "record_id",
-            "vehicle_id",
-            "recorded_at",
-            *(f"lower(diagnostic_data.warning_lights.{light}) = 'on' AS {light}" for light in _LIGHTS),
+    alerts = _alert_table(records.sparkSession, folder)
+    lit = labels_where((light, f"lower(diagnostic_data.warning_lights.{light}) = 'on'") for light in _LIGHTS)
+    warned = records.selectExpr("record_id", "vehicle_id", "recorded_at", f"{lit} AS lights").dropna()
+    counters = (
+        first_deliveries(warned.where("size(lights) > 0"), ["record_id"])
+        .withColumn("light", F.explode("lights"))
+        .groupBy("vehicle_id", period_start(F.col("recorded_at"), window_seconds).alias("window_start"), "light")
+        .agg(
+            F.count("*").alias("on_count"),
+            F.min("recorded_at").alias("first_on"),
+            F.max("recorded_at").alias("last_on"),
         )
-        .where(" OR ".join(_LIGHTS))
     )
 
-    def count_lights(batch: DataFrame, batch_id: int) -> None:
-        with seen.first_seen(batch_id, batch) as fresh:
-            lit = fresh.unpivot(["vehicle_id", "recorded_at"], list(_LIGHTS), "light", "is_on").where("is_on")
-            windowed = lit.withColumn("window_start", period_start(F.col("recorded_at"), window_seconds))
-            counts.merge(
-                batch_id, windowed.selectExpr("*", "1 AS on_count", "recorded_at AS first_on", "recorded_at AS last_on")
-            )
+    def raise_alerts(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            # Only reading a batch advances the state, and a merge that is replayed wouldn't read it.
+            changed.count()
+            alerts.merge(batch_id, changed)
 
-    return for_each_batch(warned, folder, count_lights, every)
+    return for_each_batch(counters.where(F.col("on_count") >= at_least), folder, raise_alerts, every)
 
 
-def _light_counts(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(
-        spark,
-        f"{folder}/alerts",
-        keys=["vehicle_id", "window_start", "light"],
-        rules={"on_count": "sum", "first_on": "min", "last_on": "max"},
-        period=period_number(F.col("window_start"), SECONDS_PER_WEEK),
-    )
+def _alert_table(spark: SparkSession, folder: str) -> MergedTable:
+    rules = {"on_count": "max", "first_on": "min", "last_on": "max"}
+    return MergedTable(spark, f"{folder}/alerts", ["vehicle_id", "window_start", "light"], rules)

@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context._jsc.isLocal():
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = Storage(spark, tempfile.gettempdir()).make_scratch_folder(tempfile.gettempdir(), "feedmill")
+        folder = Storage(spark).make_scratch_folder(tempfile.gettempdir(), "feedmill")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one run, kept until the application ends."""
     root = shared_folder(spark)
-    return Storage(spark, root).make_scratch_folder(root, f"feedmill-{label}")
+    return Storage(spark).make_scratch_folder(root, f"feedmill-{label}")
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Stage]:
     """A function like :func:`stage_table`, whose tables go at the end of the block."""
     root = shared_folder(spark)
     numbers = itertools.count()
-    with Storage(spark, root).staging_folder(root, f"feedmill-{label}") as folder:
+    with Storage(spark).staging_folder(root, f"feedmill-{label}") as folder:
         yield lambda frame: _stage(frame, f"{folder}/{next(numbers)}")
 
 
