@@ -7,10 +7,3 @@ else in the library imports this package.
 Where rows are joined to a stored table of one row per key, Spark's adaptive execution splits the
 partitions of hot keys, so it must be left on.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions then travel with the job, and executors can run them without this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

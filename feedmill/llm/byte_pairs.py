@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, laid_out, lists_of, offsets_of, portions, text_portions
-from feedmill.llm.corpus import whole_text
+from feedmill.llm.corpus import readable_text
 
 # The split pattern that goes with GPT-2 style vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
     """``docs`` with the ``token_ids`` of each text, which replace a column of that name.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. Every row is encoded,
-    whatever its id, and a null or empty text has no tokens.
+    whatever its id, and a null or empty text has no tokens. Bytes that are no UTF-8 are encoded as U+FFFD.
     """
     encoder = BytePairEncoder(ranks, pattern)
 
@@ -50,7 +50,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
     def encode(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([encoder.encode(texts[portion]) for portion in text_portions(texts, _PORTION_BYTES)])
 
-    return docs.withColumn("token_ids", encode(whole_text()))
+    return docs.withColumn("token_ids", encode(readable_text()))
 
 
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

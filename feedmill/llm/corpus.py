@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """:func:`whole_text` for code that works on characters, with U+FFFD for bytes that are no UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and a non-null ``text``, once for each id. Rows without an id are left out."""
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -52,5 +57,7 @@ def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
 def _filter_by_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     """The ids are counted first. Too many to broadcast are hash-joined, which spares the wide rows a sort."""
     ids = ids.select(F.col(key).alias("wanted"))
-    ids = ids.hint("broadcast" if ids.count() <= MOST_BROADCAST_IDS else "shuffle_hash")
-    return rows.join(ids, rows[key].eqNullSafe(ids["wanted"]), how)
+    count, non_null = ids.selectExpr("count(*)", "count(wanted)").first()
+    ids = ids.hint("broadcast" if count <= MOST_BROADCAST_IDS else "shuffle_hash")
+    # Plain equality lets Spark keep the ids in a compact table of longs.
+    return rows.join(ids, rows[key] == ids["wanted"] if count == non_null else rows[key].eqNullSafe(ids["wanted"]), how)

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.corpus import whole_text
+from feedmill.llm.corpus import readable_text
 
 # An unknown character scores this much less than the worst piece, in SentencePiece and in Hugging Face's tokenizers.
 _UNKNOWN_PENALTY = 10.0
@@ -57,7 +57,8 @@ class UnigramVocabulary:
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """``docs`` with ``n_tokens``, which replaces a column of that name.
 
-    Every row is counted by itself, whatever its id, and a null or empty text has 0 tokens.
+    Every row is counted by itself, whatever its id, and a null or empty text has 0 tokens. Bytes that
+    are no UTF-8 count as U+FFFD.
     """
 
     @F.arrow_udf("bigint")
@@ -66,7 +67,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
         for texts in batches:
             yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
 
-    return docs.withColumn("n_tokens", count(whole_text()))
+    return docs.withColumn("n_tokens", count(readable_text()))
 
 
 class TokenCounter:

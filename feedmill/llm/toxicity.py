@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, scramble, text_portions
-from feedmill.llm.corpus import whole_text
+from feedmill.llm.corpus import readable_text
 from feedmill.llm.words import Words
 from feedmill.workspace import scratch_tables
 
@@ -105,7 +105,7 @@ class ToxicityModel:
                 sums = [np.add.reduceat(weights[slots] * values, starts, dtype=float) for starts, slots, values in vectors]
                 yield pa.array(_logistic(np.concatenate(sums)))
 
-        return toxicity(whole_text())
+        return toxicity(readable_text())
 
 
 def train_toxicity(
@@ -127,7 +127,7 @@ def train_toxicity(
         return pa.table({"slot": slots, "weight": weights * len(shard)})
 
     with scratch_tables(docs.sparkSession, "toxicity") as stage:
-        labelled = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
+        labelled = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
         examples = stage(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
         count, size = examples.selectExpr("count(*)", "sum(octet_length(text) + 1)").first()
         if not count:
