@@ -4,7 +4,8 @@ Headers and licence files are compared with templates by the cosine of their spa
 A file that declares nothing itself inherits from the nearest directory above it with a licence file.
 
 Terms are words and pairs of words. Their rarity is taken among the licences, not in the corpus, so a
-text gets the same verdict whatever is scanned along with it.
+text gets the same verdict whatever is scanned along with it, and a header that many files share is
+compared only once.
 """
 
 from __future__ import annotations
@@ -58,7 +59,10 @@ def scan_licenses(
     )
     with scratch_tables(files.sparkSession, "licenses") as stage:
         vocabulary = stage(_vocabulary(files.sparkSession, templates))
-        matches = _best_matches(stage(_passages(files)), vocabulary, len(templates), least_similarity)
+        passages = stage(_passages(files))
+        verdicts = stage(_best_matches(passages.select("text").distinct(), vocabulary, len(templates), least_similarity))
+        matched = lookup_join(passages.select("doc_id", _passage_digest()), verdicts, ["passage"], "doc_id")
+        matches = matched.groupBy("doc_id").agg(F.max("best").alias("best")).select("doc_id", "best.*").drop("evidence")
         judged = files.drop("text").join(matches.hint("merge"), "doc_id", "left")
         declared = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
         judged = stage_table(judged.withColumn("license", declared), "declared-licenses")
@@ -78,12 +82,16 @@ def scan_licenses(
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """The numbered pieces of each file that are compared with the templates."""
+    """The pieces of each file that are compared with the templates."""
     whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
     parts = F.concat(F.split("text", r"\n[ \t\r]*\n"), F.split("text", "\n"))
     passages = F.array_distinct(F.concat(whole, F.filter(parts, lambda part: part.rlike(_LICENSING_WORDS))))
     speaking = files.where(F.col("is_license_file") | F.col("text").rlike(_LICENSING_WORDS))
-    return speaking.select("doc_id", F.posexplode(passages).alias("passage", "text"))
+    return speaking.select("doc_id", F.explode(passages).alias("text"))
+
+
+def _passage_digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("passage")
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -109,23 +117,22 @@ def _vocabulary(spark: SparkSession, templates: Mapping[str, Sequence[str]]) ->
 
 
 def _best_matches(passages: DataFrame, vocabulary: DataFrame, licenses: int, least_similarity: float) -> DataFrame:
-    """``doc_id``, ``license`` and ``similarity``. All groups lie within a file, so one shuffle serves them all."""
-    terms = _term_frequencies(passages.repartition("doc_id"), "doc_id", "passage")
-    weighted = lookup_join(terms, vocabulary, ["term"], "doc_id", "left").withColumn(
+    """The ``best`` match of each ``passage``. All groups lie within a passage, so one shuffle serves them all."""
+    terms = _term_frequencies(passages.select("text", _passage_digest()).repartition("passage"), "passage")
+    weighted = lookup_join(terms, vocabulary, ["term"], "passage", "left").withColumn(
         "own_weight", F.col("frequency") * F.coalesce("rarity", _rarity(F.lit(0), licenses))
     )
-    norm = F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("doc_id", "passage")))
+    norm = F.sqrt(F.sum(F.col("own_weight") ** 2).over(Window.partitionBy("passage")))
     similarities = (
         weighted.withColumn("norm", norm)
-        .select("doc_id", "passage", "own_weight", "norm", F.inline("postings"))
-        .groupBy("doc_id", "passage", "template", "license")
+        .select("passage", "own_weight", "norm", F.inline("postings"))
+        .groupBy("passage", "template", "license")
         .agg(F.sum(F.col("own_weight") * F.col("weight")).alias("product"), F.first("norm").alias("norm"))
         # Rounding keeps the order of summation from deciding ties.
         .selectExpr("*", "round(product / norm, 6) AS similarity", "round(product, 6) AS evidence")
         .where(F.col("similarity") >= least_similarity)
     )
-    closest = similarities.groupBy("doc_id", "passage").agg(F.expr("max(struct(evidence, similarity, license)) AS best"))
-    return closest.groupBy("doc_id").agg(F.max("best").alias("best")).select("doc_id", "best.license", "best.similarity")
+    return similarities.groupBy("passage").agg(F.expr("max(struct(evidence, similarity, license)) AS best"))
 
 
 def _nearest_licensed(files: DataFrame, licensed: DataFrame) -> DataFrame:
