@@ -6,7 +6,6 @@ those matches carries only the best score and its number of pieces: no lattice a
 
 from __future__ import annotations
 
-import functools
 import heapq
 import math
 import re
@@ -73,9 +72,10 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 class TokenCounter:
     """Counts the pieces of a text's best segmentation.
 
-    Scores are summed as doubles. Of equally good ways to reach a place, the one whose last piece starts
-    first wins, as it does in the tokenizers. Texts are cut where no piece can cross, and the counts of
-    short parts are remembered.
+    Of equally good ways to reach a place, the one whose last piece starts first wins, as it does in the
+    tokenizers. Scores are summed as doubles, like Hugging Face's. SentencePiece sums in single precision,
+    and so misses the best way where some scores are millions of times larger than others. Texts are cut
+    where no piece can cross, and the counts of short parts are remembered.
     """
 
     def __init__(self, vocabulary: UnigramVocabulary):
@@ -93,11 +93,10 @@ class TokenCounter:
         ways = _PARTS if vocabulary.byte_fallback else _PARTS[1:] if "▁" in self._characters else ()
         patterns = map(re.compile, (*ways, _WHOLE))
         self._cut = next(pattern for pattern in patterns if all(map(pattern.fullmatch, vocabulary.scores))).findall
-        self._remembered = functools.lru_cache(_CACHED_PARTS)(self._viterbi)
+        self._remembered = _Remembered(self._viterbi)
 
     def count(self, text: str) -> int:
-        parts = self._cut(self._vocabulary.normalise(text))
-        return sum(self._viterbi(part) if len(part) > _LONGEST_CACHED_PART else self._remembered(part) for part in parts)
+        return sum(map(self._remembered.__getitem__, self._cut(self._vocabulary.normalise(text))))
 
     def _viterbi(self, part: str) -> int:
         matches = self._automaton.iter(part)
@@ -119,3 +118,18 @@ class TokenCounter:
                     end_of_unknown = end
                 scores[end], counts[end] = score, counts[start] + tokens
         return counts[-1]
+
+
+class _Remembered(dict):
+    """The counts of parts, worked out on first use. Long parts aren't kept, and a full memory starts afresh."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self._count = count
+
+    def __missing__(self, part: str) -> int:
+        count = self._count(part)
+        if len(self) >= _CACHED_PARTS:
+            self.clear()
+        if len(part) <= _LONGEST_CACHED_PART:
+            self[part] = count
+        return count

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import struct
 
 import pytest
 import sentencepiece
@@ -45,14 +46,14 @@ def test_ties_and_unknown_characters_count_like_the_library(seed, letters, byte_
     assert list(map(TokenCounter(vocabulary).count, texts)) == library_counts(vocabulary, texts)
 
 
-def test_lines_count_like_sentencepiece_in_unigram_mode(vocabulary, small_tables):
-    # These four bytes, appended to a model file, set its type to unigram.
-    model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer_file(SENTENCE_PIECES).read_bytes() + b"\x12\x02\x18\x01")
-    # It sums in single precision, which is exact only in short texts without the huge score of a lone space.
-    lines = [line for text in stored_texts(small_tables).values() for line in text.splitlines()]
-    lines = [line for line in lines if sum(map(model.get_score, model.encode(line))) > -(2**24)]
-    assert len(lines) > 1000
-    assert list(map(TokenCounter(vocabulary).count, lines)) == list(map(len, model.encode(lines)))
+def test_whole_texts_count_like_sentencepiece_in_unigram_mode(small_tables, tmp_path):
+    # It sums in single precision, which the score of a lone space would swamp. The appended bytes set the model's type.
+    original = tokenizer_file(SENTENCE_PIECES).read_bytes()
+    path = tmp_path / "unigram.model"
+    path.write_bytes(original.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + b"\x12\x02\x18\x01")
+    texts = [*stored_texts(small_tables).values(), *filter(None, ODD_TEXTS)]
+    counts = map(TokenCounter(UnigramVocabulary.from_sentencepiece(path)).count, texts)
+    assert list(counts) == list(map(len, sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)))
 
 
 def test_no_documents_have_no_counts(spark, vocabulary):
