@@ -1,120 +1,135 @@
 """k-means whose result depends on the rows alone, not on how they are partitioned.
 
-MLlib draws its starting centres per partition, and trying several starts would cost that many full
-runs. Here the starts are tried on a small weighted summary of the data, a *lightweight coreset*
-(Bachem, Lucic and Krause, 2018) chosen by hashing. The best is then refined over all rows by
-Lloyd's algorithm, each step of which is one Spark aggregation.
+MLlib draws its starting centres per partition, and trying several starts would cost that many runs.
+Here k-means++ draws by hashes of the points, and all starts advance together: a step of Lloyd's
+algorithm is one aggregation over all rows, from which only the centres come back.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.draws import draw_below
+from feedmill.workspace import cached
+
+Centres = list[list[float]]
 
-_CORESET_POINTS = 8_000
-_STARTS = 12
-_MAX_STEPS = 200
-_SETTLED_SHARE = 0.002
 _DRAWS = 1 << 52
 
 
-def cluster(points: DataFrame, features: Sequence[str], k: int, seed: int = 42) -> DataFrame:
-    """Add ``cluster``, from 0 to ``k - 1``, and ``distance``, to the mean of that cluster's points.
+class NotConverged(UserWarning):
+    """The best clustering still moved more points than was tolerated when its steps ran out."""
 
-    The features must be finite and standardised. ``points`` is read once per step, so it should be
-    checkpointed. All ``k`` clusters are used if there are that many distinct points.
-    """
-    summary, weights = _coreset(points, features, seed)
-    if len(summary) == 0:
-        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    centres = means = _best_start(summary, weights, min(k, len(summary)), np.random.default_rng(seed))
-    previous = None
-    for _ in range(_MAX_STEPS):
-        next_means, moved_share = _lloyd_step(points, features, means, previous)
-        if len(next_means) < len(means):
-            break
-        previous = centres = means
-        means = next_means
-        if moved_share <= _SETTLED_SHARE:
-            break
-    assigned = points.withColumn("cluster", _nearest(features, centres))
-    return assigned.withColumn("distance", F.expr(f"sqrt({_squared_distances(features, means)}[cluster])"))
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    def to_centre(centre: np.ndarray) -> str:
-        gaps = [f"({name} - {float(at)!r}D)" for name, at in zip(features, centre)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return f"array({', '.join(map(to_centre, centres))})"
+@dataclass
+class _Run:
+    """One start: the ``centres`` by which points were last assigned, and the ``means`` that this gave."""
 
+    number: int
+    centres: Centres = field(default_factory=list)
+    means: Centres = field(default_factory=list)
+    moved_share: float = 1.0
+    cost: float = 0.0
 
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = _squared_distances(features, centres)
-    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
+def cluster(
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    seed: int = 42,
+    starts: int = 8,
+    tolerance: float = 0.002,
+    max_steps: int = 300,
+) -> DataFrame:
+    """Add ``cluster``, from 0 to ``k - 1``, and ``distance``, to the mean of that cluster's points.
 
-def _lloyd_step(
-    points: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres``, and the share of points that ``previous`` put elsewhere."""
-    assigned = points.withColumn("cluster", _nearest(features, centres))
-    moved = F.lit(True) if previous is None else _nearest(features, previous) != F.col("cluster")
+    The features must be finite and standardised. All ``k`` clusters are used if there are that many
+    distinct points; one that runs empty is seeded again. A start has converged when a step moves no more than
+    the share ``tolerance`` of the points, and the start with the least sum of squared distances wins.
+    If it hasn't converged within ``max_steps``, :class:`NotConverged` is warned.
+    """
+    with cached(points.groupBy(*features).agg(F.count("*").alias("weight"))) as weighted:
+        if not (k := min(k, weighted.count())):
+            return points.selectExpr("*", "0 AS cluster", "0D AS distance")
+        runs = moving = [_Run(number) for number in range(starts)]
+        for _ in range(max_steps):
+            while short := [run for run in moving if len(run.means) < k]:
+                _draw_centres(weighted, features, short, seed)
+            _advance(weighted, features, moving)
+            if not (moving := [run for run in moving if run.moved_share > tolerance or len(run.means) < k]):
+                break
+    best = min(runs, key=lambda run: (len(run.means) < k, run.cost))
+    if best in moving:
+        warnings.warn(f"{best.moved_share:.2%} of the points still moved in step {max_steps}.", NotConverged, 2)
+    centres = best.centres if len(best.means) == k else best.means
+    assigned = points.selectExpr("*", f"{_nearest(features, _literal(centres), k)} AS cluster")
+    return assigned.selectExpr("*", f"sqrt({_squared_distances(features, _literal(best.means), k)}[cluster]) AS distance")
+
+
+def _draw_centres(weighted: DataFrame, features: Sequence[str], runs: Sequence[_Run], seed: int) -> None:
+    """Give each run one more centre, drawn with a chance in proportion to its squared distance from the others.
+
+    Every point gets an exponential waiting time at that rate, and the shortest wins.
+    """
+    most = max(len(run.means) for run in runs)
+    rate = f"weight * coalesce(array_min({_squared_distances(features, 'means', most + 1)}), 1)"
+    identity = ", ".join(["run", "size(means)", *features])
+    wait = f"try_divide(-ln(({draw_below(_DRAWS, seed, 'centre', identity)} + 1) / {_DRAWS}), {rate})"
+    winner = F.expr(f"min_by(array({', '.join(features)}), {wait})")
+    drawn = dict(_for_each_run(weighted, runs).groupBy("run").agg(winner).collect())
+    for run in runs:
+        run.means = [*run.means, drawn[run.number]]
+
+
+def _advance(weighted: DataFrame, features: Sequence[str], runs: Sequence[_Run]) -> None:
+    """One step of Lloyd's algorithm for each run."""
+    k = len(runs[0].means)
     clusters = sorted(
-        assigned.groupBy("cluster")
-        .agg(F.count("*").alias("size"), F.count_if(moved).alias("moved"), F.array(*map(F.avg, features)).alias("mean"))
-        .collect()
-    )
-    # Cutting off the last digits hides the order in which the tasks' sums were added.
-    means = np.array([row.mean for row in clusters]).round(12)
-    return means, sum(row.moved for row in clusters) / sum(row.size for row in clusters)
-
-
-def _coreset(points: DataFrame, features: Sequence[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of the distinct points that favours frequent and outlying ones, with unbiased weights."""
-    spread = " + ".join(f"{name} * {name}" for name in features)
-    chance = f"({draw_below(_DRAWS, seed, 'coreset', ', '.join(features))} + 1) / {_DRAWS}"
-    chosen = (
-        points.groupBy(*features)
-        .count()
-        .selectExpr("*", f"count * (1 + ({spread}) / {len(features)}) AS importance")
-        .selectExpr("*", f"importance / ({chance}) AS priority")
-        .orderBy(F.desc("priority"), *features)
-        .limit(_CORESET_POINTS + 1)
+        _for_each_run(weighted, runs)
+        .selectExpr("*", f"{_nearest(features, 'means', k)} AS cluster")
+        .groupBy("run", "cluster")
+        .agg(
+            F.sum("weight").alias("size"),
+            F.expr(f"sum(if(cluster <=> {_nearest(features, 'centres', k)}, 0, weight)) AS moved"),
+            F.expr(f"sum(weight * array_min({_squared_distances(features, 'means', k)})) AS cost"),
+            F.expr(f"array({', '.join(f'sum(weight * {name})' for name in features)}) AS sums"),
+        )
         .collect()
     )
-    table = np.array(chosen, dtype=float).reshape(-1, len(features) + 3)
-    threshold = table[-1, -1] if len(table) > _CORESET_POINTS else 0.0
-    table = table[:_CORESET_POINTS]
-    return table[:, :-3], table[:, -3] * np.maximum(1.0, threshold / table[:, -2])
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The cheapest of several converged k-means++ runs on the weighted summary."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.einsum("ij,ij->i", points - centre, points - centre) for centre in centres])
-
-    def converged_run() -> np.ndarray:
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < k:
-            pull = weights * distances(centres).min(axis=0)
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        labels = distances(centres).argmin(axis=0)
-        for _ in range(_MAX_STEPS):
-            members = (labels == np.arange(k)[:, None]) * weights
-            means = np.einsum("ki,ij->kj", members, points) / members.sum(axis=1, keepdims=True)
-            relabelled = distances(means).argmin(axis=0)
-            if len(np.unique(relabelled)) < k:
-                break
-            centres, labels, settled = means, relabelled, np.array_equal(relabelled, labels)
-            if settled:
-                break
-        return centres
+    for run in runs:
+        own = [row for row in clusters if row.run == run.number]
+        # Cutting off the last digits hides the order in which the tasks' sums were added.
+        run.centres, run.means = run.means, [[round(total / row.size, 11) for total in row.sums] for row in own]
+        run.cost = float(f"{sum(row.cost for row in own):.10g}")
+        run.moved_share = sum(row.moved for row in own) / sum(row.size for row in own)
+
+
+def _for_each_run(weighted: DataFrame, runs: Sequence[_Run]) -> DataFrame:
+    """Every point once per run. With centres as data and not as constants, all steps share their compiled code."""
+    states = (f"struct({run.number}, {_literal(run.centres)}, {_literal(run.means)})" for run in runs)
+    return weighted.selectExpr("*", f"inline(array({', '.join(states)})) AS (run, centres, means)")
+
+
+def _literal(centres: Centres) -> str:
+    """Spark SQL for the coordinates of all centres, in one array."""
+    return f"cast(array({', '.join(f'{at!r}D' for centre in centres for at in centre)}) AS array<double>)"
+
+
+def _squared_distances(features: Sequence[str], centres: str, k: int) -> str:
+    """A point's squared distance to each of ``k`` centres, null for those that the array doesn't hold."""
+
+    def to_centre(index: int) -> str:
+        gaps = (f"({name} - get({centres}, {index * len(features) + axis}))" for axis, name in enumerate(features))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    return f"array({', '.join(map(to_centre, range(k)))})"
+
 
-    return min((converged_run() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=0))
+def _nearest(features: Sequence[str], centres: str, k: int) -> str:
+    distances = _squared_distances(features, centres, k)
+    return f"int(array_position({distances}, array_min({distances})) - 1)"

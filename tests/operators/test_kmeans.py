@@ -3,7 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from feedmill.operators.kmeans import cluster
+from feedmill.operators.kmeans import NotConverged, cluster
 from tests.support import assert_good_clustering
 
 
@@ -28,3 +28,9 @@ def test_each_of_few_distinct_points_is_its_own_cluster(spark, distinct):
     found = clustered(spark, points)
     assert set(found[:, 1]) == set(range(distinct))
     assert found[:, 2].max() < 1e-9
+
+
+def test_running_out_of_steps_is_reported(spark):
+    points = spark.range(1000).selectExpr("id / 300 AS a", "sin(id) AS b")
+    with pytest.warns(NotConverged, match="still moved in step 2"):
+        assert cluster(points, ["a", "b"], 4, max_steps=2).select("cluster").distinct().count() == 4
