@@ -8,25 +8,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Categories are hashed, so the model's size doesn't grow with their number and unseen ones are no error.
-_CATEGORY_SLOTS = 1 << 10
 
-
-def score_probability(
-    training: DataFrame, scored: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()
-) -> DataFrame:
+def score_probability(training: DataFrame, scored: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Add ``probability`` to ``scored``: a logistic regression's estimate that the boolean ``label`` is true."""
     if training.isEmpty():
         return scored.withColumn("probability", F.lit(0.5))
-    examples = _with_features(training, numeric, categorical).selectExpr("features", "double(label) AS label")
+    examples = _with_features(training, numeric).selectExpr("features", "double(label) AS label")
     model = LogisticRegression(regParam=0.003, tol=1e-4, family="binomial").fit(examples)
-    predictions = model.transform(_with_features(scored, numeric, categorical))
+    predictions = model.transform(_with_features(scored, numeric))
     return predictions.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -35,13 +30,9 @@ def score_linear(training: DataFrame, scored: DataFrame, numeric: Sequence[str],
     if training.isEmpty():
         return scored.withColumn("prediction", F.lit(None).cast("double"))
     # The slight ridge keeps the equations solvable when a feature is constant.
-    model = LinearRegression(labelCol=target, solver="normal", regParam=1e-9).fit(_with_features(training, numeric, ()))
-    return model.transform(_with_features(scored, numeric, ())).select(*scored.columns, "prediction")
+    model = LinearRegression(labelCol=target, solver="normal", regParam=1e-9).fit(_with_features(training, numeric))
+    return model.transform(_with_features(scored, numeric)).select(*scored.columns, "prediction")
 
 
-def _with_features(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
-    inputs = list(numeric)
-    if categorical:
-        hasher = FeatureHasher(inputCols=list(categorical), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
-        rows, inputs = hasher.transform(rows), [*inputs, "categories"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+def _with_features(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(numeric), outputCol="features").transform(rows)

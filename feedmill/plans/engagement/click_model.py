@@ -12,16 +12,17 @@ from feedmill.operators.learning import score_probability
 from feedmill.operators.lookup import lookup_join
 from feedmill.workspace import cut_lineage
 
-# A fan's own click rate weighs as much as everyone's once they have this many records.
+# A category's own click rate weighs as much as everyone's once it has this many records.
 _PRIOR_RECORDS = 15
+_CATEGORIES = ("fan_id", "device", "country")
 
 
 def score_merchandise_clicks(records: DataFrame, learn_before: datetime) -> DataFrame:
     """``line_id``, ``label`` and the ``probability`` of a click for each record from ``learn_before`` on.
 
-    A logistic regression learns from the earlier records: watch time, the prediction click, device,
-    country and how readily the fan clicked before. A training record's own label is left out of its
-    fan's rate, and no later label is used at all.
+    A logistic regression learns from the earlier records: watch time, the prediction click, and the
+    earlier click rates of its fan, device and country. Each category has its own exact rate. A training
+    record's own label is left out of its rates, and no later label is used at all.
     """
     is_plausible = f"seconds_watched BETWEEN 1 AND {SECONDS_PER_DAY}"
     examples = cut_lineage(
@@ -37,18 +38,20 @@ def score_merchandise_clicks(records: DataFrame, learn_before: datetime) -> Data
             "lower(trim(country)) AS country",
         )
     )
-    history = examples.where("is_training").groupBy("fan_id")
-    fans = cut_lineage(history.agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks")))
-    usual_rate = fans.selectExpr("(coalesce(sum(clicks), 0) + 1) / (coalesce(sum(seen), 0) + 2)").first()[0]
+    usual_rate = examples.where("is_training").selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
+    featured = examples
+    for category in _CATEGORIES:
+        featured = _with_click_odds(featured, examples.where("is_training"), category, usual_rate)
+    features = ["log_seconds", "odd_seconds", "predicted", *(f"{category}_odds" for category in _CATEGORIES)]
+    scored = score_probability(featured.where("is_training"), featured.where("NOT is_training"), features)
+    return scored.select("line_id", "label", "probability")
+
+
+def _with_click_odds(examples: DataFrame, history: DataFrame, category: str, usual_rate: float) -> DataFrame:
+    """Add ``<category>_odds``, the log odds of a click in its ``history``. An unseen category gets the usual ones."""
+    tallies = cut_lineage(history.groupBy(category).agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks")))
     clicks = f"coalesce(clicks, 0) - int(is_training AND label) + {usual_rate * _PRIOR_RECORDS!r}D"
     misses = f"coalesce(seen - clicks, 0) - int(is_training AND NOT label) + {(1 - usual_rate) * _PRIOR_RECORDS!r}D"
-    featured = lookup_join(examples, fans, ["fan_id"], spread_by="line_id", how="left").selectExpr(
-        "*", f"ln(({clicks}) / ({misses})) AS fan_odds"
+    return lookup_join(examples, tallies, [category], spread_by="line_id", how="left").selectExpr(
+        "* EXCEPT (seen, clicks)", f"ln(({clicks}) / ({misses})) AS {category}_odds"
     )
-    scored = score_probability(
-        featured.where("is_training"),
-        featured.where("NOT is_training"),
-        numeric=["log_seconds", "odd_seconds", "predicted", "fan_odds"],
-        categorical=["device", "country"],
-    )
-    return scored.select("line_id", "label", "probability")
