@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.json_regular import JSON_STRING
 from feedmill.functions.json_values import parse_strict
 from feedmill.functions.sql_text import let, quote_text
-from feedmill.schemas import Schema
+from feedmill.schemas import Field, Schema
 from feedmill.workspace import cut_lineage
 
 # A quote after a word character can only close a string, and one before a colon closes a key.
@@ -19,7 +19,7 @@ _AFTER_KEY = r'":(?<=\w":) ?'
 _STRING_VALUE = _AFTER_KEY + JSON_STRING
 _NUMBER_VALUE = _AFTER_KEY + r"-?(?:[1-9][0-9]{0,17}|0)(?:(\.)[0-9]+)?(?=[,}])"
 
-# The step of a path that leads to any element of an array. No escaped key is spelled so.
+# The step of a path that leads to any element of an array or a map. No escaped key is spelled so.
 ANY_ELEMENT = "/~*"
 
 _LEVELS_PER_PASS = 4
@@ -50,7 +50,7 @@ def is_declared(schema: Schema) -> Column:
 
     def pointers(field: Field, pointer: str) -> Iterator[str]:
         yield pointer
-        if field.kind == "array":
+        if field.kind in ("array", "map"):
             yield from pointers(field.element, pointer + ANY_ELEMENT)
         for member in field.members if field.kind == "record" else ():
             yield from pointers(member, pointer + json_pointer([member.key]))

@@ -16,9 +16,12 @@ from feedmill.operators.json_profile import (
     profile_members,
     summed_tallies,
 )
+from feedmill.operators.lookup import lookup_join
 from feedmill.schemas import Field, Schema
 from feedmill.workspace import cut_lineage
 
+_PARENT = r"regexp_replace(json_path, '/[^/]*\\z', '') AS parent"
+
 
 @dataclass(frozen=True)
 class SchemaProposal:
@@ -32,22 +35,44 @@ class SchemaProposal:
     report: DataFrame
 
 
-def propose_schema(lines: DataFrame, schema: Schema, min_share: float = 0.0001) -> SchemaProposal:
-    """Add each undeclared member of the JSON lines as an optional field of the type in which most write it.
+def propose_schema(
+    lines: DataFrame, schema: Schema, most_record_fields: int = 100, most_new_fields: int = 10_000
+) -> SchemaProposal:
+    """Add each undeclared member of the JSON lines, however rare, as an optional field of its most common type.
 
-    Declared fields never change and new ones default to null, so the new schema reads all old
-    files. A member is ``too_rare`` unless ``min_share`` of the lines have it; that keeps keys which
-    are really data from becoming fields, and bounds the size of the schema. It is ``left_out`` if
-    it never has a value, if its stored name is taken, or if its parent can't hold it.
+    Declared fields never change and new ones default to null, so the new schema reads all old files.
+    A new object with more than ``most_record_fields`` different keys has data for keys, and becomes a
+    map. A member is ``left_out`` if it never has a value, if its stored name is taken, or if its parent
+    can't hold it. If more than ``most_new_fields`` remain, no schema is proposed and an error says where.
     """
-    profile = cut_lineage(profile_members(lines, schema, enter_arrays=True))
-    undeclared = _proposed_types(profile.where(~is_declared(schema)))
-    candidates = cut_lineage(undeclared.withColumn("line_share", F.col("line_count") / max(lines.count(), 1)))
-
-    is_common = F.col("line_share") >= min_share
-    extended = _extended(schema, "", dict(candidates.where(is_common).select("json_path", "proposed_type").collect()))
-    decision = F.when(is_declared(extended), "added").when(is_common, "left_out").otherwise("too_rare")
-    return SchemaProposal(extended, candidates.withColumn("decision", decision))
+    profile = cut_lineage(profile_members(lines, schema, enter_arrays=True).where(~is_declared(schema)))
+    candidates = cut_lineage(_proposed_types(_with_maps(profile, most_record_fields)))
+    if (count := candidates.count()) > most_new_fields:
+        widest = candidates.groupBy(F.expr(_PARENT)).count().orderBy(F.desc("count"), "parent").first()
+        raise ValueError(
+            f"{count} new fields are more than a schema can hold; {widest['count']} lie in {widest.parent or '/'}."
+        )
+    extended = _extended(schema, "", dict(candidates.select("json_path", "proposed_type").collect()))
+    decision = F.when(is_declared(extended), "added").otherwise("left_out")
+    line_share = F.col("line_count") / max(lines.count(), 1)
+    return SchemaProposal(extended, candidates.withColumns({"line_share": line_share, "decision": decision}))
+
+
+def _with_maps(profile: DataFrame, most_record_fields: int) -> DataFrame:
+    """Mark objects with too many keys as ``MAP``, and merge what lies under their keys. The outermost go first."""
+    while True:
+        keys = profile.groupBy(F.expr(_PARENT)).agg(F.countDistinct("json_path").alias("keys"))
+        objects = profile.where("written_as = 'OBJECT'").selectExpr("json_path AS parent")
+        wide = cut_lineage(objects.join(keys.where(F.col("keys") > most_record_fields), "parent", "left_semi"))
+        if (steps := wide.selectExpr("min(size(split(parent, '/')))").first()[0]) is None:
+            return profile
+        placed = profile.withColumn("parent", F.substring_index("json_path", "/", steps))
+        below_key = f"substring(json_path, length(substring_index(json_path, '/', {steps + 1})) + 1)"
+        merged = lookup_join(placed, wide.withColumn("in_map", F.lit(True)), ["parent"], "json_path", "left").groupBy(
+            F.expr(f"if(in_map AND json_path != parent, parent || '{ANY_ELEMENT}' || {below_key}, json_path)"),
+            F.expr("if(in_map AND json_path = parent AND written_as = 'OBJECT', 'MAP', written_as)"),
+        )
+        profile = cut_lineage(merged.agg(*summed_tallies()).toDF(*profile.columns))
 
 
 def _proposed_types(members: DataFrame) -> DataFrame:
@@ -80,7 +105,7 @@ def _extended(field: Field, pointer: str, kinds: Mapping[str, str | None]) -> Fi
 def _new_field(key: str, pointer: str, kinds: Mapping[str, str | None]) -> Field | None:
     """The optional field for the values at ``pointer``, or None if they hold nothing that has a type."""
     kind = kinds.get(pointer)
-    if kind == "array":
+    if kind in ("array", "map"):
         element = _new_field("element", pointer + ANY_ELEMENT, kinds)
         return element and Field(key, kind, (element,), nullable=True)
     field = kind and _extended(Field(key, kind, nullable=True), pointer, kinds)
