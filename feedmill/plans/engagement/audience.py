@@ -72,17 +72,22 @@ def peak_audience(records: DataFrame) -> DataFrame:
     """Per race, the most distinct fans watching at once, when that first was, and their total watch time.
 
     Each viewing is trimmed to the part that the fan's earlier viewings don't cover, and then counts
-    one up at its start and one down at its end. The running sum is taken within each hour, and the
-    hours are then stacked on each other.
+    one up at its start and one down at its end. Both the cover and the running sum are worked out
+    within each hour, and one row per hour then carries them on to the next.
     """
     viewings = (
         records.where("seconds_watched > 0")
         .groupBy("race_id", "fan_id", F.unix_seconds("event_time").alias("starts"))
         .agg(F.expr("max(unix_seconds(event_time) + seconds_watched) AS ends"))
+        .withColumn("hour", F.expr("floor(starts / 3600)"))
     )
-    earlier = Window.partitionBy("race_id", "fan_id").orderBy("starts").rowsBetween(Window.unboundedPreceding, -1)
+    fan_hour, before = ["race_id", "fan_id", "hour"], (Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy("race_id", "fan_id").orderBy("hour").rowsBetween(*before)
+    carried = viewings.groupBy(*fan_hour).agg(F.max(F.max("ends")).over(earlier_hours).alias("covered"))
+    earlier = Window.partitionBy(*fan_hour).orderBy("starts").rowsBetween(*before)
     steps = (
-        viewings.withColumn("starts", F.greatest("starts", F.max("ends").over(earlier)))
+        viewings.join(carried.hint("merge"), fan_hour)
+        .withColumn("starts", F.greatest("starts", "covered", F.max("ends").over(earlier)))
         .where("starts < ends")
         .selectExpr("race_id", "stack(2, starts, 1, ends - starts, ends, -1, 0L) AS (instant, step, seconds)")
         .groupBy("race_id", "instant")
