@@ -341,7 +341,7 @@ def generate_endless(spark: SparkSession, args: argparse.Namespace) -> None:
     start_feed(ticks, args.state, _destination(spark, args), args.seed, every="5 seconds").awaitTermination()
 
 
-@_command(_FILES, _OUTPUT, _option("--full-paths", "name files by their paths, so names may repeat", action="store_true"))
+@_command(_FILES, _OUTPUT, _option("--full-paths", "name the files by their whole paths", action="store_true"))
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the numbered lines of text files as a landing table."""
     write_parquet(land_lines(spark, args.files, short_names=not args.full_paths), args.output)

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedmill.storage import CHUNK_BYTES, Entry, Files, Storage
+from feedmill.storage import CHUNK_BYTES, Entry, Storage
 
 FileWork = Callable[..., Iterable[tuple] | None]
 

@@ -68,7 +68,8 @@ def cluster(
         warnings.warn(f"{best.moved_share:.2%} of the points still moved in step {max_steps}.", NotConverged, 2)
     centres = best.centres if len(best.means) == k else best.means
     assigned = points.selectExpr("*", f"{_nearest(features, _literal(centres), k)} AS cluster")
-    return assigned.selectExpr("*", f"sqrt({_squared_distances(features, _literal(best.means), k)}[cluster]) AS distance")
+    to_means = _squared_distances(features, _literal(best.means), k)
+    return assigned.selectExpr("*", f"sqrt({to_means}[cluster]) AS distance")
 
 
 def _draw_centres(weighted: DataFrame, features: Sequence[str], runs: Sequence[_Run], seed: int) -> None:

@@ -49,9 +49,9 @@ def score_merchandise_clicks(records: DataFrame, learn_before: datetime) -> Data
 
 def _with_click_odds(examples: DataFrame, history: DataFrame, category: str, usual_rate: float) -> DataFrame:
     """Add ``<category>_odds``, the log odds of a click in its ``history``. An unseen category gets the usual ones."""
-    tallies = cut_lineage(history.groupBy(category).agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks")))
+    tallies = history.groupBy(category).agg(F.count("*").alias("seen"), F.count_if("label").alias("clicks"))
     clicks = f"coalesce(clicks, 0) - int(is_training AND label) + {usual_rate * _PRIOR_RECORDS!r}D"
     misses = f"coalesce(seen - clicks, 0) - int(is_training AND NOT label) + {(1 - usual_rate) * _PRIOR_RECORDS!r}D"
-    return lookup_join(examples, tallies, [category], spread_by="line_id", how="left").selectExpr(
+    return lookup_join(examples, cut_lineage(tallies), [category], spread_by="line_id", how="left").selectExpr(
         "* EXCEPT (seen, clicks)", f"ln(({clicks}) / ({misses})) AS {category}_odds"
     )

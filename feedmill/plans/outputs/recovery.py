@@ -42,8 +42,8 @@ def recover_stopped_runs(
         .agg(F.max("processed_at").alias("announced_at"))
     )
     complete = completed_dataset_messages(files).join(announced.hint("merge"), "location", "left")
-    overdue = overdue_file_messages(files, sent_so_far, clock), complete.where("(announced_at >= processed_at) IS NOT TRUE")
-    of_files, of_datasets = (cut_lineage(messages.select("topic", "msg_key", "msg_value")) for messages in overdue)
+    of_files = cut_lineage(overdue_file_messages(files, sent_so_far, clock))
+    of_datasets = cut_lineage(complete.where("(announced_at >= processed_at) IS NOT TRUE").select(*of_files.columns))
     for messages in (of_files, of_datasets):
         if not messages.isEmpty():
             topics.send(messages)

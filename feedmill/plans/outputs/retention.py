@@ -36,9 +36,9 @@ def removable_files(files: DataFrame, cutoff: datetime) -> DataFrame:
     )
     expired = placed.join(outdated.hint("merge"), ["dataset", "total"], "left_semi")
 
-    unfinished = files.where(F.col("file_path").endswith(_UNFINISHED) & (F.col("modified_at") < instant_literal(cutoff)))
+    old = files.where(F.col("modified_at") < instant_literal(cutoff))
     as_finished = F.expr(f"left(file_path, length(file_path) - {len(_UNFINISHED)})")
-    abandoned = shards(unfinished.withColumn("file_path", as_finished))
+    abandoned = shards(old.where(F.col("file_path").endswith(_UNFINISHED)).withColumn("file_path", as_finished))
     return expired.selectExpr("file_path", "dataset", "'expired' AS reason", "size_bytes").union(
         abandoned.selectExpr(f"file_path || '{_UNFINISHED}'", "dataset", "'abandoned'", "size_bytes")
     )

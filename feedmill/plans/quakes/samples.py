@@ -57,5 +57,6 @@ def write_samples(
             .repartitionById(tasks, "task")
             .sortWithinPartitions(SLOT_COLUMN, F.asc_nulls_first("line_no"))
         )
-        datasets.write_texts(laid_out.select(SLOT_COLUMN, "line").write, first_parts.selectExpr(_SAMPLE_NAME).distinct())
+        names = first_parts.selectExpr(_SAMPLE_NAME).distinct()
+        datasets.write_texts(laid_out.select(SLOT_COLUMN, "line").write, names)
     return drawn.selectExpr("sample_percent", "line_id", "file_name", f"{_SAMPLE_NAME} AS sample_name", "line")

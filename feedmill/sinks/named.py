@@ -71,7 +71,7 @@ class NamedDatasets:
 
         A dataset that one task wrote becomes a plain file instead of a folder of one file.
         """
-        name = names[names.columns[0]]
+        names, name = names.toDF("name"), F.col("name")
         with self._storage.staging_folder(self.folder) as staging:
             writer.partitionBy(SLOT_COLUMN).text(f"{staging}/rows")
             self.publish(names.select(name, staged_path(F.lit(f"{staging}/rows"), name)), plain_files=True)

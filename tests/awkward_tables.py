@@ -37,6 +37,7 @@ def write_tables(spark: SparkSession, folder: str, empty: bool = False) -> str:
         "quake_reports": _quake_reports,
         "output_files": _output_files,
         "notifications": _notifications,
+        "notification_archive": _notification_archive,
         "events": _events,
     }
     for name, make in makers.items():
@@ -104,6 +105,7 @@ def _quake_lines(draw: random.Random) -> list[dict]:
         "plain.csv": plain,
         "copy of plain (1).v2.csv": plain,
         "header only.csv": [QUAKE_HEADER],
+        "odd header only.csv": ["When,Where", ""],
         "blank header.csv": ["", quake_line()],
         "reordered.csv": [",".join(line.split(",")[::-1]) for line in (QUAKE_HEADER, quake_line())],
         "repeated name.csv": [f"Latitude,N,Felt,{QUAKE_HEADER}", f"x, 7 ,TRUE,{quake_line()}", f"y,-8,,{quake_line()}"],
@@ -223,6 +225,11 @@ def _notifications(draw: random.Random) -> list[tuple]:
     return messages + messages[::5]
 
 
+def _notification_archive(draw: random.Random) -> list[tuple]:
+    kept = {offset: offset * draw.choice([1, 1, 1, 2**19, 2**40]) for offset in draw.sample(range(80), 50)}
+    return [(kept[offset], *rest) for offset, *rest in _notifications(draw) if offset in kept]
+
+
 def _events(draw: random.Random) -> list[tuple]:
     props = [*samples.variations({"k": 5, "channel": "web"}), None]
     return [(index // 2, draw.choice(["view", None]), text) for index, text in enumerate(props)]

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from feedmill import file_tasks
 from feedmill.session import build_session
 from tests.awkward_tables import write_tables
 from tests.support import AS_IF_LARGE, session_settings, tables_folder
@@ -35,6 +36,15 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["few files", "many files", "unknown file system"])
+def file_worker(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Each of the circumstances that decide whether tasks or the submitting process work on files."""
+    if request.param != "few files":
+        monkeypatch.setattr(file_tasks, "FEW_FILES", 1)
+    if request.param == "unknown file system":
+        monkeypatch.setattr(file_tasks.ArrowFiles, "reaching", lambda *_: None)
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     return tables_folder("sf0.01")

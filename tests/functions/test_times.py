@@ -75,3 +75,21 @@ def test_a_year_of_local_times_agrees_with_zoneinfo(spark, zone):
 def test_a_clock_without_a_zone_is_utc():
     assert times.as_utc(datetime(2024, 5, 6)).isoformat() == "2024-05-06T00:00:00+00:00"
     assert times.as_utc(datetime(2024, 5, 6, tzinfo=timezone(timedelta(hours=-4)))).hour == 4
+
+
+@pytest.mark.parametrize(
+    "date_format, fitting, unfitting",
+    [
+        ("%Y/%m/%d", ["2024/01/05", "2024/1/5"], ["2024-01-05", "2024/02/30", "2024/001/05", "2024/1/5 "]),
+        ("%d.%m.%Y", ["5.1.2024"], ["5-1-2024", "5.1.24", "5.1.0000"]),
+        ("%Y%m%d", ["20240105"], ["20241305"]),
+    ],
+)
+def test_dates_in_a_given_format(spark, date_format, fitting, unfitting):
+    expected = {**dict.fromkeys(fitting, date(2024, 1, 5)), **dict.fromkeys(unfitting)}
+    assert evaluate(spark, times.parse_date(F.col("text"), date_format), expected) == expected
+
+
+def test_a_date_format_must_name_year_month_and_day(spark):
+    with pytest.raises(ValueError, match="once each"):
+        times.parse_date(F.col("text"), "%Y/%m/%H")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 from unittest import mock
 
 import pytest
@@ -10,8 +11,9 @@ from feedmill.formats import Target
 from feedmill.sinks.datasets import write_lines
 from feedmill.sinks.objects import bucket_folder, upload_files, upload_lines
 from feedmill.sinks.topics import FolderTopics, KafkaTopics, on_the_wire, open_topics
+from feedmill.storage import Storage
 from tests.samples import lines_frame, write_files
-from tests.support import rows_of
+from tests.support import failing_once, measured_work, rows_of
 
 
 def stored_bytes(path) -> bytes:
@@ -44,6 +46,14 @@ def test_a_replaced_path_is_kept_and_a_failed_write_leaves_it_in_place(spark, tm
     assert [path.read_text() for path in tmp_path.glob("_superseded/*/out/precious.txt")] == ["old\n"]
 
 
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_replacement_that_fails_at_a_rename_leaves_the_earlier_dataset(spark, tmp_path, renames):
+    target = write_files(tmp_path / "out", {"precious.txt": ["old"]})
+    with failing_once(Storage, "rename", renames), pytest.raises(OSError):
+        write_lines(lines_frame(spark, ["new"]), target)
+    assert rows_of(spark.read.text(target)) == [("old",)]
+
+
 @pytest.mark.parametrize("path", [".", "./", "..", "out/.."])
 def test_the_working_folder_is_never_replaced(spark, path):
     with mock.patch("feedmill.sinks.datasets.Storage") as storage, pytest.raises(ValueError, match="of its own"):
@@ -58,7 +68,8 @@ def test_codecs_are_checked_against_their_format():
 
 def test_a_large_object_is_stored_byte_for_byte_in_ordered_pieces(spark, tmp_path, many_partitions):
     files = {"big.json": [f'{{"n": {n}}}' for n in range(4000)], "odd.json": ["", " ñ\t", "{cut", "{cut", "dos\r", ""]}
-    stored = upload_files(spark, write_files(tmp_path / "in", files), str(tmp_path / "store"), "bucket")
+    write_files(tmp_path / "in", files)
+    stored = upload_lines(lines_frame(spark, files), str(tmp_path / "store"), "bucket")
 
     sizes = {name: (tmp_path / "in" / name).stat().st_size for name in files}
     assert rows_of(stored) == [(f"bucket/{name}", len(lines), sizes[name]) for name, lines in files.items()]
@@ -67,7 +78,28 @@ def test_a_large_object_is_stored_byte_for_byte_in_ordered_pieces(spark, tmp_pat
         assert stored_bytes(tmp_path / "store/bucket" / name) == (tmp_path / "in" / name).read_bytes()
 
 
-def test_uploading_again_replaces_only_that_object(spark, tmp_path):
+def test_files_of_any_name_and_content_are_copied_byte_for_byte(spark, tmp_path, file_worker):
+    files = {
+        "empty.json": b"",
+        "_late.json": b"{}\n",
+        "marked.json": b"\xef\xbb\xbf{}\r\n\xff",
+        "z.json.gz": gzip.compress(b"{}\n"),
+        "site 1/100%/z.json.gz": b"no final line feed",
+        "big.json": b"{}\n" * 3000,
+    }
+    for content in ({**files, "_late.json": b"an earlier version"}, files):
+        for name in content:
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_bytes(content[name])
+        with measured_work(spark) as work:
+            stored = upload_files(spark, str(tmp_path / "in"), str(tmp_path), "bucket", piece_bytes=4000)
+    assert work["shuffled"] < 100
+    assert rows_of(stored) == sorted((f"bucket/{name}", data.count(b"\n"), len(data)) for name, data in files.items())
+    assert {name: stored_bytes(tmp_path / "bucket" / name) for name in files} == files
+    assert len(list((tmp_path / "bucket/big.json").glob("part-*"))) == 3
+
+
+def test_uploading_again_replaces_only_that_object(spark, tmp_path, file_worker):
     upload_lines(lines_frame(spark, {"a": ["old", "old"], "b": ["kept"]}), str(tmp_path), "bucket")
     assert rows_of(upload_lines(lines_frame(spark, {"a": ["new"]}), str(tmp_path), "bucket")) == [("bucket/a", 1, 4)]
     assert [stored_bytes(tmp_path / "bucket" / name) for name in "ab"] == [b"new\n", b"kept\n"]

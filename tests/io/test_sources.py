@@ -7,7 +7,8 @@ import pytest
 from feedmill.functions.text import MISSING_MARKERS
 from feedmill.schemas import Field, record
 from feedmill.sources.files import read_csv_cells, read_json_strictly, read_json_tolerantly
-from feedmill.sources.lines import land_lines
+from feedmill.sources.lines import land_lines, read_lines, watch_lines
+from feedmill.sources.listing import list_inputs
 from tests.samples import write_files
 from tests.support import rows_of, session_settings
 
@@ -19,7 +20,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     folder = write_files(tmp_path, {"big 100%+.txt": lines, "small.txt": ["x", "", "y"]})
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"one\r\ntwo"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}):
-        landed = land_lines(spark, folder)
+        landed = land_lines(spark, folder, short_names=True)
     assert rows_of(landed.select("file_name", "line_no", "line")) == [
         *(("big 100%+.txt", number, line) for number, line in enumerate(lines, 1)),
         *(("packed.txt.gz", 1, "one"), ("packed.txt.gz", 2, "two")),
@@ -28,24 +29,52 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert landed.select("line_id").distinct().count() == 3005
 
 
-def test_two_inputs_of_one_name_are_refused(spark, tmp_path):
+def test_two_inputs_of_one_name_are_refused_only_if_they_go_by_that_name(spark, tmp_path):
     folders = [write_files(tmp_path / site, {"same.csv": ["a"]}) for site in ("north", "south")]
     with pytest.raises(ValueError, match="same.csv"):
-        land_lines(spark, folders)
+        land_lines(spark, folders, short_names=True)
+    assert land_lines(spark, folders).select("file_name", "line_id").distinct().count() == 2
+
+
+def test_a_listing_shows_the_files_that_readers_skip_but_no_markers(spark, tmp_path, file_worker):
+    write_files(tmp_path, {"empty": [], "_late": ["a"], "_SUCCESS": [], ".empty.crc": []})
+    write_files(tmp_path / "a/b", {"deep": ["ab"]})
+    write_files(tmp_path / "_superseded/old", {"gone": ["x"]})
+    assert rows_of(list_inputs(spark, str(tmp_path)).select("relative_path", "size_bytes", "is_hidden")) == [
+        ("_late", 2, True), ("a/b/deep", 3, False), ("empty", 0, False)
+    ]
+    with pytest.raises(FileNotFoundError, match="no input"):
+        list_inputs(spark, f"{tmp_path}/*.csv")
+
+
+def test_a_watched_folder_is_read_as_deep_as_any_other(spark, tmp_path):
+    write_files(tmp_path / "site/day", {"b": ["2", "3"]})
+    folder = write_files(tmp_path, {"a": ["1"]})
+    query = watch_lines(spark, folder).writeStream.trigger(availableNow=True).start(format="noop")
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == read_lines(spark, folder).count() == 3
 
 
 def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
     folder = write_files(tmp_path, {"1.csv": ["\ufeffa,b", "1,NA", "2"], "2.csv": ["b,extra,a", '"x,y",z,']})
+    first, second = f"file:{folder}/1.csv", f"file:{folder}/2.csv"
     assert rows_of(read_csv_cells(spark, folder, PAIR)) == [
-        ("1.csv", "1", "NA"), ("1.csv", "2", None), ("2.csv", "", "x,y")
+        (first, "1", "NA"), (first, "2", None), (second, "", "x,y")
     ]
     assert rows_of(read_csv_cells(spark, folder, PAIR, MISSING_MARKERS)) == [
-        ("1.csv", "1", None),
-        ("1.csv", "2", None),
-        ("2.csv", None, "x,y"),
+        (first, "1", None),
+        (first, "2", None),
+        (second, None, "x,y"),
     ]
 
 
+def test_a_quoted_line_break_is_read_on_request_and_otherwise_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": ['a,"x\ny",b', '1,,"first\r\nsecond"']})
+    assert rows_of(read_csv_cells(spark, folder, PAIR, multi_line=True).drop("file_name")) == [("1", "first\r\nsecond")]
+    with pytest.raises(Exception, match="Unclosed quote in line"):
+        read_csv_cells(spark, folder, PAIR)
+
+
 def test_json_files_are_read_strictly_or_tolerantly(spark, tmp_path):
     folder = write_files(tmp_path, {"good.json": ['{"a": 1, "b": "x"}'], "bad.json": ["{", "[]"]})
     assert rows_of(read_json_strictly(spark, f"{folder}/good.json", PAIR)) == [(1, "x")]

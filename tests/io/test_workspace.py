@@ -15,7 +15,7 @@ def test_runs_get_separate_folders_under_the_shared_one(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext._jsc.isLocal.return_value = False
     cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

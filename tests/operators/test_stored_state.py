@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
-from pyspark.sql import functions as F
 
+from feedmill.operators import merged_table
 from feedmill.operators.merged_table import MergedTable
-from feedmill.operators.seen_keys import SeenKeys
 from feedmill.storage import Storage
 from tests.support import failing_once, rows_of
 
@@ -13,58 +14,46 @@ def batch(spark, *rows):
     return spark.createDataFrame(rows, "key int, total bigint")
 
 
-def table(spark, folder, by_period=True):
-    return MergedTable(spark, str(folder), ["key"], {"total": "sum"}, F.expr("key DIV 10") if by_period else None)
+def table(spark, folder, fan_in=16):
+    return MergedTable(spark, str(folder), ["key"], {"total": "sum"}, fan_in)
 
 
-@pytest.mark.parametrize("by_period", [True, False])
-def test_merges_insert_update_and_skip_replays(spark, tmp_path, by_period):
-    table(spark, tmp_path, by_period).merge("a", batch(spark, (1, 1), (1, 2), (25, 5)))
-    table(spark, tmp_path, by_period).merge("b/2", batch(spark, (1, 10), (2, 20)))
-    table(spark, tmp_path, by_period).merge("a", batch(spark, (1, 1), (1, 2), (25, 5)))
-    table(spark, tmp_path, by_period).merge("nothing", batch(spark))
-    table(spark, tmp_path, by_period).merge("c", batch(spark, (2, 1), (-30, 7)))
-    assert rows_of(table(spark, tmp_path, by_period).read()) == [(-30, 7), (1, 13), (2, 21), (25, 5)]
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_merges_insert_update_and_skip_replays(spark, tmp_path, fan_in):
+    table(spark, tmp_path, fan_in).merge("a", batch(spark, (1, 1), (1, 2), (25, 5)))
+    table(spark, tmp_path, fan_in).merge("b/2", batch(spark, (1, 10), (2, 20)))
+    table(spark, tmp_path, fan_in).merge("b/2", batch(spark, (1, 10), (2, 20)))
+    table(spark, tmp_path, fan_in).merge("a", batch(spark, (1, 1), (1, 2), (25, 5)))
+    table(spark, tmp_path, fan_in).merge("nothing", batch(spark))
+    table(spark, tmp_path, fan_in).merge("c", batch(spark, (2, 1), (-30, 7)))
+    assert rows_of(table(spark, tmp_path, fan_in).read()) == [(-30, 7), (1, 13), (2, 21), (25, 5)]
 
 
-def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
-    stored = table(spark, tmp_path)
-    stored.merge(0, batch(spark, (1, 1), (25, 5)))
-    untouched = set(tmp_path.glob("versions/*/rows/period=2/*"))
-    stored.merge(1, batch(spark, (1, 1)))
-    assert untouched and set(tmp_path.glob("versions/*/rows/period=2/*")) == untouched
+def test_merges_between_compactions_neither_read_nor_list_what_is_stored(spark, tmp_path):
+    with mock.patch.object(merged_table, "read_parquet") as read, mock.patch.object(Storage, "matches") as listed:
+        for batch_id in range(10):
+            table(spark, tmp_path).merge(batch_id, spark.sql("SELECT 1 AS key, 1L AS total"))
+    assert (read.call_count, listed.call_count) == (0, 0)
+    assert rows_of(table(spark, tmp_path).read()) == [(1, 10)]
 
 
-@pytest.mark.parametrize("by_period", [True, False])
-def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, by_period):
-    table(spark, tmp_path, by_period).merge(0, batch(spark, (1, 1)))
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, tmp_path, fan_in):
+    table(spark, tmp_path, fan_in).merge(0, batch(spark, (1, 1)))
     with failing_once(Storage, "write_marker"), pytest.raises(OSError):
-        table(spark, tmp_path, by_period).merge(1, batch(spark, (1, 5), (25, 5)))
-    assert rows_of(table(spark, tmp_path, by_period).read()) == [(1, 1)]
-    table(spark, tmp_path, by_period).merge(1, batch(spark, (1, 5), (25, 5)))
-    assert rows_of(table(spark, tmp_path, by_period).read()) == [(1, 6), (25, 5)]
+        table(spark, tmp_path, fan_in).merge(1, batch(spark, (1, 5), (25, 5)))
+    assert rows_of(table(spark, tmp_path, fan_in).read()) == [(1, 1)]
+    table(spark, tmp_path, fan_in).merge(1, batch(spark, (1, 5), (25, 5)))
+    assert rows_of(table(spark, tmp_path, fan_in).read()) == [(1, 6), (25, 5)]
 
 
-def test_a_writer_clears_away_only_its_own_outdated_versions(spark, tmp_path):
-    table(spark, tmp_path, by_period=False).merge("earlier writer", batch(spark, (1, 1)))
-    (foreign,) = (tmp_path / "versions").iterdir()
-    stored = table(spark, tmp_path, by_period=False)
+def test_a_writer_compacts_segments_and_clears_away_only_its_own(spark, tmp_path):
+    table(spark, tmp_path).merge("earlier writer", batch(spark, (1, 1)))
+    (foreign,) = (tmp_path / "segments").iterdir()
+    stored = table(spark, tmp_path, fan_in=2)
     for batch_id in range(4):
         before = stored.read()
         stored.merge(batch_id, batch(spark, (1, 1)))
         assert rows_of(before) == [(1, batch_id + 1)]
-    assert len(list((tmp_path / "versions").iterdir())) == 3
+    assert len(list((tmp_path / "segments").iterdir())) == 3
     assert stored.outdated_folders() == [str(foreign)]
-
-
-def test_a_key_is_new_once_and_again_when_its_batch_is_replayed(spark, tmp_path):
-    def new_keys(batch_id, *keys):
-        seen = SeenKeys(spark, str(tmp_path), ["key"], F.expr("key DIV 10"))
-        with seen.first_seen(batch_id, batch(spark, *((key, 0) for key in keys))) as fresh:
-            return sorted(row.key for row in fresh.collect())
-
-    assert new_keys(0, 1, 1, 25) == [1, 25]
-    assert new_keys(1, 1, 2, 31) == [2, 31]
-    assert new_keys(1, 1, 2, 31) == [2, 31]
-    assert new_keys(2) == []
-    assert new_keys(3, 2, 25, 31, 3) == [3]

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import csv
 import json
-from datetime import datetime
+from datetime import date, datetime, time
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from feedmill.formats import Target
-from feedmill.plans.custom.csv_convert import convert_csv_files
+from feedmill.plans.custom.csv_convert import UNCLOSED_QUOTE, convert_csv_files, import_spreadsheets, read_imported
 from feedmill.plans.custom.json_load import load_json_files
+from feedmill.schemas import Field, record
 from feedmill.sources.datasets import read_avro, read_dataset
 from tests.samples import write_files
 from tests.support import avro_header, rows_of
@@ -49,11 +53,42 @@ def test_csv_is_typed_by_a_supplied_schema_alike_in_both_formats(spark, tmp_path
             (3, Decimal("7.0"), None, None, "S", None),
         ]
     assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [
-        ("a.csv", 4, ",,1000,,maybe,M,", ["id", "paid", "size", "unit price"]),
-        ("c.csv", 2, "4", ["unit price"]),
+        (f"file:{inputs}/a.csv", 4, ",,1000,,maybe,M,", ["id", "paid", "size", "unit price"]),
+        (f"file:{inputs}/c.csv", 2, "4", ["unit price"]),
     ]
 
 
+def test_text_with_line_breaks_round_trips_or_is_quarantined_but_never_cut(spark, tmp_path):
+    declared = schema_file(tmp_path, {"name": "id", "type": "long"}, {"name": "note", "type": "string"})
+    notes = list(enumerate(["plain", "first\nsecond", "cr\rin", "\r\n", '"\n",\\', "ends in cr\r"]))
+    for site, some in (("north", notes[:3]), ("south", notes[3:])):
+        (tmp_path / "in" / site).mkdir(parents=True)
+        with open(tmp_path / "in" / site / "data.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("id", "note"), *some])
+
+    def convert(multi_line: bool) -> list[tuple]:
+        outputs = {Target("parquet", "NONE"): str(tmp_path / "out")}
+        convert_csv_files(spark, str(tmp_path / "in"), declared, outputs, str(tmp_path / "bad"), multi_line=multi_line)
+        return rows_of(spark.read.parquet(str(tmp_path / "out")))
+
+    assert convert(multi_line=True) == notes
+    assert convert(multi_line=False) == notes[:1]
+    quarantined = spark.read.parquet(str(tmp_path / "bad")).select("line", "bad_fields")
+    assert ('1,"first', [UNCLOSED_QUOTE]) in rows_of(quarantined)
+
+
+def test_a_spreadsheet_is_imported_with_a_true_time_of_day(spark, tmp_path):
+    kinds = {"day": "date", "hour": "time", "place": "string"}
+    schema = record("Row", *(Field(name, kind, nullable=True) for name, kind in kinds.items()))
+    lines = ["place,hour,day", '" a\r\nb ",3:4:5,2024/1/5', "NA,,N/A", "x,0:0:0,2024/02/30", 'y,0:0:0,2024/1/5,"open']
+    output, quarantine = str(tmp_path / "out"), str(tmp_path / "bad")
+    import_spreadsheets(spark, write_files(tmp_path / "in", {"a.csv": lines}), schema, "%Y/%m/%d", output, quarantine)
+    assert rows_of(pq.read_table(output)) == [(None, None, None), (date(2024, 1, 5), time(3, 4, 5), " a\r\nb ")]
+    assert rows_of(read_imported(spark, output, schema).select("hour")) == [(None,), (11_045_000,)]
+    quarantined = spark.read.parquet(quarantine).select("line_no", "bad_fields")
+    assert rows_of(quarantined) == [(5, ["day"]), (6, [UNCLOSED_QUOTE])]
+
+
 def test_json_is_filled_and_coerced_by_a_supplied_schema(spark, tmp_path):
     place = {"type": "record", "name": "Place", "fields": [{"name": "floor", "type": "int", "default": 0}]}
     declared = schema_file(

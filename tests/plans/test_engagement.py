@@ -17,13 +17,14 @@ from feedmill.plans.engagement.daily import run_daily
 from feedmill.plans.engagement.dedup import deduplicate
 from feedmill.plans.engagement.load import EngagementLoad
 from feedmill.plans.engagement.records import kept_records
-from feedmill.plans.engagement.replay import replay_quarantine, still_quarantined
+from feedmill.plans.engagement.replay import replay_quarantine
 from feedmill.plans.engagement.totals import FanTotals
 from feedmill.sinks.topics import FolderTopics
+from feedmill.sources.lines import land_lines
 from feedmill.sources.tables import read_table
 from feedmill.storage import Storage
 from tests.samples import engagement_line, lines_frame, write_files
-from tests.support import area_under_roc, avro_header, failing_once, rows_of, run_sql
+from tests.support import area_under_roc, assert_same_rows, avro_header, failing_once, rows_of, run_sql
 
 # Made up for the tests: one good line, and one that is cut off, mistimed and mistyped each.
 LINES = [
@@ -117,14 +118,27 @@ def test_incremental_runs_add_each_line_once_also_after_a_stop(spark, tmp_path):
     assert avro_header(tmp_path / "records")[0] == "deflate"
 
 
-def test_a_replay_adds_its_records_once_also_after_a_stop(spark, load):
-    load.load(lines_frame(spark, LINES))
-    with failing_once(Storage, "rename"), pytest.raises(OSError):
+def test_incremental_runs_over_a_growing_folder_equal_a_full_reload(spark, tmp_path, load):
+    def fans(name: str, count: int) -> list[str]:
+        return [engagement_line(FanID=f"{name}{number}") for number in range(count)]
+
+    dataset, inputs = incremental.IncrementalLoad(spark, str(tmp_path / "by_day")), tmp_path / "in"
+    dataset.run(land_lines(spark, write_files(inputs, {"a.json": fans("a", 3)})))
+    write_files(inputs / "site", {"a.json": fans("s", 2)})
+    dataset.run(land_lines(spark, write_files(inputs, {"a.json": fans("a", 4), "b.json": fans("b", 70)})))
+    load.load_files(spark, str(inputs))
+    assert_same_rows(dataset.records().drop("run_no", "event_date"), load.records(spark))
+
+
+@pytest.mark.parametrize("renames", [0, 1, 4])
+def test_a_replay_adds_its_records_once_also_after_a_stop(spark, load, renames):
+    load.load(lines_frame(spark, LINES).coalesce(1))
+    with failing_once(Storage, "rename", renames), pytest.raises(OSError):
         replay_quarantine(spark, load)
     for _ in range(2):
         replay_quarantine(spark, load)
         assert rows_of(load.records(spark).select("FanID")) == [("F1",), ("F2",)]
-    assert rows_of(still_quarantined(spark, load).select("reason")) == [("malformed",), ("schema",)]
+    assert rows_of(load.quarantined(spark).select("reason")) == [("malformed",), ("schema",)]
 
     load.load(lines_frame(spark, LINES[2:]))
     replay_quarantine(spark, load)
@@ -142,15 +156,13 @@ def test_the_first_of_several_copies_is_stored(spark, load):
     ]
 
 
-@pytest.mark.parametrize(
-    "stop_at", ["feedmill.operators.seen_keys.SeenKeys._record", "feedmill.storage.Storage.write_marker"]
-)
+@pytest.mark.parametrize("stop_at", ["write_marker", "remove_own_folders"])
 def test_fan_totals_count_nothing_twice_wherever_a_merge_stops(spark, tmp_path, stop_at):
     def merge(batch_id, *races):
         records = kept_records(lines_frame(spark, [engagement_line(RaceID=race) for race in races]))
         FanTotals(spark, str(tmp_path)).merge(batch_id, records)
 
-    with mock.patch(stop_at, side_effect=OSError), pytest.raises(OSError):
+    with mock.patch.object(Storage, stop_at, side_effect=OSError), pytest.raises(OSError):
         merge("a", "R01", "R02")
     merge("a", "R01", "R02")
     merge("b", "R02", "R03")

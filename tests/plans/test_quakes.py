@@ -1,25 +1,27 @@
 from __future__ import annotations
 
+import gzip
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from feedmill.expected import expected_sql
-from feedmill.formats import ALL_TARGETS
-from feedmill.plans.quakes import queries
+from feedmill.formats import ALL_TARGETS, Target
+from feedmill.plans.quakes import benchmark, queries
 from feedmill.plans.quakes.benchmark import benchmark_codecs
 from feedmill.plans.quakes.catalog import QuakeCatalog
-from feedmill.plans.quakes.convert import convert_files, csv_to_avro, csv_to_parquet
+from feedmill.plans.quakes.convert import convert_files, convert_lines, csv_to_avro, csv_to_parquet
 from feedmill.plans.quakes.reports import load_reports, read_loaded_reports
 from feedmill.plans.quakes.samples import write_samples
 from feedmill.sources.tables import TABLE_SCHEMAS
 from tests.samples import ARRIVAL, QUAKE_HEADER, lines_frame, quake_line, write_files
-from tests.support import assert_same_rows, avro_header, rows_of, run_sql
+from tests.support import assert_same_rows, avro_header, measured_work, rows_of, run_sql, session_settings
 
 FILES = {
     "both.csv": [QUAKE_HEADER, quake_line(), quake_line(Location="NA")],
@@ -90,7 +92,7 @@ def test_parquet_files_carry_their_codec_and_are_readable_elsewhere(converted, c
     assert rows_of(table) == [(*start, place, Decimal("-33.456"), Decimal("-70.1")) for place in (None, "Ñuble")]
 
 
-def test_a_rerun_replaces_or_withdraws_the_outputs_of_its_own_files(spark, tmp_path):
+def test_a_rerun_replaces_or_withdraws_the_outputs_of_its_own_files(spark, tmp_path, file_worker):
     def convert(run, files, zone="UTC"):
         return csv_to_avro(spark, write_files(tmp_path / run, files), str(tmp_path / "out"), "null", zone)
 
@@ -107,6 +109,46 @@ def test_a_rerun_replaces_or_withdraws_the_outputs_of_its_own_files(spark, tmp_p
     assert len(list((tmp_path / "out").glob("_superseded/*/*"))) == 2
 
 
+def test_every_input_file_gets_a_verdict_and_no_stale_output_stays(spark, tmp_path):
+    inputs, targets = tmp_path / "in", [Target("avro", "snappy"), Target("parquet", "SNAPPY")]
+    convert_files(spark, write_files(inputs, {"emptied.csv": FILES["both.csv"]}), str(tmp_path / "out"), targets)
+
+    good = FILES["both.csv"]
+    write_files(inputs, {"emptied.csv": [], "_hidden.csv": good, "marked.csv": ["\ufeff" + good[0], good[1]]})
+    write_files(inputs / "site", {"nested.csv": good[:2], "unclosed.csv": [good[0], quake_line(Location='"a')]})
+    (inputs / "packed.csv.gz").write_bytes(gzip.compress("\n".join(good[:2]).encode()))
+    again = convert_files(spark, str(inputs), str(tmp_path / "out"), targets)
+    assert rows_of(again.failed()) == [
+        *(("_hidden.csv", "avro"), ("_hidden.csv", "parquet"), ("emptied.csv", "parquet")),
+        *(("unclosed.csv", "avro"), ("unclosed.csv", "parquet")),
+    ]
+    for file_format in ("avro", "parquet"):
+        stored = rows_of(again.read(file_format).select("file_name"))
+        assert stored == [("marked.csv",), ("nested.csv",), ("packed.csv.gz",)]
+    assert [path.name for path in (tmp_path / "out").glob("emptied*")] == ["emptied.csv.snappy.avro"]
+
+
+def test_files_are_converted_in_parallel_splits_without_a_shuffle_of_their_records(spark, tmp_path):
+    inputs = write_files(tmp_path / "in", {name: [QUAKE_HEADER, *[quake_line()] * 2000] for name in ("a.csv", "b.csv")})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}), measured_work(spark) as work:
+        conversion = csv_to_avro(spark, inputs, str(tmp_path / "out"))
+    assert conversion.read("avro").count() == 4000 <= work["read"]
+    assert work["shuffled"] < 100
+
+
+def test_a_scattered_landing_table_is_regrouped_into_few_files(spark, tmp_path):
+    lines = lines_frame(spark, {f"{n}.csv": [QUAKE_HEADER, *[quake_line()] * 30] for n in range(5)}).repartition(6)
+    convert_lines(lines, str(tmp_path), [Target("avro", "null")])
+    assert len(list(tmp_path.glob("*/part-*"))) == 5
+
+
+def test_dates_in_another_format_and_line_breaks_in_cells_convert_on_request(spark, tmp_path):
+    inputs = write_files(tmp_path / "in", {"a.csv": [QUAKE_HEADER, quake_line(Date="2024/01/05", Location='"a\nb"')]})
+    targets = [Target("parquet", "NONE")]
+    conversion = convert_files(spark, inputs, str(tmp_path / "out"), targets, date_format="%Y/%m/%d", multi_line=True)
+    assert rows_of(conversion.read("parquet").select("Date", "Location")) == [(date(2024, 1, 5), "a\nb")]
+
+
 def test_when_every_file_fails_there_are_no_rows(spark, tmp_path):
     inputs = write_files(tmp_path / "in", {"bad.csv": FILES["neither.csv"]})
     assert csv_to_parquet(spark, inputs, str(tmp_path / "out")).read("parquet").count() == 0
@@ -148,7 +190,10 @@ def test_each_part_of_a_long_sample_begins_with_the_header(spark, tmp_path):
 
 def test_the_benchmark_measures_every_target_on_the_same_rows(spark, tmp_path):
     lines = [QUAKE_HEADER, quake_line(Hour="late"), *(quake_line(Profundity=f"{n} km") for n in range(2000))]
-    trials = benchmark_codecs(lines_frame(spark, lines), str(tmp_path), percents=(25, 100)).toPandas()
+    with mock.patch.object(benchmark, "dataset_writer", wraps=benchmark.dataset_writer) as writer:
+        trials = benchmark_codecs(lines_frame(spark, lines), str(tmp_path), percents=(25, 100)).toPandas()
+    time_types = {(target.file_format, rows.dtypes[0][1]) for (rows, target, _), _ in writer.call_args_list}
+    assert time_types == {("avro", "timestamp"), ("parquet", "timestamp_ntz")}
     whole = trials[trials.sample_percent == 100].set_index("codec")
     assert len(trials) == 14 and set(whole.row_count) == {2000}
     assert (trials.write_seconds > 0).all() and (trials.read_seconds > 0).all()

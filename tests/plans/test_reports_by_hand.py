@@ -74,7 +74,9 @@ def test_a_fan_counts_once_over_hours_and_not_at_the_end_of_a_viewing(report):
 
 def test_subtotals_count_each_fan_once(report):
     lines = one_file(
-        *[viewing("a", 0, PredictionClicked=True)] * 2, viewing("a", 0, -5, DeviceType="tv"), viewing("b", 0, RaceID="R02")
+        *[viewing("a", 0, PredictionClicked=True)] * 2,
+        viewing("a", 0, -5, DeviceType="tv"),
+        viewing("b", 0, RaceID="R02"),
     )
     assert report("race_engagement_rollup", engagement_lines=lines) == [
         (0, None, None, None, 4, 2, 25, 0.5, 0.0),
@@ -136,7 +138,10 @@ def test_the_95th_percentile_is_the_19th_of_20_lags_and_the_20th_of_21(report):
     sent = telemetry_line(Timestamp="2024-04-19T12:00:00Z")
     lags = {"twenty": range(1, 21), "twenty-one": range(1, 22), None: [3_600_000, 3_600_001], "early": [-0.5]}
     rows = [(sender, lag, sent) for sender, values in lags.items() for lag in values] + [("broken", 0, "{")]
-    lines = [(n, "f", n, ARRIVAL + timedelta(milliseconds=lag), sender, line) for n, (sender, lag, line) in enumerate(rows)]
+    lines = [
+        (number, "input", number, ARRIVAL + timedelta(milliseconds=lag), sender, line)
+        for number, (sender, lag, line) in enumerate(rows)
+    ]
     assert report("telemetry_sender_health", telemetry_lines=lines) == [
         (None, 2, 0, 2, 1, 3_600_001, 3_600_001),
         ("broken", 1, 1, 0, 0, None, None),

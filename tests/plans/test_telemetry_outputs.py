@@ -54,11 +54,11 @@ def test_the_split_writes_two_nested_outputs_and_announces_each_file(spark, tmp_
         "Component_Wear_Indicators": {"belt a.b": 1.0},
     }
 
-    (stored,) = pq.read_table(implements).to_pylist()
+    (stored,) = pq.read_table(implements.parent).to_pylist()
     sent = TELEMETRY_RECORD["Implement"]
     of_nulls = {name: dict.fromkeys(sent[name]) for name in ("Yield_Monitor_Data", "Soil_Sensor_Data")}
     assert stored == {"Implement": {**dict.fromkeys(sent), **of_nulls}}
-    filled = max(map(pq.read_metadata, implements.glob("part-*")), key=lambda footer: footer.num_rows)
+    filled = max(map(pq.read_metadata, implements.parent.glob("*.parquet")), key=lambda footer: footer.num_rows)
     assert filled.row_group(0).column(0).compression == "UNCOMPRESSED"
 
     ((failed, bad_lines, reasons),) = split.failed_files(spark).collect()
@@ -68,12 +68,12 @@ def test_the_split_writes_two_nested_outputs_and_announces_each_file(spark, tmp_
     assert sent == [
         (topic, {"event": "file_generated", "file_path": f"file:{path}"})
         for topic, folder in (("telemetry_batch", implements), ("telemetry_streaming", vehicles))
-        for path in sorted(folder.glob("part-*"))
+        for path in sorted(folder.parent.glob(f"{folder.name}-?????-of-?????.*"))
     ]
 
 
 def test_numbered_shards_pass_the_audits_until_one_is_lost(spark, tmp_path):
-    topics, split = FolderTopics(str(tmp_path / "topics")), TelemetrySplit(str(tmp_path / "out"), numbered_shards=True)
+    topics, split = FolderTopics(str(tmp_path / "topics")), TelemetrySplit(str(tmp_path / "out"))
     split.write(lines_frame(spark, [SPARSE] * 30).repartition(3))
     listing = list_files(spark, split.folder)
     assert overdue_file_messages(listing, topics.received(spark)).count() == 6
@@ -176,7 +176,7 @@ def small_files(spark, tmp_path):
 
 def test_compaction_keeps_every_value_and_splits_a_large_day(spark, tmp_path, small_files):
     output = str(tmp_path / "by_day")
-    compaction.compact_vehicle_files(spark, small_files.vehicle_path, output)
+    compaction.compact_vehicle_files(spark, f"{tmp_path}/streaming", output)
     compacted = compaction.read_compacted(spark, output)
     assert_same_rows(compacted.drop("event_day"), small_files.vehicles(spark))
     assert rows_of(compaction.summarise_days(compacted)) == [
@@ -185,7 +185,7 @@ def test_compaction_keeps_every_value_and_splits_a_large_day(spark, tmp_path, sm
         ("unknown", 1, 1, 2000, 1, 0, 1),
     ]
 
-    compaction.compact_vehicle_files(spark, [small_files.vehicle_path], output, target_file_bytes=8000)
+    compaction.compact_vehicle_files(spark, small_files.vehicle_dataset(spark).files(), output, target_file_bytes=8000)
     busiest = compaction.summarise_days(compaction.read_compacted(spark, output)).where("row_count > 1").first()
     assert busiest.row_count == 600 and busiest.file_count > 3
 
@@ -194,7 +194,7 @@ def test_a_compaction_that_loses_rows_publishes_nothing(spark, tmp_path, small_f
     read = compaction.read_compacted
     with mock.patch.object(compaction, "read_compacted", lambda *args: read(*args).where("event_day != 'unknown'")):
         with pytest.raises(RuntimeError, match="unknown"):
-            compaction.compact_vehicle_files(spark, small_files.vehicle_path, str(tmp_path / "by_day"))
+            compaction.compact_vehicle_files(spark, f"{tmp_path}/streaming", str(tmp_path / "by_day"))
     assert not (tmp_path / "by_day").exists()
     assert small_files.vehicles(spark).count() == 602
 
@@ -217,7 +217,7 @@ def test_a_proposed_schema_reads_old_files_and_stores_the_new_fields(spark, tmp_
         ] * 20,
         telemetry_line(Firmware=2.1, Oddity=1),
     ]
-    proposal = propose_schema(lines_frame(spark, lines), TELEMETRY_LINE, min_share=0.1)
+    proposal = propose_schema(lines_frame(spark, lines), TELEMETRY_LINE)
     assert rows_of(proposal.report.select("json_path", "proposed_type", "unfit_lines", "decision")) == [
         ("/Cabin", "record", 0, "added"),
         ("/Cabin/Door", "record", 0, "added"),
@@ -231,21 +231,37 @@ def test_a_proposed_schema_reads_old_files_and_stores_the_new_fields(spark, tmp_
         ("/History/~*/a", "long", 0, "added"),
         ("/History/~*/b", None, 0, "left_out"),
         ("/Implement/Width_m", "long", 0, "added"),
-        ("/Oddity", "long", 0, "too_rare"),
+        ("/Oddity", "long", 0, "added"),
         ("/engine_rpm", "long", 0, "left_out"),
     ]
     assert proposal.schema.member("Implement.Width_m").nullable
 
     proposed = from_avro(to_avro(proposal.schema.without("Implement")))
-    old_files = read_avro(spark, small_files.vehicle_path, proposed)
+    old_files = read_avro(spark, f"{tmp_path}/streaming", proposed)
     assert_same_rows(
-        old_files.where("Cabin IS NULL").drop("Cabin", "Codes", "Firmware", "History"), small_files.vehicles(spark)
+        old_files.where("Cabin IS NULL").drop("Cabin", "Codes", "Firmware", "History", "Oddity"),
+        small_files.vehicles(spark),
     )
     split = TelemetrySplit(str(tmp_path), "next", proposed)
     split.write(lines_frame(spark, lines), whole_files=False)
     assert rows_of(split.vehicles(spark).select("Codes", "Cabin.Temp_C").distinct()) == [([1, 2], 20.0), ([], 20.5)]
 
 
+def test_keys_that_are_data_become_a_map_or_are_refused(spark):
+    lines = lines_frame(spark, [telemetry_line(Trips={f"T{n}": {"km": n / 2}}, Cabin={"Temp": 1}) for n in range(9)])
+    proposal = propose_schema(lines, TELEMETRY_LINE, most_record_fields=8)
+    assert rows_of(proposal.report.select("json_path", "proposed_type", "line_count", "decision")) == [
+        ("/Cabin", "record", 9, "added"),
+        ("/Cabin/Temp", "long", 9, "added"),
+        ("/Trips", "map", 9, "added"),
+        ("/Trips/~*", "record", 9, "added"),
+        ("/Trips/~*/km", "double", 9, "added"),
+    ]
+    assert from_avro(to_avro(proposal.schema)).member("Trips").spark_type() == "map<string, struct<`km`: double>>"
+    with pytest.raises(ValueError, match="21 new fields .* 9 lie in /Trips"):
+        propose_schema(lines, TELEMETRY_LINE, most_new_fields=20)
+
+
 def test_generated_records_are_sound_and_uniform_over_their_nominal_values(spark):
     lines = synthetic.generated_lines(spark, 20_000, clock=CLOCK)
     assert rejected_lines(lines).count() == 0

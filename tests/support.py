@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import io
+import itertools
 import json
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -72,6 +75,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its jobs ``read`` from files or caches and those that they ``shuffled``."""
+    work, tag, context = Counter(), uuid.uuid4().hex, spark.sparkContext._jsc.sc()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for stage_id in {stage for job in jobs for stage in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def failing_once(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
     """Make one call of a function fail, as if the job had been stopped there."""
@@ -90,7 +110,8 @@ def failing_once(owner: object, name: str, after_calls: int = 0) -> Iterator[Non
 
 def avro_header(dataset: str | Path) -> tuple[str, dict]:
     """The codec and the field types, by name, in the header of one of a dataset's files."""
-    stream = io.BytesIO(next(Path(dataset).rglob("part-*.avro")).read_bytes())
+    shards = Path(dataset).parent.glob(f"{Path(dataset).name}-*.avro")
+    stream = io.BytesIO(next(itertools.chain(shards, Path(dataset).rglob("[!._]*.avro"))).read_bytes())
     assert stream.read(4) == b"Obj\x01"
 
     def number() -> int:

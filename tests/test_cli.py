@@ -3,11 +3,11 @@ from __future__ import annotations
 import pytest
 
 from feedmill.cli import SOME_FILES_FAILED, main
+from feedmill.plans.engagement.load import EngagementLoad
 from feedmill.schemas import to_avro
 from feedmill.schemas.engagement import ENGAGEMENT
 from feedmill.schemas.quakes import QUAKE
 from feedmill.sinks.topics import FolderTopics
-from feedmill.sources.datasets import read_avro
 from tests.samples import QUAKE_HEADER, engagement_line, quake_line, records_frame, typed_record, write_files
 
 
@@ -29,6 +29,7 @@ def test_csv_commands(spark, tmp_path, run, capsys):
 
     (tmp_path / "own.avsc").write_text(to_avro(QUAKE.pick("Latitude")))
     assert run("convert-csv @in --schema @own.avsc --target parquet:NONE --output @own --quarantine @bad") == 0
+    assert run("import-csv @in --schema @own.avsc --output @own --quarantine @bad") == 0
     assert run("land @in --output @tables/quake_lines.parquet") == 0
     assert run("query quake_csv_scan --tables @tables --output @scan") == 0
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("own", "bad", "scan")] == [1, 1, 2]
@@ -41,11 +42,12 @@ def test_engagement_commands(spark, tmp_path, run):
         "load-engagement @in --output @out --quarantine @bad",
         "daily-engagement @in --output @out --quarantine @bad --topics @topics",
         "replay-engagement --output @out --quarantine @bad",
+        "add-engagement @in --output @by_day",
         "watch-engagement @in --output @live --topics @topics",
         "load-json @in --schema @own.avsc --output @own --quarantine @unfit",
     ):
         assert run(command) == 0
-    assert read_avro(spark, str(tmp_path / "out"), ENGAGEMENT).count() == 2
+    assert EngagementLoad(str(tmp_path / "out"), str(tmp_path / "bad")).records(spark).count() == 2
     assert FolderTopics(str(tmp_path / "topics")).received(spark).count() == 2
 
 
@@ -58,6 +60,10 @@ def test_telemetry_commands(spark, tmp_path, run):
         "upload @exported --store @store --bucket copies",
         "watch-telemetry @exported --output @live --topics @topics",
         "split-telemetry @store/trial/feed @exported --output @out --topics @topics",
+        "scan-telemetry @exported --output @strict",
+        "recover @out --topics @topics",
+        "follow-files @out --output @downstream --topics @topics",
+        "list-removable @out --before 2024-04-22",
         "compact-vehicles @out/streaming --output @by_day",
     ):
         assert run(command) == 0

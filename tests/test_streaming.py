@@ -14,16 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmill.expected import expected_sql
 from feedmill.messages import read_messages
-from feedmill.operators.seen_keys import SeenKeys
 from feedmill.plans.engagement import load
 from feedmill.plans.engagement.records import as_report
-from feedmill.plans.telemetry import split
 from feedmill.plans.telemetry.synthetic import ToFiles, ToTopic, generated_lines, read_generated
+from feedmill.sinks.shards import ShardedDataset
 from feedmill.sinks.topics import FolderTopics
+from feedmill.sources.lines import watch_lines
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.storage import Storage
 from feedmill.streaming import engagement, notifications, synthetic, telemetry
-from tests.support import assert_same_rows, avro_header, failing_once, rows_of, run_sql
+from tests.samples import telemetry_line, write_files
+from tests.support import assert_same_rows, avro_header, failing_once, measured_work, rows_of, run_sql
 
 
 @pytest.fixture
@@ -64,7 +65,7 @@ def test_the_engagement_load_announces_each_batch_once(spark, folder, feed_with_
     rejected = expected("engagement_rejected_lines")
     assert_same_rows(loaded.quarantined(spark).select(*rejected.column_names), rejected)
     assert rows_of(read_messages(topics.received(spark)).select("location")) == [
-        (f"{loaded.output}/batch={n}",) for n in range(3)
+        (f"file:{loaded.output}/batch={n}/fan_engagement",) for n in range(3)
     ]
 
 
@@ -75,7 +76,7 @@ def test_race_totals_count_no_line_twice(spark, folder, feed_with_a_stop, expect
     assert_same_rows(engagement.race_totals(spark, folder).read(), expected("engagement_window_stream"))
 
 
-@pytest.mark.parametrize("stop", [(split, "write_avro"), (FolderTopics, "send")])
+@pytest.mark.parametrize("stop", [(ShardedDataset, "write"), (FolderTopics, "send")])
 def test_the_split_announces_exactly_the_files_that_exist(spark, folder, feed_with_a_stop, expected, stop):
     topics = FolderTopics(f"{folder}/topics")
     feed_with_a_stop("telemetry_lines", lambda lines: telemetry.start_split(lines, folder, topics), *stop)
@@ -84,7 +85,7 @@ def test_the_split_announces_exactly_the_files_that_exist(spark, folder, feed_wi
     rejected = expected("telemetry_rejected_lines")
     assert_same_rows(outputs.quarantined(spark).select(*rejected.column_names), rejected)
     branches = (outputs.vehicle_path, outputs.implement_path)
-    written = [path for branch in branches for path in Path(branch).glob("batch=*/part-*")]
+    written = [path for branch in branches for path in Path(branch).glob("batch=*/[!.]*-of-*")]
     assert rows_of(read_messages(topics.received(spark)).select("file_path")) == sorted(
         (f"file:{path}",) for path in written
     )
@@ -92,7 +93,7 @@ def test_the_split_announces_exactly_the_files_that_exist(spark, folder, feed_wi
 
 def test_redelivered_lines_are_recognised_after_a_restart(spark, folder, feed_with_a_stop, expected):
     feed_with_a_stop(
-        "telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), SeenKeys, "_record"
+        "telemetry_lines", lambda lines: telemetry.start_dedup(lines, folder), telemetry, "write_avro"
     )
     stored = telemetry.distinct_vehicles(spark, folder).select("Vehicle_ID", "Timestamp", "Engine_RPM")
     assert rows_of(stored) == rows_of(
@@ -101,10 +102,20 @@ def test_redelivered_lines_are_recognised_after_a_restart(spark, folder, feed_wi
     assert avro_header(folder)[0] == "snappy"
 
 
-@pytest.mark.parametrize("stop", [(SeenKeys, "_record"), (Storage, "write_marker")])
+def test_batches_read_only_their_own_lines_however_many_came_before(spark, folder, tmp_path):
+    files = {f"{batch}.json": [telemetry_line(Engine_RPM=5 * batch + n) for n in range(10)] for batch in range(10)}
+    with measured_work(spark) as work:
+        query = telemetry.start_dedup(watch_lines(spark, write_files(tmp_path / "in", files), 1), folder)
+        query.awaitTermination()
+    assert (query.lastProgress.batchId, work["read"]) == (9, 100)
+    assert telemetry.distinct_vehicles(spark, folder).count() == 55
+
+
+@pytest.mark.parametrize("stop", [(Storage, "remove_own_folders"), (Storage, "write_marker")])
 def test_no_alert_is_raised_twice(spark, folder, feed_with_a_stop, expected, stop):
     feed_with_a_stop("telemetry_records", lambda records: telemetry.start_alerts(records, folder), *stop)
     assert_same_rows(telemetry.read_alerts(spark, folder), expected("telemetry_alert_stream"))
+    assert spark.read.parquet(f"{folder}/alerts/segments/*/rows").where("on_count < 3").count() == 0
 
 
 def test_each_message_is_consumed_once_and_invalid_ones_are_kept(spark, folder, feed_with_a_stop, expected):
