@@ -46,6 +46,18 @@ def laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each non-empty text: a sum over its eight-byte digits, each scrambled with its place."""
+    data, offsets = laid_out(texts)
+    digit_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    digits = (np.diff(offsets) + 7) // 8
+    firsts = offsets_of(digits)
+    starts = np.repeat(offsets[:-1] - 8 * firsts[:-1], digits) + np.arange(0, 8 * firsts[-1], 8)
+    to_end = (np.repeat(offsets[1:], digits) - starts).view(np.uint64)
+    own_bytes = digit_at[starts] << 8 * (8 - np.minimum(to_end, 8))
+    return np.add.reduceat(scramble(scramble(own_bytes) + to_end), firsts[:-1])
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices of the items, each of which exceeds ``limit`` by no more than its last item."""
     starts = np.flatnonzero(changes(offsets_of(sizes)[:-1] // limit))

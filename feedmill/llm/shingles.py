@@ -121,7 +121,7 @@ def fast_sketches(sizes: np.ndarray, elements: np.ndarray, bins: int) -> np.ndar
     ``bins`` rounds, each further round sends all elements to one bin, so that even a single element fills
     them all. A large set needs one round, where plain MinHash would hash it ``bins`` times.
     """
-    sketches = np.full((len(sizes), bins), _UNFILLED)
+    sketches = np.full((len(sizes), bins), _UNFILLED, np.uint64)
     open_sets = np.flatnonzero(sizes)
     rows = np.repeat(open_sets * bins, sizes[open_sets])
     for turn, salt in enumerate(scramble(np.arange(1, 2 * bins + 1, dtype=np.uint64))):

@@ -5,9 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from feedmill.llm.arrays import lists_of, offsets_of
+from feedmill.llm.arrays import byte_hashes, lists_of, offsets_of
 
 
 class Words:
@@ -30,7 +29,7 @@ class Words:
     def hashes(self, letters: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word or of its first ``letters``, which unlike its code is the same in every batch."""
         spellings = pc.utf8_slice_codeunits(self._spellings, 0, letters) if letters else self._spellings
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings.cast(pa.binary()).to_pylist()), np.uint64)[self.codes]
+        return byte_hashes(spellings)[self.codes]
 
     def joined(self) -> pa.Array:
         """Each text's words as bytes, with one space between them."""
