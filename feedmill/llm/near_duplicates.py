@@ -37,7 +37,8 @@ _LEAST_LOAD = 128
 class Tiling:
     """Sizes that shape the work but not the result.
 
-    A bucket of more than ``bucket_documents`` is crowded. A tile holds two blocks of about ``block_shingles``.
+    A bucket or home of more than ``bucket_documents`` is crowded. A tile holds two blocks of at most about
+    ``block_shingles``.
     """
 
     bucket_documents: int = 64
@@ -134,7 +135,8 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity, stage: Stage)
     members = stage(ordered.where(f"100 * remain >= {percent} * n_shingles"))
     buckets = members.groupBy("bucket").agg(*_bucket_facts(), F.min("n_shingles").alias("smallest"))
     met = members.join(stage(buckets.where("size > 1")).hint("shuffle_hash"), "bucket")
-    return stage(met.where(f"{100 + percent} * remain >= {percent} * (n_shingles + smallest)").drop("remain", "smallest"))
+    may_link = f"{100 + percent} * remain >= {percent} * (n_shingles + smallest)"
+    return stage(met.where(may_link).drop("remain", "smallest"))
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, tiling: Tiling, stage: Stage) -> DataFrame:
@@ -142,19 +144,25 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, tiling:
 
     A document's ``home`` is the smallest id in its buckets, which a family of copies mostly agrees on. It
     visits the smaller homes of those that it shares a bucket with. A home's residents and its visitors are
-    each cut into blocks, and every block of the one meets every block of the other in a tile.
+    each cut into blocks, and every block of the one meets every block of the other in a tile. Blocks of
+    residents are no larger than it takes to outweigh the visitors sent to each, which keeps tasks even.
     """
-    load = F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load")
-    blocks = F.ceil(F.sum("load") / tiling.block_shingles)
+    load, few = F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"), tiling.bucket_documents
+    fewest_blocks = F.ceil(F.sum("load") / tiling.block_shingles)
     placed = stage(members.groupBy("doc_id").agg(F.min("first").alias("home"), F.sum("size").alias("company"), load))
-    hub = F.max_by("doc_id", F.struct("company", "doc_id"))
-    homes = stage(placed.groupBy("home").agg(blocks.alias("blocks"), hub.alias("hub")))
+    homes = stage(
+        placed.groupBy("home").agg(
+            F.count("*").alias("residents"),
+            fewest_blocks.alias("fewest_blocks"),
+            F.greatest(fewest_blocks, F.ceil(F.count("*") / few)).alias("blocks"),
+            F.max_by("doc_id", F.struct("company", "doc_id")).alias("hub"),
+        )
+    )
 
     large = homes.where("blocks > 1")
     in_large = placed.join(large, "home")
-    hub_seats = large.selectExpr("hub AS doc_id", "home", f"{_each('blocks')} AS block", "0 AS turn", "true AS leads")
-    own_seats = in_large.selectExpr("doc_id", "home", f"{_own('blocks')} AS block", "0 AS turn", "false AS leads")
-    hub_links = stage(_link_tiles(hub_seats.union(own_seats), texts, similarity))
+    hub_seats = _seats(large.withColumnRenamed("hub", "doc_id"), _each("blocks"), leads=True)
+    hub_links = stage(_link_tiles(hub_seats.union(_seats(in_large, _own("blocks"))), texts, similarity))
     with_hub = hub_links.selectExpr("source AS hub", "target AS doc_id")
     left_over = in_large.join(with_hub, ["hub", "doc_id"], "left_anti").select("doc_id", "home", "load")
 
@@ -162,14 +170,24 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity, tiling:
     hosts = stage(housed.selectExpr("bucket", "home AS host").distinct())
     abroad = housed.join(hosts, "bucket").where("host < home").selectExpr("doc_id", "host AS home", "load").distinct()
     visitors = stage(abroad.union(left_over))
-    turns = visitors.groupBy("home").agg(blocks.alias("turns"))
-    homes = stage(homes.join(turns, "home", "left").fillna({"turns": 1}))
+    visits = visitors.groupBy("home").agg(fewest_blocks.alias("turns"), F.count("*").alias("visitors"))
+    homes = stage(
+        homes.join(visits, "home", "left")
+        .where("blocks = 1 OR visitors > 0")
+        .selectExpr(
+            "home",
+            "coalesce(turns, 1) AS turns",
+            f"greatest(fewest_blocks, ceil(residents / greatest(visitors / turns, {few}))) AS blocks",
+        )
+    )
+
+    resident_seats = _seats(placed.join(homes, "home"), _own("blocks"), _each("turns"))
+    visitor_seats = _seats(visitors.join(homes, "home"), _each("blocks"), _own("turns"))
+    return hub_links.union(stage(_link_tiles(resident_seats.union(visitor_seats), texts, similarity)))
+
 
-    seats = [
-        people.join(homes, "home").selectExpr("doc_id", "home", f"{block} AS block", f"{turn} AS turn", "false AS leads")
-        for people, block, turn in ((placed, _own("blocks"), _each("turns")), (visitors, _each("blocks"), _own("turns")))
-    ]
-    return hub_links.union(stage(_link_tiles(seats[0].union(seats[1]), texts, similarity)))
+def _seats(people: DataFrame, block: str, turn: str = "0", leads: bool = False) -> DataFrame:
+    return people.selectExpr("doc_id", "home", f"{block} AS block", f"{turn} AS turn", f"{leads} AS leads")
 
 
 def _own(count: str) -> str:
@@ -192,4 +210,5 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     seats = seats.select("doc_id", F.xxhash64("home", "block", "turn").alias("tile"), "leads")
     tiles = texts.join(seats.hint("shuffle_hash"), "doc_id").repartition("tile")
-    return tiles.sortWithinPartitions("tile", F.desc("leads"), "doc_id").mapInArrow(link, "source bigint, target bigint")
+    in_order = tiles.sortWithinPartitions("tile", F.desc("leads"), "doc_id")
+    return in_order.mapInArrow(link, "source bigint, target bigint")

@@ -60,7 +60,8 @@ def test_a_similarity_of_exactly_the_threshold_links():
 def test_sketches_fill_every_bin_and_agree_as_often_as_the_sets_overlap(size):
     pairs, own = 60, size // 5
     elements = np.random.default_rng(size).integers(0, 2**64, (pairs, size + own), np.uint64)
-    ones, others = (fast_sketches(np.full(pairs, size), part.ravel(), 200) for part in (elements[:, :size], elements[:, own:]))
+    sets = elements[:, :size], elements[:, own:]
+    ones, others = (fast_sketches(np.full(pairs, size), members.ravel(), 200) for members in sets)
     assert (ones != np.iinfo(np.uint64).max).all()
     agreement, jaccard = (ones == others).mean(axis=1), (size - own) / (size + own)
     assert abs(agreement.mean() - jaccard) < 0.015 and abs(agreement - jaccard).max() < 0.12
