@@ -85,7 +85,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, epoch_column: str | None = "epo
         selections = stage_table(selections, "mixture")
     placed = docs.select(*_place(recipe), F.struct("*").alias("row"))
     uses = F.col("epochs") + F.coalesce((_draw(recipe.seed) <= F.col("last_draw")).cast("int"), F.lit(0))
-    used = lookup_join(placed, selections, ["path"], "identity").select("row", F.posexplode(F.array_repeat("epochs", uses)))
+    selected = lookup_join(placed, selections, ["path"], "identity")
+    used = selected.select("row", F.posexplode(F.array_repeat("epochs", uses)))
     if epoch_column:
         used = used.withColumn("row", F.col("row").withField(epoch_column, F.col("pos")))
     return used.select("row.*")
@@ -121,14 +122,18 @@ def _leaf_budgets(sizes: DataFrame, recipe: Recipe, stage: Stage) -> DataFrame:
     suppliers = leaves.where("tokens > 0")
     for depth, level in enumerate(recipe.levels, 1):
         suppliers = suppliers.where(level.weight(F.slice("path", 1, depth)) > 0)
-    granted = sizes.sparkSession.sql(f"SELECT cast(array() AS array<string>) AS path, {int(budget)}L AS budget")
+    granted = None
     for depth, level in enumerate(recipe.levels, 1):
         nodes = (
             suppliers.groupBy(F.slice("path", 1, depth).alias("path"))
             .agg((F.sum("tokens") * recipe.max_epochs).alias("capacity"))
             .withColumns({"weight": level.weight(F.col("path")), "parent": F.slice("path", 1, depth - 1)})
         )
-        granted = _share_among_siblings(nodes.join(granted.toDF("parent", "to_share").hint("merge"), "parent"))
+        if granted is None:
+            nodes = nodes.withColumn("to_share", F.lit(int(budget)).cast("bigint"))
+        else:
+            nodes = nodes.join(granted.toDF("parent", "to_share").hint("merge"), "parent")
+        granted = _share_among_siblings(nodes)
     return leaves.join(granted, "path", "left").fillna({"budget": 0})
 
 
