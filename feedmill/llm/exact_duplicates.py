@@ -70,8 +70,10 @@ def _judge_suspects(docs: DataFrame, prefix_characters: int, *carried: Column) -
         hashed = stage(suspects.select(*_identity(), *carried, F.monotonically_increasing_id().alias("serial")))
         precedence = F.expr("struct(-characters AS brevity, isnull(doc_id) AS has_no_id, doc_id, serial)")
         groups = stage(hashed.groupBy("digest").agg(F.count("*").alias("group_size"), F.min(precedence).alias("best")))
-        verdicts = hashed.join(groups, "digest").selectExpr("*", "best.doc_id AS keep_id", "serial = best.serial AS kept")
-        return stage_table(verdicts.drop("serial", "best"), "exact-verdicts")
+        verdicts = hashed.join(groups, "digest").selectExpr(
+            "* EXCEPT (serial, best)", "best.doc_id AS keep_id", "serial = best.serial AS kept"
+        )
+        return stage_table(verdicts, "exact-verdicts")
 
 
 def _suspect_ids(docs: DataFrame, prefix_characters: int, stage: Stage) -> DataFrame:

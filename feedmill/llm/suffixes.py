@@ -51,7 +51,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_byt
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(anchors))
         texts = np.searchsorted(offsets, first + starts, "right") - 1
-        runs = texts, first + starts - offsets[texts], ends - starts, anchors[starts], places[starts] != places[ends - 1]
+        is_periodic = places[starts] != places[ends - 1]
+        runs = texts, first + starts - offsets[texts], ends - starts, anchors[starts], is_periodic
         is_in_one_text = first + starts < stops[texts]
         yield Runs(*(values[is_in_one_text] for values in runs))
 

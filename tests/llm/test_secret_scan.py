@@ -30,7 +30,8 @@ def known_shapes(text: str) -> list[tuple[str, int, int]]:
 
 def test_known_shapes_are_found_where_a_plain_search_finds_them(spark):
     draw = random.Random(10)
-    parts = ("TOKEN", "api_key", "toKen", "ſecret", "=", " : ", '"', " ", "🙂", "AKIA", "ABCDEF123456", "0f" * 8, "abc", "\n")
+    names = ("TOKEN", "api_key", "to\N{KELVIN SIGN}en", "ſecret")
+    parts = (*names, "=", " : ", '"', " ", "🙂", "AKIA", "ABCDEF123456", "0f" * 8, "abc", "\n")
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(500)]
     texts += [*ODD_TEXTS, "token=token = abcdefghij", "passwd=1234567 passwd=12345678", "é secret=hunter2222\n" * 5000]
     docs = with_clashing_columns(documents(spark, texts, [None, *[1] * (len(texts) - 1)]))

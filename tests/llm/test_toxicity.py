@@ -47,7 +47,8 @@ def test_the_fit_follows_the_published_update_rule():
     texts, labels = made_up_examples(60)
     features, training = Features(hash_bits=10), Training(epochs=2, alpha=0.5, beta=1.0, l1=0.3, l2=0.1)
     starts, slots, values = features.of(pa.array(texts))
-    vectors = [dict(zip(*pair)) for pair in zip(np.split(slots, starts[1:]), np.split(values.astype(float), starts[1:]))]
+    per_text = zip(np.split(slots, starts[1:]), np.split(values.astype(float), starts[1:]))
+    vectors = [dict(zip(*pair)) for pair in per_text]
     z, n = defaultdict(float), defaultdict(float)
 
     def weight(i: int) -> float:
