@@ -10,24 +10,25 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, laid_out, lists_of, offsets_of, portions, text_portions
 from feedmill.llm.corpus import readable_text
+from feedmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
-# The split pattern that goes with GPT-2 style vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_PORTION_BYTES = 6 << 20
+# A pre-token is merged once in so many bytes of text. The other steps take less at a time, to bound their memory.
+_PORTION_BYTES = 32 << 20
+_SPLIT_BYTES = 1 << 20
+_MERGE_BYTES = 2 << 20
 _PORTION_TOKENS = 1 << 20
+_SLOT_BITS = 20
 _WORD_BITS = 64
 _NONE = -1
 
@@ -91,9 +92,9 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """Put each position into the bucket of its rank, unless that is negative."""
-        queued = np.flatnonzero(ranks >= 0)
-        queued = queued[np.argsort(ranks[queued])]
-        ranks, positions = ranks[queued], positions[queued]
+        entries = np.left_shift(ranks, 32, dtype=np.int64) | positions
+        entries = np.sort(entries[entries >= 0])
+        ranks, positions = entries >> 32, entries & 0xFFFFFFFF
         starts = np.flatnonzero(changes(ranks)).tolist()
         for index, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
             self._buckets[index].append(positions[start:end])
@@ -121,7 +122,7 @@ class BytePairEncoder:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte.")
-        self._pattern, self._spellings = regex.compile(pattern), _spellings(ranks)
+        self._pre_tokenizer, self._spellings = PreTokenizer(pattern), _spellings(ranks)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -131,31 +132,42 @@ class BytePairEncoder:
         )
         pairs, merged = zip(*merges, (np.iinfo(np.int64).max, _NONE))
         self._pairs, self._merged = np.array(pairs), np.array(merged, np.int32)
+        self._slots = np.full(1 << _SLOT_BITS, _NONE, np.int32)
+        self._slots[_slot_of(self._pairs)] = np.arange(len(pairs))
+        self._byte_pair_ranks = self._rank_of(np.repeat(self._byte_tokens, 256), np.tile(self._byte_tokens, 256))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each of the non-null ``texts``."""
-        split = pa.concat_arrays([pa.array([self._split(text.as_py())], pa.list_(pa.binary())) for text in texts])
-        pre_tokens = split.flatten().dictionary_encode()
-        encoded = self._merge(pre_tokens.dictionary).take(pre_tokens.indices)
-        return lists_of(encoded.flatten(), encoded.offsets.to_numpy()[split.offsets.to_numpy()])
+        """The token ids of each of the non-null ``texts``, of which there is one at least."""
+        split = pa.concat_arrays([self._pre_tokenizer.split(texts[p]) for p in text_portions(texts, _SPLIT_BYTES)])
+        starts, pre_tokens = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+        del split
+        distinct = pre_tokens.dictionary
+        merged = [self._merge(distinct[portion]) for portion in text_portions(distinct, _MERGE_BYTES)]
+        merged = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
+
+        def gather(portion: slice) -> pa.ListArray:
+            offsets = starts[portion.start : portion.stop + 1]
+            encoded = merged.take(pre_tokens.indices[offsets[0] : offsets[-1]])
+            return lists_of(encoded.flatten(), encoded.offsets.to_numpy()[offsets - offsets[0]])
 
-    def _split(self, text: str) -> list[str]:
-        if self._pattern.groups:
-            return [match[0] for match in self._pattern.finditer(text)]
-        return self._pattern.findall(text)
+        return pa.concat_arrays([gather(portion) for portion in text_portions(texts, _SPLIT_BYTES)])
 
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         # A symbol that merges with nothing stands before, between and after the pre-tokens.
         data, offsets = laid_out(pre_tokens)
-        tokens = np.insert(self._byte_tokens[data], offsets, _NONE)
         gaps = offsets + np.arange(len(offsets))
+        places = np.arange(gaps[-1] + 1, dtype=np.int32)
+        # A symbol's four values lie side by side, so that a merge touches little memory.
+        tokens, before, after, pair_ranks = np.empty((len(places), 4), np.int32).T
+        tokens[:], before[:], after[:] = np.insert(self._byte_tokens[data], offsets, _NONE), places - 1, places + 1
+        pair_ranks[:] = np.insert(self._byte_pair_ranks[data * np.uint16(256) + np.roll(data, -1)], offsets, _NONE)
+        pair_ranks[gaps[1:] - 1] = _NONE
+
         whole = pc.index_in(pre_tokens, self._spellings).fill_null(_NONE).to_numpy()
-        tokens[:-1][np.repeat(whole >= 0, np.diff(gaps))] = _NONE
+        in_whole = np.flatnonzero(np.repeat(whole >= 0, np.diff(gaps)))
+        tokens[in_whole] = pair_ranks[in_whole] = _NONE
         tokens[gaps[:-1][whole >= 0] + 1] = whole[whole >= 0]
 
-        places = np.arange(len(tokens), dtype=np.int32)
-        before, after = places - 1, places + 1
-        pair_ranks = self._rank_of(tokens, np.roll(tokens, -1))
         queue = RankQueue(len(self._spellings))
         queue.push(pair_ranks, places)
         while queue:
@@ -190,10 +202,18 @@ class BytePairEncoder:
     def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of the token that each pair of tokens spells, or a negative number."""
         pairs = np.left_shift(left, 32, dtype=np.int64) | right
-        found = np.searchsorted(self._pairs, pairs)
+        found = self._slots[_slot_of(pairs)]
+        # A slot names one of the merges that hash to it. Only if that is another's does the pair need a search.
+        doubtful = np.flatnonzero((found >= 0) & (self._pairs[found] != pairs))
+        found[doubtful] = np.searchsorted(self._pairs, pairs[doubtful])
         return np.where(self._pairs[found] == pairs, self._merged[found], _NONE)
 
 
+def _slot_of(pairs: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing: the top bits of the product with 2 ** 64 over the golden ratio."""
+    return (pairs.view(np.uint64) * 0x9E3779B97F4A7C15 >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 def _without_overlaps(lefts: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Of pairs that each share a symbol with the next, as in ``aaaa``, the first, the third and so on."""
     overlaps = after[lefts[:-1]] == lefts[1:]

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from feedmill.llm.byte_pairs import SPLIT_PATTERN, BytePairEncoder, RankQueue, decode_tokens, encode_texts
+from feedmill.llm.byte_pairs import BytePairEncoder, RankQueue, decode_tokens, encode_texts
+from feedmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from feedmill.llm.queries import byte_pair_ranks, byte_pair_round_trip
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, with_clashing_columns
 from tests.support import rows_of
@@ -55,6 +56,14 @@ def test_ranks_in_any_order_merge_like_the_library(seed):
     assert BytePairEncoder(ranks).encode(pa.array(texts)).to_pylist() == library_ids(ranks, texts)
 
 
+def test_splitting_a_batch_by_character_classes_equals_matching_the_pattern():
+    draw = random.Random(6)
+    texts = ["".join(draw.choices("'''   \n\u2003strevmldS1.é½", k=draw.randint(0, 9))) for _ in range(30_000)]
+    by_classes, by_matching = PreTokenizer(), PreTokenizer(f"({SPLIT_PATTERN})")
+    for batch in (pa.array(texts)[7:], pa.array([""]), pa.array(["'"]), pa.array([" ", "", "a"])):
+        assert by_classes.split(batch).to_pylist() == by_matching.split(batch).to_pylist()
+
+
 def test_the_queue_gives_the_lowest_rank_across_all_levels_of_its_bitmap():
     queue = RankQueue(300_000)
     queue.push(np.array([299_999, 64, -1, 4096, 64, 63]), np.arange(6))
