@@ -45,8 +45,11 @@ class Features:
         if not 1 <= self.hash_bits <= 24:
             raise ValueError("A model has between 2 and 2 ** 24 slots.")
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vectors of non-null ``texts``: where each starts, and all slots and values. Each has the bias."""
+    def of(self, texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of non-null ``texts``: where each starts, and all slots and values. Each has the bias.
+
+        ``is_wanted`` may say of each slot whether it is worth counting.
+        """
         words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
         whole, owners = words.hashes(), words.owners << self.hash_bits
         kinds = [(whole, places) for places in self.grams] + [(words.hashes(n), (0,)) for n in self.stem_letters]
@@ -57,7 +60,10 @@ class Features:
             for place in places:
                 grams = scramble(grams + hashes[place : place + count])
             slots = (grams >> (64 - self.hash_bits)).view(np.int64)
-            keys.append((owners[:count] | slots)[owners[:count] == owners[places[-1] :]])
+            counted = owners[:count] == owners[places[-1] :]
+            if is_wanted is not None:
+                counted &= is_wanted[slots]
+            keys.append(owners[:count][counted] | slots[counted])
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         owners, slots = keys >> self.hash_bits, (keys & ((1 << self.hash_bits) - 1)).astype(np.int32)
         values = np.sqrt(counts / np.maximum(words.counts, 1)[owners], dtype=np.float32)
@@ -100,9 +106,14 @@ class ToxicityModel:
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             weights = np.zeros(1 << features.hash_bits, np.float32)
             np.put(weights, *shared.value)
+            has_weight = weights != 0
+
+            def margins(texts: pa.Array) -> np.ndarray:
+                starts, slots, values = features.of(texts, has_weight)
+                return np.add.reduceat(weights[slots] * values, starts, dtype=float)
+
             for texts in batches:
-                vectors = (features.of(texts[portion]) for portion in text_portions(texts, _PORTION_BYTES))
-                sums = [np.add.reduceat(weights[slots] * values, starts, dtype=float) for starts, slots, values in vectors]
+                sums = [margins(texts[portion]) for portion in text_portions(texts, _PORTION_BYTES)]
                 yield pa.array(_logistic(np.concatenate(sums)))
 
         return toxicity(readable_text())
@@ -119,7 +130,10 @@ def train_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.max_examples)
+    # Only draws that stand a chance meet in the task that picks the lowest, however many labels there are.
+    draw = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+    hopeful = verdicts.where(draw * verdicts.count() <= 2 * training.max_examples + 1000)
+    chosen = hopeful.orderBy(draw, "doc_id").limit(training.max_examples)
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("text").combine_chunks()
