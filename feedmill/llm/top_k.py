@@ -5,12 +5,18 @@ searches one shard for one group. It cuts the shard into blocks of consecutive i
 term's extremes per block, which bound what a block can score for a query. Every query visits the
 blocks from the highest bound down, until a bound falls below its k-th best score.
 
+Shards are searched in waves of growing size. A query brings its k-th best score from the earlier
+waves, so later tasks skip more and return only the few matches that can still count.
+
 How much is skipped depends on the data: most where vectors are sparse or near ids hold similar
 vectors, and next to nothing where dense vectors come in random order. The result is the same.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,10 +25,13 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes
 from feedmill.llm.corpus import one_row_per_id
-from feedmill.workspace import task_count
+from feedmill.workspace import scratch_tables, stage_table, task_count
 
 _LONG = np.iinfo(np.int64)
 _QUERIES_AT_ONCE = 512
+# This bounds the shuffle files that lie on disk at one time.
+_MOST_TASKS_PER_WAVE = 20_000
+_MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
 
 def quantise(vector: Column, scale: int = 64) -> Column:
@@ -50,9 +59,10 @@ def top_k_search(
     """
     if min(k, block_rows, rows_per_task) < 1:
         raise ValueError("k and the sizes of blocks and tasks must be positive.")
-    queries, candidates = _usable(queries), _usable(candidates)
-    shards = task_count(candidates.sparkSession, candidates.count(), rows_per_task)
-    groups = queries.count() // rows_per_task + 1
+    spark, queries, candidates = candidates.sparkSession, _usable(queries), _usable(candidates)
+    shards, groups = task_count(spark, candidates.count(), rows_per_task), queries.count() // rows_per_task + 1
+    queries = queries.selectExpr("*", f"pmod(xxhash64(vec_id), {groups}) AS query_group")
+    candidates = candidates.selectExpr("*", f"pmod(xxhash64(vec_id DIV {block_rows}), {shards}) AS shard")
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
         found = [np.empty((3, 0), np.int64)]
@@ -60,24 +70,43 @@ def top_k_search(
             terms = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (asking, shard))
             index = BlockIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"], terms), block_rows)
             for batch in asking.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-                found.append(index.search(batch["vec_id"].to_numpy(), _matrix(batch["vector"], terms), k, skip_own_id))
+                ids, floors = batch["vec_id"].to_numpy(), batch["floor"].fill_null(_LONG.min).to_numpy()
+                found.append(index.search(ids, _matrix(batch["vector"], terms), k, skip_own_id, floors))
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
-    asking = queries.selectExpr(
-        "*", f"explode(sequence(0L, {shards - 1})) AS shard", f"pmod(xxhash64(vec_id), {groups}) AS query_group"
-    )
-    sharded = candidates.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id DIV {block_rows}), {shards}) AS shard",
-        f"explode(sequence(0L, {groups - 1})) AS query_group",
-    )
-    asking, sharded = (
-        rows.repartition(shards * groups, "shard", "query_group").groupBy("shard", "query_group")
-        for rows in (asking, sharded)
-    )
-    found = asking.cogroup(sharded).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    def search_wave(asking: DataFrame, wave: range) -> DataFrame:
+        sides = (
+            asking.selectExpr("*", f"explode(sequence({wave[0]}, {wave[-1]})) AS shard"),
+            candidates.where(F.col("shard").between(wave[0], wave[-1])).selectExpr(
+                "*", f"explode(sequence(0, {groups - 1})) AS query_group"
+            ),
+        )
+        task = F.expr(f"int((shard - {wave[0]}) * {groups} + query_group)")
+        left, right = (side.withColumn("task", task).repartitionById(len(wave) * groups, "task") for side in sides)
+        return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(search, _MATCHES)
+
+    first, *later = _waves(shards, groups, spark.sparkContext.defaultParallelism)
+    with scratch_tables(spark, "top-k") as stage:
+        best = _ranked(search_wave(queries.selectExpr("*", "bigint(NULL) AS floor"), first), k)
+        for wave in later:
+            best = stage(best)
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+            found = search_wave(queries.join(floors.hint("shuffle_hash"), "vec_id", "left"), wave)
+            best = _ranked(found.unionByName(best.drop("rank")), k)
+        return stage_table(best, "top-k")
+
+
+def _waves(shards: int, groups: int, cores: int) -> Iterator[range]:
+    """The first wave has just enough shards to keep the cores busy, and each later one thrice all before it."""
+    done, size = 0, math.ceil(cores / groups)
+    while done < shards:
+        yield range(done, done := min(done + size, shards))
+        size = max(min(3 * done, _MOST_TASKS_PER_WAVE // groups), size)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class BlockIndex:
@@ -91,8 +120,15 @@ class BlockIndex:
         self._extremes = np.hstack([pick.reduceat(self._forward, starts) for pick in (np.maximum, np.minimum)])
         self.blocks_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool) -> np.ndarray:
-        """The best matches as three rows: query ids, vector ids and scores.
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        skip_own_id: bool,
+        floors: np.ndarray | int = _LONG.min,
+    ) -> np.ndarray:
+        """The best matches that reach the queries' ``floors``, as three rows: query ids, vector ids and scores.
 
         The queries advance together in turns of doubling length, so that a block is scored for all that
         visit it in a turn by one matrix product.
@@ -104,7 +140,7 @@ class BlockIndex:
         order = np.argsort(~bounds, axis=1, kind="stable")
 
         # Each query's best so far, in order. The place ``rows`` stands for none.
-        scores, places = np.full((len(queries), k), _LONG.min), np.full((len(queries), k), rows)
+        scores, places = np.full((k, len(queries)), floors).T, np.full((len(queries), k), rows)
         holders = np.repeat(np.arange(len(queries)), k)
         visited = 0
         while (turn := order[:, visited : 2 * visited + 1]).size:

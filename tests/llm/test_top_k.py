@@ -56,3 +56,9 @@ def test_an_empty_side_finds_nothing(spark):
 def test_quantising_rounds_down_and_leaves_no_weight_for_what_is_not_finite(spark):
     components = F.expr("array(0.5F, -0.001F, 0F, float('nan'), float('-inf'), NULL)")
     assert spark.range(1).select(quantise(components)).first()[0] == [32, -1, 0, None, None, None]
+
+
+def test_a_score_from_earlier_waves_prunes_blocks_and_keeps_only_what_reaches_it():
+    index = BlockIndex(np.arange(64), np.arange(64)[:, None], block_rows=4)
+    queries, ids, _ = index.search(np.array([100, 101]), np.array([[1], [1]]), 20, False, floors=np.array([62, 64]))
+    assert (queries.tolist(), ids.tolist(), index.blocks_scored) == ([100, 100], [63, 62], 1)
