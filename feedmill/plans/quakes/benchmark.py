@@ -41,10 +41,9 @@ def benchmark_codecs(
 
     All targets store the same rows: the records that Avro's rules accept, parsed beforehand so that
     only encoding and decoding are timed. Each format stores them in the types of its own conversion.
-    The trials run one after another, so that none slows another down.
-    Each time includes the fixed cost of a Spark job, so only samples of millions of
-    rows tell the codecs' speeds apart. ``size_ratio`` compares with the largest output of the same
-    sample, and the three ranks give 1 to its smallest and fastest.
+    The trials run one after another, so that none slows another down. Each time includes the fixed cost
+    of a Spark job, so only samples of millions of rows tell the codecs' speeds apart. ``size_ratio``
+    compares with the largest output of the same sample, and the ranks give 1 to its smallest and fastest.
     """
     spark, rules = lines.sparkSession, conversion_rules()
     storage, work_folder = Storage(spark), require_path(work_folder, "work folder")

@@ -35,7 +35,7 @@ from feedmill.sources.listing import Paths, list_inputs, require_distinct
 from feedmill.storage import Storage, literal_path
 from feedmill.workspace import cached, cut_lineage, side_by_side
 
-# Lines count as scattered if a task holds fewer than this of an average file that other tasks have lines of too.
+# Each task writes its own piece of a file. Lines are regrouped if the extra pieces would be smaller than this.
 _FEWEST_RECORDS_PER_PIECE = 10_000
 
 
