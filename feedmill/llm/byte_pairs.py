@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, laid_out, lists_of, offsets_of, portions, text_portions
 from feedmill.llm.corpus import readable_text
+from feedmill.llm.memory import release_memory, releasing_memory
 from feedmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
 # A pre-token is merged once in so many bytes of text. The other steps take less at a time, to bound their memory.
-_PORTION_BYTES = 32 << 20
+_PORTION_BYTES = 16 << 20
 _SPLIT_BYTES = 1 << 20
 _MERGE_BYTES = 2 << 20
 _PORTION_TOKENS = 1 << 20
@@ -49,7 +50,10 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encoder.encode(texts[portion]) for portion in text_portions(texts, _PORTION_BYTES)])
+        steps = releasing_memory(text_portions(texts, _PORTION_BYTES))
+        token_ids = pa.concat_arrays([encoder.encode(texts[portion]) for portion in steps])
+        release_memory()
+        return token_ids
 
     return docs.withColumn("token_ids", encode(readable_text()))
 
@@ -142,7 +146,7 @@ class BytePairEncoder:
         starts, pre_tokens = split.offsets.to_numpy(), split.flatten().dictionary_encode()
         del split
         distinct = pre_tokens.dictionary
-        merged = [self._merge(distinct[portion]) for portion in text_portions(distinct, _MERGE_BYTES)]
+        merged = [self._merge(distinct[p]) for p in releasing_memory(text_portions(distinct, _MERGE_BYTES))]
         merged = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
 
         def gather(portion: slice) -> pa.ListArray:
@@ -169,7 +173,8 @@ class BytePairEncoder:
         tokens[gaps[:-1][whole >= 0] + 1] = whole[whole >= 0]
 
         queue = RankQueue(len(self._spellings))
-        queue.push(pair_ranks, places)
+        for some in np.array_split(places, 4):
+            queue.push(pair_ranks[some], some)
         while queue:
             rank, waiting = queue.pop()
             waiting = np.sort(waiting[pair_ranks[waiting] == rank])

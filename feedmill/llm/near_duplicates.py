@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import lists_of, offsets_of, text_portions, whole_groups
 from feedmill.llm.corpus import one_row_per_id, texts_by_id, with_ids, without_ids
+from feedmill.llm.memory import releasing_memory
 from feedmill.llm.shingles import ShingleSets, Similarity, band_keys, fast_sketches
 from feedmill.operators.components import connected_components
 from feedmill.workspace import Stage, scratch_tables, stage_table
@@ -99,7 +100,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[pa.Array, ShingleSets]]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for portion in text_portions(batch["text"], _PORTION_BYTES):
             yield batch["doc_id"][portion], ShingleSets(batch["text"][portion], similarity)
 
@@ -202,7 +203,7 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     """In each tile, an edge to every text from the first of its group, which is the one that ``leads`` if any does."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, offsets in whole_groups(batches, "tile"):
+        for rows, offsets in releasing_memory(whole_groups(batches, "tile")):
             tiles = itertools.pairwise(offsets)
             firsts = np.concatenate([a + ShingleSets(rows["text"][a:b], similarity).linked_groups() for a, b in tiles])
             ids, follows = rows["doc_id"].to_numpy(), firsts != np.arange(len(rows))

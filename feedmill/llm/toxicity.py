@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, scramble, text_portions
 from feedmill.llm.corpus import readable_text
+from feedmill.llm.memory import release_memory, releasing_memory
 from feedmill.llm.words import Words
 from feedmill.workspace import scratch_tables
 
@@ -112,7 +113,7 @@ class ToxicityModel:
                 starts, slots, values = features.of(texts, has_weight)
                 return np.add.reduceat(weights[slots] * values, starts, dtype=float)
 
-            for texts in batches:
+            for texts in releasing_memory(batches):
                 sums = [margins(texts[portion]) for portion in text_portions(texts, _PORTION_BYTES)]
                 yield pa.array(_logistic(np.concatenate(sums)))
 
@@ -137,7 +138,9 @@ def train_toxicity(
 
     def fit(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("text").combine_chunks()
+        release_memory()
         slots, weights = fit_ftrl(shard["text"].chunk(0), shard["toxic"].to_numpy(), features, training)
+        release_memory()
         return pa.table({"slot": slots, "weight": weights * len(shard)})
 
     with scratch_tables(docs.sparkSession, "toxicity") as stage:
