@@ -6,29 +6,33 @@ those matches carries only the best score and its number of pieces: no lattice a
 
 from __future__ import annotations
 
-import heapq
-import math
-import re
-from collections.abc import Callable, Iterator, Mapping
+import itertools
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm.arrays import laid_out, offsets_of, ranges, text_portions
 from feedmill.llm.corpus import readable_text
+from feedmill.llm.memory import releasing_memory
 
 # An unknown character scores this much less than the worst piece, in SentencePiece and in Hugging Face's tokenizers.
 _UNKNOWN_PENALTY = 10.0
-# Ways to cut a text into parts, finest first. One fits a vocabulary if it would cut none of its pieces.
-_PARTS = (r"▁*+(?:[^\W\d_]++|(?:[^\w▁]++|[\d_]++)++)|▁++", r"▁*+[^▁]++|▁++")
-_WHOLE = r"(?s).+"
-_CACHED_PARTS = 1 << 18
-_LONGEST_CACHED_PART = 64
+# A part is counted once in so many bytes of text. The other steps take less at a time, to stay in the cache.
+_PORTION_BYTES = 32 << 20
+_STEP_BYTES = 1 << 18
+# With fewer parts than this still going, a plain loop is faster than a step for all of them at once.
+_FEWEST_IN_STEP = 24
+_NEIGHBOUR_SLOTS = 1 << 20
+# Where UTF-8 needs another byte. Symbols 1 to 4 stand for the characters of so many bytes that no piece holds.
+_UTF8_LIMITS = (0, 0x80, 0x800, 0x10000, sys.maxunicode + 1)
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = TokenCounter(vocabulary)
         for texts in batches:
-            yield pa.array([counter.count(text.as_py()) for text in texts], pa.int64())
+            steps = releasing_memory(text_portions(texts, _PORTION_BYTES))
+            yield pa.array(np.concatenate([counter.count(texts[portion]) for portion in steps]))
 
     return docs.withColumn("n_tokens", count(readable_text()))
 
@@ -75,61 +80,104 @@ class TokenCounter:
     Of equally good ways to reach a place, the one whose last piece starts first wins, as it does in the
     tokenizers. Scores are summed as doubles, like Hugging Face's. SentencePiece sums in single precision,
     and so misses the best way where some scores are millions of times larger than others. Texts are cut
-    where no piece can cross, and the counts of short parts are remembered.
+    into parts where no piece can cross, and each distinct part is counted once.
     """
 
     def __init__(self, vocabulary: UnigramVocabulary):
         if not vocabulary.scores or "" in vocabulary.scores:
             raise ValueError("A vocabulary needs pieces, none of which is empty.")
-        self._vocabulary = vocabulary
-        self._unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
-        self._characters = frozenset(piece for piece in vocabulary.scores if len(piece) == 1)
+        self._normalise, self._fuses_unknown = vocabulary.normalise, not vocabulary.byte_fallback
+        alphabet = sorted(set("".join(vocabulary.scores)))
+        symbol_type = np.min_scalar_type(len(alphabet) + 4)
+        self._symbols = np.repeat(np.arange(1, 5, dtype=symbol_type), np.diff(_UTF8_LIMITS))
+        self._symbols[_code_points("".join(alphabet))] = 5 + np.arange(len(alphabet))
+
+        # A character without a piece of its own is matched like one, so that every place can be reached.
+        unknown = {chr(size): size for size in range(1, 5)}
+        unknown |= {self._spelt(c): len(c.encode()) for c in alphabet if c not in vocabulary.scores}
+        unknown_score = min(vocabulary.scores.values()) - _UNKNOWN_PENALTY
+        entries = [(self._spelt(piece), score, 1, False) for piece, score in vocabulary.scores.items()]
+        entries += [(key, unknown_score, 1 if self._fuses_unknown else size, True) for key, size in unknown.items()]
+        keys, *facts = zip(*entries)
+        self._lengths, self._scores, self._tokens, self._is_unknown = map(np.array, (list(map(len, keys)), *facts))
         self._automaton = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
-            self._automaton.add_word(piece, (len(piece), score, True))
+        # This never matches, but spares each zero between two parts a search through all the root's children.
+        self._automaton.add_word("\0\0", -1)
+        for number, key in enumerate(keys):
+            self._automaton.add_word(key, number)
         self._automaton.make_automaton()
 
-        # A run of unknown characters that becomes one token must not be cut either.
-        ways = _PARTS if vocabulary.byte_fallback else _PARTS[1:] if "▁" in self._characters else ()
-        patterns = map(re.compile, (*ways, _WHOLE))
-        self._cut = next(pattern for pattern in patterns if all(map(pattern.fullmatch, vocabulary.scores))).findall
-        self._remembered = _Remembered(self._viterbi)
+        self._may_join = np.zeros(_NEIGHBOUR_SLOTS, bool)
+        fused = map("".join, itertools.product(unknown, repeat=2)) if self._fuses_unknown else ()
+        self._may_join[_neighbours(_code_points("\0".join([*keys, *fused])))] = True
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each of the non-null ``texts``, of which there is one at least."""
+        cut = [self._cut(texts[portion].to_pylist()) for portion in text_portions(texts, _STEP_BYTES)]
+        offsets = offsets_of(np.concatenate([sizes for _, sizes in cut]))
+        parts = pa.chunked_array([some for some, _ in cut]).dictionary_encode().combine_chunks()
+        del cut
+        counts = [self._viterbi(parts.dictionary[p]) for p in text_portions(parts.dictionary, _STEP_BYTES)]
+        counts = np.concatenate([np.zeros(0, np.int32), *counts])
+        return np.diff(offsets_of(counts[parts.indices.to_numpy()])[offsets])
+
+    def _spelt(self, text: str) -> str:
+        return _as_text(self._symbols[_code_points(text)])
+
+    def _cut(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
+        """The symbols of all parts of the normalised texts, and how many parts each text has."""
+        texts = list(map(self._normalise, texts))
+        symbols, offsets = self._symbols.take(_code_points("".join(texts))), offsets_of(list(map(len, texts)))
+        begins = np.ones(len(symbols) + 1, bool)
+        begins[1:-1] = ~self._may_join.take(_neighbours(symbols))
+        begins[offsets] = True
+        starts = np.flatnonzero(begins)
+        buffers = [None, pa.py_buffer(starts.astype(np.int32) * symbols.itemsize), pa.py_buffer(symbols)]
+        return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), np.diff(np.searchsorted(starts, offsets))
+
+    def _viterbi(self, parts: pa.Array) -> np.ndarray:
+        """The count of each part. All parts advance together, each by its next match."""
+        data, offsets = laid_out(parts)
+        offsets = offsets // self._symbols.itemsize
+        symbols = np.insert(data.view(self._symbols.dtype), offsets[1:], 0)
+        offsets += np.arange(len(offsets))
+        matches = np.fromiter(itertools.chain.from_iterable(self._automaton.iter(_as_text(symbols))), np.int64)
+        ends, pieces = matches[::2] + 1, matches[1::2]
+        starts, gains = ends - self._lengths[pieces], self._scores[pieces]
+        tokens, fuses = self._tokens[pieces], self._is_unknown[pieces] & self._fuses_unknown
+
+        scores, counts = np.full(len(symbols), -np.inf), np.zeros(len(symbols), np.int32)
+        after_unknown = np.zeros(len(symbols), bool)
+        scores[offsets[:-1]] = 0
+
+        def take(match: np.ndarray | int, score: np.ndarray | float) -> None:
+            start, end = starts[match], ends[match]
+            counts[end] = counts[start] + tokens[match] - (fuses[match] & after_unknown[start])
+            scores[end], after_unknown[end] = score, fuses[match]
 
-    def count(self, text: str) -> int:
-        return sum(map(self._remembered.__getitem__, self._cut(self._vocabulary.normalise(text))))
+        # Matches come by their end and then longest first, so only a strictly better one may replace another.
+        borders = np.searchsorted(ends, offsets)
+        waiting, stops = borders[:-1], borders[1:]
+        while len(waiting) >= _FEWEST_IN_STEP:
+            offered = scores[starts[waiting]] + gains[waiting]
+            is_better = offered > scores[ends[waiting]]
+            take(waiting[is_better], offered[is_better])
+            goes_on = waiting + 1 < stops
+            waiting, stops = waiting[goes_on] + 1, stops[goes_on]
+        for match in ranges(waiting, stops - waiting).tolist():
+            if (offered := scores[starts[match]] + gains[match]) > scores[ends[match]]:
+                take(match, offered)
+        return counts[offsets[1:] - 1]
 
-    def _viterbi(self, part: str) -> int:
-        matches = self._automaton.iter(part)
-        if not self._characters.issuperset(part):
-            unknown = (1, self._unknown_score, False)
-            gaps = ((place, unknown) for place, character in enumerate(part) if character not in self._characters)
-            matches = heapq.merge(matches, gaps, key=itemgetter(0))
 
-        # Matches come by their end and then longest first, so only a strictly better one may replace another.
-        scores, counts = [0.0] + [-math.inf] * len(part), [0] * (len(part) + 1)
-        end_of_unknown = None
-        for last, (length, score, is_piece) in matches:
-            end = last + 1
-            start = end - length
-            if (score := score + scores[start]) > scores[end]:
-                tokens = 1
-                if not is_piece:
-                    tokens = len(part[last].encode()) if self._vocabulary.byte_fallback else start != end_of_unknown
-                    end_of_unknown = end
-                scores[end], counts[end] = score, counts[start] + tokens
-        return counts[-1]
-
-
-class _Remembered(dict):
-    """The counts of parts, worked out on first use. Long parts aren't kept, and a full memory starts afresh."""
-
-    def __init__(self, count: Callable[[str], int]):
-        self._count = count
-
-    def __missing__(self, part: str) -> int:
-        count = self._count(part)
-        if len(self) >= _CACHED_PARTS:
-            self.clear()
-        if len(part) <= _LONGEST_CACHED_PART:
-            self[part] = count
-        return count
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def _as_text(symbols: np.ndarray) -> str:
+    return symbols.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def _neighbours(symbols: np.ndarray) -> np.ndarray:
+    """A slot for each two symbols in a row. Pairs that share one only cost a cut that could have been made."""
+    return (symbols[:-1] * np.uint32(1021) + symbols[1:]) & (_NEIGHBOUR_SLOTS - 1)

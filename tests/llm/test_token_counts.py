@@ -4,6 +4,7 @@ import itertools
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers.models import Unigram
@@ -43,7 +44,7 @@ def test_ties_and_unknown_characters_count_like_the_library(seed, letters, byte_
     pieces = [*draw.sample(spellings, len(spellings) // 2), "▁a", *["▁"] * (seed % 2)]
     vocabulary = UnigramVocabulary({p: -float(len(p) + draw.choice([0, 0, 1])) for p in pieces}, byte_fallback)
     texts = ["".join(draw.choices("ab▁.é", [8, 8, 2, 1, 1], k=draw.randint(0, 40))) for _ in range(300)]
-    assert list(map(TokenCounter(vocabulary).count, texts)) == library_counts(vocabulary, texts)
+    assert TokenCounter(vocabulary).count(pa.array(texts)).tolist() == library_counts(vocabulary, texts)
 
 
 def test_whole_texts_count_like_sentencepiece_in_unigram_mode(small_tables, tmp_path):
@@ -52,12 +53,13 @@ def test_whole_texts_count_like_sentencepiece_in_unigram_mode(small_tables, tmp_
     path = tmp_path / "unigram.model"
     path.write_bytes(original.replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + b"\x12\x02\x18\x01")
     texts = [*stored_texts(small_tables).values(), *filter(None, ODD_TEXTS)]
-    counts = map(TokenCounter(UnigramVocabulary.from_sentencepiece(path)).count, texts)
+    counts = TokenCounter(UnigramVocabulary.from_sentencepiece(path)).count(pa.array(texts))
     assert list(counts) == list(map(len, sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)))
 
 
 def test_no_documents_have_no_counts(spark, vocabulary):
     assert count_tokens(documents(spark, []), vocabulary).collect() == []
+    assert TokenCounter(vocabulary).count(pa.array(["", ""])).tolist() == [0, 0]
 
 
 def test_the_query_counts_the_stored_documents(spark, small_tables, vocabulary):
