@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.arrays import changes, laid_out, lists_of, offsets_of, portions, ranges, text_portions, whole_groups
 from feedmill.llm.corpus import texts_by_id, with_ids, without_ids
 from feedmill.llm.suffixes import Runs, anchored_runs, repeated_suffixes
+from feedmill.operators.lookup import BROADCAST_LIMIT_BYTES
 from feedmill.workspace import Stage, scratch_tables, stage_table
 
 Batches = Iterator[pa.RecordBatch]
@@ -54,19 +55,35 @@ def remove_repeats(docs: DataFrame, window: int = 200, windows_per_anchor: int =
     with scratch_tables(spark, "repeats") as stage:
         with scratch_tables(spark, "anchors") as stage_briefly:
             suspects = stage(_per_document(_suspect_windows(texts, window, stage_briefly)))
-        unique = _unique_windows(texts.join(suspects.hint("shuffle_hash"), "doc_id"), window, windows_per_anchor, stage)
+        unique = _unique_windows(_with_edges(texts, suspects, "inner"), window, windows_per_anchor, stage)
         repeated = stage_table(_per_document(suspects.union(unique)), "repeated-windows")
 
     def cut_out(batches: Batches) -> Batches:
         return (_without_windows(rows, window) for rows in _in_portions(batches))
 
-    return texts.join(repeated.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+    return _with_edges(texts, repeated, "left").mapInArrow(
         cut_out, "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     )
 
 
 def _per_document(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    """Each document's ``edges`` without those that cancel out, which leaves two for a run of any length."""
+
+    def simplify(batches: Batches) -> Batches:
+        for batch in batches:
+            rows, starts, ends = _window_runs(batch["edges"])
+            offsets = 2 * offsets_of(np.bincount(rows, minlength=len(batch)))
+            edges = lists_of(np.column_stack([starts, ends]).ravel(), offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "edges": edges})
+
+    gathered = windows.groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges"))
+    return gathered.mapInArrow(simplify, "doc_id bigint, edges array<bigint>").where("size(edges) > 0")
+
+
+def _with_edges(texts: DataFrame, edges: DataFrame, how: str) -> DataFrame:
+    """The edges are measured first. If they can be broadcast, the texts stay where they are."""
+    size = edges.selectExpr("coalesce(sum(8 * size(edges) + 64), 0)").first()[0]
+    return texts.join(edges.hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "shuffle_hash"), "doc_id", how)
 
 
 def _suspect_windows(texts: DataFrame, window: int, stage: Stage) -> DataFrame:
@@ -127,6 +144,14 @@ def _merge_equal(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _merge_equal_in_batch(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """:func:`_merge_equal` inside a task, which keeps most copies of a common passage out of the shuffle."""
+    kinds = pieces["bytes"].dictionary_encode().indices.to_numpy()
+    copies = pa.array(np.bincount(kinds, pieces["copies"].to_numpy()).astype(np.int64))
+    firsts = pieces.take(np.unique(kinds, return_index=True)[1])
+    return firsts.set_column(pieces.schema.get_field_index("copies"), "copies", copies)
+
+
 def _in_portions(batches: Batches) -> Batches:
     return (batch[portion] for batch in batches for portion in text_portions(batch["bytes"], _PORTION_BYTES))
 
@@ -160,35 +185,32 @@ def _stretches(texts: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _pieces(stretches: Iterable[pa.RecordBatch], window: int, anchor_bytes: int) -> Batches:
-    for rows in stretches:
+    for rows in map(_merge_equal_in_batch, stretches):
         data, offsets = laid_out(rows["bytes"])
         if not (all_runs := _runs(data, offsets, window, anchor_bytes)):
             continue
         for portion in portions(all_runs.windows + window, _PORTION_BYTES):
             runs = Runs(*(values[portion] for values in all_runs))
             firsts = offsets[runs.text] + runs.start
-            yield pa.record_batch(
-                {
-                    "anchor": runs.anchor,
-                    "doc_id": rows["doc_id"].take(runs.text),
-                    "start": rows["start"].to_numpy()[runs.text] + runs.start,
-                    "copies": rows["copies"].take(runs.text),
-                    "bytes": _slices(data, firsts, firsts + runs.windows + window - 1),
-                }
-            )
+            pieces = {
+                "anchor": runs.anchor,
+                "doc_id": rows["doc_id"].take(runs.text),
+                "start": rows["start"].to_numpy()[runs.text] + runs.start,
+                "copies": rows["copies"].take(runs.text),
+                "bytes": _slices(data, firsts, firsts + runs.windows + window - 1),
+            }
+            yield _merge_equal_in_batch(pa.record_batch(pieces))
 
 
 def _unique_in_pieces(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The windows that occur once in ``pieces``, which are all those of their anchors and ordered by them."""
-    kinds = pieces["bytes"].dictionary_encode().indices.to_numpy()
-    is_single = np.bincount(kinds, pieces["copies"].to_numpy()) == 1
-    pieces = pieces.take(np.unique(kinds, return_index=True)[1])
+    pieces = _merge_equal_in_batch(pieces)
     data, offsets = laid_out(pieces["bytes"])
     windows = np.diff(offsets) - window + 1
     suffixes = ranges(offsets[:-1], windows)
 
     is_unique = np.zeros(len(data), bool)
-    is_unique[suffixes] = np.repeat(is_single, windows)
+    is_unique[suffixes] = np.repeat(pieces["copies"].to_numpy() == 1, windows)
     is_unique[repeated_suffixes(data, suffixes, np.repeat(pieces["anchor"].to_numpy(), windows), window)] = False
     borders = np.union1d(np.flatnonzero(changes(is_unique)), offsets)
     edges = np.column_stack([borders[:-1], borders[1:]])[is_unique[borders[:-1]]]
