@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.arrays import changes, laid_out, lists_of, offsets_of, portions, text_portions
 from feedmill.llm.corpus import readable_text
-from feedmill.llm.memory import release_memory, releasing_memory
+from feedmill.llm.memory import releasing_memory
 from feedmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
 # A pre-token is merged once in so many bytes of text. The other steps take less at a time, to bound their memory.
@@ -49,15 +49,25 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPL
     encoder = BytePairEncoder(ranks, pattern)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        steps = releasing_memory(text_portions(texts, _PORTION_BYTES))
-        token_ids = pa.concat_arrays([encoder.encode(texts[portion]) for portion in steps])
-        release_memory()
-        return token_ids
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encoder.encode_batches(batches)
 
     return docs.withColumn("token_ids", encode(readable_text()))
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_tokens`, in one pass through one Python worker."""
+    encoder, spellings = BytePairEncoder(ranks, pattern), _spellings(ranks)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for token_ids in encoder.encode_batches(batches):
+            yield pa.StructArray.from_arrays([token_ids, _spell(token_ids, spellings)], ["token_ids", "decoded"])
+
+    result = both_ways(readable_text())
+    return docs.withColumns({"token_ids": result["token_ids"], "decoded": result["decoded"]})
+
+
 def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """``rows`` with the bytes of their ``token_ids`` as ``decoded``, which replaces a column of that name.
 
@@ -65,15 +75,10 @@ def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """
     spellings = _spellings(ranks)
 
-    def spell(token_ids: pa.Array) -> pa.Array:
-        ids = token_ids.flatten().fill_null(_NONE).to_numpy()
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        joined = pc.binary_join(lists_of(tokens, offsets_of(_lengths(token_ids))), b"")
-        return pc.if_else(token_ids.is_valid(), joined, None)
-
     @F.arrow_udf("binary")
     def decode(token_ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(token_ids[part]) for part in portions(_lengths(token_ids), _PORTION_TOKENS)])
+        parts = portions(_lengths(token_ids), _PORTION_TOKENS)
+        return pa.concat_arrays([_spell(token_ids[part], spellings) for part in parts])
 
     return rows.withColumn("decoded", decode("token_ids"))
 
@@ -142,19 +147,25 @@ class BytePairEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each of the non-null ``texts``, of which there is one at least."""
+        return pa.concat_arrays(list(self.encode_batches([texts])))
+
+    def encode_batches(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The token ids of all texts in order, a few at a time, so that those of a whole batch are never held."""
+        for texts in batches:
+            for portion in releasing_memory(text_portions(texts, _PORTION_BYTES)):
+                yield from self._encode_portion(texts[portion])
+
+    def _encode_portion(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         split = pa.concat_arrays([self._pre_tokenizer.split(texts[p]) for p in text_portions(texts, _SPLIT_BYTES)])
         starts, pre_tokens = split.offsets.to_numpy(), split.flatten().dictionary_encode()
         del split
         distinct = pre_tokens.dictionary
         merged = [self._merge(distinct[p]) for p in releasing_memory(text_portions(distinct, _MERGE_BYTES))]
         merged = pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
-
-        def gather(portion: slice) -> pa.ListArray:
+        for portion in text_portions(texts, _SPLIT_BYTES):
             offsets = starts[portion.start : portion.stop + 1]
             encoded = merged.take(pre_tokens.indices[offsets[0] : offsets[-1]])
-            return lists_of(encoded.flatten(), encoded.offsets.to_numpy()[offsets - offsets[0]])
-
-        return pa.concat_arrays([gather(portion) for portion in text_portions(texts, _SPLIT_BYTES)])
+            yield lists_of(encoded.flatten(), encoded.offsets.to_numpy()[offsets - offsets[0]])
 
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         # A symbol that merges with nothing stands before, between and after the pre-tokens.
@@ -235,5 +246,12 @@ def _spellings(ranks: Mapping[bytes, int]) -> pa.Array:
     return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
 
 
+def _spell(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
+    ids = token_ids.flatten().fill_null(_NONE).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    joined = pc.binary_join(lists_of(tokens, offsets_of(_lengths(token_ids))), b"")
+    return pc.if_else(token_ids.is_valid(), joined, None)
+
+
 def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()

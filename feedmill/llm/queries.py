@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.llm.byte_pairs import decode_tokens, encode_texts, read_ranks
+from feedmill.llm.byte_pairs import encode_and_decode, read_ranks
 from feedmill.llm.corpus import whole_text
 from feedmill.llm.exact_duplicates import exact_duplicates, without_white_space
 from feedmill.llm.mixing import Level, Recipe, mix_sources
@@ -120,7 +120,7 @@ def byte_pair_ranks(tokenizers: str | None = None) -> dict[bytes, int]:
 
 def round_trip(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Each row's ``token_ids``, their number, and digests of them and of the bytes that they decode to."""
-    return decode_tokens(encode_texts(docs, ranks), ranks).selectExpr(
+    return encode_and_decode(docs, ranks).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",

@@ -15,7 +15,7 @@ from feedmill.llm.byte_pairs import BytePairEncoder, RankQueue, decode_tokens, e
 from feedmill.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from feedmill.llm.queries import byte_pair_ranks, byte_pair_round_trip
 from tests.llm.corpora import ODD_TEXTS, documents, stored_texts, with_clashing_columns
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -84,12 +84,13 @@ def test_no_documents_have_no_tokens(spark, ranks):
     assert decode_tokens(encode_texts(documents(spark, []), ranks), ranks).collect() == []
 
 
-def test_the_query_digests_the_ids_and_bytes_of_the_stored_documents(spark, small_tables, ranks):
+def test_the_query_digests_the_ids_and_bytes_of_the_stored_documents(spark, tables, ranks):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    texts = stored_texts(small_tables)
-    assert rows_of(byte_pair_round_trip(spark, small_tables)) == sorted(
+    texts, found = stored_texts(tables), byte_pair_round_trip(spark, tables)
+    assert physical_plan(found).count("both_ways(") == 1
+    assert rows_of(found) == sorted(
         (id, len(ids), digest(",".join(map(str, ids))), digest(texts[id]))
         for id, ids in zip(texts, library_ids(ranks, list(texts.values())))
     )
