@@ -6,12 +6,14 @@ import json
 import os
 import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedmill import workspace
 from feedmill.errors import UnsoundFile
-from feedmill.messages import VEHICLE_TOPIC, file_messages, read_messages
+from feedmill.messages import IMPLEMENT_TOPIC, VEHICLE_TOPIC, file_messages, read_messages
 from feedmill.operators import quarantine
 from feedmill.plans.engagement.daily import run_daily
 from feedmill.plans.engagement.load import EngagementLoad
@@ -33,7 +35,9 @@ from tests.samples import (
     with_member,
     write_files,
 )
-from tests.support import assert_same_rows, failing_once, rows_of
+from tests.support import assert_same_rows, count_jobs, failing_once, rows_of
+
+MESSAGES = "topic string, msg_key string, msg_value string"
 
 
 def test_a_repaired_line_equals_the_line_with_the_number_in_place_of_its_text(spark):
@@ -125,3 +129,39 @@ def test_announced_files_are_loaded_once_across_stops_and_bad_ones_only_when_men
     cut.write_bytes(shard.read_bytes())
     announce(shard, cut)
     assert follow() == [("implement", "PLNTR-001", 3, 3, 18), ("vehicle", "AGR-001", 6, 6, 2000)]
+
+
+def test_a_batch_of_several_announced_files_takes_no_more_jobs_than_one_of_two(spark, tmp_path, file_worker):
+    def jobs_to_load(shards: int) -> int:
+        split, topics = TelemetrySplit(f"{tmp_path}/{shards}/lake"), FolderTopics(f"{tmp_path}/{shards}/topics")
+        split.run(lines_frame(spark, [telemetry_line()] * 12).coalesce(1).repartition(shards), topics)
+        arguments = topics.follow(spark), split.folder, f"{tmp_path}/{shards}/downstream"
+        return count_jobs(spark, lambda: announced_files.start_file_loader(*arguments).awaitTermination())
+
+    assert 0 < jobs_to_load(6) <= jobs_to_load(1)
+
+
+def test_odd_and_repeated_messages_are_sorted_out_without_storing_their_verdicts_again(spark, tmp_path, file_worker):
+    split, topics = TelemetrySplit(str(tmp_path / "lake"), "run"), FolderTopics(str(tmp_path / "topics"))
+    split.run(lines_frame(spark, [telemetry_line()] * 3).coalesce(1), topics)
+    folder, odd = str(tmp_path / "downstream"), [(VEHICLE_TOPIC, None, None), (IMPLEMENT_TOPIC, "k", "")]
+    # The damaged files and the messages are made up for the test.
+    for topic, name in ((VEHICLE_TOPIC, "damaged.avro"), (IMPLEMENT_TOPIC, "damaged.parquet")):
+        (tmp_path / "lake" / name).write_text("neither Avro nor Parquet")
+        for path in (f"file:{split.folder}/{name}", f"file:{split.folder}/gone", None):
+            odd.append((topic, None, json.dumps({"event": "file_generated", "file_path": path})))
+    topics.send(topics.received(spark).union(spark.createDataFrame(odd * 2, MESSAGES)))
+
+    def follow() -> list[tuple]:
+        with mock.patch.object(workspace, "store_table", wraps=workspace.store_table) as stored:
+            announced_files.start_file_loader(topics.follow(spark), split.folder, folder).awaitTermination()
+        units = rows_of(announced_files.summarise_units(spark, folder))
+        assert units == [("implement", "PLNTR-001", 3, 3, 18), ("vehicle", "AGR-001", 3, 3, 2000)]
+        verdict_tables.append(sum("problem" in call.args[0].columns for call in stored.call_args_list))
+        return rows_of(announced_files.read_refused_messages(spark, folder).groupBy("reason").count())
+
+    verdict_tables = []
+    assert follow() == [("invalid", 8), ("missing", 4), ("unreadable", 4)]
+    topics.send(spark.createDataFrame(odd[:1], MESSAGES))
+    assert follow() == [("invalid", 9), ("missing", 4), ("unreadable", 4)]
+    assert max(verdict_tables) <= 1

@@ -9,7 +9,7 @@ import math
 import os
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -92,6 +92,18 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs ``action`` runs, with those of a stream that it starts."""
+    tag, context = uuid.uuid4().hex, spark.sparkContext._jsc.sc()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForTag(tag))
+
+
 @contextmanager
 def failing_once(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
     """Make one call of a function fail, as if the job had been stopped there."""
