@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.messages import SUCCESS, read_messages
+from feedmill.functions.json_values import may_hold_word
+from feedmill.messages import PROCESSING_COMPLETED, SUCCESS, read_messages
 from feedmill.plans.outputs.announcements import completed_dataset_messages, overdue_file_messages
 from feedmill.plans.outputs.listing import dataset_states
 from feedmill.sinks.topics import TopicSink
@@ -36,7 +37,7 @@ def recover_stopped_runs(
     """
     files = list_inputs(spark, literal_path(require_path(folder, "output folder"))).where("NOT is_hidden")
     announced = (
-        read_messages(sent_so_far.select("msg_value"))
+        read_messages(sent_so_far.select("msg_value").where(may_hold_word("msg_value", PROCESSING_COMPLETED)))
         .where(f"kind = 'completion' AND status = '{SUCCESS}'")
         .groupBy("location")
         .agg(F.max("processed_at").alias("announced_at"))

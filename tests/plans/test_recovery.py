@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from feedmill import workspace
 from feedmill.errors import UnsoundFile
-from feedmill.messages import IMPLEMENT_TOPIC, VEHICLE_TOPIC, file_messages, read_messages
+from feedmill.messages import COMPLETION_TOPIC, IMPLEMENT_TOPIC, VEHICLE_TOPIC, file_messages, read_messages
 from feedmill.operators import quarantine
 from feedmill.plans.engagement.daily import run_daily
 from feedmill.plans.engagement.load import EngagementLoad
@@ -102,6 +102,26 @@ def test_a_recovery_sends_what_is_owed_once_and_reports_what_is_incomplete(spark
     assert topics.received(spark).count() == 7
 
 
+def test_a_recovery_decodes_a_sent_message_once_and_is_not_misled_by_odd_ones(spark, tmp_path):
+    split, topics = TelemetrySplit(str(tmp_path / "out"), "run"), FolderTopics(str(tmp_path / "topics"))
+    split.run(lines_frame(spark, [telemetry_line()] * 20).repartition(2), topics)
+
+    def completion(location: str | None, status: str = "success") -> str:
+        members = {"event_type": "data_processing_completed", "status": status, "location": location}
+        return json.dumps({**members, "processed_at": "9999-01-01 00:00:00"})
+
+    # These messages are made up for the test. Only the one with an escaped letter announces a dataset.
+    escaped = completion(f"file:{split.vehicle_path}").replace("_completed", "_\\u0063ompleted")
+    failed = completion(f"file:{split.implement_path}", "failure")
+    odd = [escaped, escaped, failed, completion(None), "data_processing_completed", "", None]
+    topics.send(spark.createDataFrame([(COMPLETION_TOPIC, None, value) for value in odd], MESSAGES))
+
+    with mock.patch("feedmill.plans.outputs.recovery.read_messages", wraps=read_messages) as for_completions:
+        recovery = recover_stopped_runs(spark, split.folder, topics.received(spark), topics)
+    assert rows_of(read_messages(recovery.sent).select("kind", "data_entity")) == [("completion", "Sensors")]
+    assert for_completions.call_args.args[0].where("contains(msg_value, 'file_generated')").isEmpty()
+
+
 def test_announced_files_are_loaded_once_across_stops_and_bad_ones_only_when_mended(spark, tmp_path):
     split, topics = TelemetrySplit(str(tmp_path / "lake"), "run"), FolderTopics(str(tmp_path / "topics"))
     split.run(lines_frame(spark, [telemetry_line()] * 3).coalesce(1), topics)
