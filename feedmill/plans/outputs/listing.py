@@ -52,7 +52,9 @@ def dataset_states(files: DataFrame) -> DataFrame:
         F.min("size_bytes").alias("smallest"),
         F.max("modified_at").alias("modified_at"),
     )
-    datasets = per_total.groupBy("dataset", "data_entity").agg(
+    # A dataset's name settles its entity. With that as a second key, a join on the dataset would shuffle again.
+    datasets = per_total.groupBy("dataset").agg(
+        F.max("data_entity").alias("data_entity"),
         F.count("*").alias("totals"),
         F.sum("shards").alias("shard_count"),
         F.max("total").alias("expected_count"),

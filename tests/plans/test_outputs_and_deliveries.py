@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime
 
 import pytest
 
 from feedmill.expected import expected_sql
 from feedmill.plans.deliveries.resent import find_resent_files
 from feedmill.plans.outputs.announcements import overdue_file_messages
+from feedmill.plans.outputs.listing import dataset_states
 from feedmill.plans.outputs.queries import file_events
-from feedmill.sources.tables import read_table
+from feedmill.sources.tables import TABLE_SCHEMAS, read_table
 from tests.samples import lines_frame
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -30,6 +32,28 @@ def test_overlooked_shards_are_announced_once(spark, request, folder):
     assert overdue_file_messages(read_table(spark, tables, "output_files"), everything_sent).count() == 0
 
 
+def test_each_dataset_of_an_odd_listing_has_one_state_and_its_own_entity(spark):
+    def states(*files: tuple[str | None, int | None]) -> list[tuple]:
+        rows = [(path, size, datetime(2024, 4, 29)) for path, size in files]
+        found = dataset_states(spark.createDataFrame(rows, TABLE_SCHEMAS["output_files"]))
+        return rows_of(found.select("dataset", "data_entity", "shard_count", "problem", "missing_numbers"))
+
+    assert states() == []
+    assert states(
+        (None, 1),
+        ("", 1),
+        ("sensors_a/other-00000-of-00001.avro", 1),
+        ("fan_engagement-00000-of-00001.avro", None),
+        *[("sensors_a-00000-of-00002.parquet", 1)] * 2,
+        ("sensors_a/vehicletelemetry_-00000-of-00001.avro", 1),
+        ("sensors_a/vehicletelemetry_-00001-of-00002.parquet", 0),
+    ) == [
+        ("fan_engagement", "FanEngagement", 1, None, []),
+        ("sensors_a", "Sensors", 2, "wrong_shards", [1]),
+        ("sensors_a/vehicletelemetry_", "VehicleTelemetry", 2, "mixed_totals", [0]),
+    ]
+
+
 def test_copies_are_found_however_their_lines_are_numbered(spark):
     content = [f"line {n % 7}" for n in range(50)]
     swapped = [content[1], content[0], *content[2:]]

@@ -8,6 +8,7 @@ import pytest
 
 from feedmill.plans.engagement import audience
 from feedmill.plans.engagement.records import kept_records
+from feedmill.plans.outputs.announcements import completed_dataset_messages
 from feedmill.plans.quakes.convert import rejected_cells
 from feedmill.plans.telemetry import export, fleet, lines, quality, synthetic
 from feedmill.sources.tables import read_table
@@ -40,6 +41,13 @@ def test_csv_lines_meet_their_headers_without_being_shuffled(spark, small_tables
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_complete_datasets_are_joined_by_location_without_another_shuffle(spark, small_tables):
+    complete = completed_dataset_messages(read_table(spark, small_tables, "output_files"))
+    announced = spark.range(3).selectExpr("string(id) AS announced").hint("merge")
+    plan = physical_plan(complete.join(announced, complete.location == announced.announced, "left"))
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning(location" not in plan
+
+
 def test_only_the_needed_nested_columns_are_read(spark, small_tables):
     plan = physical_plan(
         fleet.daily_sensor_quantiles(read_table(spark, small_tables, "telemetry_records"), ("engine_rpm",))
