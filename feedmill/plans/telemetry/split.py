@@ -19,6 +19,7 @@ from feedmill.schemas.telemetry import IMPLEMENT, TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.datasets import write_parquet
 from feedmill.sinks.shards import ShardedDataset
 from feedmill.sinks.topics import TopicSink
+from feedmill.sources.datasets import read_parquet
 from feedmill.sources.lines import read_lines
 from feedmill.sources.listing import Paths
 from feedmill.storage import literal_path, require_path
@@ -101,7 +102,9 @@ class TelemetrySplit:
             bad, sound = judged.where("reason IS NOT NULL").drop("record"), judged.where("reason IS NULL")
             write_parquet(bad, self.quarantine_path)
             if whole_files:
-                failed = cut_lineage(bad.select("file_name").distinct())
+                # The quarantine holds just the bad lines. To find them in the cache, all of it would be read again.
+                names = read_parquet(lines.sparkSession, self.quarantine_path, bad.select("file_name").schema)
+                failed = cut_lineage(names.distinct())
                 sound = lookup_join(sound, failed, ["file_name"], spread_by="record.Timestamp", how="left_anti")
             self.store(sound.select("record.*"))
 

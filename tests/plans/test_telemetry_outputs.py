@@ -23,9 +23,10 @@ from feedmill.schemas.model import NO_DEFAULT
 from feedmill.schemas.telemetry import TELEMETRY_LINE, VEHICLE
 from feedmill.sinks.topics import FolderTopics
 from feedmill.sources.datasets import list_files, read_avro
+from feedmill.workspace import cut_lineage
 from tests import samples
 from tests.samples import TELEMETRY_RECORD, lines_frame, records_frame, telemetry_line, typed_record, write_files
-from tests.support import assert_same_rows, avro_header, rows_of, run_sql
+from tests.support import assert_same_rows, avro_header, physical_plan, rows_of, run_sql
 
 CLOCK = datetime(2024, 4, 29)
 SPARSE = telemetry_line(
@@ -72,6 +73,28 @@ def test_the_split_writes_two_nested_outputs_and_announces_each_file(spark, tmp_
     ]
 
 
+def test_failed_files_are_found_without_another_pass_over_the_parsed_lines(spark, tmp_path):
+    with mock.patch("feedmill.plans.telemetry.split.cut_lineage", wraps=cut_lineage) as failed:
+        TelemetrySplit(str(tmp_path)).write(lines_frame(spark, {"good": [SPARSE], "bad": [SPARSE, ""]}))
+    plan = physical_plan(failed.call_args.args[0])
+    assert "InMemoryTableScan" not in plan and "ReadSchema: struct<file_name:string>" in plan
+
+
+def test_a_split_leaves_out_only_the_named_files_that_failed_in_its_own_run(spark, tmp_path):
+    def stored(*lines: tuple[str | None, str | None], batch: str | None = None) -> list[str]:
+        split = TelemetrySplit(str(tmp_path / "day=1 [a]"), "run", batch=batch)
+        split.write(spark.createDataFrame(list(lines), "file_name string, line string").selectExpr("1 AS line_id", "*"))
+        vehicles = [name for (name,) in rows_of(split.vehicles(spark).select("Vehicle_ID"))]
+        assert split.implements(spark).count() == len(vehicles)
+        return vehicles
+
+    a, b, blank, nameless = ((name, telemetry_line(Vehicle_ID=str(name))) for name in ("a", "b", "", None))
+    assert stored(a, a, b, ("b", None), blank, ("", ""), nameless, (None, None)) == ["None", "a", "a"]
+    assert stored(a, ("a", ""), ("a", ""), b) == ["b"]
+    assert stored(a, b, ("b", ""), batch="batch=1") == ["a"]
+    assert stored() == []
+
+
 def test_numbered_shards_pass_the_audits_until_one_is_lost(spark, tmp_path):
     topics, split = FolderTopics(str(tmp_path / "topics")), TelemetrySplit(str(tmp_path / "out"))
     split.write(lines_frame(spark, [SPARSE] * 30).repartition(3))
